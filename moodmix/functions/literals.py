@@ -1,0 +1,32 @@
+"""Rule tables as constant columns, so that applying a rule needs neither a join nor a UDF."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: object) -> Column:
+    """A column holding a number, a text, or a sequence or mapping of them."""
+    return F.expr(_to_sql(value))
+
+
+def translate(key: Column | str, table: Mapping, default: object = None) -> Column:
+    """The entry of ``table`` for ``key``, or ``default`` if the key is null or unlisted."""
+    found = F.try_element_at(constant(table), key)
+    return found if default is None else F.coalesce(found, constant(default))
+
+
+def _to_sql(value: object) -> str:
+    """Spell a constant in SQL: one call to the JVM instead of one for each of its entries."""
+    if isinstance(value, Mapping):
+        return f"map_from_arrays({_to_sql(list(value))}, {_to_sql(list(value.values()))})"
+    if isinstance(value, (list, tuple)):
+        return f"array({', '.join(map(_to_sql, value))})"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"double('{value}')"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"Cannot make a constant column from {type(value).__name__}")
