@@ -3,23 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLACE_BITS = 20
-_PLACE_MASK = (1 << _PLACE_BITS) - 1
-
 
 def lottery_ticket(seed: int, *columns: Column | str) -> Column:
     """A number that puts rows in a uniformly random order when they are sorted by it."""
-    return F.xxhash64(F.lit(seed).cast("long"), *columns)
+    return F.xxhash64(F.expr(f"{int(seed)}L"), *columns)
 
 
 def draw_places(pool_size: str, count: int, seed: int, draw_id: str) -> Column:
     """Up to ``count`` different places of a non-empty pool, from 0, in uniformly random order.
 
-    The draw happens inside the row, so it needs no shuffle. Each place rides in the low bits of
-    its lottery ticket, which leaves a plain array of longs to sort. That suits pools of up to a
-    million entries; a pool of search pages holds a few hundred.
+    The draw happens inside the row, so it needs no shuffle. It rolls a few more places than it
+    needs and skips the repeats, which costs the same for any size of pool. Only if too few are
+    left, as happens with small pools, is the whole pool shuffled instead. Both ways are uniform.
     """
-    ticket = f"xxhash64({int(seed)}L, {draw_id}, place) & {~_PLACE_MASK}L | place"
-    tickets = f"transform(sequence(0, {pool_size} - 1), place -> {ticket})"
-    winners = f"slice(sort_array({tickets}), 1, {int(count)})"
-    return F.expr(f"transform({winners}, ticket -> int(ticket & {_PLACE_MASK}))")
+    count = int(count)
+
+    def roll(turn: str) -> str:
+        return f"xxhash64({int(seed)}L, {draw_id}, {turn})"
+
+    turns = f"sequence(1, {count + count // 2 + 1})"
+    rolled = f"array_distinct(transform({turns}, turn -> int(pmod({roll('turn')}, {pool_size}))))"
+    ticket = f"named_struct('ticket', {roll('-entry')}, 'place', entry)"
+    shuffled = f"sort_array(transform(sequence(0, {pool_size} - 1), entry -> {ticket})).place"
+    enough = f"get(filter(array({rolled}), places -> size(places) >= {count}), 0)"
+    return F.expr(f"slice(coalesce({enough}, {shuffled}), 1, {count})")

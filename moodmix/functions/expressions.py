@@ -1,4 +1,4 @@
-"""Rule tables as constant columns, so that applying a rule needs neither a join nor a UDF."""
+"""Building blocks for expressions. With constant tables, a rule needs no join and no UDF."""
 
 from collections.abc import Mapping
 
@@ -17,6 +17,14 @@ def translate(key: Column | str, table: Mapping, default: object = None) -> Colu
     return found if default is None else F.coalesce(found, constant(default))
 
 
+def computed_once(value: Column) -> Column:
+    """An expensive value that later filters read, where Spark would otherwise compute it again.
+
+    Filters are pushed through projections by inlining them, but never through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def _to_sql(value: object) -> str:
     """Spell a constant in SQL: one call to the JVM instead of one for each of its entries."""
     if isinstance(value, Mapping):

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodmix import rules
-from moodmix.functions.literals import translate
+from moodmix.functions.expressions import translate
 
 _CONDITION_BY_CODE = {
     code: condition for condition, codes in rules.CONDITION_CODES.items() for code in codes

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.functions.audio import FEATURE_SCALES, has_features
-from moodmix.functions.literals import constant
+from moodmix.functions.expressions import constant
 from moodmix.learning.results import Learned
 
 _POINTS_PER_PARTITION = 50_000
@@ -45,9 +45,9 @@ def _fit_centres(points: DataFrame, n_clusters: int, seed: int) -> list[list[flo
     The starting centres are drawn partition by partition, so the points are first laid out in a
     way that only their number decides. Rounding hides the order in which sums arrive.
     """
-    n_points = points.count()
-    if n_points == 0:
-        return [[0.0] * len(FEATURE_SCALES)]
+    n_points, least, greatest = points.selectExpr("count(*)", "min(point)", "max(point)").first()
+    if least == greatest:
+        return [least or [0.0] * len(FEATURE_SCALES)]
     n_partitions = min(math.ceil(n_points / _POINTS_PER_PARTITION), _MAX_PARTITIONS)
     vectors = (
         points.repartition(n_partitions, "track_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.functions.clock import wall_clock
-from moodmix.functions.literals import constant
+from moodmix.functions.expressions import constant
 from moodmix.functions.mood import classify_condition
 from moodmix.learning.results import Learned
 from moodmix.rules import CONDITIONS, DEFAULT_CONDITION

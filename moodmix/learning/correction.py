@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmix.functions.clock import wall_clock
-from moodmix.functions.literals import constant
+from moodmix.functions.expressions import constant
 from moodmix.learning.results import Learned
 from moodmix.operators.forecasts import with_observed
 from moodmix.operators.joins import lookup

@@ -1,23 +1,20 @@
 """Genres learned from audio features, with Gaussian naive Bayes.
 
 A track may carry several genres and teaches each of them. The whole model is a count, four means
-and four variances per genre, so one aggregate learns it and one expression applies it.
+and four variances per genre, so a single aggregate learns it.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmix.functions.audio import FEATURE_SCALES, FEATURES, has_features
+from moodmix.functions.audio import FEATURES, has_features
+from moodmix.functions.expressions import constant
 from moodmix.functions.lists import members
-from moodmix.functions.literals import constant
 from moodmix.learning.results import Learned, is_held_out
 from moodmix.rules import SEARCHED_GENRES
 
-# Added to every standard deviation, so that a genre of one track is not infinitely narrow.
-_MIN_SPREAD = 0.01
-
 
 def learn_genres(tracks: DataFrame, seed: int) -> Learned:
     """A searchable genre for every measured track, and the accuracy on held-out tracks.
@@ -27,40 +24,28 @@ def learn_genres(tracks: DataFrame, seed: int) -> Learned:
     classes = F.array_intersect(members("genres"), constant(SEARCHED_GENRES))
     measured = (
         tracks.where(has_features())
-        .select("track_id", *FEATURES, classes.alias("classes"))
-        .withColumn("is_labelled", F.size("classes") > 0)
+        .select("track_id", F.array(*FEATURES).alias("sound"), classes.alias("classes"))
+        .withColumn("is_labelled", F.expr("size(classes) > 0"))
     )
     held_out = is_held_out("track_id", seed)
-    is_right = F.array_contains("classes", _fit(measured.where(~held_out)))
-    report = (
-        measured.where(held_out & F.col("is_labelled"))
-        .select(is_right.cast("int").alias("is_right"))
-        .agg(F.count("*").alias("n_held_out"), F.avg("is_right").alias("accuracy"))
-    )
-    predicted = _fit(measured).alias("predicted_genre")
-    return Learned(measured.select("track_id", "is_labelled", predicted), report)
-
-
-def _fit(examples: DataFrame) -> Column:
-    """An expression for the likeliest genre of a row's features."""
-    moments = (
-        examples.select(F.explode("classes").alias("genre"), *FEATURES)
-        .groupBy("genre")
-        .agg(
-            F.count("*").alias("n_tracks"),
-            *(F.expr(f"array(avg({name}), var_pop({name})) AS {name}") for name in FEATURES),
-        )
-        .collect()
+    scored = _predict(measured.where(held_out).where("is_labelled"), measured.where(~held_out))
+    report = scored.selectExpr(
+        "count(*) AS n_held_out", "avg(int(array_contains(classes, predicted_genre))) AS accuracy"
     )
-    if not moments:
-        return F.lit(SEARCHED_GENRES[0])
-    scored = []
-    for genre in moments:
-        baseline, penalties = math.log(genre.n_tracks), []
-        for feature, scale in FEATURE_SCALES.items():
-            mean, variance = genre[feature]
-            variance += (_MIN_SPREAD * scale) ** 2
-            baseline -= math.log(variance) / 2
-            penalties.append(f"pow({feature} - {mean}D, 2) / {2 * variance}D")
-        scored.append(f"struct({baseline}D - {' - '.join(penalties)} AS score, '{genre.genre}' AS genre)")
-    return F.expr(f"array_max(array({', '.join(scored)})).genre")
+    predictions = _predict(measured, measured).select("track_id", "is_labelled", "predicted_genre")
+    return Learned(predictions, report)
+
+
+def _predict(tracks: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add ``predicted_genre`` to ``tracks``, from a model of ``examples``."""
+    taught = examples.select("sound", F.explode("classes").alias("genre"))
+    genres, sounds_differ = taught.selectExpr(
+        "sort_array(collect_set(genre))", "min(sound) != max(sound)"
+    ).first()
+    if not sounds_differ:
+        return tracks.withColumn("predicted_genre", F.lit([*genres, *SEARCHED_GENRES][0]))
+    names, features = constant(genres), array_to_vector("sound").alias("features")
+    label = (F.array_position(names, F.col("genre")) - 1).alias("label")
+    bayes = NaiveBayes(modelType="gaussian", rawPredictionCol="", probabilityCol="")
+    predicted = bayes.fit(taught.select(features, label)).transform(tracks.select("*", features))
+    return predicted.withColumn("predicted_genre", F.get(names, F.expr("int(prediction)")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodmix import rules
 from moodmix.functions.audio import has_features
 from moodmix.functions.lists import is_usable, members, shown_list
-from moodmix.functions.literals import constant
+from moodmix.functions.expressions import constant
 from moodmix.operators.graph import connected_components, spread_labels
 from moodmix.operators.joins import lookup
 from moodmix.operators.ranking import first_per_key, last_per_key

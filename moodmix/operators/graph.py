@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmix.operators.joins import lookup
+from moodmix.operators.joins import lookup, reusable
 from moodmix.scratch import materialize
 
 # Ship this module's task code with the job, so that executors need not have the package installed.
@@ -46,26 +46,26 @@ def spread_labels(groups: DataFrame, seeds: DataFrame) -> DataFrame:
     result has the ``hops`` to the nearest seeds of the lane and the least of their labels. A label
     travels from a node to its groups and on to their nodes, so no pairs are ever formed.
     """
-    memberships = materialize(
+    memberships = reusable(
         groups.where("size(nodes) > 1")
         .select(F.sort_array("nodes").alias("nodes"))
         .distinct()
         .withColumn("group_id", F.monotonically_increasing_id())
         .select("group_id", F.explode("nodes").alias("node"))
     )
-
-    def hand_on(labels: DataFrame, source: str, target: str) -> DataFrame:
-        received = lookup(memberships, labels, [source], "inner")
-        return received.groupBy("lane", target).agg(F.min("label").alias("label"))
-
     frontiers = [materialize(seeds.selectExpr("lane", "node", "label", "0 AS hops"))]
+    least = (F.min("label").alias("label"), F.min("hops").alias("hops"))
     hops = 0
     while not frontiers[-1].isEmpty():
         hops += 1
-        offered = hand_on(hand_on(frontiers[-1], "node", "group_id"), "group_id", "node")
+        in_groups = lookup(memberships, frontiers[-1], ["node"], "inner")
+        per_group = in_groups.groupBy("lane", "group_id").agg(*least)
+        offered = lookup(memberships, per_group, ["group_id"], "inner").selectExpr(
+            "lane", "node", "label", "hops + 1 AS hops"
+        )
         # Links run both ways, so a neighbour that has a label got it in one of the last two passes.
-        fresh = offered.join(_union(frontiers[-2:]), ["lane", "node"], "left_anti")
-        frontiers.append(materialize(fresh.withColumn("hops", F.lit(hops))))
+        per_node = _union([offered, *frontiers[-2:]]).groupBy("lane", "node").agg(*least)
+        frontiers.append(materialize(per_node.where(f"hops = {hops}")))
         if len(frontiers) > _FRONTIERS_PER_UNION:
             frontiers[:-2] = [materialize(_union(frontiers[:-2]))]
     return _union(frontiers)

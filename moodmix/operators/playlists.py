@@ -30,21 +30,20 @@ IS_CREATED = f"status = '{CREATED}'"
 OUTCOME_COLUMNS = ("mood", "status", "message", "n_tracks")
 HEADER_COLUMNS = ("account_id", "playlist_name", "description", "is_public")
 
-_DECISION_COLUMNS = (
-    *("request_id", "request_date", "user_id", *OUTCOME_COLUMNS, *HEADER_COLUMNS),
-    *("target_valence", "target_energy", "target_tempo", "seed_genres"),
+_REQUEST_COLUMNS = (
+    *("request_id", "request_date", "user_id", "market", *HEADER_COLUMNS),
+    *("mood", "target_valence", "target_energy", "target_tempo", "seed_genres"),
 )
 
 
 class Answers(NamedTuple):
     """What a batch of requests is told.
 
-    ``decisions`` has one row per request; ``drawn`` adds the ordered ``uris``, which are null
-    unless the playlist was created. ``previews`` exists only if there was a catalog to look in.
+    ``requests`` has one row each, with its outcome and its ordered ``uris``, which are null unless
+    the playlist was created. ``previews`` exists only if there was a catalog to look in.
     """
 
-    decisions: DataFrame
-    drawn: DataFrame
+    requests: DataFrame
     previews: DataFrame | None = None
 
 
@@ -78,11 +77,17 @@ def playlist_headers(
             "playlist_name": labels.playlist_name(name_template, "condition"),
             "description": labels.playlist_description("description", "mood"),
             "is_public": F.lit(True),
+            "request_date": date_of("requested_ts"),
             "message": F.when(F.isnull("account_id"), MESSAGES[CREATION_ERROR]),
         }
     )
 
 
+def settled_headers(conditions: DataFrame, users: DataFrame, name_template: str) -> DataFrame:
+    """``playlist_headers``, computed once for all the tables that an answer goes to."""
+    return materialize(playlist_headers(conditions, users, name_template).select(*_REQUEST_COLUMNS))
+
+
 def playlist_status(headers: DataFrame, min_tracks: int = rules.MIN_PLAYLIST_SIZE) -> DataFrame:
     """Add ``n_tracks``, ``status`` and ``message`` to headers that know their ``pool_size``."""
     too_few, no_account = F.col("n_tracks") < min_tracks, F.isnull("account_id")
@@ -93,9 +98,8 @@ def playlist_status(headers: DataFrame, min_tracks: int = rules.MIN_PLAYLIST_SIZ
         .otherwise(MESSAGES[CREATED])
     )
     n_tracks = F.expr(f"least(coalesce(pool_size, 0), {rules.PLAYLIST_SIZE})")
-    return headers.withColumn("n_tracks", n_tracks).withColumns(
-        {"status": status, "message": message, "request_date": date_of("requested_ts")}
-    )
+    counted = headers.withColumn("n_tracks", n_tracks)
+    return counted.withColumns({"status": status, "message": message})
 
 
 def pool_lists(candidates: DataFrame, *columns: str) -> DataFrame:
@@ -114,7 +118,7 @@ def catalog_pools(tracks: DataFrame) -> DataFrame:
 def decide(headers: DataFrame, pools: DataFrame, genres: Column) -> DataFrame:
     """Add each request's status, given the pool of ``genres`` in its market."""
     searching = headers.withColumns({"market": market_or_default(), "genres": genres})
-    return playlist_status(lookup(searching, pools.select(*POOL, "pool_size"), POOL))
+    return playlist_status(lookup(searching, pools, POOL))
 
 
 def sample_playlist(searches: DataFrame, pools: DataFrame, count: int, seed: int) -> DataFrame:
@@ -141,24 +145,22 @@ def shuffle_tracks(candidates: DataFrame, count: int, seed: int) -> DataFrame:
 
 
 def answer_from_pools(headers: DataFrame, pools: DataFrame, genres: Column, seed: int) -> Answers:
-    """Answer requests from the shared ``catalog_pools``.
+    """Answer ``settled_headers`` from the shared ``catalog_pools``.
 
-    A request draws places, not tracks. Uris and cards are filled in from the pool only as the rows
-    are written out, so the wide part of a playlist never crosses a shuffle.
+    Tracks are drawn from the pool only as the rows are written out, and the same seed draws the
+    same for every table. So the wide part of a playlist never crosses a shuffle.
     """
-    places = F.when(
-        F.expr(IS_CREATED), draw_places("pool_size", rules.PLAYLIST_SIZE, seed, "request_id")
-    )
-    decisions = materialize(
-        decide(headers, pools, genres).select(*_DECISION_COLUMNS, *POOL, places.alias("places"))
-    )
-    pooled = lookup(decisions, pools, POOL)
+
+    def with_draw(entries: str) -> DataFrame:
+        places = draw_places("pool_size", rules.PLAYLIST_SIZE, seed, "request_id")
+        decided = decide(headers, pools.select(*POOL, "pool_size", entries), genres)
+        return decided.withColumn("places", F.when(F.expr(IS_CREATED), places))
+
     uris = F.expr("transform(places, place -> pool_uris[place])")
     cards = F.expr(f"transform(slice(places, 1, {rules.PREVIEW_SIZE}), place -> pool_cards[place])")
     return Answers(
-        decisions,
-        pooled.withColumn("uris", uris),
-        preview_rows(pooled.where(IS_CREATED), cards, "request_id", "request_date"),
+        with_draw("pool_uris").withColumn("uris", uris),
+        preview_rows(with_draw("pool_cards"), cards, "request_id"),
     )
 
 
@@ -173,15 +175,14 @@ def answer_from_candidates(headers: DataFrame, candidates: DataFrame, seed: int)
         )
     )
     decided = playlist_status(headers.join(chosen, "request_id", "left"))
-    drawn = materialize(
-        decided.selectExpr(*_DECISION_COLUMNS, f"if({IS_CREATED}, uris, NULL) AS uris")
-    )
-    return Answers(drawn, drawn)
+    outcome = ("status", "message", "n_tracks", f"if({IS_CREATED}, uris, NULL) AS uris")
+    return Answers(materialize(decided.selectExpr(*_REQUEST_COLUMNS, *outcome)))
 
 
 def answer_rows(answers: Answers) -> DataFrame:
     """One row per track of a created playlist, and one at position 0 for any other request."""
-    return answers.drawn.select("*", F.posexplode_outer("uris").alias("turn", "uri")).selectExpr(
+    tracks = answers.requests.select("*", F.posexplode_outer("uris").alias("turn", "uri"))
+    return tracks.selectExpr(
         "request_id",
         "coalesce(turn + 1, 0) AS position",
         "uri",

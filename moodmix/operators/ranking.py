@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmix.functions.literals import constant
+from moodmix.functions.expressions import constant
 from moodmix.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above, and the row within it below, this bit.

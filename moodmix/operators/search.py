@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodmix import rules
 from moodmix.functions.lists import is_usable, market_or_default, members
-from moodmix.functions.literals import constant, translate
+from moodmix.functions.expressions import constant, translate
 from moodmix.functions.mood import is_named_mood, named_mood_genres, seed_genres
 from moodmix.operators.graph import spread_labels
 from moodmix.operators.joins import lookup

@@ -12,11 +12,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmix import rules
 from moodmix.functions.audio import FEATURE_SCALES, FEATURES, has_features
+from moodmix.functions.expressions import constant
 from moodmix.operators.ranking import with_row_index
 from moodmix.scratch import materialize
 
@@ -43,12 +44,8 @@ def similar_tracks(
     reach = max(reach, count)
     measured = materialize(tracks.where(has_features()).select("track_id", *FEATURES))
     n_tracks = measured.count()
-    random = np.random.default_rng(seed)
-    curves = F.array(*(_z_order(random) for _ in range(n_curves)))
     laid_out = with_row_index(
-        measured.select("*", F.posexplode(curves).alias("curve", "z")),
-        ["curve", "z", "track_id"],
-        "place",
+        _on_curves(measured, n_curves, seed), ["curve", "z", "track_id"], "place"
     ).withColumn("place", F.expr(f"place - curve * {n_tracks}L"))
     # A stretch also gets copies of the tracks within reach of its two ends.
     first = f"greatest(place - {reach}, 0) div {_STRETCH_LENGTH}"
@@ -71,20 +68,26 @@ def similar_tracks(
     )
 
 
-def _z_order(random: np.random.Generator) -> Column:
-    """A track's place on a Z-order curve through a randomly turned and shifted grid."""
-    axes = np.linalg.qr(random.normal(size=(len(FEATURES), len(FEATURES))))[0]
+def _on_curves(tracks: DataFrame, n_curves: int, seed: int) -> DataFrame:
+    """Each track once per ``curve``, with its Z-order ``z`` in that curve's turned, shifted grid."""
+    random = np.random.default_rng(seed)
+    n_axes = len(FEATURES)
+    turns = np.linalg.qr(random.normal(size=(n_curves, n_axes, n_axes)))[0] / _AXIS_SPAN
+    shifts = random.uniform(0.4, 0.6, size=(n_curves, n_axes, 1))
+    grids = constant(np.concatenate([turns, shifts], axis=2).tolist())
+
     interleaved = []
-    for bit, axis in enumerate(axes):
+    for axis in range(n_axes):
         along = " + ".join(
-            f"({feature} / {scale} - 0.5) * {weight}D"
-            for (feature, scale), weight in zip(FEATURE_SCALES.items(), axis)
+            f"({feature} / {scale}D - 0.5D) * grid[{axis}][{column}]"
+            for column, (feature, scale) in enumerate(FEATURE_SCALES.items())
         )
-        share = f"({along}) / {_AXIS_SPAN} + {random.uniform(0.4, 0.6)}D"
-        cell = f"bigint(least(greatest({share}, 0), 1) * {_CELLS_PER_AXIS - 1})"
+        share = f"least(greatest({along} + grid[{axis}][{n_axes}], 0), 1)"
+        cell = f"bigint({share} * {_CELLS_PER_AXIS - 1})"
         # Reading binary digits as hexadecimal ones spreads them four bits apart.
-        interleaved.append(f"shiftleft(bigint(conv(bin({cell}), 16, 10)), {bit})")
-    return F.expr(" | ".join(interleaved))
+        interleaved.append(f"shiftleft(bigint(conv(bin({cell}), 16, 10)), {axis})")
+    repeated = tracks.select("*", F.posexplode(grids).alias("curve", "grid"))
+    return repeated.selectExpr("* EXCEPT (grid)", f"{' | '.join(interleaved)} AS z")
 
 
 def _search_stretch(stretch: pa.Table, count: int, reach: int) -> pa.Table:

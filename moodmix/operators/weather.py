@@ -15,7 +15,7 @@ from moodmix.functions import labels, mood
 from moodmix.functions.clock import HOUR, date_of, interval, slot_number, start_of_hour
 from moodmix.operators.joins import lookup
 from moodmix.operators.ordered import latest, scan
-from moodmix.operators.ranking import last_per_key
+from moodmix.operators.ranking import top_per_key
 from moodmix.scratch import materialize
 
 HOUR_KEY = ["location_id", "local_ts"]
@@ -27,6 +27,9 @@ PROFILE_COLUMNS = ("is_offline", "mood", *TARGET_COLUMNS, "seed_genres")
 
 IS_MEASURED = "temperature IS NOT NULL AND wind_speed IS NOT NULL"
 
+# A location and an hour take under 50 bytes, so this many broadcast as at most 50 MB.
+MAX_BROADCAST_REQUESTS = 1_000_000
+
 
 def observe(weather: DataFrame, time: str = "local_ts") -> DataFrame:
     """Add the ``condition`` of each row's code and the ``local_hour`` of its time."""
@@ -89,9 +92,7 @@ def profile_hours(weather: DataFrame, time: str = "local_ts") -> DataFrame:
 
 def latest_readings(readings: DataFrame, measures: Sequence[str] = MOOD_MEASURES) -> DataFrame:
     """The newest reading of each location and hour, with its own ``measures``, nulls included."""
-    hour = start_of_hour("local_ts").alias("local_ts")
-    hours = readings.select("location_id", hour, "reading_id", "fetched_ts", *measures)
-    return last_per_key(hours, HOUR_KEY, READING_ORDER)
+    return _newest(_by_hour(readings, measures))
 
 
 def daily_summary(hourly: DataFrame) -> DataFrame:
@@ -108,17 +109,22 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
     )
 
 
-def current_conditions(requests: DataFrame, hourly: DataFrame) -> DataFrame:
+def current_conditions(
+    requests: DataFrame, readings: DataFrame, max_broadcast_requests: int = MAX_BROADCAST_REQUESTS
+) -> DataFrame:
     """Each distinct request with the labelled weather and mood profile of its clock hour.
 
-    ``hourly`` has one row per location and hour. It is far larger than the requests, so it is cut
-    to the hours that someone asked about before it meets them. No earlier hour is carried forward.
+    That is the hour's newest reading; no earlier hour is carried forward. Readings far outnumber
+    requests, so they are cut to the hours that someone asked about: already at the scan if the
+    requests are few enough to broadcast, and otherwise once each hour is down to one row.
     """
     asking = requests.withColumn("local_ts", start_of_hour("local_ts"))
-    wanted = hourly.join(asking.select(*HOUR_KEY).distinct(), HOUR_KEY, "left_semi")
-    matched = lookup(
-        asking.dropDuplicates(["request_id"]), wanted.select(*HOUR_KEY, *MOOD_MEASURES), HOUR_KEY
-    )
+    wanted, hours = asking.select(*HOUR_KEY), _by_hour(readings, MOOD_MEASURES)
+    if requests.count() <= max_broadcast_requests:
+        hourly = _newest(hours.join(F.broadcast(wanted), HOUR_KEY, "left_semi"))
+    else:
+        hourly = _newest(hours).join(wanted.distinct(), HOUR_KEY)
+    matched = lookup(asking.dropDuplicates(["request_id"]), hourly.drop(*READING_ORDER), HOUR_KEY)
     return weather_labels(profile_hours(matched))
 
 
@@ -155,6 +161,16 @@ def last_known_weather(
     return profile_hours(answered.unionByName(unanswered, allowMissingColumns=True))
 
 
+def _by_hour(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    hour = F.expr("window(local_ts, '1 hour').start AS local_ts")
+    return readings.select("location_id", hour, "reading_id", "fetched_ts", *measures)
+
+
+def _newest(hours: DataFrame) -> DataFrame:
+    newest_first = [F.desc(name) for name in READING_ORDER]
+    return top_per_key(hours, HOUR_KEY, newest_first, 1, "recency").drop("recency")
+
+
 def _with_freshest_moment(requests: DataFrame, usable: DataFrame, max_age: timedelta) -> DataFrame:
     """Add ``moment``: the latest local time in reach for which some reading was already known."""
     moments = (

@@ -19,7 +19,7 @@ def merge_track_catalog(
 
     The earlier copy stays readable until the new one is complete.
     """
-    lookups = read_tracks(TRACK_PAYLOADS.read(spark, input_dir))
+    lookups = read_tracks(TRACK_PAYLOADS.read_spread(spark, input_dir))
     merged = catalog.merge_lookups(TRACKS.read(spark, input_dir), lookups)
     lists = (shown_list(name).alias(name) for name in ("artists", "image_urls"))
     stored = Store(spark, output_dir).publish(MERGED_CATALOG, merged)
@@ -33,7 +33,7 @@ def catalog_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_similar_tracks(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
     """Find similar-sounding tracks for every track, as stand-ins when it cannot be played."""
-    return similar_tracks(TRACKS.read(spark, input_dir), count)
+    return similar_tracks(TRACKS.read_spread(spark, input_dir), count)
 
 
 def artist_circles(spark: SparkSession, input_dir: str) -> DataFrame:

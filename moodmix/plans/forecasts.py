@@ -42,7 +42,7 @@ def hourly_forecast_for_date(
     spark: SparkSession, input_dir: str, *, date_text: str = "2024-10-27"
 ) -> DataFrame:
     """List the hours of each hourly response whose time starts with the given text."""
-    hours = read_hourly_weather(WEATHER_PAYLOADS.read(spark, input_dir).where(HOURLY))
+    hours = read_hourly_weather(WEATHER_PAYLOADS.read_spread(spark, input_dir, HOURLY))
     return (
         forecasts.hourly_for_date(hours, date_text)
         .select("payload_id", "position", "location_id", "time_text", *MOOD_MEASURES)
@@ -55,7 +55,7 @@ def upsert_hourly_forecast(
 ) -> DataFrame:
     """Merge forecast fetches, batch by batch, into a table with the newest version of each hour."""
     store = Store(spark, output_dir)
-    payloads = WEATHER_PAYLOADS.read(spark, input_dir).where(WITH_HOURS)
+    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
     for batch in arrival_batches(payloads, n_batches):
         apply_forecasts(store, batch)
     return store.read(NEWEST_HOURS).select(*NEWEST_HOUR_COLUMNS)
@@ -65,7 +65,7 @@ def forecast_horizon(
     spark: SparkSession, input_dir: str, *, as_of: date = date(2024, 10, 30), days: int = 5
 ) -> DataFrame:
     """Give the next days for every location, as they were known on a given date."""
-    payloads = WEATHER_PAYLOADS.read(spark, input_dir).where(DAILY)
+    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY)
     known = read_daily_forecast(payloads.where(date_of("local_ts") <= F.lit(as_of)))
     return forecasts.forecast_horizon(known, as_of, days).select(
         *DAY_KEY, "days_ahead", "payload_id", *DAY_VALUES, "condition"
@@ -74,14 +74,14 @@ def forecast_horizon(
 
 def forecast_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show one card per location and day, from the newest daily forecast that covers it."""
-    days = read_daily_forecast(WEATHER_PAYLOADS.read(spark, input_dir).where(DAILY))
+    days = read_daily_forecast(WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY))
     newest = forecasts.latest_forecast(days, DAY_KEY, ["date_text", *DAY_VALUES, "condition"])
     return forecasts.forecast_report(newest).select(*DAY_KEY, "payload_id", *CARD_COLUMNS)
 
 
 def mood_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plan ahead: the expected mood and genres of each location, day and part of the day."""
-    payloads = WEATHER_PAYLOADS.read(spark, input_dir).where(WITH_HOURS)
+    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
     return forecasts.mood_outlook(read_hourly_weather(payloads))
 
 
@@ -95,7 +95,7 @@ def daily_forecast_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store what was forecast for each location and day, with the period each version held for."""
-    days = read_daily_forecast(WEATHER_PAYLOADS.read(spark, input_dir).where(DAILY))
+    days = read_daily_forecast(WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY))
     return Store(spark, output_dir).publish(DAY_HISTORY, forecasts.forecast_history(days))
 
 

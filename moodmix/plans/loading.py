@@ -31,7 +31,7 @@ def load_hourly_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flatten current and hourly weather responses into a table of typed hours, by fetch date."""
-    payloads = WEATHER_PAYLOADS.read(spark, input_dir).where(responses.WITH_HOURS)
+    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.WITH_HOURS)
     columns = (
         *("payload_id", "position", "location_id", "fetched_ts", "time_text", "forecast_ts"),
         *("temperature", "wind_speed", "weather_code", "is_complete"),
@@ -44,7 +44,7 @@ def load_daily_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flatten daily weather responses into a table of typed, classified days, by fetch date."""
-    payloads = WEATHER_PAYLOADS.read(spark, input_dir).where(responses.DAILY)
+    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.DAILY)
     columns = (
         *("payload_id", "position", "location_id", "fetched_ts", "date_text", "forecast_date"),
         *("temp_max", "temp_min", "weather_code", "condition"),
@@ -57,7 +57,7 @@ def load_search_hits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flatten stored search pages into a table of ranked, usable hits."""
-    payloads = SEARCH_PAYLOADS.read(spark, input_dir)
+    payloads = SEARCH_PAYLOADS.read_spread(spark, input_dir)
     columns = ("payload_id", "hit_rank", "request_id", "call_no", "market", "uri")
     store = Store(spark, output_dir)
     return _load(store, SEARCH_HITS, payloads, responses.read_search_hits, columns)
@@ -70,7 +70,7 @@ def load_track_lookups(
 
     The table keeps artists and images as ordered lists; the result shows them as text.
     """
-    payloads = TRACK_PAYLOADS.read(spark, input_dir)
+    payloads = TRACK_PAYLOADS.read_spread(spark, input_dir)
     columns = ("payload_id", "position", "uri", "title", "artists", "image_urls")
     store = Store(spark, output_dir)
     lookups = _load(store, TRACK_LOOKUPS, payloads, responses.read_tracks, columns)
@@ -80,7 +80,7 @@ def load_track_lookups(
 def identify_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table of users, with the account and display name of each one's newest sign-in."""
     store = Store(spark, output_dir)
-    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read(spark, input_dir))
+    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read_spread(spark, input_dir))
     users = newest_profiles(store.with_stored(USERS, sign_ins.drop("http_status")))
     return store.publish(USERS, users).select(*_USER_COLUMNS)
 
@@ -108,7 +108,7 @@ def rejected_calls(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def known_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per user who ever signed in."""
-    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read(spark, input_dir))
+    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read_spread(spark, input_dir))
     return newest_profiles(sign_ins).select(*_USER_COLUMNS)
 
 

@@ -45,7 +45,7 @@ def learn_track_genres(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn genres from audio features, so that untagged tracks can enter the searches."""
-    learned = learn_genres(TRACKS.read(spark, input_dir), seed)
+    learned = learn_genres(TRACKS.read_spread(spark, input_dir), seed)
     return _report(Store(spark, output_dir), GENRE_REPORT, learned)
 
 
@@ -78,7 +78,7 @@ def learn_forecast_correction(
     cutoff: datetime = datetime(2024, 10, 29),
 ) -> DataFrame:
     """Learn the systematic error of temperature forecasts, and correct those after the cutoff."""
-    payloads = WEATHER_PAYLOADS.read(spark, input_dir).where(HOURLY)
+    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, HOURLY)
     # With the fetch time in the key, the learner's filters on it reach the scan.
     hours = read_hourly_weather(payloads.dropDuplicates(["payload_id", "fetched_ts"]))
     learned = learn_correction(hours, READINGS.read(spark, input_dir), cutoff)

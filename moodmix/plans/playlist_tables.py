@@ -13,33 +13,31 @@ from moodmix.operators.playlists import (
 from moodmix.sources.store import Change, Table
 
 OUTCOMES = Table("playlist_outcomes", "request_date")
-HEADERS = Table("playlist_headers", "request_date")
-ITEMS = Table("playlist_items", "request_date")
-SUMMARIES = Table("playlist_summaries", "request_date")
-PREVIEWS = Table("playlist_previews", "request_date")
-
-_KEYS = ("request_id", "request_date")
+HEADERS = Table("playlist_headers")
+ITEMS = Table("playlist_items")
+PREVIEWS = Table("playlist_previews")
 
 
 def ordered_items(playlists: DataFrame, *keys: str) -> DataFrame:
     """One row per element of ``uris``, with its ``position`` from 1."""
-    items = playlists.select(*keys, F.posexplode("uris").alias("position", "uri"))
-    return items.withColumn("position", F.col("position") + 1)
+    # With a plain explode, Spark would compute the lists twice more, to filter out the empty ones.
+    items = playlists.select(*keys, F.posexplode_outer("uris").alias("place", "uri"))
+    return items.where("place IS NOT NULL").selectExpr(*keys, "place + 1 AS position", "uri")
 
 
 def write_playlists(answers: Answers, replace: bool) -> list[Change]:
     """The changes that store ``answers``, in place of the tables' rows or in addition to them.
 
-    Every request gets an outcome; only a created playlist gets rows in the other tables. Commit
-    the changes together, and no reader ever sees a header without all its items.
+    Every request gets an outcome. Only a created playlist gets a header with its profile summary,
+    items and a preview. Commit the changes together, and no reader sees one without the others.
     """
-    created = answers.decisions.where(IS_CREATED)
+    requests, keys = answers.requests, ("request_id", "request_date")
     contents = {
-        OUTCOMES: answers.decisions.select(*_KEYS, "user_id", *OUTCOME_COLUMNS),
-        HEADERS: created.select(*_KEYS, *HEADER_COLUMNS, "n_tracks"),
-        ITEMS: ordered_items(answers.drawn, *_KEYS),
-        SUMMARIES: profile_summary(created, *_KEYS),
+        ITEMS: ordered_items(requests, "request_id"),
+        HEADERS: profile_summary(requests.where(IS_CREATED), *keys, *HEADER_COLUMNS, "n_tracks"),
+        OUTCOMES: requests.select(*keys, "user_id", *OUTCOME_COLUMNS),
     }
     if answers.previews is not None:
         contents[PREVIEWS] = answers.previews
-    return [table.replace(rows) if replace else table.append(rows) for table, rows in contents.items()]
+    write = Table.replace if replace else Table.append
+    return [write(table, rows) for table, rows in contents.items()]

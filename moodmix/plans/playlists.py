@@ -1,9 +1,12 @@
 """Jobs that answer playlist requests."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmix import rules
+from moodmix.concurrency import side_by_side
 from moodmix.functions.mood import named_mood_genres
 from moodmix.operators import playlists, weather
 from moodmix.operators.playlists import HEADER_COLUMNS, OUTCOME_COLUMNS, Answers
@@ -67,10 +70,10 @@ def playlists_from_responses(
     searched = SEARCH_PAYLOADS.read(spark, input_dir).select("request_id").distinct()
     requests = REQUESTS.read_distinct(spark, input_dir).join(searched, "request_id", "left_semi")
     order = ["fetched_ts", "payload_id"]
-    observed = read_current_weather(WEATHER_PAYLOADS.read(spark, input_dir).where(CURRENT)).select(
+    observed = read_current_weather(WEATHER_PAYLOADS.read_spread(spark, input_dir, CURRENT)).select(
         "request_id", *order, "local_ts", *weather.MOOD_MEASURES, "is_complete"
     )
-    matched = requests.select("request_id", "user_id", "requested_ts").join(
+    matched = requests.select("request_id", "user_id", "market", "requested_ts").join(
         last_per_key(observed, ["request_id"], order), "request_id", "left"
     )
     conditions = weather.weather_labels(weather.profile_hours(matched))
@@ -99,7 +102,7 @@ def playlist_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def request_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each distinct request with the status that ``generate_playlists`` gives it."""
-    pools = playlists.pool_lists(candidate_pools(TRACKS.read(spark, input_dir)))
+    pools = playlists.pool_lists(candidate_pools(TRACKS.read_spread(spark, input_dir)))
     headers = _headers(spark, input_dir, rules.NAME_TEMPLATE)
     return playlists.decide(headers, pools, F.col("seed_genres"))
 
@@ -108,8 +111,13 @@ def catalog_answers(
     spark: SparkSession, input_dir: str, genres: Column, seed: int, name_template: str
 ) -> Answers:
     """The answers to all requests, drawn from the catalog's pool of ``genres``."""
-    pools = playlists.catalog_pools(TRACKS.read(spark, input_dir))
-    headers = _headers(spark, input_dir, name_template)
+
+    def settle_headers() -> DataFrame:
+        conditions, users = request_conditions(spark, input_dir), known_users(spark, input_dir)
+        return playlists.settled_headers(conditions, users, name_template)
+
+    build_pools = partial(playlists.catalog_pools, TRACKS.read_spread(spark, input_dir))
+    headers, pools = side_by_side(spark, [settle_headers, build_pools])
     return playlists.answer_from_pools(headers, pools, genres, seed)
 
 

@@ -1,12 +1,13 @@
 """The whole chain from raw inputs to playlists, as one job that can resume after a stop."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmix import rules
+from moodmix.concurrency import side_by_side
 from moodmix.operators.playlists import answer_rows
 from moodmix.plans import forecasts, loading, playlists, profiles, search
 from moodmix.sources import inputs
@@ -36,12 +37,17 @@ def refresh_all_tables(
     inputs.check_inputs(spark, input_dir, REQUIRED_INPUTS)
     built_from = {"seed": seed, "inputs": inputs.fingerprint(spark, input_dir, REQUIRED_INPUTS)}
     store = Store(spark, output_dir)
-    counts = []
-    for name, build in _recipes(spark, input_dir, seed).items():
-        table = Table(name)
-        if store.mark(name) != built_from:
-            store.commit(table.replace(build()), marks={name: built_from})
-        counts.append(store.read(table).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows"))
+    recipes = _recipes(spark, input_dir, seed)
+
+    def refresh(name: str) -> None:
+        store.commit(Table(name).replace(recipes[name]()), marks={name: built_from})
+
+    unfinished = [name for name in recipes if store.mark(name) != built_from]
+    side_by_side(spark, (partial(refresh, name) for name in unfinished))
+    counts = (
+        store.read(Table(name)).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
+        for name in recipes
+    )
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -49,7 +55,7 @@ def _recipes(spark: SparkSession, input_dir: str, seed: int) -> dict[str, Callab
     """How to build each table. It is named after, and equal to, the result of one job."""
 
     def newest_hours() -> DataFrame:
-        payloads = inputs.WEATHER_PAYLOADS.read(spark, input_dir).where(WITH_HOURS)
+        payloads = inputs.WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
         return forecasts.newest_hours(payloads).select(*forecasts.NEWEST_HOUR_COLUMNS)
 
     def hourly_profiles() -> DataFrame:

@@ -49,7 +49,7 @@ def playlist_previews(
 def playlist_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check every playlist for a readable mood, a proper size and tracks that can be played."""
     playlists = SAVED_PLAYLISTS.read_distinct(spark, input_dir)
-    return saved.audit_playlists(playlists, TRACKS.read(spark, input_dir))
+    return saved.audit_playlists(playlists, TRACKS.read_spread(spark, input_dir))
 
 
 def playlist_mood_fit(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def top_hits_per_genre(
     spark: SparkSession, input_dir: str, *, page_size: int = rules.PAGE_SIZE
 ) -> DataFrame:
     """Compute the first page of search results for every market and genre."""
-    pages = search.top_hits_per_genre(TRACKS.read(spark, input_dir), page_size)
+    pages = search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir), page_size)
     return pages.select(*PAGE, "hit_rank", "track_id", "uri")
 
 
@@ -51,7 +51,7 @@ def underfilled_pools(
     spark: SparkSession, input_dir: str, *, wanted: int = rules.SEARCH_SIZE
 ) -> DataFrame:
     """Find the requested markets and genre lists whose searches bring too few hits."""
-    hits = search.genre_matches(search.top_hits_per_genre(TRACKS.read(spark, input_dir)))
+    hits = search.genre_matches(search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir)))
     return search.underfilled_pools(_requested_pools(spark, input_dir), hits, wanted)
 
 
@@ -64,7 +64,7 @@ def widen_underfilled_pools(
     spark: SparkSession, input_dir: str, *, wanted: int = rules.PLAYLIST_SIZE
 ) -> DataFrame:
     """Widen the genres of thin pools to related ones, step by step, until a playlist is full."""
-    tracks = TRACKS.read(spark, input_dir)
+    tracks = TRACKS.read_spread(spark, input_dir)
     return search.widen_pools(_requested_pools(spark, input_dir), tracks, wanted)
 
 
@@ -85,7 +85,7 @@ def search_tracks_for_mood(
 ) -> DataFrame:
     """Find shuffled tracks for the mood that each request names."""
     named_lists = tuple(rules.NAMED_MOODS.values())
-    candidates = search.candidate_pools(TRACKS.read(spark, input_dir), named_lists)
+    candidates = search.candidate_pools(TRACKS.read_spread(spark, input_dir), named_lists)
     requests = REQUESTS.read_distinct(spark, input_dir).withColumn("market", market_or_default())
     searches = search.mood_genres(requests, "asked_mood")
     return sample_playlist(searches, reusable(pool_lists(candidates, "uri")), count, seed)
@@ -95,7 +95,7 @@ def rank_by_audio_features(
     spark: SparkSession, input_dir: str, *, count: int = rules.PLAYLIST_SIZE
 ) -> DataFrame:
     """Pick the genre candidates that sound closest to the audio targets of each request."""
-    tracks, profiles = TRACKS.read(spark, input_dir), request_conditions(spark, input_dir)
+    tracks, profiles = TRACKS.read_spread(spark, input_dir), request_conditions(spark, input_dir)
     return nearest.rank_by_audio_features(profiles, search.candidate_pools(tracks), tracks, count)
 
 
@@ -104,7 +104,7 @@ def nearest_tracks_in_market(
 ) -> DataFrame:
     """Search a request's whole market, whatever the genre, for the tracks nearest its targets."""
     profiles = request_conditions(spark, input_dir)
-    return nearest.nearest_in_market(profiles, TRACKS.read(spark, input_dir), count)
+    return nearest.nearest_in_market(profiles, TRACKS.read_spread(spark, input_dir), count)
 
 
 def documented_vs_coded_pools(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -113,14 +113,14 @@ def documented_vs_coded_pools(spark: SparkSession, input_dir: str) -> DataFrame:
     ``n_documented`` is the size of the former, which ``generate_playlists`` draws from, and
     ``n_coded`` that of the latter, which ``generate_playlists_as_coded`` draws from.
     """
-    candidates = search.candidate_pools(TRACKS.read(spark, input_dir))
+    candidates = search.candidate_pools(TRACKS.read_spread(spark, input_dir))
     return search.compare_with_fallback(request_conditions(spark, input_dir), candidates)
 
 
 def search_catalog_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check how well searching the catalog reproduces the stored answers of the music service."""
     pages = read_search_pages(SEARCH_PAYLOADS.read_distinct(spark, input_dir))
-    return search.search_agreement(pages, TRACKS.read(spark, input_dir))
+    return search.search_agreement(pages, TRACKS.read_spread(spark, input_dir))
 
 
 def _requested_pools(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def _requested_pools(spark: SparkSession, input_dir: str) -> DataFrame:
 def _requested_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     markets = search.requested_markets(REQUESTS.read(spark, input_dir))
     # Not a semi join: Spark would move that below the ranking and shuffle the catalog by market.
-    return search.top_hits_per_genre(TRACKS.read(spark, input_dir)).join(markets, "market")
+    return search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir)).join(markets, "market")
 
 
 JOBS = (

@@ -150,10 +150,11 @@ WITH single AS (
     WHERE regexp_full_match(search_text, 'genre:"[^"]+"')
 )
 SELECT market, genre, count(DISTINCT payload_id) AS n_pages, count(*) AS n_hits,
-       count(DISTINCT uri) AS n_uris, count(DISTINCT if(in_top, uri, NULL)) AS n_in_top,
-       count(DISTINCT if(is_known, NULL, uri)) AS n_unknown
+       count(DISTINCT uri) AS n_uris,
+       count(DISTINCT uri) FILTER (list_contains(top_uris, uri)) AS n_in_top,
+       count(DISTINCT uri) FILTER (is_known IS NULL) AS n_unknown
 FROM single
-LEFT JOIN (SELECT DISTINCT market, genre, uri, true AS in_top FROM ({TOP_HITS_PER_GENRE}))
-    USING (market, genre, uri)
+LEFT JOIN (SELECT market, genre, list(uri) AS top_uris FROM ({TOP_HITS_PER_GENRE}) GROUP BY ALL)
+    USING (market, genre)
 LEFT JOIN (SELECT DISTINCT uri, true AS is_known FROM tracks) USING (uri)
 GROUP BY market, genre"""

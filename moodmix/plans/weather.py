@@ -33,7 +33,7 @@ def seed_genres(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def current_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each current-weather response into one labelled observation, or the offline record."""
-    payloads = WEATHER_PAYLOADS.read(spark, input_dir).where(responses.CURRENT)
+    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.CURRENT)
     values = responses.read_current_weather(payloads).dropDuplicates(["payload_id"])
     return weather.weather_labels(weather.profile_hours(values)).select(
         "payload_id", "location_id", *_RECORD, "description", "headline", "caption"
@@ -113,8 +113,8 @@ def hourly_weather(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def request_conditions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each distinct request with its weather, labels and mood profile."""
-    requests = REQUESTS.read(spark, input_dir)
-    return weather.current_conditions(requests, hourly_weather(spark, input_dir))
+    requests, readings = REQUESTS.read(spark, input_dir), READINGS.read(spark, input_dir)
+    return weather.current_conditions(requests, readings)
 
 
 def _reading_profiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ parsed inside a frame, and counts only if the frame holds one object and is read
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmix.functions.expressions import computed_once
+
 REASONS = ("no_response", "http_error", "bad_body")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unreadable')"""
 
 
 def rejection_reason() -> Column:
@@ -28,37 +29,30 @@ def parse_bodies(payloads: DataFrame, fields: str) -> DataFrame:
     ``doc`` is null for a rejected response. A body is parsed once; only one that does not fit
     ``fields`` is looked at again, to tell a field of another type from broken JSON.
     """
-    answered = F.when(F.col("http_status") < 400, _parse_framed(fields))
-    # A generator's output is never inlined into later filters, which would repeat the parsing.
-    framed = payloads.withColumn("frame", F.explode(F.array(answered)))
-    is_object = _is_one_object(F.col("frame")) | _is_one_object(_parse_framed(""))
+    frame = computed_once(F.expr(f"if(http_status < 400, {_parse_framed(fields)}, NULL)"))
+    is_object = f"{_is_one_object('frame')} OR {_is_one_object(_parse_framed(''))}"
     return (
-        framed.withColumn("reason", _reason(is_object))
-        .withColumn("doc", F.expr("if(reason IS NULL, get(frame.content, 0), NULL)"))
-        .drop("frame")
+        payloads.withColumn("frame", frame)
+        .withColumn("reason", _reason(is_object))
+        .selectExpr("* EXCEPT (frame)", "if(reason IS NULL, get(frame.content, 0), NULL) AS doc")
     )
 
 
-def _parse_framed(fields: str) -> Column:
-    framed = F.concat(F.lit('{"content":['), "body", F.lit('],"closed":true}'))
+def _parse_framed(fields: str) -> str:
+    framed = """concat('{"content":[', body, '],"closed":true}')"""
     schema = f"content array<struct<{fields}>>, closed boolean, unreadable string"
-    return F.from_json(framed, schema, _STRICT_JSON)
-
+    return f"from_json({framed}, '{schema}', {_STRICT_JSON})"
 
-def _is_one_object(frame: Column) -> Column:
-    def holds_one_object(parsed: Column) -> Column:
-        content = parsed["content"]
-        is_whole = parsed["unreadable"].isNull() & parsed["closed"]
-        return is_whole & (F.size(content) == 1) & F.get(content, 0).isNotNull()
 
-    return F.exists(F.array(frame), holds_one_object)
+def _is_one_object(frame: str) -> str:
+    return f"""exists(array({frame}), parsed ->
+        parsed.unreadable IS NULL AND parsed.closed
+        AND size(parsed.content) = 1 AND get(parsed.content, 0) IS NOT NULL)"""
 
 
-def _reason(is_object: Column) -> Column:
-    status = F.col("http_status")
-    return (
-        F.when(status.isNull(), "no_response")
-        .when(status >= 400, "http_error")
-        .when(is_object, None)
-        .otherwise("bad_body")
+def _reason(is_object: str) -> Column:
+    return F.expr(
+        f"""CASE WHEN http_status IS NULL THEN 'no_response'
+                 WHEN http_status >= 400 THEN 'http_error'
+                 WHEN ({is_object}) IS NOT TRUE THEN 'bad_body' END"""
     )

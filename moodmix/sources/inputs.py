@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.sources.files import Folder
 
+_BYTES_WORTH_SPREADING = range(400 * 1024, 128 * 1024 * 1024)
+
 
 class InputError(ValueError):
     """An input table is missing or does not have its declared columns."""
@@ -43,9 +45,20 @@ class Input:
         """Every row, copies included."""
         return spark.read.schema(self.schema).parquet(f"{input_dir}/{self.file_name}")
 
+    def read_spread(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
+        """The rows that meet ``where``, on all cores, for jobs that do much work on each row.
+
+        A large table is read in many splits and is left as it is. One of a few megabytes would
+        keep a single core busy while it unpacks into millions of rows, so it is dealt out by id.
+        """
+        rows = self.read(spark, input_dir).where(where)
+        if Folder(spark, input_dir).size(self.file_name) in _BYTES_WORTH_SPREADING:
+            return rows.repartition(spark.sparkContext.defaultParallelism, self.id_column)
+        return rows
+
     def read_distinct(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
         """One row per id among the rows that meet ``where``, which is applied at the scan."""
-        return self.read(spark, input_dir).where(where).dropDuplicates([self.id_column])
+        return self.read_spread(spark, input_dir, where).dropDuplicates([self.id_column])
 
 
 _RESPONSE = "fetched_ts timestamp_ntz, http_status int, body string"

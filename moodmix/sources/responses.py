@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.functions.clock import parse_date, parse_minute
+from moodmix.functions.expressions import computed_once
 from moodmix.functions.lists import is_usable
 from moodmix.functions.mood import classify_condition
 from moodmix.sources.bodies import parse_bodies, rejection_reason
@@ -64,9 +65,8 @@ def read_hourly_weather(payloads: DataFrame) -> DataFrame:
     ``is_complete`` false; surplus values are ignored.
     """
     hours = _hourly_arrays(payloads).select("*", F.posexplode("times").alias("slot", "time_text"))
-    timed = hours.withColumns(
-        {"position": F.expr("slot + 1"), "forecast_ts": parse_minute("time_text")}
-    )
+    forecast_ts = computed_once(parse_minute("time_text")).alias("forecast_ts")
+    timed = hours.select("*", F.expr("slot + 1 AS position"), forecast_ts)
     return _values_at_slot(timed, codes="coalesce(codes, older_codes)")
 
 

@@ -12,16 +12,17 @@ lists what a retention policy may remove. One job at a time may write to a root.
 """
 
 import json
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodmix.concurrency import side_by_side
 from moodmix.scratch import new_folder
 from moodmix.sources.files import Folder
 
@@ -63,6 +64,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or new_folder(spark))
+        self._committing = threading.Lock()
         self._manifest = {"number": 0, "tables": {}, "marks": {}}
         if manifests := self.folder.entries(_MANIFESTS):
             self._manifest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
@@ -119,26 +121,19 @@ class Store:
 
     def commit(self, *changes: Change, marks: Mapping[str, object] | None = None) -> None:
         """Write the changes side by side, then make them and the ``marks`` visible at once."""
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), change)
-                for change in changes
-            ]
-        tables = dict(self._manifest["tables"])
-        for change, write in zip(changes, writes):
-            replaced = set(self.folders(change.table, change.replaces))
-            kept = [folder for folder in self.folders(change.table) if folder not in replaced]
-            tables[change.table.name] = {
-                "schema": change.rows.schema.jsonValue(),
-                "folders": kept + write.result(),
-            }
-        manifest = {
-            "number": self._manifest["number"] + 1,
-            "tables": tables,
-            "marks": {**self._manifest["marks"], **(marks or {})},
-        }
-        self.folder.create_text(f"{_MANIFESTS}/{manifest['number']:012}.json", json.dumps(manifest))
-        self._manifest = manifest
+        written = side_by_side(self.spark, (partial(self._write, change) for change in changes))
+        with self._committing:
+            tables = dict(self._manifest["tables"])
+            for change, new_folders in zip(changes, written):
+                replaced = set(self.folders(change.table, change.replaces))
+                kept = [folder for folder in self.folders(change.table) if folder not in replaced]
+                schema = change.rows.schema.jsonValue()
+                tables[change.table.name] = {"schema": schema, "folders": kept + new_folders}
+            number = self._manifest["number"] + 1
+            marks = {**self._manifest["marks"], **(marks or {})}
+            manifest = {"number": number, "tables": tables, "marks": marks}
+            self.folder.create_text(f"{_MANIFESTS}/{number:012}.json", json.dumps(manifest))
+            self._manifest = manifest
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one whole table and read it back."""

@@ -12,9 +12,8 @@ from moodmix.operators import playlists, weather
 from moodmix.operators.ranking import first_per_key, last_per_key
 from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import ITEMS, OUTCOMES, write_playlists
-from moodmix.plans.weather import hourly_weather
 from moodmix.scratch import materialize
-from moodmix.sources.inputs import REQUESTS, TRACKS, WEATHER_PAYLOADS
+from moodmix.sources.inputs import READINGS, REQUESTS, TRACKS, WEATHER_PAYLOADS
 from moodmix.sources.responses import CURRENT, read_current_weather
 from moodmix.sources.store import Change, Store, Table
 from moodmix.streaming.runner import open_stream, run_stream, with_event_time
@@ -41,19 +40,19 @@ def stream_playlists(
 ) -> DataFrame:
     """Answer requests as they arrive, with exactly one outcome and at most one playlist each.
 
-    Weather, catalog and users are taken as they are when the job starts. The tables and their rows
-    are those of ``generate_playlists``. A replay is recognised by its stored outcome, however late.
+    Catalog and users are taken as they are when the job starts, the weather afresh for each batch.
+    The tables and their rows are those of ``generate_playlists``. A replayed request is recognised
+    by its stored outcome, however late it comes.
     """
     store = Store(spark, output_dir)
-    pools = playlists.catalog_pools(TRACKS.read(spark, input_dir))
+    pools = playlists.catalog_pools(TRACKS.read_spread(spark, input_dir))
     users = materialize(known_users(spark, input_dir).select("user_id", "account_id"))
-    hourly = hourly_weather(spark, input_dir)
 
     def answer(requests: DataFrame) -> list[Change]:
         dates = OUTCOMES.partitions_of(requests.withColumn("request_date", date_of("requested_ts")))
-        conditions = weather.current_conditions(requests, hourly)
+        conditions = weather.current_conditions(requests, READINGS.read(spark, input_dir))
         new = store.without_stored(OUTCOMES, conditions, "request_id", dates)
-        headers = playlists.playlist_headers(new, users, name_template)
+        headers = playlists.settled_headers(new, users, name_template)
         answers = playlists.answer_from_pools(headers, pools, F.col("seed_genres"), seed)
         return write_playlists(answers, replace=False)
 

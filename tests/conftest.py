@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -36,3 +37,15 @@ def sample_dir():
 def awkward_dir(tmp_path_factory):
     """A small input that is crowded with ties, nulls, copies and edge cases."""
     return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """All ten inputs without a single row."""
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def output_dir(tmp_path):
+    """A place for a job's tables that does not exist yet."""
+    return str(tmp_path / "output")

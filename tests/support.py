@@ -1,16 +1,21 @@
 """Building small inputs, and comparing results with SQL or with each other."""
 
 import importlib.util
+import itertools
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.sources import inputs
+from moodmix.sources.files import Folder
 from moodmix.sources.inputs import Input
 
 ALL_INPUTS = [table for table in vars(inputs).values() if isinstance(table, Input)]
@@ -50,7 +55,9 @@ def deliver(folder: Path, table: Input, rows: list[dict]) -> str:
     """Add one file to an input table that is kept as a folder."""
     parts = folder / table.file_name
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    name = f"part-{len(list(parts.iterdir()))}.parquet"
+    pq.write_table(as_arrow(table, rows), parts / f"_{name}")
+    (parts / f"_{name}").rename(parts / name)
     return str(folder)
 
 
@@ -95,6 +102,38 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the time being."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_after(n_commits: int) -> Iterator[None]:
+    """Stop the job inside after ``n_commits`` commits, with the next one's files already written."""
+    commits, create_text = itertools.count(), Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(commits) >= n_commits:
+            raise Stop("stopped for the test")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

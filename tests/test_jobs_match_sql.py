@@ -1,15 +1,47 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, and none trips over no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from moodmix.jobs import JOBS
 from tests.support import assert_same_rows, run_sql, sql_for
 
-STATED_IN_SQL = [name for name, job in JOBS.items() if sql_for(job)]
+READING_TABLES = [name for name in JOBS if name != "ingest_landed_files"]
+STATED_IN_SQL = [name for name in READING_TABLES if sql_for(JOBS[name])]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of each selected test's job. Small jobs mostly wait, so several run at once."""
+
+    def run(name, input_dir):
+        return JOBS[name](spark, input_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_sql(spark, awkward_dir, name):
-    expected = run_sql(sql_for(JOBS[name]), awkward_dir)
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+def test_job_matches_sql(request, results, data, name):
+    expected = run_sql(sql_for(JOBS[name]), request.getfixturevalue(data))
     assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_same_rows(results[name, data].result(), expected)
+
+
+@pytest.mark.parametrize("name", READING_TABLES)
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_job_copes_with_empty_tables(results, data, name):
+    result = results[name, data].result()
+    if name == "refresh_all_tables":
+        assert result["n_rows"].to_pylist() == [0] * 7
+    else:
+        assert len(result) == 0
