@@ -1,23 +1,29 @@
 """Sound groups learned from the audio features of the catalog, with k-means."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmix.concurrency import side_by_side
 from moodmix.functions.audio import FEATURE_SCALES, has_features
 from moodmix.functions.expressions import constant
 from moodmix.learning.results import Learned
+from moodmix.scratch import materialize
 
+# One start can settle in a poor local optimum, so the best of several is kept.
+_STARTS = 3
+_TOLERANCE = 0.003
 _POINTS_PER_PARTITION = 50_000
 _MAX_PARTITIONS = 20_000
 _CENTRE_DECIMALS = 6
 
 
 def learn_clusters(tracks: DataFrame, n_clusters: int, seed: int) -> Learned:
-    """Each measured track's nearest centre and squared distance to it. The report is the centres."""
+    """Each measured track's nearest centre and its squared distance. The report is the centres."""
     scaled = ", ".join(f"{feature} / {scale}" for feature, scale in FEATURE_SCALES.items())
     points = tracks.where(has_features()).selectExpr("track_id", f"array({scaled}) AS point")
     centres = _fit_centres(points, n_clusters, seed)
@@ -49,10 +55,9 @@ def _fit_centres(points: DataFrame, n_clusters: int, seed: int) -> list[list[flo
     if least == greatest:
         return [least or [0.0] * len(FEATURE_SCALES)]
     n_partitions = min(math.ceil(n_points / _POINTS_PER_PARTITION), _MAX_PARTITIONS)
-    vectors = (
-        points.repartition(n_partitions, "track_id")
-        .sortWithinPartitions("track_id")
-        .select(array_to_vector("point").alias("features"))
-    )
-    model = KMeans(k=n_clusters, seed=seed, tol=1e-3).fit(vectors)
-    return sorted(centre.round(_CENTRE_DECIMALS).tolist() for centre in model.clusterCenters())
+    laid_out = points.repartition(n_partitions, "track_id").sortWithinPartitions("track_id")
+    vectors = materialize(laid_out.select(array_to_vector("point").alias("features")))
+    starts = (KMeans(k=n_clusters, seed=seed + start, tol=_TOLERANCE) for start in range(_STARTS))
+    models = side_by_side(points.sparkSession, (partial(start.fit, vectors) for start in starts))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / n_points, 9))
+    return sorted(centre.round(_CENTRE_DECIMALS).tolist() for centre in best.clusterCenters())

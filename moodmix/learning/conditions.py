@@ -22,7 +22,7 @@ _TREE_DEPTH = 6
 
 
 def learn_conditions(hourly: DataFrame, cutoff: datetime, seed: int) -> Learned:
-    """A condition for every hour, learned from coded hours before ``cutoff`` and scored after it."""
+    """A condition for every hour, learned from coded hours before ``cutoff`` and scored after."""
     is_coded = F.col("weather_code").isNotNull()
     is_early = F.col("local_ts") < wall_clock(cutoff)
     hours = materialize(

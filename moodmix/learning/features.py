@@ -50,7 +50,8 @@ def _predict(tagged: DataFrame, examples: DataFrame) -> DataFrame:
         # Decimals add up the same in any order, so equal tags give exactly equal predictions.
         typical.append(F.expr(f"cast({bounded} AS decimal(7, 6)) AS typical_{name}"))
         estimate = f"coalesce(double(avg(typical_{name})), {min(max(mean, 0.0), 1.0):.6f}D)"
-        predicted.append(f"struct('{name}' AS feature, max({name}) AS measured, {estimate} AS predicted)")
+        fields = f"'{name}' AS feature, max({name}) AS measured, {estimate} AS predicted"
+        predicted.append(f"struct({fields})")
     return (
         lookup(tagged, examples.groupBy("genre").agg(*typical), ["genre"])
         .groupBy("track_id")

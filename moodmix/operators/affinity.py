@@ -21,7 +21,7 @@ def condition_affinity(
     damping: float = 0.85,
     max_broadcast_tracks: int = MAX_BROADCAST_TRACKS,
 ) -> DataFrame:
-    """The ``score`` of each uri for each condition after ``steps`` steps; a condition's add up to 1.
+    """The ``score`` of each uri for each condition; the scores of a condition add up to 1.
 
     The playlists made for a condition start with equal weights. In each step playlists split their
     weight among their uris, uris split their score among all their playlists, and the share
@@ -32,7 +32,9 @@ def condition_affinity(
         playlists.select("playlist_id", condition.alias("condition"), usable_uris().alias("uris"))
     ).where("size(uris) > 0")
     n_starting = dict(lists.groupBy("condition").count().collect())
-    items = lists.selectExpr("playlist_id", "condition", "size(uris) AS length", "explode(uris) uri")
+    items = lists.selectExpr(
+        "playlist_id", "condition", "size(uris) AS length", "explode(uris) AS uri"
+    )
     tracks = materialize(
         items.groupBy("uri")
         .agg(F.count("*").alias("n_playlists"))

@@ -5,8 +5,9 @@ per row are wanted. Joining playlists to themselves would shuffle a row for ever
 tracks are dealt into blocks of bounded work; a block receives the playlists of its tracks as packed
 lists of numbers, counts in memory, and returns only the winners.
 
-* A very long playlist costs its length, not its square. Partners must share two playlists, so they
-  also show up outside a track's longest one, which is therefore only searched and never unrolled.
+* A very long playlist does not cost its square. Partners must share two playlists, so they also
+  show up outside a track's longest one, its *home*. That one is only searched, never unrolled, and
+  tracks with the same home stay in the same few blocks, so it is not sent around much either.
 * A very popular track is split over several blocks, whose partial counts are added up afterwards.
 """
 
@@ -35,18 +36,13 @@ def saved_together(playlists: DataFrame, count: int, block_work: int = BLOCK_WOR
     items = playlists.select("playlist_id", usable_uris().alias("uris")).selectExpr(
         "playlist_id", "size(uris) AS length", "explode(uris) AS uri"
     )
-    repeated = (
-        items.groupBy("uri")
-        .agg(F.count("*").alias("n_playlists"), F.expr("sum(length) - max(length) AS work"))
-        .where("n_playlists >= 2")
-    )
     # Tracks are numbered in the order of their uris, so that numbers break ties as uris would.
-    tracks = with_row_index(repeated, ["uri"], "track")
-    total_work = tracks.select(F.sum("work")).first()[0] or 1
-    n_blocks = math.ceil(total_work / block_work)
+    tracks = with_row_index(_workloads(items, block_work), ["uri"], "track")
+    per_team = tracks.groupBy("team").agg(F.expr("sum(work) + max(home_length) AS work"))
+    n_blocks = math.ceil((per_team.select(F.sum("work")).first()[0] or 1) / block_work)
 
     counts = (
-        _deal_into_blocks(items, tracks, n_blocks, block_work)
+        _deal_into_blocks(items, tracks, n_blocks)
         .groupBy("block")
         .applyInArrow(
             lambda block: _count_partners(block, count),
@@ -67,16 +63,39 @@ def saved_together(playlists: DataFrame, count: int, block_work: int = BLOCK_WOR
     )
 
 
-def _deal_into_blocks(
-    items: DataFrame, tracks: DataFrame, n_blocks: int, block_work: int
-) -> DataFrame:
+def _workloads(items: DataFrame, block_work: int) -> DataFrame:
+    """Each uri that can have a partner, with its ``work``, its ``n_parts`` and its ``team``.
+
+    A team shares a home and a block. The more work a track brings, the more teams it may fall
+    into, which keeps a team's expected work under half a block's.
+    """
+    half_block = block_work / 2
+    n_teams = f"ceil(work / {half_block}D * home_length)"
+    return (
+        items.groupBy("uri")
+        .agg(
+            F.count("*").alias("n_playlists"),
+            F.expr("sum(length) - max(length) AS work"),
+            F.max_by("playlist_id", "length").alias("home"),
+            F.max("length").alias("home_length"),
+        )
+        .where("n_playlists >= 2")
+        .selectExpr(
+            "*",
+            f"ceil(work / {half_block}D) AS n_parts",
+            f"xxhash64(home, pmod(xxhash64(uri), {n_teams})) AS team",
+        )
+    )
+
+
+def _deal_into_blocks(items: DataFrame, tracks: DataFrame, n_blocks: int) -> DataFrame:
     """One row per playlist and block that counts any of its tracks.
 
     ``entries`` is the whole playlist, ``counted`` are the block's tracks in it, and ``split`` are
     those of them that other blocks count too.
     """
-    dealt = tracks.selectExpr("uri", "track", f"ceil(work * 2 / {block_work}) AS n_parts")
-    block = F.expr(f"pmod(xxhash64(track, pmod(xxhash64(playlist_id), n_parts)), {n_blocks})")
+    dealt = tracks.select("uri", "track", "team", "n_parts")
+    block = F.expr(f"pmod(xxhash64(team, pmod(xxhash64(playlist_id), n_parts)), {n_blocks})")
     whole_playlist = F.flatten(F.collect_list("counted").over(Window.partitionBy("playlist_id")))
     return (
         lookup(items, dealt, ["uri"], "inner")

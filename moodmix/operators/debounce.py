@@ -32,9 +32,8 @@ def debounce(requests: DataFrame, wait: timedelta) -> DataFrame:
     at = slot_number("requested_ts", MICROSECOND).alias("at")
     presses = requests.select("request_id", "user_id", at)
     # Accepted presses lie a full wait apart, so at most two of them can reach into any one slot.
-    busy = _accepted(_instants(presses, ticks)).selectExpr(
-        "user_id", "press", f"explode(array(press.at div {ticks}, press.at div {ticks} + 1)) AS slot"
-    )
+    slots = f"explode(array(press.at div {ticks}, press.at div {ticks} + 1)) AS slot"
+    busy = _accepted(_instants(presses, ticks)).selectExpr("user_id", "press", slots)
     return (
         lookup(presses.withColumn("slot", F.expr(f"at div {ticks}")), busy, ["user_id", "slot"])
         .where(f"user_id IS NULL OR at - press.at BETWEEN 0 AND {ticks - 1}")
@@ -50,7 +49,8 @@ def _instants(presses: DataFrame, ticks: int) -> DataFrame:
     no pointer. So time is cut into slices, each with copies of the presses just beyond its edges.
     """
     width = ticks * _WAITS_PER_SLICE
-    slices = F.expr(f"explode(sequence((at - {2 * ticks}) div {width}, (at + {ticks}) div {width}))")
+    first, last = f"(at - {2 * ticks}) div {width}", f"(at + {ticks}) div {width}"
+    slices = F.expr(f"explode(sequence({first}, {last}))")
     newest_first = Window.partitionBy("user_id", "slice").orderBy(F.desc("at"))
     a_wait_later = newest_first.rangeBetween(Window.unboundedPreceding, -ticks)
     pause = F.col("at") - F.lead("at").over(newest_first)

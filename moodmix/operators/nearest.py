@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmix import rules
@@ -90,13 +90,12 @@ def nearest_in_market(
     )
     by_reach = Window.partitionBy(*_BAND).orderBy("at_most")
     whole_band = by_reach.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shortlists = survivors.withColumn("reach", F.nth_value("at_most", count).over(whole_band)).where(
-        f"reach IS NULL OR at_least <= reach + {_SLACK} * (1 + reach)"
-    )
+    bounded = survivors.withColumn("reach", F.nth_value("at_most", count).over(whole_band))
+    shortlists = bounded.where(f"reach IS NULL OR at_least <= reach + {_SLACK} * (1 + reach)")
     return _rank(asking, shortlists, _BAND, "track_id", count)
 
 
-def _targets(profiles: DataFrame, group) -> DataFrame:
+def _targets(profiles: DataFrame, group: Column) -> DataFrame:
     return profiles.select("request_id", market_or_default().alias("market"), *TARGETS, group)
 
 

@@ -1,22 +1,18 @@
 """Running values over the ordered rows of a key, for keys too large for one task.
 
-A plain window sends all rows of a key to one task. ``scan`` cuts each key into slices, such as
-ten minutes of time, and works in two steps: one summary row per slice tells what the slices before
-or after contribute, and an ordinary window inside each slice does the rest.
+A plain window sends all rows of a key to one task. ``scan`` cuts the sorted rows into slices of
+equal size, whatever their keys, and works in two steps. An ordinary window runs inside each slice,
+and for the few keys that reach over several, one summary row per slice tells what the others add.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from moodmix.functions.clock import slot_number
 from moodmix.scratch import materialize
 
-SLICE_LENGTH = timedelta(minutes=10)
-
 
 class Measure(NamedTuple):
     """A running value: its summary of a slice, what other slices hand over, and the final value."""
@@ -30,8 +26,8 @@ def total(value: Column) -> Measure:
     """The sum of a non-null value up to and including this row."""
     return Measure(
         lambda order: F.sum(value),
-        lambda summary, slices: F.sum(summary).over(_so_far(slices)) - summary,
-        lambda handed, rows: handed + F.sum(value).over(_so_far(rows)),
+        lambda summary, slices: F.sum(summary).over(_so_far(slices, end=-1)),
+        lambda handed, rows: F.zeroifnull(handed) + F.sum(value).over(_so_far(rows)),
     )
 
 
@@ -63,33 +59,28 @@ def following(value: Column) -> Measure:
 
 
 def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column | None = None,
-    **measures: Measure,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """Add each of ``measures`` as a column, running over every non-null key in ``order``.
-
-    ``slice_by`` must never fall as ``order`` rises. By default the first column of ``order`` is
-    taken to be a timestamp and cut into slices of ``SLICE_LENGTH``.
-    """
-    if slice_by is None:
-        slice_by = slot_number(order[0], SLICE_LENGTH)
-    sliced = materialize(rows.withColumn("slice", slice_by))
+    """Add each of ``measures`` as a column, running over each non-null key in a total order."""
+    # The checkpoint pins the sampled slice bounds, so that both steps and any retry see the same.
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     in_slice = [*keys, "slice"]
-    across = Window.partitionBy(*keys).orderBy("slice")
-    within = Window.partitionBy(*in_slice).orderBy(*order)
+    whole_key = Window.partitionBy(*keys)
+    across, within = whole_key.orderBy("slice"), Window.partitionBy(*in_slice).orderBy(*order)
 
     position = F.struct(*order)
-    summaries = sliced.groupBy(*in_slice).agg(
-        *(measure.summarize(position).alias(name) for name, measure in measures.items())
-    )
-    handed_over = summaries.withColumns(
-        {name: measure.hand_over(F.col(name), across) for name, measure in measures.items()}
-    )
+    summaries = (measure.summarize(position).alias(name) for name, measure in measures.items())
+    handed = {name: measure.hand_over(F.col(name), across) for name, measure in measures.items()}
     finished = {name: measure.finish(F.col(name), within) for name, measure in measures.items()}
-    return sliced.join(handed_over.hint("merge"), in_slice).withColumns(finished).drop("slice")
+    from_other_slices = (
+        sliced.groupBy(*in_slice)
+        .agg(*summaries)
+        .withColumns({**handed, "n_slices": F.count("*").over(whole_key)})
+        .where("n_slices > 1")
+    )
+    joined = sliced.join(from_other_slices.hint("merge"), in_slice, "left")
+    return joined.withColumns(finished).drop("slice", "n_slices")
 
 
 def _so_far(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmix import rules
-from moodmix.functions.lists import is_usable, market_or_default, members
 from moodmix.functions.expressions import constant, translate
+from moodmix.functions.lists import is_usable, market_or_default, members
 from moodmix.functions.mood import is_named_mood, named_mood_genres, seed_genres
 from moodmix.operators.graph import spread_labels
 from moodmix.operators.joins import lookup
@@ -27,7 +27,8 @@ _SINGLE_GENRE_SEARCH = r'\Agenre:"([^"]+)"\z'
 
 def mood_genres(rows: DataFrame, mood: str) -> DataFrame:
     """Add the ``genres`` of the mood named in a column, and whether they are the fallback."""
-    return rows.withColumns({"genres": named_mood_genres(mood), "is_fallback": ~is_named_mood(mood)})
+    found = rows.withColumn("genres", named_mood_genres(mood))
+    return found.withColumn("is_fallback", ~is_named_mood(mood))
 
 
 def tracks_in_market(tracks: DataFrame, market: str = rules.DEFAULT_MARKET) -> DataFrame:
@@ -125,7 +126,6 @@ def top_up_candidates(hits: DataFrame, wanted: int = rules.PLAYLIST_SIZE) -> Dat
         firsts,
         ["request_id"],
         order,
-        slice_by=F.expr("struct(from_top_up, call_no, shiftright(payload_id, 10) AS pages)"),
         position=total(F.lit(1)),
         single_hits_so_far=total(F.col("single_hits")),
     )
@@ -160,11 +160,12 @@ def compare_with_fallback(conditions: DataFrame, candidates: DataFrame) -> DataF
 
 def search_agreement(stored_pages: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per market and genre, how many of the service's hits the catalog's own page has too."""
-    single = stored_pages.withColumn("genre", F.regexp_extract("search_text", _SINGLE_GENRE_SEARCH, 1))
+    genre = F.regexp_extract("search_text", _SINGLE_GENRE_SEARCH, 1)
     usable = F.expr("filter(uris, uri -> uri != '')")
     # A page is counted at its first usable hit, which saves a second distinct count.
     per_uri = (
-        single.where("genre != ''")
+        stored_pages.withColumn("genre", genre)
+        .where("genre != ''")
         .select(*PAGE, F.posexplode(usable).alias("place", "uri"))
         .groupBy(*PAGE, "uri")
         .agg(F.count("*").alias("hits"), F.expr("count_if(place = 0) AS pages"))
@@ -184,7 +185,9 @@ def search_agreement(stored_pages: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def widen_pools(pools: DataFrame, tracks: DataFrame, wanted: int = rules.PLAYLIST_SIZE) -> DataFrame:
+def widen_pools(
+    pools: DataFrame, tracks: DataFrame, wanted: int = rules.PLAYLIST_SIZE
+) -> DataFrame:
     """How far each pool must widen to related genres, step by step, to offer ``wanted`` uris.
 
     Genres are related if a track lists both. That does not depend on the market, so each genre

@@ -14,7 +14,7 @@ VISIT_GAP = timedelta(minutes=30)
 NOTHING_TO_PREVIEW = "Generate first!"
 
 # The event type that each counter of a visit counts.
-_COUNTED_TYPES = {"n_created": "create_ok", "n_failed": "create_failed", "n_resets": "reset"}
+_COUNTERS = {"n_created": "create_ok", "n_failed": "create_failed", "n_resets": "reset"}
 _SETS_SCREEN = "event_type IN ('create_ok', 'create_failed', 'reset')"
 
 
@@ -42,7 +42,7 @@ def screen_history(events: DataFrame) -> DataFrame:
 
 def single_event_visits(events: DataFrame) -> DataFrame:
     """Each event of a known user as a visit of its own, for ``merge_visits`` to join up."""
-    counters = (f"bigint(event_type <=> '{kind}') AS {name}" for name, kind in _COUNTED_TYPES.items())
+    counters = (f"bigint(event_type <=> '{kind}') AS {name}" for name, kind in _COUNTERS.items())
     return events.where("user_id IS NOT NULL").selectExpr(
         "user_id", "event_ts AS first_ts", "event_ts AS last_ts", "1L AS n_events", *counters
     )
@@ -57,9 +57,8 @@ def merge_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     pieces = _combine(visits, slot_number("first_ts", gap))
     timeline = Window.partitionBy("user_id").orderBy("first_ts")
     busy_until = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = pieces.withColumn("starts", F.col("first_ts") > busy_until + interval(gap)).withColumn(
-        "visit_no", F.count_if("starts").over(timeline)
-    )
+    marked = pieces.withColumn("starts", F.col("first_ts") > busy_until + interval(gap))
+    numbered = marked.withColumn("visit_no", F.count_if("starts").over(timeline))
     return _combine(numbered, F.col("visit_no"))
 
 
@@ -79,7 +78,7 @@ def _combine(visits: DataFrame, group: Column) -> DataFrame:
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            *(F.sum(name).alias(name) for name in ("n_events", *_COUNTED_TYPES)),
+            *(F.sum(name).alias(name) for name in ("n_events", *_COUNTERS)),
         )
         .drop("together")
     )

@@ -69,7 +69,7 @@ def similar_tracks(
 
 
 def _on_curves(tracks: DataFrame, n_curves: int, seed: int) -> DataFrame:
-    """Each track once per ``curve``, with its Z-order ``z`` in that curve's turned, shifted grid."""
+    """Each track once per ``curve``, with its Z-order ``z`` in a turned and shifted grid."""
     random = np.random.default_rng(seed)
     n_axes = len(FEATURES)
     turns = np.linalg.qr(random.normal(size=(n_curves, n_axes, n_axes)))[0] / _AXIS_SPAN
@@ -91,7 +91,7 @@ def _on_curves(tracks: DataFrame, n_curves: int, seed: int) -> DataFrame:
 
 
 def _search_stretch(stretch: pa.Table, count: int, reach: int) -> pa.Table:
-    """The nearest tracks within reach, for each track that the stretch holds other than as a copy."""
+    """The nearest tracks within reach, for each of the stretch's tracks that is not a copy."""
     stretch = stretch.sort_by("place")
     ids = stretch["track_id"].to_numpy()
     features = [(stretch[name].to_numpy(), scale) for name, scale in FEATURE_SCALES.items()]
@@ -103,7 +103,8 @@ def _search_stretch(stretch: pa.Table, count: int, reach: int) -> pa.Table:
     for start in range(0, len(own), reach):
         rows = own[start : start + reach]
         around = np.arange(max(rows[0] - reach, 0), min(rows[-1] + reach + 1, len(ids)))
-        apart = sum(((values[rows, None] - values[around]) / scale) ** 2 for values, scale in features)
+        gaps = ((values[rows, None] - values[around]) / scale for values, scale in features)
+        apart = sum(gap * gap for gap in gaps)
         apart[np.arange(len(rows)), rows - around[0]] = np.nan
         best = np.argpartition(apart, count, axis=1)[:, :count]
         distances.append(np.take_along_axis(apart, best, axis=1).ravel())

@@ -45,7 +45,7 @@ def request_outcomes(decisions: DataFrame) -> DataFrame:
 
 
 def listener_sketches(conditions: DataFrame) -> DataFrame:
-    """Per day, market and mood: the requests of known users, and a mergeable sketch of the users."""
+    """Per day, market and mood: the requests of known users, and a mergeable sketch of those."""
     day, market = date_of("requested_ts").alias("request_date"), market_or_default().alias("market")
     return (
         conditions.where("user_id IS NOT NULL")

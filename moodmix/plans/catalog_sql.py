@@ -62,7 +62,8 @@ circles(artist, circle_id) USING KEY (artist) AS (
     SELECT artist, min(track_id) FROM ({CREDITS}) GROUP BY artist
     UNION ALL
     SELECT l.other, min(c.circle_id)
-    FROM circles c JOIN links l USING (artist) JOIN recurring.circles known ON known.artist = l.other
+    FROM circles c JOIN links l USING (artist)
+    JOIN recurring.circles known ON known.artist = l.other
     WHERE c.circle_id < known.circle_id GROUP BY l.other
 )
 SELECT artist, circle_id, count(*) OVER (PARTITION BY circle_id) AS n_artists FROM circles"""

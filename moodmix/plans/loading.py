@@ -17,8 +17,8 @@ from moodmix.sources.inputs import (
 )
 from moodmix.sources.store import Store, Table
 
-FORECAST_HOURS = Table("forecast_hours", "fetch_date")
-FORECAST_DAYS = Table("forecast_days", "fetch_date")
+FORECAST_HOURS = Table("forecast_hours", "fetch_date", gathered_early=True)
+FORECAST_DAYS = Table("forecast_days", "fetch_date", gathered_early=True)
 SEARCH_HITS = Table("search_hits")
 TRACK_LOOKUPS = Table("track_lookups")
 USERS = Table("users")
@@ -126,9 +126,11 @@ def _load(
 ) -> DataFrame:
     """Add the rows of the payloads that are new to the table, set bad ones aside, and read back."""
     new = store.without_stored(table, payloads.dropDuplicates(["payload_id"]), "payload_id")
-    rows = flatten(new).select(*columns)
     if table.partition_by:
-        rows = rows.withColumn(table.partition_by, date_of("fetched_ts"))
+        dated = table.gather(new.withColumn(table.partition_by, date_of("fetched_ts")))
+        rows = flatten(dated).select(*columns, table.partition_by)
+    else:
+        rows = flatten(new).select(*columns)
     rejects = rejects_of(table)
     rejected = responses.read_rejected(payloads).dropDuplicates(["payload_id"])
     store.commit(

@@ -13,19 +13,22 @@ from moodmix.scratch import materialize
 from moodmix.sources.inputs import SAVED_PLAYLISTS, TRACKS
 from moodmix.sources.store import Store, Table
 
-SAVED_HEADERS = Table("saved_headers", "created_date")
-SAVED_ITEMS = Table("saved_items", "created_date")
+SAVED_HEADERS = Table("saved_headers", "created_date", gathered_early=True)
+SAVED_ITEMS = Table("saved_items", "created_date", gathered_early=True)
 REFUSED = Table("refused_playlists")
 
 
-def store_playlists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_playlists(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store playlists as header and item tables that never show a half-written playlist.
 
     Playlists that are too short or have no account are listed apart, with the reason. The result
     is read back from the two tables.
     """
     playlists = SAVED_PLAYLISTS.read_distinct(spark, input_dir)
-    vetted = materialize(saved.vet_playlists(playlists, known_users(spark, input_dir)))
+    vetted = saved.vet_playlists(playlists, known_users(spark, input_dir))
+    vetted = materialize(SAVED_ITEMS.gather(vetted))
     accepted, refused = vetted.where("reason IS NULL"), vetted.where("reason IS NOT NULL")
     header = ("account_id", "created_date", "playlist_name", "description", "is_public", "n_tracks")
     store = Store(spark, output_dir)
@@ -34,7 +37,8 @@ def store_playlists(spark: SparkSession, input_dir: str, output_dir: str | None
         SAVED_ITEMS.replace(ordered_items(accepted, "playlist_id", "created_date")),
         REFUSED.replace(refused.select("playlist_id", "user_id", "n_tracks", "reason")),
     )
-    stored = store.read(SAVED_ITEMS).join(store.read(SAVED_HEADERS), ["playlist_id", "created_date"])
+    items, headers = store.read(SAVED_ITEMS), store.read(SAVED_HEADERS)
+    stored = items.join(headers, ["playlist_id", "created_date"])
     return stored.select("playlist_id", "position", "uri", *header)
 
 

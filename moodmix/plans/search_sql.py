@@ -145,7 +145,9 @@ SELECT market, mood, n_requests, len(own) AS n_documented, len(fallback) AS n_co
 FROM paired"""
 
 SEARCH_CATALOG_AGREEMENT = f"""
-WITH single AS (
+WITH first_pages AS (
+    SELECT market, genre, list(uri) AS top_uris FROM ({TOP_HITS_PER_GENRE}) GROUP BY ALL
+), single AS (
     SELECT *, search_text[8:-2] AS genre FROM ({SEARCH_HITS})
     WHERE regexp_full_match(search_text, 'genre:"[^"]+"')
 )
@@ -154,7 +156,6 @@ SELECT market, genre, count(DISTINCT payload_id) AS n_pages, count(*) AS n_hits,
        count(DISTINCT uri) FILTER (list_contains(top_uris, uri)) AS n_in_top,
        count(DISTINCT uri) FILTER (is_known IS NULL) AS n_unknown
 FROM single
-LEFT JOIN (SELECT market, genre, list(uri) AS top_uris FROM ({TOP_HITS_PER_GENRE}) GROUP BY ALL)
-    USING (market, genre)
+LEFT JOIN first_pages USING (market, genre)
 LEFT JOIN (SELECT DISTINCT uri, true AS is_known FROM tracks) USING (uri)
 GROUP BY market, genre"""

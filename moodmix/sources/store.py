@@ -31,10 +31,20 @@ _MANIFESTS = "manifests"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by a non-null column of few values, like a date."""
+    """A stored table, optionally partitioned by a non-null column of few values, like a date.
+
+    Rows are gathered by partition before they are written, or every task would leave a small file
+    in every partition. With ``gathered_early``, the job calls ``gather`` itself, before it unpacks
+    few rows into many.
+    """
 
     name: str
     partition_by: str | None = None
+    gathered_early: bool = False
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of a partition together; Spark splits a large one over many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def append(self, rows: DataFrame) -> "Change":
         """Add ``rows`` to the table."""
@@ -153,7 +163,8 @@ class Store:
         table = change.table
         write = f"write={self._manifest['number'] + 1}-{uuid.uuid4().hex}"
         path = f"{table.name}/{write}"
-        change.rows.write.parquet(self.folder / path, partitionBy=table.partition_by)
+        rows = change.rows if table.gathered_early else table.gather(change.rows)
+        rows.write.parquet(self.folder / path, partitionBy=table.partition_by)
         if table.partition_by is None:
             return [write]
         return [f"{write}/{partition}" for partition in self.folder.entries(path)]

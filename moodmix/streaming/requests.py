@@ -28,6 +28,8 @@ DEMAND = KeyedTable(
     lambda rows: last_per_key(rows, ["window_start", "market"], ["n_requests", "n_users"]),
 )
 
+_MATCH_COLUMNS = ("request_id", "payload_id", "is_offline", "condition", "description")
+
 
 def stream_playlists(
     spark: SparkSession,
@@ -77,22 +79,16 @@ def stream_request_weather(
     stored as offline at once, and replaced as soon as an inner join finds it a response.
     """
     store = Store(spark, output_dir)
-    requests = open_stream(store, input_dir, REQUESTS).select("request_id", "requested_ts")
-    payloads = open_stream(store, input_dir, WEATHER_PAYLOADS).where(CURRENT)
-    answered = _with_timely_responses(requests, read_current_weather(payloads), patience, max_lateness)
-    observed = weather.profile_hours(answered.unionByName(requests, allowMissingColumns=True))
-    shown = ("request_id", "payload_id", "is_offline", "condition", "description")
-    versions = weather.weather_labels(observed).selectExpr(
-        *shown, "payload_id IS NULL AS is_unanswered", "fetched_ts", "date(requested_ts) AS request_date"
-    )
+    requests = open_stream(store, input_dir, REQUESTS)
+    payloads = open_stream(store, input_dir, WEATHER_PAYLOADS)
     run_stream(
         "stream_request_weather",
-        versions,
+        weather_matches(requests, payloads, patience, max_lateness),
         store,
         lambda changed: [REQUEST_WEATHER.upsert(store, REQUEST_WEATHER.resolve(changed))],
         every,
     )
-    return REQUEST_WEATHER.read(store).select(*shown)
+    return REQUEST_WEATHER.read(store).select(*_MATCH_COLUMNS)
 
 
 def stream_request_demand(
@@ -103,26 +99,11 @@ def stream_request_demand(
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Count requests and different users per market, over an hour that slides by quarters.
-
-    No window holds a set of its users. A user is counted when first seen in it, which spreads even
-    the busiest market's state over all tasks.
-    """
+    """Count requests and different users per market, over an hour that slides by quarters."""
     store = Store(spark, output_dir)
-    requests = with_event_time(open_stream(store, input_dir, REQUESTS), "requested_ts", max_lateness)
-    requests = requests.select("request_id", "user_id", "event_time", market_or_default().alias("market"))
-    window = F.window("event_time", "1 hour", "15 minutes")
-    new_requests = requests.dropDuplicates(["request_id", "event_time"]).select(window, "market")
-    new_users = requests.where("user_id IS NOT NULL").select(window, "market", "user_id").distinct()
-    counts = (
-        new_users.unionByName(new_requests, allowMissingColumns=True)
-        .groupBy("window", "market")
-        .agg(F.expr("count_if(user_id IS NULL) AS n_requests"), F.count("user_id").alias("n_users"))
-        .select(utc_wall_clock("window.start").alias("window_start"), "market", "n_requests", "n_users")
-    )
     run_stream(
         "stream_request_demand",
-        counts,
+        request_demand(open_stream(store, input_dir, REQUESTS), max_lateness),
         store,
         lambda changed: [DEMAND.upsert(store, changed)],
         every,
@@ -131,6 +112,43 @@ def stream_request_demand(
     return DEMAND.read(store)
 
 
+def weather_matches(
+    requests: DataFrame, payloads: DataFrame, patience: timedelta, max_lateness: timedelta | None
+) -> DataFrame:
+    """A stream with an offline row for each request, and a row for each timely response to it."""
+    asked = requests.select("request_id", "requested_ts")
+    responses = read_current_weather(payloads.where(CURRENT))
+    answered = _with_timely_responses(asked, responses, patience, max_lateness)
+    observed = weather.profile_hours(answered.unionByName(asked, allowMissingColumns=True))
+    return weather.weather_labels(observed).selectExpr(
+        *_MATCH_COLUMNS,
+        "payload_id IS NULL AS is_unanswered",
+        "fetched_ts",
+        "date(requested_ts) AS request_date",
+    )
+
+
+def request_demand(requests: DataFrame, max_lateness: timedelta | None) -> DataFrame:
+    """A stream of the counts of each window and market.
+
+    No window holds a set of its users. A user is counted when first seen in it, which spreads even
+    the busiest market's state over all tasks.
+    """
+    timed = with_event_time(requests, "requested_ts", max_lateness).select(
+        "request_id", "user_id", "event_time", market_or_default().alias("market")
+    )
+    window = F.window("event_time", "1 hour", "15 minutes")
+    new_requests = timed.dropDuplicates(["request_id", "event_time"]).select(window, "market")
+    new_users = timed.where("user_id IS NOT NULL").select(window, "market", "user_id").distinct()
+    return (
+        new_users.unionByName(new_requests, allowMissingColumns=True)
+        .groupBy("window", "market")
+        .agg(F.expr("count_if(user_id IS NULL) AS n_requests"), F.count("user_id").alias("n_users"))
+        .withColumn("window_start", utc_wall_clock("window.start"))
+        .select("window_start", "market", "n_requests", "n_users")
+    )
+
+
 def _with_timely_responses(
     requests: DataFrame, responses: DataFrame, patience: timedelta, max_lateness: timedelta | None
 ) -> DataFrame:
@@ -148,7 +166,8 @@ def _with_timely_responses(
         "answered_at",
         *values,
     )
-    in_time = F.col("answered_at").between(F.col("asked_at"), F.col("asked_at") + interval(patience))
+    asked_at = F.col("asked_at")
+    in_time = F.col("answered_at").between(asked_at, asked_at + interval(patience))
     matches = F.expr("request_id = answers AND slot = answer_slot") & in_time
     return asking.join(answering, matches).select("request_id", "requested_ts", *values)
 

@@ -51,7 +51,7 @@ def run_stream(
     every: timedelta | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Commit ``changes_for(batch)`` for each batch, until the backlog is done or, with ``every``, for good.
+    """Commit ``changes_for(batch)`` for each batch of the backlog or, with ``every``, for good.
 
     Spark may hand over a batch again after a stop. Its number is committed together with its
     changes, so a repeated batch is recognised and changes nothing.
@@ -59,6 +59,8 @@ def run_stream(
     spark = store.spark
 
     def handle(batch: DataFrame, batch_no: int) -> None:
+        if batch_no < (store.mark(name) or 0):
+            raise RuntimeError(f"The checkpoint of {name} is older than its tables")
         if batch_no == store.mark(name):
             # Reading it through all the same lets Spark save the state that belongs to it.
             batch.write.format("noop").mode("append").save()
@@ -93,8 +95,9 @@ def _replay_copy(store: Store, folder: Folder, table: Input) -> str:
     mark = f"replay of {table.name}"
     if store.mark(mark) is None:
         rows = store.spark.read.schema(table.schema).parquet(folder / table.file_name)
-        files_per_batch = math.ceil(folder.size(table.file_name) / _REPLAY_FILE_BYTES / BACKLOG_BATCHES)
-        files_per_batch = min(files_per_batch, store.spark.sparkContext.defaultParallelism)
+        bytes_per_batch = folder.size(table.file_name) / BACKLOG_BATCHES
+        n_cores = store.spark.sparkContext.defaultParallelism
+        files_per_batch = min(math.ceil(bytes_per_batch / _REPLAY_FILE_BYTES), n_cores)
         rows_per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * files_per_batch))
         copy = f"replays/{table.name}-{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(store.folder / copy)

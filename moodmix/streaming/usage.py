@@ -60,11 +60,11 @@ def stream_app_visits(
     in the table too, and a late event can join two stored visits into one.
     """
     store = Store(spark, output_dir)
-    events = with_event_time(open_stream(store, input_dir, SESSION_EVENTS), "event_ts", max_lateness)
-    new_events = events.select("event_id", "event_time", "user_id", "event_ts", "event_type")
+    events = open_stream(store, input_dir, SESSION_EVENTS).drop("weather", "summary", "preview")
+    timed = with_event_time(events, "event_ts", max_lateness)
     run_stream(
         "stream_app_visits",
-        sessions.single_event_visits(new_events.dropDuplicates(["event_id", "event_time"])),
+        sessions.single_event_visits(timed.dropDuplicates(["event_id", "event_time"])),
         store,
         lambda arrived: [_extend_visits(store, arrived, gap)],
         every,
@@ -87,35 +87,41 @@ def stream_outage_alerts(
     thus raise an alert or withdraw one.
     """
     store = Store(spark, output_dir)
-    calls = read_calls(
-        {source: open_stream(store, input_dir, table) for source, table in PAYLOADS_BY_SOURCE.items()}
+    payloads = {
+        source: open_stream(store, input_dir, table) for source, table in PAYLOADS_BY_SOURCE.items()
+    }
+    run_stream(
+        "stream_outage_alerts",
+        outage_alerts(read_calls(payloads), min_failures, max_lateness),
+        store,
+        lambda current: [OUTAGE_ALERTS.replace(current)],
+        every,
+        output_mode="complete",
     )
+    return store.read(OUTAGE_ALERTS)
+
+
+def outage_alerts(calls: DataFrame, min_failures: int, max_lateness: timedelta | None) -> DataFrame:
+    """A stream of the hours in which over half of a service's calls, and enough of them, failed."""
     service = F.expr("if(source = 'weather', 'weather', 'music') AS service")
-    alerts = (
+    return (
         with_event_time(calls, "fetched_ts", max_lateness)
         .select("source", "payload_id", "event_time", "reason")
         .dropDuplicates(["source", "payload_id", "event_time"])
         .groupBy(service, F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("n_calls"), F.count("reason").alias("n_failed"))
         .where(f"n_failed >= {int(min_failures)} AND n_failed * 2 > n_calls")
-        .select("service", utc_wall_clock("window.start").alias("hour_start"), "n_calls", "n_failed")
+        .withColumn("hour_start", utc_wall_clock("window.start"))
+        .select("service", "hour_start", "n_calls", "n_failed")
     )
-    run_stream(
-        "stream_outage_alerts",
-        alerts,
-        store,
-        lambda current: [OUTAGE_ALERTS.replace(current)],
-        every,
-        output_mode="complete",
-    )
-    return store.read(OUTAGE_ALERTS)
 
 
 def _extend_visits(store: Store, arrived: DataFrame, gap: timedelta) -> Change:
     """Merge new events into the visits that end late enough to touch any of them."""
     arrived = materialize(arrived.withColumn("last_date", date_of("last_ts")))
     earliest = arrived.select((F.min("first_ts") - interval(gap)).cast("date")).first()[0]
-    in_reach = [day for day in store.writes_per_partition(VISITS) if earliest and day >= str(earliest)]
+    stored_days = store.writes_per_partition(VISITS)
+    in_reach = [day for day in stored_days if earliest and day >= str(earliest)]
     visits = sessions.merge_visits(store.with_stored(VISITS, arrived, in_reach), gap)
     return VISITS.replace(visits.withColumn("last_date", date_of("last_ts")), in_reach)
 

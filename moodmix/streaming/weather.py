@@ -21,8 +21,8 @@ def _newest_per_location(readings: DataFrame) -> DataFrame:
     return last_per_key(readings, ["location_id"], ["local_ts", *weather.READING_ORDER])
 
 
-FORECAST_PROFILES = Table("forecast_profiles", "fetch_date")
-REJECTED_FORECASTS = Table("forecast_profiles_rejected", "fetch_date")
+FORECAST_PROFILES = Table("forecast_profiles", "fetch_date", gathered_early=True)
+REJECTED_FORECASTS = Table("forecast_profiles_rejected", "fetch_date", gathered_early=True)
 LIVE_BOARD = KeyedTable(Table("live_board"), _newest_per_location)
 HOURLY_CODES = Table("hourly_codes", "local_date")
 DAY_ENDS = Table("day_ends", "local_date")
@@ -43,7 +43,9 @@ def stream_mood_profiles(
     """
     store = Store(spark, output_dir)
     payloads = open_stream(store, input_dir, WEATHER_PAYLOADS).where(WITH_HOURS)
-    run_stream("stream_mood_profiles", payloads, store, lambda new: _add_profiles(store, new), every)
+    run_stream(
+        "stream_mood_profiles", payloads, store, lambda new: _add_profiles(store, new), every
+    )
     return store.read(FORECAST_PROFILES).drop("fetch_date")
 
 
@@ -100,14 +102,16 @@ def stream_condition_changes(
 
 def _add_profiles(store: Store, payloads: DataFrame) -> list[Change]:
     dated = payloads.dropDuplicates(["payload_id"]).withColumn("fetch_date", date_of("fetched_ts"))
-    dated = materialize(dated)
+    dated = materialize(FORECAST_PROFILES.gather(dated))
     dates = FORECAST_PROFILES.partitions_of(dated)
     hours = read_hourly_weather(store.without_stored(FORECAST_PROFILES, dated, "payload_id", dates))
-    profiles = weather.profile_hours(hours.where("forecast_ts IS NOT NULL"), "forecast_ts").select(
-        "payload_id", "position", "location_id", "forecast_ts", *weather.PROFILE_COLUMNS, "fetch_date"
-    )
+    profiles = weather.profile_hours(hours.where("forecast_ts IS NOT NULL"), "forecast_ts")
+    columns = ("payload_id", "position", "location_id", "forecast_ts", *weather.PROFILE_COLUMNS)
     rejected = store.without_stored(REJECTED_FORECASTS, read_rejected(dated), "payload_id", dates)
-    return [FORECAST_PROFILES.append(profiles), REJECTED_FORECASTS.append(rejected)]
+    return [
+        FORECAST_PROFILES.append(profiles.select(*columns, "fetch_date")),
+        REJECTED_FORECASTS.append(rejected),
+    ]
 
 
 def _revise_changes(store: Store, readings: DataFrame) -> list[Change]:
@@ -124,11 +128,8 @@ def _revise_changes(store: Store, readings: DataFrame) -> list[Change]:
     touched = [str(day) for day in HOURLY_CODES.partitions_of(arrived)]
     untouched = store.writes_per_partition(HOURLY_CODES).keys() - touched
     later = {day for day in untouched if touched and day > touched[0]}
-    merged = materialize(
-        last_per_key(
-            store.with_stored(HOURLY_CODES, arrived, touched), weather.HOUR_KEY, weather.READING_ORDER
-        )
-    )
+    versions = store.with_stored(HOURLY_CODES, arrived, touched)
+    merged = materialize(last_per_key(versions, weather.HOUR_KEY, weather.READING_ORDER))
     is_coded = "weather_code IS NOT NULL"
     day_ends = last_per_key(merged.where(is_coded), ["location_id", "local_date"], ["local_ts"])
 

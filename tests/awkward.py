@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from moodmix import rules
 from moodmix.sources import inputs
 
-DAYS = [datetime(2024, 3, 10), datetime(2024, 10, 27), datetime(2024, 10, 28), datetime(2024, 10, 30)]
+DAYS = [datetime(2024, *day) for day in [(3, 10), (10, 27), (10, 28), (10, 30)]]
 CODES = [0, 0, 1, 3, 45, 52, 61, 82, 71, 86, 95, -1, None]
 TEMPERATURES = [-7.25, -0.4, -0.04, 0.05, 2.5, 3.5, 4.9, 5.0, 12.35, 21.0, 30.5, None]
 WINDS = [0.0, 7.25, 8.0, 12.0, 19.95, 20.0, 20.1, 21.9, 33.333, 140.0, None]
@@ -19,7 +19,8 @@ MARKETS = ["AT", "AT", "AT", "DE", "LI", "ZZ", "at", "AT ", "", "ALL", None]
 GENRES = ["pop", "pop", "chill", "ambient", "indie", "jazz", "blues", "soul", "POP", "pop ", None]
 TEXTS = ["Plain", "a|b", 'say "hi"', "Ünïcode 音楽 🎵", " padded ", "two\nlines", "", None]
 URIS = [f"music:{number}" for number in range(150)] + ["music:é", "music:🎵", "music:ｚ", "MUSIC:1"]
-BROKEN_BODIES = [None, "", " ", "null", "[]", '"ok"', "<html>down</html>", '{"a":', "{} x", "{'a':1}"]
+NO_OBJECTS = [None, "", " ", "null", "[]", '"ok"', "<html>down</html>"]
+BROKEN_BODIES = [*NO_OBJECTS, '{"a":', "{} x", "{'a':1}"]
 EVENT_TYPES = ["create_ok", "create_failed", "reset", "open_preview", "connect", "RESET", None]
 
 
@@ -224,8 +225,10 @@ def _forecast(make: _Maker, request: dict) -> dict:
 
 
 def _search(make: _Maker, request: dict) -> dict:
-    texts = ['genre:"pop"', 'genre:"jazz"', 'genre:"pop" OR genre:"jazz"', 'genre:""', 'genre:"a or b"']
-    items = [make.choice([make.fields(uri=make.uri())] * 9 + [None]) for _ in range(make.randrange(25))]
+    genres = ["pop", "jazz", 'pop" OR genre:"jazz', "", "a or b"]
+    texts = [f'genre:"{genre}"' for genre in genres]
+    n_items = make.randrange(25)
+    items = [make.choice([make.fields(uri=make.uri())] * 9 + [None]) for _ in range(n_items)]
     return {
         "request_id": make.choice([request["request_id"]] * 9 + [9999]),
         "call_no": make.randint(1, 3),
@@ -244,10 +247,12 @@ def _lookup(make: _Maker) -> dict:
             album=make.fields(images=make.some([{"url": "large"}, {"url": "small"}, None], 2)),
         )
 
-    return make.response(make.fields(tracks=[make.choice([track()] * 7 + [None]) for _ in range(4)]))
+    tracks = [make.choice([track()] * 7 + [None]) for _ in range(4)]
+    return make.response(make.fields(tracks=tracks))
 
 
 def _sign_in(make: _Maker) -> dict:
-    profile = make.fields(id=make.choice(["account-a", "account-b", ""]), more={"display_name": "x"})
+    account = make.choice(["account-a", "account-b", ""])
+    profile = make.fields(id=account, more={"display_name": "x"})
     name = make.choice([{}, {"display_name": make.choice(TEXTS)}])
     return {"user_id": make.user() or 0, **make.response(profile | name)}

@@ -20,6 +20,12 @@ from moodmix.sources.inputs import Input
 
 ALL_INPUTS = [table for table in vars(inputs).values() if isinstance(table, Input)]
 
+# Settings under which even a few rows are spread over several tasks.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 8,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -121,7 +127,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_after(n_commits: int) -> Iterator[None]:
-    """Stop the job inside after ``n_commits`` commits, with the next one's files already written."""
+    """Stop the job inside after ``n_commits`` commits, once the next one's files are written."""
     commits, create_text = itertools.count(), Folder.create_text
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:

@@ -27,7 +27,8 @@ def test_listener_estimates_are_within_five_percent(spark, sample_dir):
     estimated = tuples(usage.approx_listeners_per_mood(spark, sample_dir))
     exact = tuples(run_sql(EXACT_LISTENERS_PER_MOOD, sample_dir))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
-    assert all(abs(got[4] - true[4]) <= max(2, 0.05 * true[4]) for got, true in zip(estimated, exact))
+    for (*_, estimate), (*_, n_users) in zip(estimated, exact):
+        assert abs(estimate - n_users) <= max(2, 0.05 * n_users)
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
@@ -81,7 +82,8 @@ def test_learned_genres_beat_naming_the_commonest(spark, sample_dir, output_dir)
 def test_models_cope_with_a_catalog_of_one_sound(spark):
     tracks = frame(spark, TRACKS, [{**dict.fromkeys(FEATURES, 0.5), "genres": ["rock"]}] * 3)
     assert set(tuples(learn_genres(tracks, 1).predictions, "predicted_genre")) == {("rock",)}
-    assert set(tuples(learn_clusters(tracks, 6, 1).predictions, "cluster_no", "distance")) == {(0, 0)}
+    clustered = learn_clusters(tracks, 6, 1).predictions
+    assert set(tuples(clustered, "cluster_no", "distance")) == {(0, 0)}
 
 
 def test_learned_features_beat_the_mean_and_follow_only_the_tags(spark, sample_dir, output_dir):
@@ -125,9 +127,11 @@ def test_corrected_forecasts_are_closer_to_the_readings(spark, sample_dir, outpu
     assert_same_rows(corrected.drop_columns("corrected_temp"), run_sql(later, sample_dir))
     assert corrected["corrected_temp"].null_count == 0
     rows = corrected.to_pandas()
-    before, after = rows[["forecast_temp", "corrected_temp"]].sub(rows.observed_temp, 0).abs().mean()
+    errors = rows[["forecast_temp", "corrected_temp"]].sub(rows.observed_temp, axis=0)
+    before, after = errors.abs().mean()
     report = Store(spark, output_dir).read(models.CORRECTION_REPORT).first()
-    assert after <= 0.8 * before and (report.mae_before, report.mae_after) == pytest.approx((before, after))
+    assert after <= 0.8 * before
+    assert (report.mae_before, report.mae_after) == pytest.approx((before, after))
 
 
 def test_readings_fetched_after_the_cutoff_teach_nothing(spark):
@@ -145,10 +149,11 @@ def test_readings_fetched_after_the_cutoff_teach_nothing(spark):
 def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, sample_dir, output_dir):
     suggested = models.recommend_tracks(spark, sample_dir, output_dir).toArrow().to_pandas()
     items = """
-        SELECT DISTINCT * FROM (SELECT user_id, unnest(uris) AS uri, created_ts < '2024-10-14' AS early
-                                FROM saved_playlists) WHERE uri <> ''"""
+        SELECT DISTINCT user_id, uri, created_ts < '2024-10-14' AS early
+        FROM (SELECT *, unnest(uris) AS uri FROM saved_playlists) WHERE uri <> ''"""
     items = run_sql(items, sample_dir).to_pandas()
-    had, later = (items[items.early == early].groupby("user_id").uri.agg(set) for early in (True, False))
+    had = items[items.early].groupby("user_id").uri.agg(set)
+    later = items[~items.early].groupby("user_id").uri.agg(set)
     popular = list(items[items.early].uri.value_counts().index)
     assert set(suggested.user_id) == set(had.index) and set(suggested.uri) <= set(popular)
 
@@ -166,6 +171,7 @@ def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, sample_dir,
 
 def test_suggestions_stop_when_the_uris_run_out(spark):
     lists = {1: ["a", "b", "c"], 2: ["a", "", None], 3: []}
-    rows = [{"user_id": user, "uris": uris, "created_ts": datetime(2024, 1, 1)} for user, uris in lists.items()]
-    learned = learn_taste(frame(spark, SAVED_PLAYLISTS, rows), datetime(2025, 1, 1), 20, 1, n_passes=1)
+    created, cutoff = datetime(2024, 1, 1), datetime(2025, 1, 1)
+    rows = [{"user_id": user, "uris": uris, "created_ts": created} for user, uris in lists.items()]
+    learned = learn_taste(frame(spark, SAVED_PLAYLISTS, rows), cutoff, 20, seed=1, n_passes=1)
     assert tuples(learned.predictions, "user_id", "uri") == [(2, "b"), (2, "c")]

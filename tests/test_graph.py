@@ -7,9 +7,7 @@ from moodmix.operators import graph
 from moodmix.operators.affinity import condition_affinity
 from moodmix.plans.saved_sql import WEATHER_TRACK_AFFINITY
 from moodmix.sources.inputs import SAVED_PLAYLISTS
-from tests.support import assert_same_rows, run_sql, tuples, with_settings
-
-SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 8}
+from tests.support import SCATTERED, assert_same_rows, run_sql, tuples, with_settings
 
 
 def distances_from(start, groups):

@@ -18,7 +18,8 @@ def results(request, spark):
     def run(name, input_dir):
         return JOBS[name](spark, input_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -12,7 +12,7 @@ from moodmix.operators.ordered import following, latest, previous, scan, total
 from moodmix.operators.ranking import with_row_index
 from moodmix.operators.sessions import merge_visits, single_event_visits
 from moodmix.sources.inputs import REQUESTS, SESSION_EVENTS
-from tests.support import frame, tuples, with_settings
+from tests.support import SCATTERED, frame, tuples, with_settings
 
 START = datetime(2024, 10, 27)
 
@@ -21,8 +21,8 @@ def test_scan_carries_every_measure_across_slices(spark):
     chance = random.Random(3)
     rows = [
         (key, step, chance.choice([None] * 9 + [step]))
-        for key in "abc"
-        for step in sorted(chance.sample(range(400), 60))
+        for key, n_rows in {"a": 3, "b": 60, "c": 1, "d": 15}.items()
+        for step in sorted(chance.sample(range(400), n_rows))
     ]
     expected = []
     for key, group in groupby(rows, key=lambda row: row[0]):
@@ -33,23 +33,23 @@ def test_scan_carries_every_measure_across_slices(spark):
             expected.append((key, step, sum(steps[: n + 1]), known[-1], *neighbours))
 
     step = F.col("step")
-    scanned = scan(
-        spark.createDataFrame(rows, "key string, step int, value int"),
-        ["key"],
-        ["step"],
-        slice_by=F.expr("step div 20"),
-        so_far=total(step),
-        known=latest(F.col("value")),
-        before=previous(step),
-        after=following(step),
-    )
+    with with_settings(spark, SCATTERED):
+        scanned = scan(
+            spark.createDataFrame(rows, "key string, step int, value int"),
+            ["key"],
+            ["step"],
+            so_far=total(step),
+            known=latest(F.col("value")),
+            before=previous(step),
+            after=following(step),
+        )
     assert tuples(scanned, "key", "step", "so_far", "known", "before", "after") == expected
 
 
 def test_row_indexes_run_on_over_partitions(spark):
-    with with_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 7}):
+    with with_settings(spark, SCATTERED):
         indexed = with_row_index(spark.range(500), [F.desc("id")], "n")
-    assert indexed.rdd.getNumPartitions() == 7
+    assert indexed.rdd.getNumPartitions() == 8
     assert tuples(indexed) == [(value, 499 - value) for value in range(500)]
 
 

@@ -67,6 +67,8 @@ def test_too_many_requests_to_broadcast_get_the_same_weather(spark, awkward_dir)
     requests, readings = REQUESTS.read(spark, awkward_dir), READINGS.read(spark, awkward_dir)
     expected = run_sql(CURRENT_CONDITIONS, awkward_dir)
     with with_settings(spark, NO_AUTOMATIC_BROADCAST):
-        conditions = weather_operators.current_conditions(requests, readings, max_broadcast_requests=0)
+        conditions = weather_operators.current_conditions(
+            requests, readings, max_broadcast_requests=0
+        )
         assert "Broadcast" not in plan_of(conditions)
         assert_same_rows(conditions.select(*expected.column_names), expected)

@@ -103,7 +103,7 @@ def test_a_rerun_on_reordered_and_split_input_leaves_the_same_playlists(spark, g
         assert_same_rows(Store(spark, store.folder.path).read(table), store.read(table))
 
 
-def test_a_stopped_stream_resumes_to_the_tables_of_the_batch(spark, generated, awkward_dir, output_dir):
+def test_a_resumed_stream_leaves_the_tables_of_the_batch(spark, generated, awkward_dir, output_dir):
     with stopping_after(2):
         stream_playlists(spark, awkward_dir, output_dir)
     halfway = Store(spark, output_dir)
@@ -123,7 +123,8 @@ def test_searching_by_named_mood_follows_the_count_and_the_seed(spark, awkward_d
     expected = run_sql(pools, awkward_dir).to_pylist()
     draws = []
     for count, seed in ((25, 1), (25, 2), (3, 1)):
-        actual = by_request(search_tracks_for_mood(spark, awkward_dir, count=count, seed=seed).toArrow())
+        found = search_tracks_for_mood(spark, awkward_dir, count=count, seed=seed)
+        actual = by_request(found.toArrow())
         assert actual.keys() == {pool["request_id"] for pool in expected}
         for pool in expected:
             rows, size = actual[pool["request_id"]], min(count, len(pool["uris"]))
@@ -139,11 +140,13 @@ def test_every_place_is_equally_likely_at_every_turn(spark, pool_size):
     drawn = [row[0] for row in tuples(draws.select(draw_places("size", 20, 42, "id")))]
     n_turns = min(pool_size, 20)
     assert all(len(set(places)) == len(places) == n_turns for places in drawn)
-    assert_even(Counter(cell for places in drawn for cell in enumerate(places)), pool_size * n_turns)
+    cells = Counter(cell for places in drawn for cell in enumerate(places))
+    assert_even(cells, pool_size * n_turns)
     assert_even(Counter((places[1] - places[0]) % pool_size for places in drawn), pool_size - 1)
 
 
 def test_every_order_of_own_candidates_is_equally_likely(spark):
-    candidates = spark.range(6000).selectExpr("id AS request_id", "explode(split('abcd', '')) AS uri")
+    requests = spark.range(6000).toDF("request_id")
+    candidates = requests.selectExpr("request_id", "explode(array('a', 'b', 'c', 'd')) AS uri")
     drawn = by_request(shuffle_tracks(candidates, 3, seed=42).toArrow())
     assert_even(Counter(tuple(row["uri"] for row in rows) for rows in drawn.values()), 4 * 3 * 2)

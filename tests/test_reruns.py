@@ -34,7 +34,7 @@ from tests.support import (
     ("job", "source"),
     [(loading.load_hourly_forecast, WEATHER_PAYLOADS), (loading.identify_users, USER_PAYLOADS)],
 )
-def test_overlapping_deliveries_add_up_to_the_whole(spark, awkward_dir, tmp_path, output_dir, job, source):
+def test_overlapping_deliveries_add_up(spark, awkward_dir, tmp_path, output_dir, job, source):
     rows = awkward_tables()[source]
     third = len(rows) // 3
     for number, delivery in enumerate((rows[third:], rows[:-third])):
@@ -49,7 +49,8 @@ def test_rejected_responses_are_set_aside_once_with_their_bodies(spark, awkward_
     assert_same_rows(hits, run_sql(sql_for(loading.load_search_hits), awkward_dir))
     with_bodies = f"""
         SELECT DISTINCT payload_id, body, reason
-        FROM ({REJECTED_PAYLOADS}) JOIN search_payloads USING (payload_id) WHERE source = 'search'"""
+        FROM ({REJECTED_PAYLOADS}) JOIN search_payloads USING (payload_id)
+        WHERE source = 'search'"""
     expected, store = run_sql(with_bodies, awkward_dir), Store(spark, output_dir)
     set_aside = store.read(loading.rejects_of(loading.SEARCH_HITS))
     for rejected in (set_aside, store.read(loading.QUARANTINE, ["search"])):
@@ -80,13 +81,16 @@ def test_a_stopped_and_repeated_backfill_ends_at_the_full_profiles(spark, awkwar
 
     store = Store(spark, output_dir)
     assert untouched and store.folders(profiles.PROFILES, ["2024-03-10"]) == untouched
-    stale = {"location_id": 1, "local_ts": datetime(2024, 10, 28), "fetched_ts": datetime(2000, 1, 1)}
+    hour, long_ago = datetime(2024, 10, 28), datetime(2000, 1, 1)
+    stale = {"location_id": 1, "local_ts": hour, "fetched_ts": long_ago}
     profiles.apply_readings(store, frame(spark, READINGS, [stale]))
     expected = run_sql(sql_for(profiles.mood_profiles), awkward_dir)
     assert_same_rows(store.read(profiles.PROFILES).select(*expected.column_names), expected)
 
 
-def test_the_merged_catalog_keeps_other_columns_and_survives_a_stop(spark, awkward_dir, empty_dir, output_dir):
+def test_the_merged_catalog_keeps_other_columns_and_survives_a_stop(
+    spark, awkward_dir, empty_dir, output_dir
+):
     catalog.merge_track_catalog(spark, awkward_dir, output_dir)
     with stopping_after(0):
         catalog.merge_track_catalog(spark, empty_dir, output_dir)
@@ -105,7 +109,8 @@ def test_every_saved_playlist_is_either_stored_or_refused(spark, awkward_dir, ou
 
     headers, refused = map(Store(spark, output_dir).read, (saved.SAVED_HEADERS, saved.REFUSED))
     listed = sorted(tuples(headers, "playlist_id") + tuples(refused, "playlist_id"))
-    assert listed == tuples(run_sql("SELECT DISTINCT playlist_id FROM saved_playlists", awkward_dir))
+    every_playlist = run_sql("SELECT DISTINCT playlist_id FROM saved_playlists", awkward_dir)
+    assert listed == tuples(every_playlist)
     reasons = {(size < 5, reason) for size, reason in tuples(refused, "n_tracks", "reason")}
     assert reasons == {(True, "not_enough_tracks"), (False, "no_account")}
 
@@ -132,7 +137,7 @@ def test_a_restarted_refresh_builds_only_what_is_unfinished(spark, awkward_dir,
 def test_a_refresh_writes_nothing_if_an_input_is_malformed(spark, tmp_path, output_dir):
     input_dir = write_inputs(tmp_path / "input", {})
     pq.write_table(pa.table({"track_id": ["one"]}), Path(input_dir, TRACKS.file_name))
-    with pytest.raises(InputError, match="tracks.track_id should be bigint but is string; tracks.uri"):
+    with pytest.raises(InputError, match="track_id should be bigint but is string; tracks.uri"):
         refresh.refresh_all_tables(spark, input_dir, output_dir)
     with pytest.raises(InputError, match="weather_payloads is missing"):
         refresh.refresh_all_tables(spark, str(tmp_path), output_dir)

@@ -45,14 +45,17 @@ def test_a_good_body_is_exactly_one_json_object(spark):
 
 
 def test_ragged_hourly_arrays_pair_by_position(spark):
-    hours = responses.read_hourly_weather(answered(spark, WEATHER_PAYLOADS, {"hourly": RAGGED_HOURS}))
-    assert tuples(hours, "position", "temperature", "wind_speed", "weather_code", "is_complete") == [
+    payloads = answered(spark, WEATHER_PAYLOADS, {"hourly": RAGGED_HOURS})
+    hours = responses.read_hourly_weather(payloads)
+    columns = ("position", "temperature", "wind_speed", "weather_code", "is_complete")
+    assert tuples(hours, *columns) == [
         (1, 3.5, 21.0, 61, True),
         (2, 5.0, 20.0, None, True),
         (3, None, 8.0, 0, False),
         (4, None, 1.0, None, False),
     ]
-    assert [hourly_for_date(hours, text).count() for text in ("2024-02-01", "2024-01", "")] == [1, 2, 3]
+    counts = [hourly_for_date(hours, text).count() for text in ("2024-02-01", "2024-01", "")]
+    assert counts == [1, 2, 3]
 
 
 def test_only_forecasts_accept_the_older_spelling_of_the_code(spark):
@@ -83,7 +86,8 @@ def test_unusable_hits_leave_gaps_in_the_ranks(spark):
 def test_looked_up_tracks_keep_the_order_of_their_lists(spark):
     track = {"uri": "a", "name": "Ä|b", "artists": [{"name": "Z"}, {"name": "A"}]}
     tracks = responses.read_tracks(answered(spark, TRACK_PAYLOADS, {"tracks": [None, track]}))
-    assert tuples(tracks, "position", "title", "artists", "image_urls") == [(2, "Ä|b", ["Z", "A"], [])]
+    columns = ("position", "title", "artists", "image_urls")
+    assert tuples(tracks, *columns) == [(2, "Ä|b", ["Z", "A"], [])]
 
 
 def test_an_absent_name_differs_from_a_null_one(spark):

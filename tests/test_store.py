@@ -40,7 +40,8 @@ def test_a_stop_before_the_manifest_changes_nothing(spark, output_dir):
         Store(spark, output_dir).commit(*changes, marks={"step": 2})
 
     store = Store(spark, output_dir)
-    assert (tuples(store.read(PLAIN)), store.mark("step"), store.has(BY_DAY)) == ([(1, 1)], 1, False)
+    assert tuples(store.read(PLAIN)) == [(1, 1)]
+    assert store.mark("step") == 1 and not store.has(BY_DAY)
     with pytest.raises(LookupError):
         store.read(BY_DAY)
 

@@ -13,6 +13,7 @@ from moodmix.streaming import landing, requests, usage, weather
 from tests.support import assert_same_rows, deliver, run_sql, sql_for, stopping_after, tuples
 
 NOON = datetime(2024, 10, 27, 12)
+BOUNDED = {"max_lateness": timedelta(days=3)}
 
 
 def at(**offset):
@@ -29,10 +30,11 @@ def test_a_stream_stopped_in_a_batch_resumes_to_the_same_table(spark, awkward_di
     assert Store(spark, output_dir).mark(job.__name__) == 2
 
 
-def test_a_batch_that_was_committed_just_before_a_stop_counts_once(spark, tmp_path, output_dir, monkeypatch):
+def test_a_batch_committed_just_before_a_stop_counts_once(spark, tmp_path, output_dir, monkeypatch):
     def arrive(event_id):
         event = {"event_id": event_id, "user_id": 1, "event_ts": NOON}
-        return usage.stream_app_visits(spark, deliver(tmp_path, inputs.SESSION_EVENTS, [event]), output_dir)
+        input_dir = deliver(tmp_path, inputs.SESSION_EVENTS, [event])
+        return usage.stream_app_visits(spark, input_dir, output_dir)
 
     def commit_and_stop(store, *changes, commit=Store.commit, **marks):
         commit(store, *changes, **marks)
@@ -46,8 +48,10 @@ def test_a_batch_that_was_committed_just_before_a_stop_counts_once(spark, tmp_pa
 
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path, output_dir):
     def arrive(*minutes):
-        events = [{"event_id": n, "user_id": 1, "event_ts": at(hours=12, minutes=n)} for n in minutes]
-        visits = usage.stream_app_visits(spark, deliver(tmp_path, inputs.SESSION_EVENTS, events), output_dir)
+        times = {n: at(hours=12, minutes=n) for n in minutes}
+        events = [{"event_id": n, "user_id": 1, "event_ts": times[n]} for n in minutes]
+        input_dir = deliver(tmp_path, inputs.SESSION_EVENTS, events)
+        visits = usage.stream_app_visits(spark, input_dir, output_dir)
         return [row[1] for row in tuples(visits, "first_ts", "n_events")]
 
     assert arrive(-3000, -20, 40) == [1, 1, 1]
@@ -101,7 +105,7 @@ def test_a_request_is_offline_until_its_response_arrives(spark, tmp_path, output
         }
         deliver(tmp_path, inputs.REQUESTS, [{"request_id": request_id, "requested_ts": NOON}])
         input_dir = deliver(tmp_path, inputs.WEATHER_PAYLOADS, [response])
-        matched = requests.stream_request_weather(spark, input_dir, output_dir, max_lateness=timedelta(days=3))
+        matched = requests.stream_request_weather(spark, input_dir, output_dir, **BOUNDED)
         return tuples(matched, "request_id", "payload_id", "condition")
 
     assert arrive(1, answers=2) == [(1, None, "Neutral")]
@@ -112,7 +116,7 @@ def test_a_bound_on_lateness_drops_only_what_is_later_than_it(spark, tmp_path, o
     for days in ([0], [-1, -5]):
         rows = [{"request_id": day, "user_id": 1, "requested_ts": at(days=day)} for day in days]
         input_dir = deliver(tmp_path, inputs.REQUESTS, rows)
-        counts = requests.stream_request_demand(spark, input_dir, output_dir, max_lateness=timedelta(days=3))
+        counts = requests.stream_request_demand(spark, input_dir, output_dir, **BOUNDED)
     starts = [at(days=day, minutes=-back) for day in (-1, 0) for back in (45, 30, 15, 0)]
     assert tuples(counts) == [(start, "AT", 1, 1) for start in starts]
 
@@ -120,7 +124,8 @@ def test_a_bound_on_lateness_drops_only_what_is_later_than_it(spark, tmp_path, o
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     def arrive(event_id, event_type):
         event = {"user_id": 1, "event_ts": NOON, "weather": event_type, "summary": "any"}
-        deliver(tmp_path, inputs.SESSION_EVENTS, [{"event_id": event_id, "event_type": event_type, **event}])
+        event |= {"event_id": event_id, "event_type": event_type}
+        deliver(tmp_path, inputs.SESSION_EVENTS, [event])
 
     def screen_after(batch_no):
         deadline = time.monotonic() + 120
@@ -132,7 +137,9 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     arrive(1, "create_ok")
     with ThreadPoolExecutor() as pool:
         every = timedelta(milliseconds=200)
-        running = pool.submit(usage.stream_session_state, spark, str(tmp_path), output_dir, every=every)
+        running = pool.submit(
+            usage.stream_session_state, spark, str(tmp_path), output_dir, every=every
+        )
         try:
             assert screen_after(0) == [("create_ok", "any")]
             arrive(2, "create_failed")
