@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 def constant(value: object) -> Column:
     """A column holding a number, a text, or a sequence or mapping of them."""
-    return F.expr(_to_sql(value))
+    return F.expr(to_sql(value))
 
 
-def translate(key: Column | str, table: Mapping, default: object = None) -> Column:
-    """The entry of ``table`` for ``key``, or ``default`` if the key is null or unlisted."""
-    found = F.try_element_at(constant(table), key)
-    return found if default is None else F.coalesce(found, constant(default))
+def translate(key: str, table: Mapping, default: object = None) -> Column:
+    """The entry of ``table`` for the column ``key``, or ``default`` if it is null or unlisted."""
+    return F.expr(f"coalesce(try_element_at({to_sql(table)}, {key}), {to_sql(default)})")
 
 
 def computed_once(value: Column) -> Column:
@@ -25,12 +24,14 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _to_sql(value: object) -> str:
+def to_sql(value: object) -> str:
     """Spell a constant in SQL: one call to the JVM instead of one for each of its entries."""
+    if value is None:
+        return "NULL"
     if isinstance(value, Mapping):
-        return f"map_from_arrays({_to_sql(list(value))}, {_to_sql(list(value.values()))})"
+        return f"map_from_arrays({to_sql(list(value))}, {to_sql(list(value.values()))})"
     if isinstance(value, (list, tuple)):
-        return f"array({', '.join(map(_to_sql, value))})"
+        return f"array({', '.join(map(to_sql, value))})"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, float):

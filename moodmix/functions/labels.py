@@ -1,4 +1,4 @@
-"""The texts that users see."""
+"""The texts that users see. Arguments name columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,36 +10,32 @@ _ONE_DECIMAL = "0.0"
 _ALL_DECIMALS = "0.0" + "#" * 40
 
 
-def degrees(temperature: Column | str) -> Column:
+def degrees(temperature: str) -> Column:
     """A temperature in whole degrees, like ``4°``."""
-    return F.concat(_number(temperature, _WHOLE), F.lit("°"))
+    return F.expr(f"{_number(temperature, _WHOLE)} || '°'")
 
 
 def temperature_range(high: str, low: str) -> Column:
     """A day's high and low, like ``7° / -3°``. A missing value shows as 0."""
-    return F.concat_ws(" / ", *(degrees(F.coalesce(end, F.lit(0.0))) for end in (high, low)))
+    return F.concat_ws(" / ", degrees(f"coalesce({high}, 0)"), degrees(f"coalesce({low}, 0)"))
 
 
 def day_label(date: str, date_text: str) -> Column:
     """A date like ``Fri 05 Jan``, or the text as it came if it was no date."""
-    day = F.lpad(F.dayofmonth(date).cast("string"), 2, "0")
-    space = F.lit(" ")
-    return F.coalesce(F.concat(F.dayname(date), space, day, space, F.monthname(date)), date_text)
+    day = f"lpad(string(day({date})), 2, '0')"
+    label = f"dayname({date}) || ' ' || {day} || ' ' || monthname({date})"
+    return F.expr(f"coalesce({label}, {date_text})")
 
 
 def weather_description(condition: str, temperature: str, wind_speed: str) -> Column:
     """The weather in one line, like ``Rain | 3.5°C | Wind 21.0 km/h``."""
-    return F.concat_ws(
-        " | ",
-        condition,
-        F.concat(_number(temperature, _ONE_DECIMAL), F.lit("°C")),
-        F.concat(F.lit("Wind "), _number(wind_speed, _ONE_DECIMAL), F.lit(" km/h")),
-    )
+    warmth, wind = _number(temperature, _ONE_DECIMAL), _number(wind_speed, _ONE_DECIMAL)
+    return F.expr(f"{condition} || ' | ' || {warmth} || '°C | Wind ' || {wind} || ' km/h'")
 
 
 def weather_caption(condition: str, wind_speed: str) -> Column:
     """The condition and the unrounded wind, like ``Rain | 21.25 km/h``."""
-    return F.concat(condition, F.lit(" | "), _number(wind_speed, _ALL_DECIMALS), F.lit(" km/h"))
+    return F.expr(f"{condition} || ' | ' || {_number(wind_speed, _ALL_DECIMALS)} || ' km/h'")
 
 
 def playlist_name(template: str, condition: str) -> Column:
@@ -49,7 +45,7 @@ def playlist_name(template: str, condition: str) -> Column:
 
 def playlist_description(weather: str, mood: str) -> Column:
     """The weather and the mood that a playlist was made for."""
-    return F.concat(F.lit("Weather: "), weather, F.lit(" | Mood: "), mood)
+    return F.expr(f"'Weather: ' || {weather} || ' | Mood: ' || {mood}")
 
 
 def described_mood(description: str) -> Column:
@@ -58,6 +54,6 @@ def described_mood(description: str) -> Column:
     return F.nullif(F.regexp_extract(description, ending, 1), F.lit(""))
 
 
-def _number(value: Column | str, pattern: str) -> Column:
+def _number(value: str, pattern: str) -> str:
     """Round half-even on the double's exact value and keep the sign, unlike ``format_string``."""
-    return F.call_function("format_number", value, F.lit(pattern))
+    return f"format_number({value}, '{pattern}')"

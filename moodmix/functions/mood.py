@@ -41,15 +41,14 @@ def target_energy(mood: str = "mood") -> Column:
 
 def target_tempo(mood: str = "mood", wind_speed: str = "wind_speed") -> Column:
     """Beats per minute: the mood's own, plus half the whole wind speed when it is windy."""
-    wind = F.col(wind_speed)
-    gust = F.when(wind > rules.WINDY_ABOVE, wind * rules.TEMPO_PER_WIND).otherwise(0.0)
-    return _sound(mood, "tempo") + gust
+    gust = f"if({wind_speed} > {rules.WINDY_ABOVE}D, {wind_speed} * {rules.TEMPO_PER_WIND}D, 0)"
+    return _sound(mood, "tempo") + F.expr(gust)
 
 
 def target_acousticness(temperature: str = "temperature") -> Column:
     """How acoustic the music should be, from 0 to 1. An unknown temperature counts as mild."""
-    is_cold = F.col(temperature) < rules.COLD_BELOW
-    return F.when(is_cold, rules.COLD_ACOUSTICNESS).otherwise(rules.MILD_ACOUSTICNESS)
+    cold, mild = rules.COLD_ACOUSTICNESS, rules.MILD_ACOUSTICNESS
+    return F.expr(f"if({temperature} < {rules.COLD_BELOW}D, {cold}D, {mild}D)")
 
 
 def seed_genres(mood: str = "mood") -> Column:

@@ -113,7 +113,14 @@ def spread_genres(tracks: DataFrame) -> DataFrame:
     seeds = artists.where("genre IS NOT NULL").selectExpr(
         "'' AS lane", "artist AS node", "genre AS label"
     )
-    reached = spread_labels(tracks.select(members("artists").alias("nodes")), seeds)
+    reached = spread_labels(_line_ups_with(artists.where("genre IS NULL"), tracks), seeds)
     return artists.select("artist").join(
         reached.selectExpr("node AS artist", "label AS genre", "hops"), "artist", "left"
     )
+
+
+def _line_ups_with(artists: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The artists, as ``nodes``, of the shared tracks that credit any of ``artists``."""
+    shared = tracks.where("size(artists) > 1").select("track_id", members("artists").alias("nodes"))
+    credits = shared.select("track_id", F.explode("nodes").alias("artist"))
+    return shared.join(lookup(credits, artists, ["artist"], "inner"), "track_id", "left_semi")

@@ -32,8 +32,8 @@ _AXIS_SPAN = 4.0
 def similar_tracks(
     tracks: DataFrame,
     count: int,
-    n_curves: int = 3,
-    reach: int = 64,
+    n_curves: int = 4,
+    reach: int = 96,
     seed: int = rules.DEFAULT_SEED,
 ) -> DataFrame:
     """``count`` close other tracks for each track with all four features, nearest first.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from moodmix import rules
 from moodmix.functions import labels, mood
 from moodmix.functions.clock import HOUR, date_of, interval, slot_number, start_of_hour
+from moodmix.functions.expressions import to_sql
 from moodmix.operators.joins import lookup
 from moodmix.operators.ordered import latest, scan
 from moodmix.operators.ranking import top_per_key
@@ -43,9 +44,8 @@ def offline_fallback(observations: DataFrame) -> DataFrame:
     false. A null code alone is usable.
     """
     usable = IS_MEASURED + (" AND is_complete" if "is_complete" in observations.columns else "")
-    is_offline = F.col("is_offline")
     replaced = {
-        name: F.when(is_offline, value).otherwise(F.col(name))
+        name: F.expr(f"if(is_offline, {to_sql(value)}, {name})")
         for name, value in rules.OFFLINE_WEATHER.items()
     }
     flagged = observations.withColumn("is_offline", F.expr(f"({usable}) IS NOT TRUE"))

@@ -2,12 +2,14 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.functions.clock import utc_instant
+from moodmix.scratch import is_local
 from moodmix.sources.files import Folder
 from moodmix.sources.inputs import Input
 from moodmix.sources.store import Change, Store
@@ -75,13 +77,14 @@ def run_stream(
             spark.catalog.dropGlobalTempView(view)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": _duration(every)}
-    query = (
-        rows.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
-        .option("checkpointLocation", store.folder / f"checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with _few_state_partitions_if_local(spark):
+        query = (
+            rows.writeStream.foreachBatch(handle)
+            .outputMode(output_mode)
+            .option("checkpointLocation", store.folder / f"checkpoints/{name}")
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
@@ -91,6 +94,24 @@ def run_stream(
         store.commit(*changes_for(spark.createDataFrame([], rows.schema)))
 
 
+@contextmanager
+def _few_state_partitions_if_local(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with at most one partition per core.
+
+    Spark never merges the partitions of a stream's state, and saves each of them for every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured, n_cores = int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or configured <= n_cores:
+        yield
+        return
+    spark.conf.set(setting, n_cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def _replay_copy(store: Store, folder: Folder, table: Input) -> str:
     mark = f"replay of {table.name}"
     if store.mark(mark) is None:

@@ -135,7 +135,8 @@ def test_the_mood_written_into_a_description_can_be_read_back(spark):
 
 def test_constants_keep_quotes_and_backslashes(spark):
     text = "rock 'n' roll \\n"
-    row = spark.range(1).select(constant([text]), translate(F.lit(text), {text: 0.1})).first()
+    keys = spark.range(1).select(F.lit(text).alias("key"))
+    row = keys.select(constant([text]), translate("key", {text: 0.1})).first()
     assert tuple(row) == ([text], 0.1)
     with pytest.raises(TypeError):
         constant(object())
