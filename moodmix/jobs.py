@@ -19,8 +19,21 @@ from moodmix.streaming import usage as usage_streams
 from moodmix.streaming import weather as weather_streams
 
 _MODULES = (
-    *(playlists, refresh, loading, weather, profiles, forecasts, search, saved, catalog, usage),
-    *(models, landing, weather_streams, request_streams, usage_streams),
+    playlists,
+    refresh,
+    loading,
+    weather,
+    profiles,
+    forecasts,
+    search,
+    saved,
+    catalog,
+    usage,
+    models,
+    landing,
+    weather_streams,
+    request_streams,
+    usage_streams,
 )
 
 JOBS = {job.__name__: job for module in _MODULES for job in module.JOBS}

@@ -31,8 +31,16 @@ OUTCOME_COLUMNS = ("mood", "status", "message", "n_tracks")
 HEADER_COLUMNS = ("account_id", "playlist_name", "description", "is_public")
 
 _REQUEST_COLUMNS = (
-    *("request_id", "request_date", "user_id", "market", *HEADER_COLUMNS),
-    *("mood", "target_valence", "target_energy", "target_tempo", "seed_genres"),
+    "request_id",
+    "request_date",
+    "user_id",
+    "market",
+    *HEADER_COLUMNS,
+    "mood",
+    "target_valence",
+    "target_energy",
+    "target_tempo",
+    "seed_genres",
 )
 
 
@@ -164,15 +172,11 @@ def answer_from_pools(headers: DataFrame, pools: DataFrame, genres: Column, seed
     )
 
 
-def answer_from_candidates(headers: DataFrame, candidates: DataFrame, seed: int) -> Answers:
-    """Answer requests that each bring their own ``candidates``, as from ``top_up_candidates``."""
-    chosen = (
-        shuffle_tracks(candidates, rules.PLAYLIST_SIZE, seed)
-        .groupBy("request_id")
-        .agg(
-            F.expr("int(count(*)) AS pool_size"),
-            F.expr("sort_array(collect_list(struct(position, uri))).uri AS uris"),
-        )
+def answer_with_tracks(headers: DataFrame, items: DataFrame) -> Answers:
+    """Answer requests whose tracks are chosen already: at most a playlist's worth of ``items``."""
+    chosen = items.groupBy("request_id").agg(
+        F.expr("int(count(*)) AS pool_size"),
+        F.expr("sort_array(collect_list(struct(position, uri))).uri AS uris"),
     )
     decided = playlist_status(headers.join(chosen, "request_id", "left"))
     outcome = ("status", "message", "n_tracks", f"if({IS_CREATED}, uris, NULL) AS uris")

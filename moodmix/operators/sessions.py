@@ -16,6 +16,7 @@ NOTHING_TO_PREVIEW = "Generate first!"
 # The event type that each counter of a visit counts.
 _COUNTERS = {"n_created": "create_ok", "n_failed": "create_failed", "n_resets": "reset"}
 _SETS_SCREEN = "event_type IN ('create_ok', 'create_failed', 'reset')"
+_OPENS_PREVIEW = "event_type = 'open_preview'"
 
 
 def current_screens(events: DataFrame) -> DataFrame:
@@ -27,19 +28,40 @@ def current_screens(events: DataFrame) -> DataFrame:
 
 def screen_history(events: DataFrame) -> DataFrame:
     """The user's screen just after each event, and a ``message`` if an empty preview was opened."""
-    screen = F.when(F.expr(_SETS_SCREEN), F.struct(*_screen(F.array_size("preview"))))
-    timeline = events.where("user_id IS NOT NULL").select(
-        "user_id", *EVENT_ORDER, "event_type", screen.alias("sets")
-    )
-    is_too_early = F.expr("event_type = 'open_preview' AND n_preview = 0")
+    is_too_early = F.expr(f"{_OPENS_PREVIEW} AND n_preview = 0")
     return (
-        scan(timeline, ["user_id"], EVENT_ORDER, screen=latest(F.col("sets")))
+        _with_screen(events, F.struct(*_screen(F.array_size("preview"))))
         .withColumn("n_preview", F.zeroifnull("screen.preview"))
         .withColumn("message", F.when(is_too_early, NOTHING_TO_PREVIEW))
         .select("event_id", "user_id", "screen.weather", "screen.summary", "n_preview", "message")
     )
 
 
+def preview_tiles(events: DataFrame) -> DataFrame:
+    """The tiles shown each time a user opens the preview, numbered as in the playlist.
+
+    An entry reads ``artist|title|image``. One with any other number of parts, as when a title holds
+    a pipe, cannot be shown and leaves a gap in the positions.
+    """
+    relevant = events.where(f"{_SETS_SCREEN} OR {_OPENS_PREVIEW}")
+    *_, preview = _screen(F.col("preview"))
+    return (
+        _with_screen(relevant, F.struct(preview))
+        .where(_OPENS_PREVIEW)
+        .select("event_id", "user_id", F.posexplode("screen.preview").alias("place", "entry"))
+        .withColumn("parts", F.split("entry", r"\|"))
+        .where("size(parts) = 3")
+        .selectExpr(
+            "event_id",
+            "user_id",
+            "place + 1 AS position",
+            "parts[0] AS artist",
+            "parts[1] AS title",
+            "parts[2] AS image_url",
+        )
+    )
+
+
 def single_event_visits(events: DataFrame) -> DataFrame:
     """Each event of a known user as a visit of its own, for ``merge_visits`` to join up."""
     counters = (f"bigint(event_type <=> '{kind}') AS {name}" for name, kind in _COUNTERS.items())
@@ -62,6 +84,14 @@ def merge_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     return _combine(numbered, F.col("visit_no"))
 
 
+def _with_screen(events: DataFrame, content: Column) -> DataFrame:
+    """Each event of a known user with ``screen``: the ``content`` of the last one that set it."""
+    timeline = events.where("user_id IS NOT NULL").select(
+        "user_id", *EVENT_ORDER, "event_type", F.when(F.expr(_SETS_SCREEN), content).alias("sets")
+    )
+    return scan(timeline, ["user_id"], EVENT_ORDER, screen=latest(F.col("sets")))
+
+
 def _screen(preview: Column) -> list[Column]:
     """What an event leaves on screen: all three values, the weather alone, or nothing."""
     succeeded = F.expr("event_type = 'create_ok'")

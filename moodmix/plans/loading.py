@@ -33,8 +33,16 @@ def load_hourly_forecast(
     """Flatten current and hourly weather responses into a table of typed hours, by fetch date."""
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.WITH_HOURS)
     columns = (
-        *("payload_id", "position", "location_id", "fetched_ts", "time_text", "forecast_ts"),
-        *("temperature", "wind_speed", "weather_code", "is_complete"),
+        "payload_id",
+        "position",
+        "location_id",
+        "fetched_ts",
+        "time_text",
+        "forecast_ts",
+        "temperature",
+        "wind_speed",
+        "weather_code",
+        "is_complete",
     )
     store = Store(spark, output_dir)
     return _load(store, FORECAST_HOURS, payloads, responses.read_hourly_weather, columns)
@@ -46,8 +54,16 @@ def load_daily_forecast(
     """Flatten daily weather responses into a table of typed, classified days, by fetch date."""
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.DAILY)
     columns = (
-        *("payload_id", "position", "location_id", "fetched_ts", "date_text", "forecast_date"),
-        *("temp_max", "temp_min", "weather_code", "condition"),
+        "payload_id",
+        "position",
+        "location_id",
+        "fetched_ts",
+        "date_text",
+        "forecast_date",
+        "temp_max",
+        "temp_min",
+        "weather_code",
+        "condition",
     )
     store = Store(spark, output_dir)
     return _load(store, FORECAST_DAYS, payloads, responses.read_daily_forecast, columns)

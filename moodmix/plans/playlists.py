@@ -14,7 +14,7 @@ from moodmix.operators.ranking import last_per_key
 from moodmix.operators.search import candidate_pools
 from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import write_playlists
-from moodmix.plans.search import top_up_candidates
+from moodmix.plans.search import rank_by_audio_features, top_up_candidates
 from moodmix.plans.weather import request_conditions
 from moodmix.sources.inputs import REQUESTS, SEARCH_PAYLOADS, TRACKS, WEATHER_PAYLOADS
 from moodmix.sources.responses import CURRENT, read_current_weather
@@ -31,8 +31,8 @@ def generate_playlists(
 ) -> DataFrame:
     """Turn every request into a stored playlist that suits the weather and time at its location.
 
-    Outcomes, headers, items, profile summaries and previews are published together and replace
-    those of an earlier run. One seed always gives the same playlists.
+    Outcomes, headers with their profile summaries, items and previews are published together and
+    replace those of an earlier run. One seed always gives the same playlists.
     """
     answers = catalog_answers(spark, input_dir, F.col("seed_genres"), seed, name_template)
     return _publish(Store(spark, output_dir), answers)
@@ -55,6 +55,22 @@ def generate_playlists_as_coded(
     return _publish(Store(spark, output_dir), answers)
 
 
+def generate_playlists_by_sound(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    name_template: str = rules.NAME_TEMPLATE,
+) -> DataFrame:
+    """Generate playlists from the candidates nearest to the audio targets, instead of by lot.
+
+    This way wind and temperature choose tracks too. Tracks without audio features are passed over.
+    """
+    headers = _headers(spark, input_dir, name_template)
+    answers = playlists.answer_with_tracks(headers, rank_by_audio_features(spark, input_dir))
+    return _publish(Store(spark, output_dir), answers)
+
+
 def playlists_from_responses(
     spark: SparkSession,
     input_dir: str,
@@ -78,8 +94,8 @@ def playlists_from_responses(
     )
     conditions = weather.weather_labels(weather.profile_hours(matched))
     headers = playlists.playlist_headers(conditions, known_users(spark, input_dir), name_template)
-    answers = playlists.answer_from_candidates(headers, top_up_candidates(spark, input_dir), seed)
-    return _publish(Store(spark, output_dir), answers)
+    items = playlists.shuffle_tracks(top_up_candidates(spark, input_dir), rules.PLAYLIST_SIZE, seed)
+    return _publish(Store(spark, output_dir), playlists.answer_with_tracks(headers, items))
 
 
 def profile_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -134,6 +150,7 @@ def _publish(store: Store, answers: Answers) -> DataFrame:
 JOBS = (
     generate_playlists,
     generate_playlists_as_coded,
+    generate_playlists_by_sound,
     playlists_from_responses,
     profile_summary,
     playlist_headers,

@@ -5,7 +5,7 @@ request, and the ``pool`` that its tracks must come from.
 """
 
 from moodmix.plans.loading_sql import IDENTIFY_USERS
-from moodmix.plans.search_sql import POOL_LISTS, TOP_UP_CANDIDATES
+from moodmix.plans.search_sql import POOL_LISTS, RANK_BY_AUDIO_FEATURES, TOP_UP_CANDIDATES
 from moodmix.plans.weather_sql import (
     CURRENT_VALUES,
     REQUEST_CONDITIONS,
@@ -66,3 +66,18 @@ LEFT JOIN (SELECT request_id, list(uri) AS uris FROM ({TOP_UP_CANDIDATES}) GROUP
 
 PLAYLIST_STATUS = f"""
 SELECT request_id, market, mood, status, message, n_tracks FROM ({WEATHER_MOOD_ANSWERS})"""
+
+SOUND_ANSWERS = answered(f"""
+SELECT * FROM ({REQUEST_CONDITIONS}) LEFT JOIN (
+    SELECT request_id, list(uri ORDER BY position) AS uris
+    FROM ({RANK_BY_AUDIO_FEATURES}) GROUP BY request_id
+) USING (request_id)""")
+
+GENERATE_PLAYLISTS_BY_SOUND = f"""
+WITH answers AS MATERIALIZED ({SOUND_ANSWERS})
+SELECT request_id, generate_subscripts(pool, 1)::INTEGER AS position, unnest(pool) AS uri,
+       mood, status, message, n_tracks, playlist_name, description
+FROM answers WHERE status = 'created'
+UNION ALL
+SELECT request_id, 0, NULL, mood, status, message, n_tracks, NULL, NULL
+FROM answers WHERE status <> 'created'"""

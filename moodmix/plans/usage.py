@@ -4,9 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmix.operators import usage
+from moodmix.operators import sessions, usage
 from moodmix.operators.debounce import debounce
-from moodmix.operators.sessions import screen_history
 from moodmix.plans.loading import all_calls
 from moodmix.plans.playlists import request_decisions
 from moodmix.plans.weather import request_conditions
@@ -25,7 +24,12 @@ def debounce_requests(
 
 def session_state_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild what each user had on screen after every event."""
-    return screen_history(SESSION_EVENTS.read_distinct(spark, input_dir))
+    return sessions.screen_history(SESSION_EVENTS.read_distinct(spark, input_dir))
+
+
+def preview_tiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the tracks that each user was shown whenever they opened the preview."""
+    return sessions.preview_tiles(SESSION_EVENTS.read_distinct(spark, input_dir))
 
 
 def api_health(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -49,6 +53,7 @@ def approx_listeners_per_mood(
 JOBS = (
     debounce_requests,
     session_state_history,
+    preview_tiles,
     api_health,
     request_outcomes,
     approx_listeners_per_mood,

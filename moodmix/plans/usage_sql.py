@@ -29,17 +29,24 @@ SELECT user_id, event_id, event_ts,
        CASE WHEN event_type = 'create_ok' THEN preview END AS preview
 FROM ({USER_EVENTS}) WHERE event_type IN ('create_ok', 'create_failed', 'reset')"""
 
+TRACED_EVENTS = f"""
+SELECT event_id, user_id, event_type,
+       last_value(CASE WHEN event_type IN ('create_ok', 'create_failed', 'reset')
+                       THEN event_id END IGNORE NULLS)
+           OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS set_by
+FROM ({USER_EVENTS})"""
+
 SESSION_STATE_HISTORY = f"""
-WITH traced AS (
-    SELECT event_id, user_id, event_type,
-           last_value(CASE WHEN event_type IN ('create_ok', 'create_failed', 'reset')
-                           THEN event_id END IGNORE NULLS)
-               OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS set_by
-    FROM ({USER_EVENTS})
-)
 SELECT t.event_id, t.user_id, weather, summary, coalesce(len(preview), 0)::INTEGER AS n_preview,
        CASE WHEN event_type = 'open_preview' AND n_preview = 0 THEN 'Generate first!' END AS message
-FROM traced t LEFT JOIN ({SCREENS}) s ON s.event_id = t.set_by"""
+FROM ({TRACED_EVENTS}) t LEFT JOIN ({SCREENS}) s ON s.event_id = t.set_by"""
+
+PREVIEW_TILES = f"""
+SELECT event_id, user_id, place::INTEGER AS position, split_part(entry, '|', 1) AS artist,
+       split_part(entry, '|', 2) AS title, split_part(entry, '|', 3) AS image_url
+FROM (SELECT t.*, unnest(preview) AS entry, generate_subscripts(preview, 1) AS place
+      FROM ({TRACED_EVENTS}) t JOIN ({SCREENS}) s ON s.event_id = t.set_by)
+WHERE event_type = 'open_preview' AND length(entry) - length(replace(entry, '|', '')) = 2"""
 
 API_HEALTH = f"""
 SELECT source, fetch_date, count(*) AS n_calls,

@@ -34,4 +34,5 @@ def new_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns identities of their own, so the result can be joined to its source.
+    return rows.toDF(*rows.columns).checkpoint()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmix.functions.clock import utc_instant
 from moodmix.scratch import is_local
 from moodmix.sources.files import Folder
-from moodmix.sources.inputs import Input
+from moodmix.sources.inputs import Input, fingerprint
 from moodmix.sources.store import Change, Store
 
 BACKLOG_BATCHES = 3
@@ -23,8 +23,9 @@ _REPLAY_FILE_BYTES = 1024 * 1024
 def open_stream(store: Store, input_dir: str, table: Input) -> DataFrame:
     """An input table as a stream that takes its backlog in several batches.
 
-    A folder is watched where it is. A single file cannot grow, so it is replayed from a copy that
-    is cut into pieces once and kept with the stream's tables.
+    A folder is watched where it is. A single file is replayed from a copy that is cut into pieces
+    and kept with the stream's tables. If the file has changed by the next run, it is replayed anew;
+    the rows that came before are then just copies.
     """
     spark = store.spark
     folder = Folder(spark, input_dir)
@@ -113,17 +114,17 @@ def _few_state_partitions_if_local(spark: SparkSession) -> Iterator[None]:
 
 
 def _replay_copy(store: Store, folder: Folder, table: Input) -> str:
-    mark = f"replay of {table.name}"
-    if store.mark(mark) is None:
+    copy, version = f"replays/{table.name}", fingerprint(store.spark, folder.path, [table])
+    if store.mark(copy) != version:
         rows = store.spark.read.schema(table.schema).parquet(folder / table.file_name)
         bytes_per_batch = folder.size(table.file_name) / BACKLOG_BATCHES
         n_cores = store.spark.sparkContext.defaultParallelism
         files_per_batch = min(math.ceil(bytes_per_batch / _REPLAY_FILE_BYTES), n_cores)
         rows_per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * files_per_batch))
-        copy = f"replays/{table.name}-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(store.folder / copy)
-        store.commit(marks={mark: copy})
-    return store.folder / store.mark(mark)
+        pieces = rows.write.option("maxRecordsPerFile", rows_per_file)
+        pieces.parquet(store.folder / copy, mode="append")
+        store.commit(marks={copy: version})
+    return store.folder / copy
 
 
 def _duration(length: timedelta) -> str:

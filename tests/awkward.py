@@ -18,6 +18,7 @@ WINDS = [0.0, 7.25, 8.0, 12.0, 19.95, 20.0, 20.1, 21.9, 33.333, 140.0, None]
 MARKETS = ["AT", "AT", "AT", "DE", "LI", "ZZ", "at", "AT ", "", "ALL", None]
 GENRES = ["pop", "pop", "chill", "ambient", "indie", "jazz", "blues", "soul", "POP", "pop ", None]
 TEXTS = ["Plain", "a|b", 'say "hi"', "Ünïcode 音楽 🎵", " padded ", "two\nlines", "", None]
+TILES = ["A|B|small", "A|B|", "||", "A|B|C|small", "a|b", "音楽|two\nlines|x", "", None]
 URIS = [f"music:{number}" for number in range(150)] + ["music:é", "music:🎵", "music:ｚ", "MUSIC:1"]
 NO_OBJECTS = [None, "", " ", "null", "[]", '"ok"', "<html>down</html>"]
 BROKEN_BODIES = [*NO_OBJECTS, '{"a":', "{} x", "{'a':1}"]
@@ -183,7 +184,7 @@ def _event(make: _Maker) -> dict:
         "event_type": make.choice(EVENT_TYPES),
         "weather": make.choice(TEXTS),
         "summary": make.choice(TEXTS),
-        "preview": make.some(TEXTS, 3),
+        "preview": make.some(TILES, 3),
     }
 
 

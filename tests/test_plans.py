@@ -9,6 +9,7 @@ from moodmix.operators import weather as weather_operators
 from moodmix.operators.joins import lookup, reusable
 from moodmix.plans import forecasts, search, weather
 from moodmix.plans.weather_sql import CURRENT_CONDITIONS
+from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, REQUESTS
 from tests.support import assert_same_rows, run_sql, with_settings
 
@@ -72,3 +73,9 @@ def test_too_many_requests_to_broadcast_get_the_same_weather(spark, awkward_dir)
         )
         assert "Broadcast" not in plan_of(conditions)
         assert_same_rows(conditions.select(*expected.column_names), expected)
+
+
+def test_a_checkpoint_can_be_joined_to_its_source_without_adaptive_execution(spark):
+    source = spark.range(3).withColumn("key", F.col("id"))
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert lookup(source, materialize(source.groupBy("id").count()), ["id"]).count() == 3

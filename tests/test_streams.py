@@ -10,7 +10,15 @@ import pytest
 from moodmix.sources import inputs
 from moodmix.sources.store import Store
 from moodmix.streaming import landing, requests, usage, weather
-from tests.support import assert_same_rows, deliver, run_sql, sql_for, stopping_after, tuples
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    run_sql,
+    sql_for,
+    stopping_after,
+    tuples,
+    write_inputs,
+)
 
 NOON = datetime(2024, 10, 27, 12)
 BOUNDED = {"max_lateness": timedelta(days=3)}
@@ -46,6 +54,14 @@ def test_a_batch_committed_just_before_a_stop_counts_once(spark, tmp_path, outpu
     assert tuples(arrive(1), "n_events") == [(1,)]
 
 
+def test_a_single_file_that_has_grown_is_replayed_without_doubling(spark, tmp_path, output_dir):
+    events = [{"event_id": number, "user_id": 1, "event_ts": NOON} for number in range(2)]
+    for n_events in (1, 2):
+        input_dir = write_inputs(tmp_path / "input", {inputs.SESSION_EVENTS: events[:n_events]})
+        visits = usage.stream_app_visits(spark, input_dir, output_dir)
+        assert tuples(visits, "n_events") == [(n_events,)]
+
+
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path, output_dir):
     def arrive(*minutes):
         times = {n: at(hours=12, minutes=n) for n in minutes}
