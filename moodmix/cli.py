@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("--input", required=True, help="folder with the input tables")
         command.add_argument("--output", help="folder to keep the job's tables in")
         for parameter in inspect.signature(job).parameters.values():

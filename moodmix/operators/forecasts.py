@@ -111,7 +111,8 @@ def with_observed(hours: DataFrame, hourly: DataFrame, measures: Sequence[str])
     measured = hourly.select(
         "location_id", F.col("local_ts").alias("forecast_ts"), F.struct(*measures).alias("observed")
     )
-    return lookup(hours, measured, HOUR_KEY)
+    # Spark sizes the hours by the compressed responses they come from, and might broadcast them.
+    return lookup(hours, measured.hint("merge"), HOUR_KEY)
 
 
 def forecast_accuracy(hours: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -172,7 +172,11 @@ def _newest(hours: DataFrame) -> DataFrame:
 
 
 def _with_freshest_moment(requests: DataFrame, usable: DataFrame, max_age: timedelta) -> DataFrame:
-    """Add ``moment``: the latest local time in reach for which some reading was already known."""
+    """Add ``moment``: the latest local time in reach for which some reading was already known.
+
+    Readings describe hours, so however often one is fetched, a request meets about one moment for
+    each hour in reach.
+    """
     moments = (
         usable.groupBy("location_id", F.col("local_ts").alias("moment"))
         .agg(F.min("fetched_ts").alias("known_from"))

@@ -15,9 +15,10 @@ MERGED_CATALOG = Table("merged_catalog")
 def merge_track_catalog(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the newest track lookups into a copy of the catalog, with one row per uri.
+    """Publish a copy of the catalog with the titles, artists and covers of the newest lookups.
 
-    The earlier copy stays readable until the new one is complete.
+    One row per uri, marked as inserted, updated or unchanged. Known tracks keep their other
+    columns. The earlier copy stays readable until the new one is complete.
     """
     lookups = read_tracks(TRACK_PAYLOADS.read_spread(spark, input_dir))
     merged = catalog.merge_lookups(TRACKS.read(spark, input_dir), lookups)
@@ -27,22 +28,36 @@ def merge_track_catalog(
 
 
 def catalog_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the tracks that searches cannot find or that would spoil a playlist or a ranking."""
+    """Report what is wrong with the catalog, one row per track and problem.
+
+    A track may lack a uri, an artist, a market, a searched genre or an audio feature, or have its
+    uri shadowed by a track with a lower id.
+    """
     return catalog.audit_catalog(TRACKS.read(spark, input_dir))
 
 
 def approx_similar_tracks(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """Find similar-sounding tracks for every track, as stand-ins when it cannot be played."""
+    """Offer replacements for every measured track: the others that sound most like it.
+
+    One row per track and position, nearest first. The search is approximate; ``distance`` is exact.
+    """
     return similar_tracks(TRACKS.read_spread(spark, input_dir), count)
 
 
 def artist_circles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group artists who are linked through shared tracks, to spread playlists over the groups."""
+    """Sort artists into circles of collaborators, so that a playlist need not lean on one.
+
+    One row per artist, with the circle's size. A circle is named by its lowest track id.
+    """
     return catalog.artist_circles(TRACKS.read(spark, input_dir))
 
 
 def spread_genres(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give untagged artists the genre of their nearest tagged collaborators."""
+    """Find a genre for every artist, borrowing it from collaborators where tags are missing.
+
+    One row per artist. ``hops`` is 0 for a genre of their own and otherwise the number of links it
+    came over; both are null if no tagged artist is within reach.
+    """
     return catalog.spread_genres(TRACKS.read(spark, input_dir))
 
 

@@ -34,14 +34,21 @@ NEWEST_HOUR_COLUMNS = (*HOUR_KEY, "payload_id", "fetched_ts", "first_fetched_ts"
 def five_day_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the day cards that each daily-forecast response shows, or a notice if it has none."""
+    """Publish the cards of each daily-forecast response: day, condition, high and low.
+
+    One row per response and position. A response without days has one row at position 0, with a
+    notice in ``message``.
+    """
     return Store(spark, output_dir).publish(DAY_CARDS, day_cards(spark, input_dir))
 
 
 def hourly_forecast_for_date(
     spark: SparkSession, input_dir: str, *, date_text: str = "2024-10-27"
 ) -> DataFrame:
-    """List the hours of each hourly response whose time starts with the given text."""
+    """Pick one day, or month, out of every hourly response by the start of its time texts.
+
+    One row per response and matching position. The empty text matches every time.
+    """
     hours = read_hourly_weather(WEATHER_PAYLOADS.read_spread(spark, input_dir, HOURLY))
     return (
         forecasts.hourly_for_date(hours, date_text)
@@ -53,7 +60,11 @@ def hourly_forecast_for_date(
 def upsert_hourly_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:
-    """Merge forecast fetches, batch by batch, into a table with the newest version of each hour."""
+    """Keep the newest forecast for each location and hour, taking the responses in batches.
+
+    A batch rewrites only the dates that it forecasts. ``first_fetched_ts`` remembers when an hour
+    was first forecast. How the responses are batched, ordered or repeated makes no difference.
+    """
     store = Store(spark, output_dir)
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
     for batch in arrival_batches(payloads, n_batches):
@@ -64,7 +75,10 @@ def upsert_hourly_forecast(
 def forecast_horizon(
     spark: SparkSession, input_dir: str, *, as_of: date = date(2024, 10, 30), days: int = 5
 ) -> DataFrame:
-    """Give the next days for every location, as they were known on a given date."""
+    """Look ahead from a given date, using only the daily forecasts made by then.
+
+    One row per location and covered day, from its newest forecast, with ``days_ahead`` from 0.
+    """
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY)
     known = read_daily_forecast(payloads.where(date_of("local_ts") <= F.lit(as_of)))
     return forecasts.forecast_horizon(known, as_of, days).select(
@@ -80,13 +94,21 @@ def forecast_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def mood_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Plan ahead: the expected mood and genres of each location, day and part of the day."""
+    """Predict the prevailing mood and genres per location, day and part of the day.
+
+    It uses the newest complete forecast of each hour. ``n_agreeing`` of the ``n_hours`` have that
+    mood.
+    """
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
     return forecasts.mood_outlook(read_hourly_weather(payloads))
 
 
 def forecast_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare forecasts with later readings, to see how many days ahead a mood can be trusted."""
+    """Score hourly forecasts against what was later measured, by how many days ahead they were.
+
+    One row per ``lead_days``, with the bias and errors of temperature and wind, and how often the
+    condition was right. Every version of a forecast counts.
+    """
     hours = read_hourly_weather(WEATHER_PAYLOADS.read_distinct(spark, input_dir, HOURLY))
     return forecasts.forecast_accuracy(hours, hourly_weather(spark, input_dir))
 
@@ -94,7 +116,11 @@ def forecast_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_forecast_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store what was forecast for each location and day, with the period each version held for."""
+    """Publish how the forecast for each location and day changed from fetch to fetch.
+
+    One row per version, valid from the fetch that brought it until the next change. The current one
+    has no ``valid_to``.
+    """
     days = read_daily_forecast(WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY))
     return Store(spark, output_dir).publish(DAY_HISTORY, forecasts.forecast_history(days))
 

@@ -30,7 +30,12 @@ _USER_COLUMNS = ("user_id", "account_id", "display_name", "is_guest")
 def load_hourly_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten current and hourly weather responses into a table of typed hours, by fetch date."""
+    """Unpack current and hourly weather responses into typed hours, stored by fetch date.
+
+    One row per response and position in its list of times. ``forecast_ts`` is null where the text
+    is no time, and ``is_complete`` is false where a list of values ends early. A response that is
+    already in the table is skipped; rejected ones go to a table of their own.
+    """
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.WITH_HOURS)
     columns = (
         "payload_id",
@@ -51,7 +56,12 @@ def load_hourly_forecast(
 def load_daily_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten daily weather responses into a table of typed, classified days, by fetch date."""
+    """Unpack daily weather responses into typed days with their condition, stored by fetch date.
+
+    One row per response and position in its list of dates. ``forecast_date`` is null where the text
+    is no date. A response that is already in the table is skipped; rejected ones go to a table of
+    their own.
+    """
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.DAILY)
     columns = (
         "payload_id",
@@ -72,7 +82,11 @@ def load_daily_forecast(
 def load_search_hits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten stored search pages into a table of ranked, usable hits."""
+    """Unpack search responses into a table of hits, in the music service's own order.
+
+    One row per response and ``hit_rank``; hits without a uri leave gaps. A response that is already
+    in the table is skipped; rejected ones go to a table of their own.
+    """
     payloads = SEARCH_PAYLOADS.read_spread(spark, input_dir)
     columns = ("payload_id", "hit_rank", "request_id", "call_no", "market", "uri")
     store = Store(spark, output_dir)
@@ -82,9 +96,10 @@ def load_search_hits(
 def load_track_lookups(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten stored track lookups into a table of titles, artists and covers.
+    """Unpack track lookups into a table of what the music service said about each track.
 
-    The table keeps artists and images as ordered lists; the result shows them as text.
+    One row per response and position. The table keeps artists and images as ordered lists; the
+    result shows them as text. Known responses are skipped and rejected ones set aside.
     """
     payloads = TRACK_PAYLOADS.read_spread(spark, input_dir)
     columns = ("payload_id", "position", "uri", "title", "artists", "image_urls")
@@ -94,7 +109,11 @@ def load_track_lookups(
 
 
 def identify_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the table of users, with the account and display name of each one's newest sign-in."""
+    """Keep one row per user, with the account and name from their newest sign-in.
+
+    If that sign-in failed, the user is a guest without an account. Users already in the table stay,
+    until a later sign-in replaces them.
+    """
     store = Store(spark, output_dir)
     sign_ins = responses.read_user_profiles(USER_PAYLOADS.read_spread(spark, input_dir))
     users = newest_profiles(store.with_stored(USERS, sign_ins.drop("http_status")))
@@ -104,7 +123,11 @@ def identify_users(spark: SparkSession, input_dir: str, output_dir: str | None =
 def rejected_payloads(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine every failed or unreadable response, body unchanged, with its reason."""
+    """Keep the responses of all four sources that cannot be used, so that they can be looked into.
+
+    One row per source and response, with the ``reason``: no response, an HTTP error, or a body that
+    is not one JSON object. The table, split by source, also holds the unchanged bodies.
+    """
     quarantined = Store(spark, output_dir).publish(QUARANTINE, rejected_calls(spark, input_dir))
     return quarantined.drop("body")
 

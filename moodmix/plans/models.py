@@ -36,7 +36,11 @@ def cluster_tracks(
     n_clusters: int = len(NAMED_MOODS),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Learn sound groups from the audio features, as a counterpart to the hand-made moods."""
+    """Let the catalog's own sound suggest moods, by clustering its audio features.
+
+    One row per measured track, with its cluster and squared distance to the centre. The centres are
+    stored.
+    """
     learned = learn_clusters(TRACKS.read(spark, input_dir), n_clusters, seed)
     return _report(Store(spark, output_dir), CLUSTER_CENTRES, learned)
 
@@ -44,7 +48,10 @@ def cluster_tracks(
 def learn_track_genres(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Learn genres from audio features, so that untagged tracks can enter the searches."""
+    """Guess a searchable genre for every measured track from its sound alone.
+
+    The accuracy on held-out tracks is stored.
+    """
     learned = learn_genres(TRACKS.read_spread(spark, input_dir), seed)
     return _report(Store(spark, output_dir), GENRE_REPORT, learned)
 
@@ -52,7 +59,11 @@ def learn_track_genres(
 def learn_audio_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Learn valence and energy from genre tags, so that unmeasured tracks can meet targets."""
+    """Guess the valence and energy of every track from its genre tags alone.
+
+    Two rows per track, with the measured value, if any, beside the prediction. The error on
+    held-out tracks is stored.
+    """
     learned = learn_features(TRACKS.read(spark, input_dir), seed)
     return _report(Store(spark, output_dir), FEATURE_REPORT, learned)
 
@@ -65,7 +76,11 @@ def learn_missing_conditions(
     cutoff: datetime = datetime(2024, 10, 31),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Learn the condition from measurements, so that hours without a code need not be Neutral."""
+    """Guess the condition of every hour from its measurements, for the hours that lack a code.
+
+    Coded hours before the cutoff train the model and later ones test it. The test accuracy is
+    stored.
+    """
     learned = learn_conditions(latest_readings(spark, input_dir), cutoff, seed)
     return _report(Store(spark, output_dir), CONDITION_REPORT, learned)
 
@@ -77,7 +92,11 @@ def learn_forecast_correction(
     *,
     cutoff: datetime = datetime(2024, 10, 29),
 ) -> DataFrame:
-    """Learn the systematic error of temperature forecasts, and correct those after the cutoff."""
+    """Take the usual error of place and hour out of the temperature forecasts from the cutoff on.
+
+    One row per forecast hour fetched since then. The model sees only what was fetched before. The
+    mean errors with and without it are stored.
+    """
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, HOURLY)
     # With the fetch time in the key, the learner's filters on it reach the scan.
     hours = read_hourly_weather(payloads.dropDuplicates(["payload_id", "fetched_ts"]))
@@ -94,7 +113,11 @@ def recommend_tracks(
     count: int = PLAYLIST_SIZE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Learn each user's taste from their playlists and suggest tracks they have not had yet."""
+    """Suggest new tracks to each user, from the taste shown in playlists before the cutoff.
+
+    One row per user and position, best first. How many suggestions turned up in the user's later
+    playlists is stored.
+    """
     learned = learn_taste(SAVED_PLAYLISTS.read(spark, input_dir), cutoff, count, seed)
     return _report(Store(spark, output_dir), TASTE_REPORT, learned)
 

@@ -29,7 +29,11 @@ def generate_playlists(
     seed: int = rules.DEFAULT_SEED,
     name_template: str = rules.NAME_TEMPLATE,
 ) -> DataFrame:
-    """Turn every request into a stored playlist that suits the weather and time at its location.
+    """Answer every request with a stored playlist for the weather and hour where it was made.
+
+    Up to 20 tracks are drawn from the pool of the mood's genres in the request's market. A pool of
+    under five, or a user without an account, makes the request fail. The result has one row per
+    track, or one at position 0 for a failed request.
 
     Outcomes, headers with their profile summaries, items and previews are published together and
     replace those of an earlier run. One seed always gives the same playlists.
@@ -46,10 +50,10 @@ def generate_playlists_as_coded(
     seed: int = rules.DEFAULT_SEED,
     name_template: str = rules.NAME_TEMPLATE,
 ) -> DataFrame:
-    """Generate playlists by looking the weather mood up among the named moods.
+    """Like ``generate_playlists``, but with genres from the table of named moods.
 
     No weather mood is a named one, so every request draws from the fallback genres, and the weather
-    shows only in a playlist's name and description. It is the control for ``generate_playlists``.
+    shows only in a playlist's name and description. That makes it a control group.
     """
     answers = catalog_answers(spark, input_dir, named_mood_genres("mood"), seed, name_template)
     return _publish(Store(spark, output_dir), answers)
@@ -79,9 +83,11 @@ def playlists_from_responses(
     seed: int = rules.DEFAULT_SEED,
     name_template: str = rules.NAME_TEMPLATE,
 ) -> DataFrame:
-    """Build playlists from the weather, search and profile responses landed for each request.
+    """Replay playlists from what the outside services answered at the time, without a catalog.
 
-    It covers the requests that any search response names, and needs no catalog.
+    It covers the requests that any search response names. Each takes the weather of its newest
+    current-weather response, or goes offline, and draws from its ``top_up_candidates``. Result and
+    tables are those of ``generate_playlists``, less the previews.
     """
     searched = SEARCH_PAYLOADS.read(spark, input_dir).select("request_id").distinct()
     requests = REQUESTS.read_distinct(spark, input_dir).join(searched, "request_id", "left_semi")
@@ -99,14 +105,21 @@ def playlists_from_responses(
 
 
 def profile_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report the mood, valence, energy, tempo and genres chosen for each request."""
+    """Explain each request's playlist: its mood, valence, energy, whole tempo and genres.
+
+    One row per request, whether or not it ends in a playlist.
+    """
     return playlists.profile_summary(request_conditions(spark, input_dir), "request_id")
 
 
 def playlist_headers(
     spark: SparkSession, input_dir: str, *, name_template: str = rules.NAME_TEMPLATE
 ) -> DataFrame:
-    """Prepare the owner, name and description of the playlist for each request."""
+    """Name and describe each request's playlist, and find the account that it would go to.
+
+    One row per request. ``{condition}`` in the template stands for the weather condition.
+    ``message`` is set only where there is no account.
+    """
     headers = _headers(spark, input_dir, name_template)
     return headers.select("request_id", *HEADER_COLUMNS, "message")
 

@@ -27,7 +27,10 @@ _DECIDING = ("is_offline", "mood", "target_tempo", "target_acousticness")
 
 
 def mood_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the mood, audio targets and genres of every location and hour, by local date."""
+    """Publish the mood profile of every location and hour that has a reading, by local date.
+
+    An hour whose newest reading lacks temperature or wind keeps its row, with the offline profile.
+    """
     profiles = hourly_profiles(READINGS.read(spark, input_dir))
     return Store(spark, output_dir).publish(PROFILES, profiles).select(*SHOWN_COLUMNS)
 
@@ -39,9 +42,11 @@ def backfill_mood_profiles(
     *,
     cutoff: datetime = datetime(2024, 10, 28),
 ) -> DataFrame:
-    """Apply the readings fetched since the cutoff to the stored profiles, and list what changed.
+    """Bring the stored profiles up to date with the readings fetched since the cutoff.
 
-    If there are no stored profiles yet, they are first built from the readings before the cutoff.
+    If there are no stored profiles yet, they are first built from the readings before it. Only the
+    dates of the new readings are rewritten. The result is the log of added and changed hours, with
+    mood and tempo before and after.
     """
     store = Store(spark, output_dir)
     readings = READINGS.read(spark, input_dir)

@@ -29,10 +29,11 @@ def refresh_all_tables(
     *,
     seed: int = rules.DEFAULT_SEED,
 ) -> DataFrame:
-    """Check the inputs, store the seven main tables, and count the rows of each.
+    """Rebuild the seven main tables from the raw inputs in one run that can be resumed.
 
-    A table is committed together with a note of the inputs and the seed that it was built from. A
-    restart skips the tables whose note still holds and builds the rest.
+    Input columns and types are checked before anything is written. A table is committed together
+    with a note of the inputs and the seed that it was built from; a restart skips the tables whose
+    note still holds. The result is the row count of each table.
     """
     inputs.check_inputs(spark, input_dir, REQUIRED_INPUTS)
     built_from = {"seed": seed, "inputs": inputs.fingerprint(spark, input_dir, REQUIRED_INPUTS)}

@@ -21,10 +21,10 @@ REFUSED = Table("refused_playlists")
 def store_playlists(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store playlists as header and item tables that never show a half-written playlist.
+    """Publish saved playlists as headers and ordered items, both at once and by creation date.
 
-    Playlists that are too short or have no account are listed apart, with the reason. The result
-    is read back from the two tables.
+    Blank and repeated uris are removed first. Playlists that are then too short, or have no
+    account, are listed apart with the reason. The result is read back from the two tables.
     """
     playlists = SAVED_PLAYLISTS.read_distinct(spark, input_dir)
     vetted = saved.vet_playlists(playlists, known_users(spark, input_dir))
@@ -45,43 +45,69 @@ def store_playlists(
 def playlist_previews(
     spark: SparkSession, input_dir: str, *, count: int = rules.PREVIEW_SIZE
 ) -> DataFrame:
-    """Show artist, title and cover for the first tracks of every playlist."""
+    """Give each saved playlist a glimpse of its first tracks: lead artist, title and cover.
+
+    One row per playlist and position. If one of these tracks is unknown or has no artist, the
+    playlist gets a single notice instead.
+    """
     heads = preview_head(SAVED_PLAYLISTS.read(spark, input_dir), count)
     return track_previews(heads, TRACKS.read(spark, input_dir))
 
 
 def playlist_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every playlist for a readable mood, a proper size and tracks that can be played."""
+    """Find the saved playlists that have gone bad, one row per playlist.
+
+    A valid one has 5 to 20 items, none of them blank, repeated, unknown or unavailable in its
+    market. ``mood`` is read from the description and is null if that was rewritten.
+    """
     playlists = SAVED_PLAYLISTS.read_distinct(spark, input_dir)
     return saved.audit_playlists(playlists, TRACKS.read_spread(spark, input_dir))
 
 
 def playlist_mood_fit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score how well the tracks of each playlist match the mood it was made for."""
+    """Rate each saved playlist against its own mood: the share in genre, and the gaps in sound.
+
+    One row per playlist that still names its mood and holds a known track.
+    """
     playlists = SAVED_PLAYLISTS.read_distinct(spark, input_dir)
     return saved.mood_fit(playlists, TRACKS.read(spark, input_dir))
 
 
 def top_artists_per_mood(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """Rank the artists who appear in the most playlists of each mood."""
+    """Name the artists who define each mood, by the number of saved playlists that feature them.
+
+    One row per mood and rank, with the number of users behind those playlists. Guest artists count
+    too.
+    """
     playlists = SAVED_PLAYLISTS.read(spark, input_dir)
     return saved.top_artists(playlists, TRACKS.read(spark, input_dir), count)
 
 
 def repeat_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how much of each playlist its user had already been given before."""
+    """Tell how stale each saved playlist was for its user.
+
+    One row per playlist, numbered per user in order of creation: how many of its uris were in any
+    earlier one, and how many in the one just before.
+    """
     return saved.repeat_exposure(SAVED_PLAYLISTS.read_distinct(spark, input_dir))
 
 
 def tracks_saved_together(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """Find for each track the tracks that most often share a playlist with it."""
+    """List each track's most frequent companions in saved playlists.
+
+    One row per uri and rank, with the exact number of shared playlists, which is at least two, and
+    the Jaccard index. Long playlists count in full.
+    """
     return saved_together(SAVED_PLAYLISTS.read_distinct(spark, input_dir), count)
 
 
 def approx_overexposed_tracks(
     spark: SparkSession, input_dir: str, *, min_share: float = 0.01
 ) -> DataFrame:
-    """Find the tracks that turn up in at least a given share of all playlists."""
+    """Flag the tracks that are handed out too often: those in ``min_share`` of all playlists.
+
+    One row per such uri, with the number of playlists that hold it.
+    """
     common = saved.overexposed_tracks(SAVED_PLAYLISTS.read_distinct(spark, input_dir), min_share)
     return common.withColumnRenamed("n_playlists", "approx_playlists")
 
@@ -89,7 +115,11 @@ def approx_overexposed_tracks(
 def weather_track_affinity(
     spark: SparkSession, input_dir: str, *, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """Score how strongly each track belongs to each condition, also through shared playlists."""
+    """Tie tracks to weather conditions by a random walk from the playlists made for each.
+
+    One row per condition and reached uri; a condition's scores add up to 1. A track also scores if
+    it only keeps company with typical ones.
+    """
     return condition_affinity(SAVED_PLAYLISTS.read_distinct(spark, input_dir), steps, damping)
 
 

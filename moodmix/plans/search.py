@@ -16,7 +16,7 @@ from moodmix.sources.responses import read_search_hits, read_search_pages
 def tracks_in_market(
     spark: SparkSession, input_dir: str, *, market: str = rules.DEFAULT_MARKET
 ) -> DataFrame:
-    """Keep the catalog tracks that can be played in one market."""
+    """List the tracks that are available in a market, whose code must match exactly."""
     playable = search.tracks_in_market(TRACKS.read(spark, input_dir), market)
     return playable.select("track_id", "uri", "title", "search_rank")
 
@@ -24,25 +24,38 @@ def tracks_in_market(
 def top_hits_per_genre(
     spark: SparkSession, input_dir: str, *, page_size: int = rules.PAGE_SIZE
 ) -> DataFrame:
-    """Compute the first page of search results for every market and genre."""
+    """Rank the catalog as a genre search would, one page per market and genre.
+
+    Tracks are ordered by ``search_rank``, unranked ones last, then by id.
+    """
     pages = search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir), page_size)
     return pages.select(*PAGE, "hit_rank", "track_id", "uri")
 
 
 def mood_genres(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Look up the genres of the mood that each request names, with a fallback for unknown ones."""
+    """Translate the mood that a user asked for by name into genres, one row per request.
+
+    Any text that is not exactly a named mood gets the neutral genres, with ``is_fallback`` set.
+    """
     named = search.mood_genres(REQUESTS.read_distinct(spark, input_dir), "asked_mood")
     return named.select("request_id", "asked_mood", "genres", "is_fallback")
 
 
 def genre_matches(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Run the search for each genre of every requested market and genre list."""
+    """List the hits of every pool, genre by genre, before repeats are removed.
+
+    A pool is a requested market with one of the moods' genre lists. Hits without a uri are dropped
+    after the page is cut, so ranks may have gaps.
+    """
     hits = search.genre_matches(_requested_pages(spark, input_dir))
     return hits.select(*POOL, "genre_pos", "hit_rank", "genre", "track_id", "uri")
 
 
 def any_genre_matches(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Run the combined search for tracks in any genre of a list, in every requested market."""
+    """List the hits of one search per pool that accepts any of its genres.
+
+    A track counts once, however many genres match. Hits without a uri leave gaps in the ranks.
+    """
     hits = search.any_genre_matches(_requested_pages(spark, input_dir))
     return hits.select(*POOL, "hit_rank", "track_id", "uri")
 
@@ -50,20 +63,30 @@ def any_genre_matches(spark: SparkSession, input_dir: str) -> DataFrame:
 def underfilled_pools(
     spark: SparkSession, input_dir: str, *, wanted: int = rules.SEARCH_SIZE
 ) -> DataFrame:
-    """Find the requested markets and genre lists whose searches bring too few hits."""
+    """Warn of the pools with fewer hits than wanted, those without any included.
+
+    ``n_hits`` counts repeats and decides; ``n_distinct`` counts the different uris.
+    """
     hits = search.genre_matches(search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir)))
     return search.underfilled_pools(_requested_pools(spark, input_dir), hits, wanted)
 
 
 def candidate_pools(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the distinct candidates that requests with the same market and genres share."""
+    """List the tracks that playlists are drawn from, per requested market and genre list.
+
+    One row per pool and different uri, in the order found, with the genre that found it first.
+    """
     return search.dedup_candidates(search.genre_matches(_requested_pages(spark, input_dir)))
 
 
 def widen_underfilled_pools(
     spark: SparkSession, input_dir: str, *, wanted: int = rules.PLAYLIST_SIZE
 ) -> DataFrame:
-    """Widen the genres of thin pools to related ones, step by step, until a playlist is full."""
+    """Work out how far each pool must reach into related genres to fill a playlist.
+
+    One row per pool: the widening steps it takes (``n_rounds``), the genres and uris it then has,
+    and whether that is enough. Genres are related if some track lists both.
+    """
     tracks = TRACKS.read_spread(spark, input_dir)
     return search.widen_pools(_requested_pools(spark, input_dir), tracks, wanted)
 
@@ -71,7 +94,11 @@ def widen_underfilled_pools(
 def top_up_candidates(
     spark: SparkSession, input_dir: str, *, wanted: int = rules.PLAYLIST_SIZE
 ) -> DataFrame:
-    """Assemble each request's candidates from its stored pages, topping up only short results."""
+    """Collect each request's candidates from the search responses that were stored for it.
+
+    One row per request and different uri, in the order found. The combined search counts only if
+    the single-genre ones brought fewer than ``wanted`` hits.
+    """
     hits = read_search_hits(SEARCH_PAYLOADS.read_distinct(spark, input_dir))
     return search.top_up_candidates(hits, wanted)
 
@@ -83,7 +110,11 @@ def search_tracks_for_mood(
     count: int = rules.SEARCH_SIZE,
     seed: int = rules.DEFAULT_SEED,
 ) -> DataFrame:
-    """Find shuffled tracks for the mood that each request names."""
+    """Draw up to ``count`` tracks for the mood that each request asks for by name.
+
+    One row per request and position; an empty pool gives none. One seed always gives the same
+    draws.
+    """
     named_lists = tuple(rules.NAMED_MOODS.values())
     candidates = search.candidate_pools(TRACKS.read_spread(spark, input_dir), named_lists)
     requests = REQUESTS.read_distinct(spark, input_dir).withColumn("market", market_or_default())
@@ -94,7 +125,11 @@ def search_tracks_for_mood(
 def rank_by_audio_features(
     spark: SparkSession, input_dir: str, *, count: int = rules.PLAYLIST_SIZE
 ) -> DataFrame:
-    """Pick the genre candidates that sound closest to the audio targets of each request."""
+    """Keep the tracks of each request's genre pool that sound closest to its audio targets.
+
+    One row per request and position, with the ``distance``. Ties go to the lower uri, and tracks
+    that lack a feature are left out.
+    """
     tracks, profiles = TRACKS.read_spread(spark, input_dir), request_conditions(spark, input_dir)
     return nearest.rank_by_audio_features(profiles, search.candidate_pools(tracks), tracks, count)
 
@@ -102,23 +137,31 @@ def rank_by_audio_features(
 def nearest_tracks_in_market(
     spark: SparkSession, input_dir: str, *, count: int = rules.PLAYLIST_SIZE
 ) -> DataFrame:
-    """Search a request's whole market, whatever the genre, for the tracks nearest its targets."""
+    """Find the tracks that truly sound closest to each request's targets, in its whole market.
+
+    One row per request and position, with the ``distance``. Genres play no part, and ties go to the
+    lower track id.
+    """
     profiles = request_conditions(spark, input_dir)
     return nearest.nearest_in_market(profiles, TRACKS.read_spread(spark, input_dir), count)
 
 
 def documented_vs_coded_pools(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how far each weather mood's own pool differs from that of the named-mood lookup.
+    """Show what the weather adds: how each mood's own pool overlaps the fallback pool.
 
-    ``n_documented`` is the size of the former, which ``generate_playlists`` draws from, and
-    ``n_coded`` that of the latter, which ``generate_playlists_as_coded`` draws from.
+    One row per market and mood asked about. ``n_documented`` is the size of the pool that
+    ``generate_playlists`` draws from, and ``n_coded`` that of ``generate_playlists_as_coded``.
     """
     candidates = search.candidate_pools(TRACKS.read_spread(spark, input_dir))
     return search.compare_with_fallback(request_conditions(spark, input_dir), candidates)
 
 
 def search_catalog_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check how well searching the catalog reproduces the stored answers of the music service."""
+    """Test the catalog against the music service, on the stored single-genre searches.
+
+    One row per market and genre: of the different uris that the service returned, how many are on
+    the catalog's own first page, and how many it does not know at all.
+    """
     pages = read_search_pages(SEARCH_PAYLOADS.read_distinct(spark, input_dir))
     return search.search_agreement(pages, TRACKS.read_spread(spark, input_dir))
 

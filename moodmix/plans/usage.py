@@ -18,12 +18,20 @@ LISTENER_SKETCHES = Table("listener_sketches")
 def debounce_requests(
     spark: SparkSession, input_dir: str, *, wait: timedelta = timedelta(seconds=10)
 ) -> DataFrame:
-    """Find the presses that come while the same user still has a playlist in the making."""
+    """Mark the button presses that came too soon after the same user's last accepted one.
+
+    One row per request; ``served_by`` is the accepted request whose playlist answers it. Refused
+    presses do not prolong the ``wait``.
+    """
     return debounce(REQUESTS.read_distinct(spark, input_dir), wait)
 
 
 def session_state_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild what each user had on screen after every event."""
+    """Trace the weather, summary and preview on each user's screen, event by event.
+
+    A created playlist sets all three, a failed one only the weather, and a reset clears them.
+    ``message`` marks a preview that was opened with nothing in it.
+    """
     return sessions.screen_history(SESSION_EVENTS.read_distinct(spark, input_dir))
 
 
@@ -33,19 +41,30 @@ def preview_tiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def api_health(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report the daily call volumes and failure rates of the weather and music services."""
+    """Track the reliability of the outside services, one row per source and day.
+
+    Failures are counted by reason. ``week_failure_rate`` covers the day and the six before it.
+    """
     return usage.api_health(all_calls(spark, input_dir))
 
 
 def request_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report by market and day how many requests got a playlist, and why the others did not."""
+    """Count how requests ended, one row per market and day.
+
+    Beside the three outcomes it gives the different users, the offline requests and the tracks
+    handed out.
+    """
     return usage.request_outcomes(request_decisions(spark, input_dir))
 
 
 def approx_listeners_per_mood(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the different users of each market and mood from stored daily sketches."""
+    """Size the audience of each market and mood, of each alone, and overall.
+
+    A small sketch of the users is stored per day, market and mood, and every level is merged from
+    those. Requests are counted exactly and users to within a few percent.
+    """
     sketches = usage.listener_sketches(request_conditions(spark, input_dir))
     return usage.listener_totals(Store(spark, output_dir).publish(LISTENER_SKETCHES, sketches))
 

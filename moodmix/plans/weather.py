@@ -12,27 +12,39 @@ _RECORD = ("is_offline", "condition", "temperature", "wind_speed", "local_hour")
 
 
 def latest_readings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Keep the newest reading of each location and hour."""
+    """Settle on one reading per location and hour: the one fetched last.
+
+    Its values win together, so an older reading never fills a hole in a newer one. The hour that
+    comes twice when summer time ends counts as one.
+    """
     return weather.latest_readings(READINGS.read(spark, input_dir), weather.ALL_MEASURES)
 
 
 def classify_weather(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every reading its condition, part of the day and mood."""
+    """Name the condition, the part of the day and the resulting mood of each distinct reading."""
     return _reading_profiles(spark, input_dir).select("reading_id", "condition", "daypart", "mood")
 
 
 def audio_targets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Derive the target valence, energy, tempo and acousticness of every reading."""
+    """Say how the music should sound for each distinct reading, as four audio targets.
+
+    There is no offline fallback here: a missing wind counts as calm and a missing temperature as
+    mild.
+    """
     return _reading_profiles(spark, input_dir).select("reading_id", *weather.TARGET_COLUMNS)
 
 
 def seed_genres(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Choose the ordered genres that suit the weather and time of every reading."""
+    """List the genres to search for each distinct reading, in order and joined by commas."""
     return _reading_profiles(spark, input_dir).select("reading_id", "mood", "seed_genres")
 
 
 def current_weather(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn each current-weather response into one labelled observation, or the offline record."""
+    """Read the weather card out of each current-weather response, for the hour of the call.
+
+    One row per response. A rejected one, or one without values for that hour, shows the offline
+    record.
+    """
     payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.CURRENT)
     values = responses.read_current_weather(payloads).dropDuplicates(["payload_id"])
     return weather.weather_labels(weather.profile_hours(values)).select(
@@ -41,7 +53,11 @@ def current_weather(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def current_conditions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each request the weather and mood of its location and hour, or the offline record."""
+    """Look up the weather that each request is answered with, and its mood.
+
+    One row per request, from the newest reading of its location and clock hour, whenever that was
+    fetched. Without a usable one the request gets the offline record.
+    """
     conditions = request_conditions(spark, input_dir)
     return conditions.select("request_id", *_RECORD, "mood", "description")
 
@@ -55,7 +71,11 @@ def weather_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 def last_known_weather(
     spark: SparkSession, input_dir: str, *, max_age: timedelta = timedelta(hours=3)
 ) -> DataFrame:
-    """Give each request the freshest weather that was already known when it was made."""
+    """Find the weather that each request could have known about, free of later corrections.
+
+    One row per request: the usable reading for the latest local time within ``max_age``, among
+    those fetched by then. Without one, ``reading_id`` is null and the offline values stand in.
+    """
     requests, readings = REQUESTS.read(spark, input_dir), READINGS.read(spark, input_dir)
     return weather.last_known_weather(requests, readings, max_age).select(
         "request_id", "reading_id", "temperature", "wind_speed", "mood"
@@ -63,28 +83,46 @@ def last_known_weather(
 
 
 def daily_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reduce hourly weather to the high, low and condition of each location and day."""
+    """Sum up each location's day from its hours: high, low, and the condition of the highest code.
+
+    Replaced readings do not count. ``n_hours`` shows how complete a day is.
+    """
     return weather.daily_summary(hourly_weather(spark, input_dir))
 
 
 def mood_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how often each mood occurs, by country and overall."""
+    """Count the hours and locations in each mood, per country and in total, to size the pools by.
+
+    Offline hours are left out. ``share`` adds up to 1 within a country; the totals have the country
+    ``ALL``, and locations without one count as ``unknown``.
+    """
     locations = LOCATIONS.read(spark, input_dir)
     return climate.mood_distribution(_online_profiles(spark, input_dir), locations)
 
 
 def mood_spells(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the unbroken spells of one mood at each location, in which a playlist stays fitting."""
+    """Measure how long a mood lasts, and so how long a playlist keeps fitting.
+
+    One row per location and run of consecutive hours in one mood. A missing or offline hour ends a
+    run.
+    """
     return climate.mood_spells(_online_profiles(spark, input_dir))
 
 
 def mood_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure which mood follows which an hour later, to prepare the next playlist in advance."""
+    """Give the chance of each mood an hour after each other, so that playlists can be made ahead.
+
+    One row per pair of moods that occurs. Nothing bridges a missing or offline hour.
+    """
     return climate.mood_transitions(_online_profiles(spark, input_dir))
 
 
 def moods_by_utc_hour(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Put all locations on one clock and count how many are in each mood in the same hour."""
+    """Count the locations in each mood hour by hour in UTC, which is the load the service meets.
+
+    Offline hours and locations without a valid time zone are left out. A local time that a clock
+    change repeats or skips is read with the offset from before the change.
+    """
     locations = LOCATIONS.read(spark, input_dir)
     return climate.moods_by_utc_hour(_online_profiles(spark, input_dir), locations)
 
@@ -96,13 +134,21 @@ def weather_gaps(
     start: datetime = datetime(2024, 10, 21),
     hours: int = 14 * 24,
 ) -> DataFrame:
-    """List the stretches of hours in which requests at a location would go offline."""
+    """Show where the weather feed has holes that would send requests offline.
+
+    One row per listed location and run of hours without usable weather in the period. ``n_missing``
+    counts the hours of a run that have no reading at all.
+    """
     locations, readings = LOCATIONS.read(spark, input_dir), READINGS.read(spark, input_dir)
     return climate.weather_gaps(locations, readings, start, hours)
 
 
 def approx_weather_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate each location's usual temperature and wind, to judge the fixed thresholds by."""
+    """Show whether the fixed cold and wind thresholds suit each location.
+
+    One row per location and measure, with estimates of the 5th, 50th and 95th percentile of all its
+    readings and the exact number beyond the threshold.
+    """
     return climate.weather_quantiles(READINGS.read_distinct(spark, input_dir))
 
 

@@ -9,9 +9,11 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._new_path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # File streams cannot follow a relative path.
+        self.path = self._system.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -25,11 +25,11 @@ def ingest_landed_files(
     *,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Add each response in the new files of a landing folder to the payload table, once.
+    """Take the weather responses in a landing folder's new JSON-lines files, each only once.
 
     Failed calls and broken bodies are kept, with their ``reason``. A line that is cut off or lacks
     a required field is set aside with the name of its file. The stream's checkpoint remembers which
-    files were taken; they are left where they are.
+    files were taken; they are left where they are, and must not change once they have landed.
     """
     store = Store(spark, output_dir)
     lines = (

@@ -40,11 +40,12 @@ def stream_playlists(
     name_template: str = rules.NAME_TEMPLATE,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Answer requests as they arrive, with exactly one outcome and at most one playlist each.
+    """Make playlists for incoming requests, answering each request exactly once.
 
     Catalog and users are taken as they are when the job starts, the weather afresh for each batch.
     The tables and their rows are those of ``generate_playlists``. A replayed request is recognised
-    by its stored outcome, however late it comes.
+    by its stored outcome, however late it comes. The result is one outcome per request, with the
+    number of its stored items.
     """
     store = Store(spark, output_dir)
     pools = playlists.catalog_pools(TRACKS.read_spread(spark, input_dir))
@@ -73,10 +74,11 @@ def stream_request_weather(
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Match arriving requests with the first weather response fetched for them within ``patience``.
+    """Pair incoming requests with the first weather response fetched for them within ``patience``.
 
-    An outer join would hold unanswered requests back until a watermark passes. Instead a request is
-    stored as offline at once, and replaced as soon as an inner join finds it a response.
+    One row per request. An outer join would hold unanswered requests back until a watermark passes.
+    Instead a request is stored as offline at once, and replaced as soon as an inner join finds it a
+    response.
     """
     store = Store(spark, output_dir)
     requests = open_stream(store, input_dir, REQUESTS)
@@ -99,7 +101,10 @@ def stream_request_demand(
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Count requests and different users per market, over an hour that slides by quarters."""
+    """Follow the load on each market: its requests and different users in the past hour.
+
+    One row per market and window; a window starts every quarter of an hour. Both counts are exact.
+    """
     store = Store(spark, output_dir)
     run_stream(
         "stream_request_demand",

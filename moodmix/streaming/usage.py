@@ -29,9 +29,10 @@ def stream_session_state(
     *,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep the latest weather, summary and preview of each user as app events arrive.
+    """Follow the app's events and keep what is now on each user's screen.
 
-    The state is one event per user. The result shows a preview as one line per track.
+    The state is the newest event per user that set or cleared it. The result shows a preview as one
+    line per track.
     """
     store = Store(spark, output_dir)
     run_stream(
@@ -54,10 +55,11 @@ def stream_app_visits(
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Group arriving app events into visits and count what users did in each.
+    """Follow the app's events and cut each user's into visits at pauses longer than ``gap``.
 
-    Spark's session windows show a visit only once a watermark has closed it. Here open visits are
-    in the table too, and a late event can join two stored visits into one.
+    One row per visit, with its events, playlists, failures and resets. Spark's session windows show
+    a visit only once a watermark has closed it. Here open visits are in the table too, and a late
+    event can join two stored visits into one.
     """
     store = Store(spark, output_dir)
     events = open_stream(store, input_dir, SESSION_EVENTS).drop("weather", "summary", "preview")
@@ -81,7 +83,7 @@ def stream_outage_alerts(
     max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Flag the hours in which most calls to the weather or the music service fail.
+    """Raise an alert for each hour in which the weather or the music service mostly failed.
 
     There are only two counts per hour, so each batch publishes the whole list anew. Late calls can
     thus raise an alert or withdraw one.

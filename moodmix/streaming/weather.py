@@ -36,10 +36,11 @@ def stream_mood_profiles(
     *,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Turn weather responses into hourly mood profiles as they arrive.
+    """Append a mood profile for every forecast hour of each weather response that comes in.
 
-    A copy has the fetch date of its original, so only those dates of the table are searched for
-    it. The stream keeps no state, and a response counts once however late it or its copy comes.
+    Rejected responses are set aside. A copy has the fetch date of its original, so only those dates
+    of the table are searched for it. The stream keeps no state, and a response counts once however
+    late it or its copy comes.
     """
     store = Store(spark, output_dir)
     payloads = open_stream(store, input_dir, WEATHER_PAYLOADS).where(WITH_HOURS)
@@ -56,9 +57,10 @@ def stream_live_weather(
     *,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep a live board with the newest usable weather and mood of every location.
+    """Follow the readings and show each location's present weather, mood and genres.
 
-    The state is one reading per location. A correction of an earlier hour never displaces it.
+    The state is one usable reading per location. A correction of an earlier hour never displaces
+    it.
     """
     store = Store(spark, output_dir)
     usable = (
@@ -86,9 +88,10 @@ def stream_condition_changes(
     *,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep a list of the hours in which the weather at a location turns.
+    """Follow the readings and list when a location's condition changes, as a cue for new music.
 
-    A late or corrected reading adds, alters or withdraws changes.
+    One row per such hour, with the coded hour before it, however long ago. A late or corrected
+    reading adds, alters or withdraws changes.
     """
     store = Store(spark, output_dir)
     readings = open_stream(store, input_dir, READINGS).select(

@@ -1,5 +1,6 @@
 """The command line offers every job with its own options."""
 
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from moodmix.cli import build_parser, main
 from moodmix.jobs import JOBS
 from moodmix.plans.loading import USERS
 from moodmix.sources.store import Store, Table
+from moodmix.streaming.weather import LIVE_BOARD
 from tests.support import run_sql, tuples
 
 
@@ -34,3 +36,9 @@ def test_results_are_stored_in_the_output_folder(spark, awkward_dir, output_dir,
     expected = run_sql("SELECT track_id FROM tracks WHERE 'LI' IN markets", awkward_dir)
     assert tuples(store.read(Table("tracks_in_market")), "track_id") == tuples(expected)
     assert store.has(USERS) and "display_name" in capsys.readouterr().out
+
+
+def test_folders_may_be_relative_and_hold_spaces(spark, awkward_dir, tmp_path):
+    input_dir, output_dir = map(os.path.relpath, (awkward_dir, tmp_path / "live board"))
+    main(["stream_live_weather", "--input", input_dir, "--output", f"{output_dir}/"])
+    assert LIVE_BOARD.read(Store(spark, output_dir)).count() == 6

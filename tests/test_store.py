@@ -1,6 +1,5 @@
 """Tables appear whole or not at all."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -68,7 +67,7 @@ def test_replaced_files_stay_readable_and_are_listed_as_stale(spark, output_dir)
     (replaced,) = store.folders(PLAIN)
     store.publish(PLAIN, rows(spark, (2, 2)))
     assert tuples(earlier) == [(1, 1)]
-    assert store.stale_folders() == [str(Path(output_dir, "plain", replaced))]
+    assert store.stale_folders() == [f"file:{output_dir}/plain/{replaced}"]
 
 
 @pytest.mark.parametrize("table", [PLAIN, BY_DAY])
