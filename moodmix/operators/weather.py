@@ -150,8 +150,9 @@ def last_known_weather(
         "false AS is_request",
         "reading_id AS id",
         f"struct(reading_id, {', '.join(MOOD_MEASURES)}) AS reading",
-    ).join(questions.select(*moment).distinct(), moment, "left_semi")
-    timeline = questions.unionByName(fetches.dropDuplicates(["id"]), allowMissingColumns=True)
+    )
+    relevant = lookup(fetches, questions.select(*moment).distinct(), moment, "left_semi")
+    timeline = questions.unionByName(relevant.dropDuplicates(["id"]), allowMissingColumns=True)
     answered = (
         scan(timeline, moment, ["at", "is_request", "id"], known=latest(F.col("reading")))
         .where("is_request")

@@ -164,12 +164,9 @@ def _load(
     columns: Sequence[str],
 ) -> DataFrame:
     """Add the rows of the payloads that are new to the table, set bad ones aside, and read back."""
-    new = store.without_stored(table, payloads.dropDuplicates(["payload_id"]), "payload_id")
-    if table.partition_by:
-        dated = table.gather(new.withColumn(table.partition_by, date_of("fetched_ts")))
-        rows = flatten(dated).select(*columns, table.partition_by)
-    else:
-        rows = flatten(new).select(*columns)
+    dated = payloads.dropDuplicates(["payload_id"]).withColumn("fetch_date", date_of("fetched_ts"))
+    new = table.gather(store.without_stored(table, dated, "payload_id"))
+    rows = flatten(new).select(*columns, "fetch_date")
     rejects = rejects_of(table)
     rejected = responses.read_rejected(payloads).dropDuplicates(["payload_id"])
     store.commit(

@@ -9,13 +9,15 @@ from moodmix import rules
 from moodmix.concurrency import side_by_side
 from moodmix.functions.mood import named_mood_genres
 from moodmix.operators import playlists, weather
+from moodmix.operators.nearest import rank_by_audio_features
 from moodmix.operators.playlists import HEADER_COLUMNS, OUTCOME_COLUMNS, Answers
 from moodmix.operators.ranking import last_per_key
 from moodmix.operators.search import candidate_pools
 from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import write_playlists
-from moodmix.plans.search import rank_by_audio_features, top_up_candidates
+from moodmix.plans.search import top_up_candidates
 from moodmix.plans.weather import request_conditions
+from moodmix.scratch import materialize
 from moodmix.sources.inputs import REQUESTS, SEARCH_PAYLOADS, TRACKS, WEATHER_PAYLOADS
 from moodmix.sources.responses import CURRENT, read_current_weather
 from moodmix.sources.store import Store
@@ -70,9 +72,11 @@ def generate_playlists_by_sound(
 
     This way wind and temperature choose tracks too. Tracks without audio features are passed over.
     """
-    headers = _headers(spark, input_dir, name_template)
-    answers = playlists.answer_with_tracks(headers, rank_by_audio_features(spark, input_dir))
-    return _publish(Store(spark, output_dir), answers)
+    conditions = materialize(request_conditions(spark, input_dir))
+    tracks = TRACKS.read_spread(spark, input_dir)
+    headers = playlists.playlist_headers(conditions, known_users(spark, input_dir), name_template)
+    items = rank_by_audio_features(conditions, candidate_pools(tracks), tracks)
+    return _publish(Store(spark, output_dir), playlists.answer_with_tracks(headers, items))
 
 
 def playlists_from_responses(

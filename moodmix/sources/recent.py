@@ -1,0 +1,31 @@
+"""Reading the recent end of a growing log again and again, without scanning its history."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moodmix.functions.clock import date_of
+from moodmix.sources.inputs import Input
+
+_LANDED_AT = "unix_millis(_metadata.file_modification_time)"
+
+
+class RecentFiles:
+    """Remembers, from one scan, when the first file with rows about each date landed.
+
+    Spark cannot skip Parquet data by a zone-less timestamp, but it can skip whole files by their
+    age. Files that land later are always read, provided that they are newer than those before.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str, table: Input, time_column: str):
+        self._read = partial(table.read, spark, input_dir)
+        per_date = self._read().groupBy(date_of(time_column)).agg(F.expr(f"min({_LANDED_AT})"))
+        self._first_landed = dict(per_date.collect())
+
+    def read_from(self, first_date: date) -> DataFrame:
+        """The rows of every file that may hold one about ``first_date`` or any later date."""
+        needed = [landed for day, landed in self._first_landed.items() if day >= first_date]
+        since = min(needed, default=max(self._first_landed.values(), default=0))
+        return self._read().where(f"{_LANDED_AT} >= {since}")

@@ -121,10 +121,10 @@ class Store:
             return rows
         return rows.unionByName(self.read(table, partitions))
 
-    def without_stored(
-        self, table: Table, rows: DataFrame, key: str, partitions: Collection | None = None
-    ) -> DataFrame:
-        """Those of ``rows`` whose ``key`` is not in the given partitions, or the table, yet."""
+    def without_stored(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+        """Those of ``rows`` whose ``key`` is not stored yet; only their partitions are read."""
+        is_prunable = table.partition_by and self.folders(table)
+        partitions = table.partitions_of(rows) if is_prunable else None
         if not self.folders(table, partitions):
             return rows
         return rows.join(self.read(table, partitions).select(key).distinct(), key, "left_anti")

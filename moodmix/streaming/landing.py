@@ -54,8 +54,7 @@ def _take_lines(store: Store, lines: DataFrame) -> list[Change]:
     is_readable = F.expr(f"unreadable IS NULL AND {has_required}")
 
     landed = lines.where(is_readable).select(*columns, date_of("fetched_ts").alias("fetch_date"))
-    dates = PAYLOADS.partitions_of(landed)
-    new = store.without_stored(PAYLOADS, landed.dropDuplicates(["payload_id"]), "payload_id", dates)
+    new = store.without_stored(PAYLOADS, landed.dropDuplicates(["payload_id"]), "payload_id")
     line = F.coalesce("unreadable", F.to_json(F.struct(*columns))).alias("line")
     return [
         PAYLOADS.append(new.withColumn("reason", rejection_reason())),

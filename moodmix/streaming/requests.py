@@ -1,11 +1,13 @@
 """Streams of playlist requests."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmix import rules
+from moodmix.concurrency import side_by_side
 from moodmix.functions.clock import date_of, interval, slot_number, utc_wall_clock
 from moodmix.functions.lists import market_or_default
 from moodmix.operators import playlists, weather
@@ -14,6 +16,7 @@ from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import ITEMS, OUTCOMES, write_playlists
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, REQUESTS, TRACKS, WEATHER_PAYLOADS
+from moodmix.sources.recent import RecentFiles
 from moodmix.sources.responses import CURRENT, read_current_weather
 from moodmix.sources.store import Change, Store, Table
 from moodmix.streaming.runner import open_stream, run_stream, with_event_time
@@ -42,20 +45,28 @@ def stream_playlists(
 ) -> DataFrame:
     """Make playlists for incoming requests, answering each request exactly once.
 
-    Catalog and users are taken as they are when the job starts, the weather afresh for each batch.
-    The tables and their rows are those of ``generate_playlists``. A replayed request is recognised
-    by its stored outcome, however late it comes. The result is one outcome per request, with the
-    number of its stored items.
+    Catalog and users are taken as they are when the job starts. Each batch reads the weather
+    afresh, from the files that can concern it. The tables and their rows are those of
+    ``generate_playlists``. A replayed request is recognised by its stored outcome, however late it
+    comes. The result is one outcome per request, with the number of its stored items.
     """
     store = Store(spark, output_dir)
-    pools = playlists.catalog_pools(TRACKS.read_spread(spark, input_dir))
-    users = materialize(known_users(spark, input_dir).select("user_id", "account_id"))
+    accounts = known_users(spark, input_dir).select("user_id", "account_id")
+    users, pools, readings = side_by_side(
+        spark,
+        [
+            partial(materialize, accounts),
+            partial(playlists.catalog_pools, TRACKS.read_spread(spark, input_dir)),
+            partial(RecentFiles, spark, input_dir, READINGS, "local_ts"),
+        ],
+    )
 
     def answer(requests: DataFrame) -> list[Change]:
-        dates = OUTCOMES.partitions_of(requests.withColumn("request_date", date_of("requested_ts")))
-        conditions = weather.current_conditions(requests, READINGS.read(spark, input_dir))
-        new = store.without_stored(OUTCOMES, conditions, "request_id", dates)
-        headers = playlists.settled_headers(new, users, name_template)
+        dated = requests.withColumn("request_date", date_of("requested_ts")).distinct()
+        new = materialize(store.without_stored(OUTCOMES, dated, "request_id"))
+        first_date = new.select(F.min(date_of("local_ts"))).first()[0] or date.max
+        conditions = weather.current_conditions(new, readings.read_from(first_date))
+        headers = playlists.settled_headers(conditions, users, name_template)
         answers = playlists.answer_from_pools(headers, pools, F.col("seed_genres"), seed)
         return write_playlists(answers, replace=False)
 

@@ -106,11 +106,10 @@ def stream_condition_changes(
 def _add_profiles(store: Store, payloads: DataFrame) -> list[Change]:
     dated = payloads.dropDuplicates(["payload_id"]).withColumn("fetch_date", date_of("fetched_ts"))
     dated = materialize(FORECAST_PROFILES.gather(dated))
-    dates = FORECAST_PROFILES.partitions_of(dated)
-    hours = read_hourly_weather(store.without_stored(FORECAST_PROFILES, dated, "payload_id", dates))
+    hours = read_hourly_weather(store.without_stored(FORECAST_PROFILES, dated, "payload_id"))
     profiles = weather.profile_hours(hours.where("forecast_ts IS NOT NULL"), "forecast_ts")
     columns = ("payload_id", "position", "location_id", "forecast_ts", *weather.PROFILE_COLUMNS)
-    rejected = store.without_stored(REJECTED_FORECASTS, read_rejected(dated), "payload_id", dates)
+    rejected = store.without_stored(REJECTED_FORECASTS, read_rejected(dated), "payload_id")
     return [
         FORECAST_PROFILES.append(profiles.select(*columns, "fetch_date")),
         REJECTED_FORECASTS.append(rejected),

@@ -1,6 +1,7 @@
 """Streams under restarts and late rows. The responses and landed lines here are made up."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -8,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from moodmix.sources import inputs
+from moodmix.sources.recent import RecentFiles
 from moodmix.sources.store import Store
 from moodmix.streaming import landing, requests, usage, weather
 from tests.support import (
@@ -137,6 +139,24 @@ def test_a_bound_on_lateness_drops_only_what_is_later_than_it(spark, tmp_path, o
     assert tuples(counts) == [(start, "AT", 1, 1) for start in starts]
 
 
+def test_files_that_are_too_old_to_matter_are_not_even_opened(spark, tmp_path):
+    def land(number, *days):
+        rows = [{"reading_id": number, "local_ts": at(days=day)} for day in days]
+        deliver(tmp_path, inputs.READINGS, rows)
+        return tmp_path / inputs.READINGS.file_name / f"part-{number}.parquet"
+
+    files = [land(0, 0), land(1, 1, 2), land(2, 0, 3)]
+    for age, file in enumerate(files):
+        os.utime(file, (age, age))
+    recent = RecentFiles(spark, str(tmp_path), inputs.READINGS, "local_ts")
+    # Corrupted on purpose: opening it would now fail.
+    files[0].write_text("not Parquet")
+    os.utime(files[0], (0, 0))
+    land(3, 2)
+    assert set(tuples(recent.read_from(at(days=2).date()), "reading_id")) == {(1,), (2,), (3,)}
+    assert set(tuples(recent.read_from(at(days=9).date()), "reading_id")) == {(2,), (3,)}
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     def arrive(event_id, event_type):
         event = {"user_id": 1, "event_ts": NOON, "weather": event_type, "summary": "any"}
