@@ -5,14 +5,15 @@ per row are wanted. Joining playlists to themselves would shuffle a row for ever
 tracks are dealt into blocks of bounded work; a block receives the playlists of its tracks as packed
 lists of numbers, counts in memory, and returns only the winners.
 
-* A very long playlist does not cost its square. Partners must share two playlists, so they also
-  show up outside a track's longest one, its *home*. That one is only searched, never unrolled, and
-  tracks with the same home stay in the same few blocks, so it is not sent around much either.
+* A long playlist is not gone through once per track. Tracks that are in the same long playlists
+  form a *cohort*, which tallies them once. A partner that shares no short playlist with a track can
+  only win if it leads that tally, so no other needs looking at.
 * A very popular track is split over several blocks, whose partial counts are added up afterwards.
 """
 
 import math
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How many playlist entries one block looks at; about 50 bytes of memory each.
 BLOCK_WORK = 2_000_000
+LONG_PLAYLIST = 200
+MIN_TOGETHER = 2
 
 
-def saved_together(playlists: DataFrame, count: int, block_work: int = BLOCK_WORK) -> DataFrame:
+def saved_together(
+    playlists: DataFrame,
+    count: int,
+    block_work: int = BLOCK_WORK,
+    long_playlist: int = LONG_PLAYLIST,
+) -> DataFrame:
     """Each uri's ``count`` most frequent partners among those that share two playlists with it."""
     items = playlists.select("playlist_id", usable_uris().alias("uris")).selectExpr(
-        "playlist_id", "size(uris) AS length", "explode(uris) AS uri"
+        "playlist_id",
+        "size(uris) AS length",
+        f"size(uris) >= {int(long_playlist)} AS is_long",
+        "explode(uris) AS uri",
     )
     # Tracks are numbered in the order of their uris, so that numbers break ties as uris would.
-    tracks = with_row_index(_workloads(items, block_work), ["uri"], "track")
-    per_team = tracks.groupBy("team").agg(F.expr("sum(work) + max(home_length) AS work"))
+    tracks = with_row_index(_workloads(items, count, block_work), ["uri"], "track")
+    per_team = tracks.groupBy("team").agg(F.expr("sum(own_work) + max(cohort_work) AS work"))
     n_blocks = math.ceil((per_team.select(F.sum("work")).first()[0] or 1) / block_work)
 
     counts = (
@@ -50,7 +61,7 @@ def saved_together(playlists: DataFrame, count: int, block_work: int = BLOCK_WOR
         )
         .groupBy("track", "partner")
         .agg(F.sum("together").alias("n_together"))
-        .where("n_together >= 2")
+        .where(f"n_together >= {MIN_TOGETHER}")
     )
     best = top_per_key(counts, ["track"], [F.desc("n_together"), "partner"], count, "pair_rank")
     partners = tracks.selectExpr("track AS partner", "uri AS other_uri", "n_playlists AS n_other")
@@ -63,27 +74,31 @@ def saved_together(playlists: DataFrame, count: int, block_work: int = BLOCK_WOR
     )
 
 
-def _workloads(items: DataFrame, block_work: int) -> DataFrame:
-    """Each uri that can have a partner, with its ``work``, its ``n_parts`` and its ``team``.
+def _workloads(items: DataFrame, count: int, block_work: int) -> DataFrame:
+    """Each uri that can have a partner, with its work, its ``team`` and its ``n_parts``.
 
-    A team shares a home and a block. The more work a track brings, the more teams it may fall
-    into, which keeps a team's expected work under half a block's.
+    A team is a share of a cohort that goes to one block. A cohort is no larger than its shortest
+    long playlist, and is cut into enough teams to keep each one's work under half a block's.
     """
-    half_block = block_work / 2
-    n_teams = f"ceil(work / {half_block}D * home_length)"
+    half_block = f"{block_work / 2}D"
+    share = f"pmod(xxhash64(uri), ceil(own_work / {half_block} * cohort_bound))"
+    # A playlist is one row, so a task can hold a few of them however long they are.
+    cohort_room = f"greatest({half_block}, 8L * longest)"
     return (
         items.groupBy("uri")
         .agg(
-            F.count("*").alias("n_playlists"),
-            F.expr("sum(length) - max(length) AS work"),
-            F.max_by("playlist_id", "length").alias("home"),
-            F.max("length").alias("home_length"),
+            F.expr("count(*) AS n_playlists"),
+            F.expr(f"sum(if(is_long, 0, length)) + {int(count)} AS own_work"),
+            F.expr("sum(if(is_long, length, 0)) AS cohort_work"),
+            F.expr("bit_xor(if(is_long, xxhash64(playlist_id), 0)) AS cohort"),
+            F.expr("min(if(is_long, length, NULL)) AS cohort_bound"),
+            F.expr("max(length) AS longest"),
         )
-        .where("n_playlists >= 2")
+        .where(f"n_playlists >= {MIN_TOGETHER}")
         .selectExpr(
-            "*",
-            f"ceil(work / {half_block}D) AS n_parts",
-            f"xxhash64(home, pmod(xxhash64(uri), {n_teams})) AS team",
+            "* EXCEPT (cohort, cohort_bound, longest)",
+            f"if(cohort_work = 0, xxhash64(uri), xxhash64(cohort, {share})) AS team",
+            f"ceil(greatest(own_work / {half_block}, cohort_work / {cohort_room})) AS n_parts",
         )
     )
 
@@ -94,48 +109,55 @@ def _deal_into_blocks(items: DataFrame, tracks: DataFrame, n_blocks: int) -> Dat
     ``entries`` is the whole playlist, ``counted`` are the block's tracks in it, and ``split`` are
     those of them that other blocks count too.
     """
-    dealt = tracks.select("uri", "track", "team", "n_parts")
     block = F.expr(f"pmod(xxhash64(team, pmod(xxhash64(playlist_id), n_parts)), {n_blocks})")
     whole_playlist = F.flatten(F.collect_list("counted").over(Window.partitionBy("playlist_id")))
     return (
-        lookup(items, dealt, ["uri"], "inner")
-        .select("playlist_id", "track", "n_parts", block.alias("block"))
+        lookup(items, tracks.select("uri", "track", "team", "n_parts"), ["uri"], "inner")
+        .select("playlist_id", "is_long", "track", "n_parts", block.alias("block"))
         .repartition("playlist_id")
-        .groupBy("playlist_id", "block")
+        .groupBy("playlist_id", "is_long", "block")
         .agg(
             F.collect_list("track").alias("counted"),
             F.expr("collect_list(if(n_parts > 1, track, NULL)) AS split"),
         )
-        .select("block", "counted", "split", whole_playlist.alias("entries"))
+        .select("block", "is_long", "counted", "split", whole_playlist.alias("entries"))
     )
 
 
 def _count_partners(block: pa.Table, count: int) -> pa.Table:
-    """The best partners of the block's whole tracks, and all partners of its split ones."""
+    """The best partners of the block's whole tracks, and all partners of its split ones.
+
+    Tracks are renumbered from 0 to ``width``, and a *cell* is ``track * width + partner``.
+    """
     entry_rows, entries = _flatten(block["entries"])
     names, entries = np.unique(entries, return_inverse=True)
-    lengths = np.bincount(entry_rows)
+    width, bounds = len(names), np.searchsorted(entry_rows, np.arange(len(block) + 1))
     is_split = np.isin(names, _flatten(block["split"])[1])
-
     rows, tracks = _flatten(block["counted"])
-    by_length = np.lexsort((lengths[rows], tracks))
-    rows, tracks = rows[by_length], np.searchsorted(names, tracks[by_length])
-    is_searched = np.append(tracks[1:] != tracks[:-1], True) & ~is_split[tracks]
-    searched_row = np.full(len(names), -1)
-    searched_row[tracks[is_searched]] = rows[is_searched]
-
-    rows, tracks = rows[~is_searched], tracks[~is_searched]
-    sizes = lengths[rows]
-    places = np.arange(sizes.sum()) + np.repeat(np.cumsum(lengths)[rows] - np.cumsum(sizes), sizes)
-    sightings = np.repeat(tracks, sizes) * len(names) + entries[places]
-    seen, together = np.unique(sightings, return_counts=True)
-    track, partner = np.divmod(seen, len(names))
-    held = np.sort(entry_rows * len(names) + entries)
-    wanted = searched_row[track] * len(names) + partner
-    together += held.take(np.searchsorted(held, wanted), mode="clip") == wanted
-
-    kept = np.flatnonzero((track != partner) & ((together >= 2) | is_split[track]))
-    kept = kept[np.lexsort((-together[kept], track[kept]))]
+    tracks = np.searchsorted(names, tracks)
+    alone = ~block["is_long"].to_numpy()[rows] | is_split[tracks]
+
+    def entries_of(playlists: np.ndarray) -> np.ndarray:
+        return entries[_ranges(bounds[playlists], bounds[playlists + 1])]
+
+    owners = np.repeat(tracks[alone], np.diff(bounds)[rows[alone]])
+    cells, together = np.unique(owners * width + entries_of(rows[alone]), return_counts=True)
+    counted = [(cells, together)]
+    for playlists, cohort in _cohorts(rows[~alone], tracks[~alone]):
+        held, tally = np.unique(entries_of(playlists), return_counts=True)
+        seen = _ranges(*np.searchsorted(cells, [cohort * width, (cohort + 1) * width]))
+        place = np.searchsorted(held, cells[seen] % width).clip(max=len(held) - 1)
+        together[seen] += tally[place] * (held[place] == cells[seen] % width)
+
+        leaders = np.argsort(-tally, kind="stable")[: count + 1]
+        offered = (cohort[:, None] * width + held[leaders]).ravel()
+        is_new = ~np.isin(offered, cells[seen], assume_unique=True)
+        counted.append((offered[is_new], np.tile(tally[leaders], len(cohort))[is_new]))
+
+    cells, together = map(np.concatenate, zip(*counted))
+    track, partner = np.divmod(cells, width)
+    kept = np.flatnonzero((track != partner) & ((together >= MIN_TOGETHER) | is_split[track]))
+    kept = kept[np.lexsort((partner[kept], -together[kept], track[kept]))]
     rank = np.arange(len(kept)) - np.searchsorted(track[kept], track[kept])
     kept = kept[(rank < count) | is_split[track[kept]]]
     return pa.table(
@@ -143,6 +165,22 @@ def _count_partners(block: pa.Table, count: int) -> pa.Table:
     )
 
 
+def _cohorts(rows: np.ndarray, tracks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each set of rows, with the tracks that appear in exactly those."""
+    rows_by_track, tracks_by_rows = defaultdict(list), defaultdict(list)
+    for row, track in zip(rows.tolist(), tracks.tolist()):
+        rows_by_track[track].append(row)
+    for track, own_rows in rows_by_track.items():
+        tracks_by_rows[tuple(own_rows)].append(track)
+    return [(np.array(shared), np.array(cohort)) for shared, cohort in tracks_by_rows.items()]
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+
+
 def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of every element of a list column."""
     column = lists.combine_chunks()

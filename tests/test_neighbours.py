@@ -64,12 +64,22 @@ def test_the_nearest_tracks_do_not_depend_on_the_shards(request, spark, data):
     assert_same_rows(nearest, run_sql(NEAREST_TRACKS_IN_MARKET, input_dir))
 
 
-def test_partners_are_exact_when_popular_tracks_are_split_over_blocks(spark, awkward_dir):
+@pytest.mark.parametrize("long_playlist", [15, 1000])
+def test_partners_are_exact_when_popular_tracks_are_split(spark, awkward_dir, long_playlist):
     playlists = SAVED_PLAYLISTS.read_distinct(spark, awkward_dir)
-    partners = cooccurrence.saved_together(playlists, 10, block_work=1500)
+    partners = cooccurrence.saved_together(playlists, 10, 1500, long_playlist)
     assert_same_rows(partners, run_sql(TRACKS_SAVED_TOGETHER, awkward_dir))
 
 
+def test_giant_playlists_that_overlap_count_without_being_paired_up(spark):
+    catalog = [f"{number:06}" for number in range(60_000)]
+    playlists = frame(spark, SAVED_PLAYLISTS, [{"uris": catalog}] * 3 + [{"uris": catalog[-2:]}])
+    best = [catalog[1], *[catalog[0]] * (len(catalog) - 3), catalog[-1], catalog[-2]]
+    expected = list(zip(catalog, best, [3] * (len(catalog) - 2) + [4, 4]))
+    partners = cooccurrence.saved_together(playlists, 1)
+    assert tuples(partners, "uri", "other_uri", "n_together") == expected
+
+
 def test_a_playlist_of_the_whole_catalog_counts_without_being_paired_up(spark):
     catalog = [f"{number:06}" for number in range(60_000)]
     random.Random(4).shuffle(catalog)
@@ -79,12 +89,13 @@ def test_a_playlist_of_the_whole_catalog_counts_without_being_paired_up(spark):
     assert tuples(cooccurrence.saved_together(playlists, 10)) == sorted(expected)
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=12))
-def test_one_block_counts_like_a_loop_over_all_pairs(playlists):
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1), st.integers(1, 12))
+def test_one_block_counts_like_a_loop_over_all_pairs(playlists, long_playlist):
+    is_long = [len(tracks) >= long_playlist for tracks in playlists]
     lists = pa.array([list(tracks) for tracks in playlists])
     none = pa.array([[]] * len(playlists), lists.type)
-    block = pa.table({"entries": lists, "counted": lists, "split": none})
+    block = pa.table({"entries": lists, "counted": lists, "split": none, "is_long": is_long})
     expected = []
     for track in set().union(*playlists):
         counts = Counter(other for held in playlists if track in held for other in held - {track})
