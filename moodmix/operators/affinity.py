@@ -1,8 +1,11 @@
-"""How strongly each track belongs to each weather condition: a random walk with restarts."""
+"""How strongly each track belongs to each weather condition: a random walk with restarts.
 
-from collections.abc import Callable
+The six walks run side by side, as one column per condition.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.functions.labels import described_mood
@@ -11,9 +14,11 @@ from moodmix.operators.joins import lookup
 from moodmix.rules import CONDITIONS
 from moodmix.scratch import materialize
 
-# A track's shares take under 100 bytes, so this many of them broadcast as at most 100 MB.
+# A track's scores take about 100 bytes, so this many of them broadcast as 100 MB.
 MAX_BROADCAST_TRACKS = 1_000_000
 
+_STEPS_PER_CHECKPOINT = 3
+
 
 def condition_affinity(
     playlists: DataFrame,
@@ -25,58 +30,62 @@ def condition_affinity(
 
     The playlists made for a condition start with equal weights. In each step playlists split their
     weight among their uris, uris split their score among all their playlists, and the share
-    ``1 - damping`` returns to the start. The six walks run side by side as six columns.
+    ``1 - damping`` returns to the start.
     """
     condition = F.substring_index(described_mood("description"), " ", 1)
     lists = materialize(
         playlists.select("playlist_id", condition.alias("condition"), usable_uris().alias("uris"))
     ).where("size(uris) > 0")
     n_starting = dict(lists.groupBy("condition").count().collect())
-    items = lists.selectExpr(
-        "playlist_id", "condition", "size(uris) AS length", "explode(uris) AS uri"
-    )
+    starts = {
+        name: f"if(condition = '{name}', 1D / {n_starting.get(name, 1)}, 0D)" for name in CONDITIONS
+    }
+    items = lists.selectExpr("* EXCEPT (uris)", "size(uris) AS length", "explode(uris) AS uri")
     tracks = materialize(
         items.groupBy("uri")
-        .agg(F.count("*").alias("n_playlists"))
+        .agg(
+            F.count("*").alias("n_playlists"),
+            *(F.expr(f"sum({start} / length) AS {name}") for name, start in starts.items()),
+        )
         .withColumn("track", F.monotonically_increasing_id())
     )
     is_small = tracks.count() <= max_broadcast_tracks
-    # Kept by playlist, the links need no further shuffle while the tracks' shares can be broadcast.
-    links = materialize(lookup(items, tracks, ["uri"], "inner").drop("uri"))
-    links = links.repartition("playlist_id").persist()
-
-    def start(name: str) -> str:
-        return f"if(condition = '{name}', 1D / {n_starting.get(name, 1)}, 0D)"
 
+    # Kept by playlist, the links need no further shuffle while the scores can be broadcast.
+    numbered = lookup(items, tracks.select("uri", "track", "n_playlists"), ["uri"], "inner")
+    links = materialize(numbered.drop("uri")).repartition("playlist_id").persist()
+    scores = tracks.select("track", *CONDITIONS)
     try:
-        scores = materialize(
-            links.groupBy("track").agg(*_each(lambda name: f"sum({start(name)} / length)"))
-        )
-        received = _each(
-            lambda name: f"({damping}D * sum({name} / n_playlists) "
-            f"+ {1 - damping}D * {start(name)}) / length"
-        )
-        totals = _each(lambda name: f"sum({name})")
-        for _ in range(steps - 1):
-            shares = (
-                lookup(links, F.broadcast(scores) if is_small else scores, ["track"], "inner")
-                .groupBy("playlist_id", "condition", "length")
-                .agg(*received)
-            )
-            handed = links.select("playlist_id", "track").join(
-                shares.hint("shuffle_hash"), "playlist_id"
-            )
-            scores = materialize(handed.groupBy("track").agg(*totals))
+        for steps_left in reversed(range(steps - 1)):
+            scores = _step(links, F.broadcast(scores) if is_small else scores, starts, damping)
+            if steps_left % _STEPS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
     finally:
         links.unpersist()
     return (
-        scores.join(tracks, "track")
+        scores.join(tracks.select("track", "uri"), "track")
         .unpivot("uri", list(CONDITIONS), "condition", "score")
         .where("score > 0")
         .select("condition", "uri", "score")
     )
 
 
-def _each(formula: Callable[[str], str]) -> list[Column]:
-    """One column per condition, named after it."""
-    return [F.expr(formula(name)).alias(name) for name in CONDITIONS]
+def _step(
+    links: DataFrame, scores: DataFrame, starts: Mapping[str, str], damping: float
+) -> DataFrame:
+    """Send the tracks' scores to their playlists, and the playlists' weights back."""
+    shares = (
+        f"({damping}D * sum({name} / n_playlists) + {1 - damping}D * {start}) / length AS {name}"
+        for name, start in starts.items()
+    )
+    per_playlist = (
+        lookup(links, scores, ["track"], "inner")
+        .groupBy("playlist_id", "condition", "length")
+        .agg(*map(F.expr, shares))
+    )
+    return (
+        links.select("playlist_id", "track")
+        .join(per_playlist.hint("shuffle_hash"), "playlist_id")
+        .groupBy("track")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in starts))
+    )

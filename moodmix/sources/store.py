@@ -12,6 +12,7 @@ lists what a retention policy may remove. One job at a time may write to a root.
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections import Counter
@@ -28,6 +29,8 @@ from moodmix.sources.files import Folder
 
 _MANIFESTS = "manifests"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -144,6 +147,8 @@ class Store:
             manifest = {"number": number, "tables": tables, "marks": marks}
             self.folder.create_text(f"{_MANIFESTS}/{number:012}.json", json.dumps(manifest))
             self._manifest = manifest
+        for change in changes:
+            _log.info("Commit %d changed %s", number, self.folder / change.table.name)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one whole table and read it back."""

@@ -10,7 +10,7 @@ from moodmix.scratch import materialize
 from moodmix.sources.bodies import rejection_reason
 from moodmix.sources.inputs import WEATHER_PAYLOADS
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.runner import MAX_FILES_PER_BATCH, run_stream
+from moodmix.streaming.runner import MAX_FILES_PER_BATCH, StreamJob
 
 PAYLOADS = Table("weather_payloads", "fetch_date")
 UNREADABLE_LINES = Table("unreadable_lines")
@@ -31,7 +31,7 @@ def ingest_landed_files(
     a required field is set aside with the name of its file. The stream's checkpoint remembers which
     files were taken; they are left where they are, and must not change once they have landed.
     """
-    store = Store(spark, output_dir)
+    job = StreamJob(spark, "ingest_landed_files", output_dir, every)
     lines = (
         spark.readStream.schema(f"{WEATHER_PAYLOADS.schema}, unreadable string")
         .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
@@ -43,8 +43,8 @@ def ingest_landed_files(
         )
         .withColumn("file_name", F.col("_metadata.file_path"))
     )
-    run_stream("ingest_landed_files", lines, store, lambda batch: _take_lines(store, batch), every)
-    return store.read(PAYLOADS).drop("fetch_date")
+    job.run(lines, _take_lines)
+    return job.store.read(PAYLOADS).drop("fetch_date")
 
 
 def _take_lines(store: Store, lines: DataFrame) -> list[Change]:

@@ -19,7 +19,7 @@ from moodmix.sources.inputs import READINGS, REQUESTS, TRACKS, WEATHER_PAYLOADS
 from moodmix.sources.recent import RecentFiles
 from moodmix.sources.responses import CURRENT, read_current_weather
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.runner import open_stream, run_stream, with_event_time
+from moodmix.streaming.runner import StreamJob, with_event_time
 from moodmix.streaming.upserts import KeyedTable
 
 REQUEST_WEATHER = KeyedTable(
@@ -50,7 +50,7 @@ def stream_playlists(
     ``generate_playlists``. A replayed request is recognised by its stored outcome, however late it
     comes. The result is one outcome per request, with the number of its stored items.
     """
-    store = Store(spark, output_dir)
+    job = StreamJob(spark, "stream_playlists", output_dir, every)
     accounts = known_users(spark, input_dir).select("user_id", "account_id")
     users, pools, readings = side_by_side(
         spark,
@@ -61,7 +61,7 @@ def stream_playlists(
         ],
     )
 
-    def answer(requests: DataFrame) -> list[Change]:
+    def answer(store: Store, requests: DataFrame) -> list[Change]:
         dated = requests.withColumn("request_date", date_of("requested_ts")).distinct()
         new = materialize(store.without_stored(OUTCOMES, dated, "request_id"))
         first_date = new.select(F.min(date_of("local_ts"))).first()[0] or date.max
@@ -70,9 +70,9 @@ def stream_playlists(
         answers = playlists.answer_from_pools(headers, pools, F.col("seed_genres"), seed)
         return write_playlists(answers, replace=False)
 
-    run_stream("stream_playlists", open_stream(store, input_dir, REQUESTS), store, answer, every)
-    stored = store.read(ITEMS).groupBy("request_id").agg(F.count("*").alias("n_stored"))
-    outcomes = store.read(OUTCOMES).drop("request_date")
+    job.run(job.open(input_dir, REQUESTS), answer)
+    stored = job.store.read(ITEMS).groupBy("request_id").agg(F.count("*").alias("n_stored"))
+    outcomes = job.store.read(OUTCOMES).drop("request_date")
     return outcomes.join(stored, "request_id", "left").fillna({"n_stored": 0})
 
 
@@ -91,17 +91,10 @@ def stream_request_weather(
     Instead a request is stored as offline at once, and replaced as soon as an inner join finds it a
     response.
     """
-    store = Store(spark, output_dir)
-    requests = open_stream(store, input_dir, REQUESTS)
-    payloads = open_stream(store, input_dir, WEATHER_PAYLOADS)
-    run_stream(
-        "stream_request_weather",
-        weather_matches(requests, payloads, patience, max_lateness),
-        store,
-        lambda changed: [REQUEST_WEATHER.upsert(store, REQUEST_WEATHER.resolve(changed))],
-        every,
-    )
-    return REQUEST_WEATHER.read(store).select(*_MATCH_COLUMNS)
+    job = StreamJob(spark, "stream_request_weather", output_dir, every)
+    requests, payloads = job.open(input_dir, REQUESTS), job.open(input_dir, WEATHER_PAYLOADS)
+    job.run(weather_matches(requests, payloads, patience, max_lateness), REQUEST_WEATHER.upsert)
+    return REQUEST_WEATHER.read(job.store).select(*_MATCH_COLUMNS)
 
 
 def stream_request_demand(
@@ -116,16 +109,9 @@ def stream_request_demand(
 
     One row per market and window; a window starts every quarter of an hour. Both counts are exact.
     """
-    store = Store(spark, output_dir)
-    run_stream(
-        "stream_request_demand",
-        request_demand(open_stream(store, input_dir, REQUESTS), max_lateness),
-        store,
-        lambda changed: [DEMAND.upsert(store, changed)],
-        every,
-        output_mode="update",
-    )
-    return DEMAND.read(store)
+    job = StreamJob(spark, "stream_request_demand", output_dir, every)
+    job.run(request_demand(job.open(input_dir, REQUESTS), max_lateness), DEMAND.upsert, "update")
+    return DEMAND.read(job.store)
 
 
 def weather_matches(

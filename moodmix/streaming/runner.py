@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,52 +20,62 @@ MAX_FILES_PER_BATCH = 10_000
 
 _REPLAY_FILE_BYTES = 1024 * 1024
 
+ChangesFor = Callable[[Store, DataFrame], Iterable[Change]]
 
-def open_stream(store: Store, input_dir: str, table: Input) -> DataFrame:
-    """An input table as a stream that takes its backlog in several batches.
-
-    A folder is watched where it is. A single file is replayed from a copy that is cut into pieces
-    and kept with the stream's tables. If the file has changed by the next run, it is replayed anew;
-    the rows that came before are then just copies.
-    """
-    spark = store.spark
-    folder = Folder(spark, input_dir)
-    path = folder / table.file_name
-    if not folder.is_folder(table.file_name):
-        path = _replay_copy(store, folder, table)
-    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(n_files / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH).parquet(path)
 
+class StreamJob:
+    """A named stream whose tables, checkpoint and replayed inputs share one output folder.
 
-def with_event_time(
-    rows: DataFrame, utc_column: str, max_lateness: timedelta | None, name: str = "event_time"
-) -> DataFrame:
-    """Add a UTC column as the event time ``name``, with a watermark if lateness is bounded."""
-    timed = rows.withColumn(name, utc_instant(utc_column))
-    return timed if max_lateness is None else timed.withWatermark(name, _duration(max_lateness))
-
-
-def run_stream(
-    name: str,
-    rows: DataFrame,
-    store: Store,
-    changes_for: Callable[[DataFrame], Iterable[Change]],
-    every: timedelta | None = None,
-    output_mode: str = "append",
-) -> None:
-    """Commit ``changes_for(batch)`` for each batch of the backlog or, with ``every``, for good.
-
-    Spark may hand over a batch again after a stop. Its number is committed together with its
-    changes, so a repeated batch is recognised and changes nothing.
+    It works through the backlog and returns or, with ``every``, keeps looking for new files.
     """
-    spark = store.spark
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        if batch_no < (store.mark(name) or 0):
-            raise RuntimeError(f"The checkpoint of {name} is older than its tables")
-        if batch_no == store.mark(name):
+    def __init__(
+        self, spark: SparkSession, name: str, output_dir: str | None, every: timedelta | None
+    ):
+        self.spark, self.name, self.every = spark, name, every
+        self.store = Store(spark, output_dir)
+
+    def open(self, input_dir: str, table: Input) -> DataFrame:
+        """An input table as a stream. A run that only clears the backlog takes several batches.
+
+        A folder is watched where it is. A single file is replayed from a copy that is cut into
+        pieces. If the file has changed by the next run, it is replayed anew; the rows that came
+        before are then just copies.
+        """
+        folder = Folder(self.spark, input_dir)
+        is_folder = folder.is_folder(table.file_name)
+        path = folder / table.file_name if is_folder else self._replay_copy(folder, table)
+        files_per_batch = MAX_FILES_PER_BATCH
+        if self.every is None:
+            n_files = len(self.spark.read.schema(table.schema).parquet(path).inputFiles())
+            files_per_batch = min(math.ceil(n_files / BACKLOG_BATCHES) or 1, files_per_batch)
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    def run(self, rows: DataFrame, changes_for: ChangesFor, output_mode: str = "append") -> None:
+        """Commit ``changes_for(store, batch)`` for each batch of the stream ``rows``."""
+        writer = rows.writeStream.foreachBatch(partial(self._commit_batch, changes_for))
+        if self.every is None:
+            writer.trigger(availableNow=True)
+        else:
+            writer.trigger(processingTime=_duration(self.every))
+        checkpoint = self.store.folder / f"checkpoints/{self.name}"
+        with _few_state_partitions_if_local(self.spark):
+            query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if self.store.mark(self.name) is None:
+            # Nothing has arrived yet; readers should find empty tables rather than none.
+            self.store.commit(*changes_for(self.store, self.spark.createDataFrame([], rows.schema)))
+
+    def _commit_batch(self, changes_for: ChangesFor, batch: DataFrame, batch_no: int) -> None:
+        """Commit a batch together with its number, so that it is recognised if it comes again."""
+        committed = self.store.mark(self.name)
+        if batch_no < (committed or 0):
+            raise RuntimeError(f"The checkpoint of {self.name} is older than its tables")
+        if batch_no == committed:
             # Reading it through all the same lets Spark save the state that belongs to it.
             batch.write.format("noop").mode("append").save()
             return
@@ -72,27 +83,31 @@ def run_stream(
         view = f"batch_{uuid.uuid4().hex}"
         batch.createGlobalTempView(view)
         try:
-            changes = changes_for(spark.table(f"global_temp.{view}"))
-            store.commit(*changes, marks={name: batch_no})
+            changes = changes_for(self.store, self.spark.table(f"global_temp.{view}"))
+            self.store.commit(*changes, marks={self.name: batch_no})
         finally:
-            spark.catalog.dropGlobalTempView(view)
-
-    trigger = {"availableNow": True} if every is None else {"processingTime": _duration(every)}
-    with _few_state_partitions_if_local(spark):
-        query = (
-            rows.writeStream.foreachBatch(handle)
-            .outputMode(output_mode)
-            .option("checkpointLocation", store.folder / f"checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-        )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if store.mark(name) is None:
-        # Nothing has arrived yet; readers should find empty tables rather than none.
-        store.commit(*changes_for(spark.createDataFrame([], rows.schema)))
+            self.spark.catalog.dropGlobalTempView(view)
+
+    def _replay_copy(self, folder: Folder, table: Input) -> str:
+        copy, version = f"replays/{table.name}", fingerprint(self.spark, folder.path, [table])
+        if self.store.mark(copy) != version:
+            rows = table.read(self.spark, folder.path)
+            bytes_per_batch = folder.size(table.file_name) / BACKLOG_BATCHES
+            n_cores = self.spark.sparkContext.defaultParallelism
+            files_per_batch = min(math.ceil(bytes_per_batch / _REPLAY_FILE_BYTES), n_cores)
+            rows_per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * files_per_batch))
+            pieces = rows.write.option("maxRecordsPerFile", rows_per_file)
+            pieces.parquet(self.store.folder / copy, mode="append")
+            self.store.commit(marks={copy: version})
+        return self.store.folder / copy
+
+
+def with_event_time(
+    rows: DataFrame, utc_column: str, max_lateness: timedelta | None, name: str = "event_time"
+) -> DataFrame:
+    """Add a UTC column as the event time ``name``, with a watermark if lateness is bounded."""
+    timed = rows.withColumn(name, utc_instant(utc_column))
+    return timed if max_lateness is None else timed.withWatermark(name, _duration(max_lateness))
 
 
 @contextmanager
@@ -113,19 +128,5 @@ def _few_state_partitions_if_local(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, configured)
 
 
-def _replay_copy(store: Store, folder: Folder, table: Input) -> str:
-    copy, version = f"replays/{table.name}", fingerprint(store.spark, folder.path, [table])
-    if store.mark(copy) != version:
-        rows = store.spark.read.schema(table.schema).parquet(folder / table.file_name)
-        bytes_per_batch = folder.size(table.file_name) / BACKLOG_BATCHES
-        n_cores = store.spark.sparkContext.defaultParallelism
-        files_per_batch = min(math.ceil(bytes_per_batch / _REPLAY_FILE_BYTES), n_cores)
-        rows_per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * files_per_batch))
-        pieces = rows.write.option("maxRecordsPerFile", rows_per_file)
-        pieces.parquet(store.folder / copy, mode="append")
-        store.commit(marks={copy: version})
-    return store.folder / copy
-
-
 def _duration(length: timedelta) -> str:
     return f"{length // timedelta(milliseconds=1)} milliseconds"

@@ -24,8 +24,8 @@ class KeyedTable:
         """The current row of every key."""
         return self.resolve(store.read(self.versions))
 
-    def upsert(self, store: Store, rows: DataFrame) -> Change:
-        """The change that takes ``rows`` in."""
+    def upsert(self, store: Store, rows: DataFrame) -> list[Change]:
+        """The changes that take ``rows`` in."""
         table = self.versions
         crowded = [
             partition
@@ -33,5 +33,5 @@ class KeyedTable:
             if n_writes >= self.max_writes
         ]
         if not crowded:
-            return table.append(rows)
-        return table.replace(self.resolve(store.with_stored(table, rows, crowded)), crowded)
+            return [table.append(rows)]
+        return [table.replace(self.resolve(store.with_stored(table, rows, crowded)), crowded)]

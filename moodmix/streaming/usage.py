@@ -1,6 +1,7 @@
 """Streams of app events and of calls to the outside services."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from moodmix.scratch import materialize
 from moodmix.sources.inputs import PAYLOADS_BY_SOURCE, SESSION_EVENTS
 from moodmix.sources.responses import read_calls
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.runner import open_stream, run_stream, with_event_time
+from moodmix.streaming.runner import StreamJob, with_event_time
 from moodmix.streaming.upserts import KeyedTable
 
 SCREENS = KeyedTable(
@@ -34,16 +35,10 @@ def stream_session_state(
     The state is the newest event per user that set or cleared it. The result shows a preview as one
     line per track.
     """
-    store = Store(spark, output_dir)
-    run_stream(
-        "stream_session_state",
-        sessions.current_screens(open_stream(store, input_dir, SESSION_EVENTS)),
-        store,
-        lambda changed: [SCREENS.upsert(store, changed)],
-        every,
-        output_mode="update",
-    )
-    return SCREENS.read(store).withColumn("preview", F.array_join("preview", "\n"))
+    job = StreamJob(spark, "stream_session_state", output_dir, every)
+    screens = sessions.current_screens(job.open(input_dir, SESSION_EVENTS))
+    job.run(screens, SCREENS.upsert, "update")
+    return SCREENS.read(job.store).withColumn("preview", F.array_join("preview", "\n"))
 
 
 def stream_app_visits(
@@ -61,17 +56,12 @@ def stream_app_visits(
     a visit only once a watermark has closed it. Here open visits are in the table too, and a late
     event can join two stored visits into one.
     """
-    store = Store(spark, output_dir)
-    events = open_stream(store, input_dir, SESSION_EVENTS).drop("weather", "summary", "preview")
+    job = StreamJob(spark, "stream_app_visits", output_dir, every)
+    events = job.open(input_dir, SESSION_EVENTS).drop("weather", "summary", "preview")
     timed = with_event_time(events, "event_ts", max_lateness)
-    run_stream(
-        "stream_app_visits",
-        sessions.single_event_visits(timed.dropDuplicates(["event_id", "event_time"])),
-        store,
-        lambda arrived: [_extend_visits(store, arrived, gap)],
-        every,
-    )
-    return store.read(VISITS).drop("last_date")
+    arrived = sessions.single_event_visits(timed.dropDuplicates(["event_id", "event_time"]))
+    job.run(arrived, partial(_extend_visits, gap=gap))
+    return job.store.read(VISITS).drop("last_date")
 
 
 def stream_outage_alerts(
@@ -88,19 +78,11 @@ def stream_outage_alerts(
     There are only two counts per hour, so each batch publishes the whole list anew. Late calls can
     thus raise an alert or withdraw one.
     """
-    store = Store(spark, output_dir)
-    payloads = {
-        source: open_stream(store, input_dir, table) for source, table in PAYLOADS_BY_SOURCE.items()
-    }
-    run_stream(
-        "stream_outage_alerts",
-        outage_alerts(read_calls(payloads), min_failures, max_lateness),
-        store,
-        lambda current: [OUTAGE_ALERTS.replace(current)],
-        every,
-        output_mode="complete",
-    )
-    return store.read(OUTAGE_ALERTS)
+    job = StreamJob(spark, "stream_outage_alerts", output_dir, every)
+    payloads = {source: job.open(input_dir, table) for source, table in PAYLOADS_BY_SOURCE.items()}
+    alerts = outage_alerts(read_calls(payloads), min_failures, max_lateness)
+    job.run(alerts, lambda store, current: [OUTAGE_ALERTS.replace(current)], "complete")
+    return job.store.read(OUTAGE_ALERTS)
 
 
 def outage_alerts(calls: DataFrame, min_failures: int, max_lateness: timedelta | None) -> DataFrame:
@@ -118,14 +100,14 @@ def outage_alerts(calls: DataFrame, min_failures: int, max_lateness: timedelta |
     )
 
 
-def _extend_visits(store: Store, arrived: DataFrame, gap: timedelta) -> Change:
+def _extend_visits(store: Store, arrived: DataFrame, gap: timedelta) -> list[Change]:
     """Merge new events into the visits that end late enough to touch any of them."""
     arrived = materialize(arrived.withColumn("last_date", date_of("last_ts")))
     earliest = arrived.select((F.min("first_ts") - interval(gap)).cast("date")).first()[0]
     stored_days = store.writes_per_partition(VISITS)
     in_reach = [day for day in stored_days if earliest and day >= str(earliest)]
     visits = sessions.merge_visits(store.with_stored(VISITS, arrived, in_reach), gap)
-    return VISITS.replace(visits.withColumn("last_date", date_of("last_ts")), in_reach)
+    return [VISITS.replace(visits.withColumn("last_date", date_of("last_ts")), in_reach)]
 
 
 JOBS = (stream_session_state, stream_app_visits, stream_outage_alerts)

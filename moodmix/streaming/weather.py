@@ -13,7 +13,7 @@ from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, WEATHER_PAYLOADS
 from moodmix.sources.responses import WITH_HOURS, read_hourly_weather, read_rejected
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.runner import open_stream, run_stream
+from moodmix.streaming.runner import StreamJob
 from moodmix.streaming.upserts import KeyedTable
 
 
@@ -42,12 +42,9 @@ def stream_mood_profiles(
     of the table are searched for it. The stream keeps no state, and a response counts once however
     late it or its copy comes.
     """
-    store = Store(spark, output_dir)
-    payloads = open_stream(store, input_dir, WEATHER_PAYLOADS).where(WITH_HOURS)
-    run_stream(
-        "stream_mood_profiles", payloads, store, lambda new: _add_profiles(store, new), every
-    )
-    return store.read(FORECAST_PROFILES).drop("fetch_date")
+    job = StreamJob(spark, "stream_mood_profiles", output_dir, every)
+    job.run(job.open(input_dir, WEATHER_PAYLOADS).where(WITH_HOURS), _add_profiles)
+    return job.store.read(FORECAST_PROFILES).drop("fetch_date")
 
 
 def stream_live_weather(
@@ -62,23 +59,16 @@ def stream_live_weather(
     The state is one usable reading per location. A correction of an earlier hour never displaces
     it.
     """
-    store = Store(spark, output_dir)
+    job = StreamJob(spark, "stream_live_weather", output_dir, every)
     usable = (
-        open_stream(store, input_dir, READINGS)
+        job.open(input_dir, READINGS)
         .where(weather.IS_MEASURED)
         .select(*weather.HOUR_KEY, *weather.READING_ORDER, *weather.MOOD_MEASURES)
     )
     shown = ("reading_id", "local_ts", "temperature", "wind_speed", "mood", "seed_genres")
     board = weather.mood_profile(weather.observe(_newest_per_location(usable)))
-    run_stream(
-        "stream_live_weather",
-        board.select("location_id", *shown, "fetched_ts"),
-        store,
-        lambda changed: [LIVE_BOARD.upsert(store, changed)],
-        every,
-        output_mode="update",
-    )
-    return LIVE_BOARD.read(store).select("location_id", *shown)
+    job.run(board.select("location_id", *shown, "fetched_ts"), LIVE_BOARD.upsert, "update")
+    return LIVE_BOARD.read(job.store).drop("fetched_ts")
 
 
 def stream_condition_changes(
@@ -93,14 +83,12 @@ def stream_condition_changes(
     One row per such hour, with the coded hour before it, however long ago. A late or corrected
     reading adds, alters or withdraws changes.
     """
-    store = Store(spark, output_dir)
-    readings = open_stream(store, input_dir, READINGS).select(
+    job = StreamJob(spark, "stream_condition_changes", output_dir, every)
+    codes = job.open(input_dir, READINGS).select(
         *weather.HOUR_KEY, *weather.READING_ORDER, "weather_code"
     )
-    run_stream(
-        "stream_condition_changes", readings, store, lambda new: _revise_changes(store, new), every
-    )
-    return store.read(CONDITION_CHANGES).drop("local_date")
+    job.run(_with_local_date(codes), _revise_changes)
+    return job.store.read(CONDITION_CHANGES).drop("local_date")
 
 
 def _add_profiles(store: Store, payloads: DataFrame) -> list[Change]:
@@ -122,16 +110,11 @@ def _revise_changes(store: Store, readings: DataFrame) -> list[Change]:
     Older dates are not read. All that matters of them is each location's last coded hour, and that
     is among the ``DAY_ENDS``.
     """
-    arrived = materialize(
-        weather.latest_readings(readings, ["weather_code"]).withColumn(
-            "local_date", date_of("local_ts")
-        )
-    )
-    touched = [str(day) for day in HOURLY_CODES.partitions_of(arrived)]
+    touched = [str(day) for day in HOURLY_CODES.partitions_of(readings)]
     untouched = store.writes_per_partition(HOURLY_CODES).keys() - touched
     later = {day for day in untouched if touched and day > touched[0]}
-    versions = store.with_stored(HOURLY_CODES, arrived, touched)
-    merged = materialize(last_per_key(versions, weather.HOUR_KEY, weather.READING_ORDER))
+    versions = store.with_stored(HOURLY_CODES, readings, touched)
+    merged = materialize(_with_local_date(weather.latest_readings(versions, ["weather_code"])))
     is_coded = "weather_code IS NOT NULL"
     day_ends = last_per_key(merged.where(is_coded), ["location_id", "local_date"], ["local_ts"])
 
@@ -147,6 +130,10 @@ def _revise_changes(store: Store, readings: DataFrame) -> list[Change]:
     ]
 
 
+def _with_local_date(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("local_date", date_of("local_ts"))
+
+
 def _turns(coded_hours: DataFrame) -> DataFrame:
     """The hours whose condition differs from the one before. A location has one row per hour."""
     timeline = Window.partitionBy("location_id").orderBy("local_ts")

@@ -75,7 +75,7 @@ def test_a_keyed_table_folds_its_writes_without_changing_its_rows(spark, output_
     keyed = KeyedTable(table, lambda versions: last_per_key(versions, ["day"], ["value"]), 2)
     store = Store(spark, output_dir)
     for batch in ([(1, 1), (2, 1)], [(1, 5)], [(1, 3), (3, 1)], [(2, 2)]):
-        store.commit(keyed.upsert(store, rows(spark, *batch)))
+        store.commit(*keyed.upsert(store, rows(spark, *batch)))
         assert max(store.writes_per_partition(table).values()) <= 2
     assert tuples(keyed.read(store)) == [(1, 5), (2, 2), (3, 1)]
 

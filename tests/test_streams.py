@@ -56,6 +56,12 @@ def test_a_batch_committed_just_before_a_stop_counts_once(spark, tmp_path, outpu
     assert tuples(arrive(1), "n_events") == [(1,)]
 
 
+def test_tables_without_their_checkpoint_are_not_written_to_again(spark, awkward_dir, output_dir):
+    Store(spark, output_dir).commit(marks={"stream_app_visits": 5})
+    with pytest.raises(Exception, match="older than its tables"):
+        usage.stream_app_visits(spark, awkward_dir, output_dir)
+
+
 def test_a_single_file_that_has_grown_is_replayed_without_doubling(spark, tmp_path, output_dir):
     events = [{"event_id": number, "user_id": 1, "event_ts": NOON} for number in range(2)]
     for n_events in (1, 2):
