@@ -1,0 +1,23 @@
+"""Thinning out repeated rows of a stream before they are shuffled."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def without_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key among the few thousand that a task holds at a time.
+
+    On a stream, ``dropDuplicates`` sends every repeat of a key to the one task that has its state.
+    Running this first leaves that task a handful from each of the others.
+    """
+
+    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({"place": np.arange(len(batch)), **{key: batch[key] for key in keys}})
+            firsts = places.group_by(list(keys), use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return rows.mapInArrow(keep_firsts, rows.schema)

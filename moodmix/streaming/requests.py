@@ -19,6 +19,7 @@ from moodmix.sources.inputs import READINGS, REQUESTS, TRACKS, WEATHER_PAYLOADS
 from moodmix.sources.recent import RecentFiles
 from moodmix.sources.responses import CURRENT, read_current_weather
 from moodmix.sources.store import Change, Store, Table
+from moodmix.streaming.repeats import without_nearby_repeats
 from moodmix.streaming.runner import StreamJob, with_event_time
 from moodmix.streaming.upserts import KeyedTable
 
@@ -136,12 +137,17 @@ def request_demand(requests: DataFrame, max_lateness: timedelta | None) -> DataF
     No window holds a set of its users. A user is counted when first seen in it, which spreads even
     the busiest market's state over all tasks.
     """
-    timed = with_event_time(requests, "requested_ts", max_lateness).select(
-        "request_id", "user_id", "event_time", market_or_default().alias("market")
+    quarter = slot_number("requested_ts", timedelta(minutes=15)).alias("quarter")
+    narrow = requests.select(
+        "request_id", "user_id", "requested_ts", quarter, market_or_default().alias("market")
+    )
+    by_request, by_user = (
+        with_event_time(without_nearby_repeats(narrow, keys), "requested_ts", max_lateness)
+        for keys in (["request_id"], ["quarter", "market", "user_id"])
     )
     window = F.window("event_time", "1 hour", "15 minutes")
-    new_requests = timed.dropDuplicates(["request_id", "event_time"]).select(window, "market")
-    new_users = timed.where("user_id IS NOT NULL").select(window, "market", "user_id").distinct()
+    new_requests = by_request.dropDuplicates(["request_id", "event_time"]).select(window, "market")
+    new_users = by_user.where("user_id IS NOT NULL").select(window, "market", "user_id").distinct()
     return (
         new_users.unionByName(new_requests, allowMissingColumns=True)
         .groupBy("window", "market")
@@ -155,13 +161,15 @@ def _with_timely_responses(
     requests: DataFrame, responses: DataFrame, patience: timedelta, max_lateness: timedelta | None
 ) -> DataFrame:
     """Join the two streams. The time slot in the key spreads a much-answered request out."""
+    values = ("payload_id", "fetched_ts", "local_ts", *weather.MOOD_MEASURES, "is_complete")
+    requests = without_nearby_repeats(requests, ["request_id"])
+    responses = without_nearby_repeats(responses.select("request_id", *values), ["payload_id"])
     slot = slot_number("requested_ts", patience)
     asking = (
         with_event_time(requests, "requested_ts", max_lateness, "asked_at")
         .dropDuplicates(["request_id", "asked_at"])
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
     )
-    values = ("payload_id", "fetched_ts", "local_ts", *weather.MOOD_MEASURES, "is_complete")
     answering = with_event_time(responses, "fetched_ts", max_lateness, "answered_at").select(
         F.col("request_id").alias("answers"),
         slot_number("fetched_ts", patience).alias("answer_slot"),

@@ -13,6 +13,7 @@ from moodmix.scratch import materialize
 from moodmix.sources.inputs import PAYLOADS_BY_SOURCE, SESSION_EVENTS
 from moodmix.sources.responses import read_calls
 from moodmix.sources.store import Change, Store, Table
+from moodmix.streaming.repeats import without_nearby_repeats
 from moodmix.streaming.runner import StreamJob, with_event_time
 from moodmix.streaming.upserts import KeyedTable
 
@@ -58,7 +59,7 @@ def stream_app_visits(
     """
     job = StreamJob(spark, "stream_app_visits", output_dir, every)
     events = job.open(input_dir, SESSION_EVENTS).drop("weather", "summary", "preview")
-    timed = with_event_time(events, "event_ts", max_lateness)
+    timed = with_event_time(without_nearby_repeats(events, ["event_id"]), "event_ts", max_lateness)
     arrived = sessions.single_event_visits(timed.dropDuplicates(["event_id", "event_time"]))
     job.run(arrived, partial(_extend_visits, gap=gap))
     return job.store.read(VISITS).drop("last_date")
@@ -88,10 +89,11 @@ def stream_outage_alerts(
 def outage_alerts(calls: DataFrame, min_failures: int, max_lateness: timedelta | None) -> DataFrame:
     """A stream of the hours in which over half of a service's calls, and enough of them, failed."""
     service = F.expr("if(source = 'weather', 'weather', 'music') AS service")
+    call = ["source", "payload_id"]
+    outcomes = without_nearby_repeats(calls.select(*call, "fetched_ts", "reason"), call)
     return (
-        with_event_time(calls, "fetched_ts", max_lateness)
-        .select("source", "payload_id", "event_time", "reason")
-        .dropDuplicates(["source", "payload_id", "event_time"])
+        with_event_time(outcomes, "fetched_ts", max_lateness)
+        .dropDuplicates([*call, "event_time"])
         .groupBy(service, F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("n_calls"), F.count("reason").alias("n_failed"))
         .where(f"n_failed >= {int(min_failures)} AND n_failed * 2 > n_calls")

@@ -12,6 +12,7 @@ from moodmix.sources import inputs
 from moodmix.sources.recent import RecentFiles
 from moodmix.sources.store import Store
 from moodmix.streaming import landing, requests, usage, weather
+from moodmix.streaming.repeats import without_nearby_repeats
 from tests.support import (
     assert_same_rows,
     deliver,
@@ -145,6 +146,12 @@ def test_a_bound_on_lateness_drops_only_what_is_later_than_it(spark, tmp_path, o
     assert tuples(counts) == [(start, "AT", 1, 1) for start in starts]
 
 
+def test_a_much_repeated_key_leaves_each_task_once(spark):
+    rows = spark.range(3000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    kept = tuples(without_nearby_repeats(rows, ["key"]))
+    assert kept == [(key,) for key in range(3000) if key % 3] + [(None,)] * 3
+
+
 def test_files_that_are_too_old_to_matter_are_not_even_opened(spark, tmp_path):
     def land(number, *days):
         rows = [{"reading_id": number, "local_ts": at(days=day)} for day in days]
