@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodmix.functions.clock import MICROSECOND, slot_number
 from moodmix.operators.joins import lookup
-from moodmix.scratch import materialize
+from moodmix.scratch import materialize, save_and_reload
 
 _WAITS_PER_SLICE = 60
 
@@ -77,7 +77,7 @@ def _accepted(instants: DataFrame) -> DataFrame:
             return accepted
         accepted = accepted.unionByName(reached)
         onward = links.selectExpr("user_id", "press AS pointer", "pointer AS doubled")
-        links = materialize(
+        links = save_and_reload(
             lookup(links, onward, ["user_id", "pointer"], "inner")
             .join(reached.withColumn("is_reached", F.lit(True)), ["user_id", "press"], "left")
             .selectExpr(

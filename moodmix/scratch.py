@@ -36,3 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     # Renaming gives the columns identities of their own, so the result can be joined to its source.
     return rows.toDF(*rows.columns).checkpoint()
+
+
+def save_and_reload(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join a result to itself.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. After a dozen
+    passes that number has millions of digits and planning stalls. A written table has a real size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

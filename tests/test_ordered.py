@@ -73,6 +73,17 @@ def test_debouncing_a_user_who_hardly_pauses_matches_a_loop(spark, step):
     assert tuples(debounce(frame(spark, REQUESTS, presses), wait)) == sorted(expected)
 
 
+def test_debouncing_follows_a_user_who_presses_for_two_weeks_on_end(spark):
+    every_four_seconds = spark.range(300_000).selectExpr(
+        "id AS request_id",
+        "1L AS user_id",
+        f"TIMESTAMP_NTZ '{START}' + id * INTERVAL 4 SECOND AS requested_ts",
+    )
+    debounced = debounce(every_four_seconds, timedelta(seconds=10))
+    places = debounced.groupBy(F.expr("request_id - served_by"), F.expr("served_by % 3")).count()
+    assert tuples(places) == [(place, 0, 100_000) for place in range(3)]
+
+
 def test_debouncing_needs_a_wait(spark):
     with pytest.raises(ValueError):
         debounce(frame(spark, REQUESTS, []), timedelta(0))
