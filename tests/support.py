@@ -1,10 +1,11 @@
 """Building small inputs, and comparing results with SQL or with each other."""
 
 import importlib.util
+import io
 import itertools
 import math
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -108,6 +109,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the time being."""

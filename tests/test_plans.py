@@ -1,8 +1,5 @@
 """The physical plans have the shape that the jobs rely on at scale."""
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import functions as F
 
 from moodmix.operators import weather as weather_operators
@@ -11,17 +8,11 @@ from moodmix.plans import forecasts, search, weather
 from moodmix.plans.weather_sql import CURRENT_CONDITIONS
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, REQUESTS
-from tests.support import assert_same_rows, run_sql, with_settings
+from tests.support import assert_same_rows, plan_of, run_sql, with_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-def plan_of(rows, mode="simple"):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
 def test_profiling_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(weather_operators.profile_hours(READINGS.read(spark, sample_dir)))
     assert "Exchange" not in plan and "Python" not in plan
