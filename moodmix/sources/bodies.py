@@ -2,9 +2,12 @@
 
 A response is good if its status is below 400 and its body is exactly one JSON object.
 ``from_json`` alone is more forgiving: it ignores whatever follows the first value. So each body is
-parsed inside a frame, and counts only if the frame holds one object and is read to its end.
+parsed as the first element of a list, and counts only if the second and last one is an end marker.
+List and marker have a random name, so a body that closes the list cannot open or end it again.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from moodmix.functions.expressions import computed_once
 
 REASONS = ("no_response", "http_error", "bad_body")
 
+_MARK = f"mark_{uuid.uuid4().hex}"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -27,27 +31,31 @@ def parse_bodies(payloads: DataFrame, fields: str) -> DataFrame:
     """Add ``doc``, the body read as a struct of ``fields``, and the rejection ``reason``.
 
     ``doc`` is null for a rejected response. A body is parsed once; only one that does not fit
-    ``fields`` is looked at again, to tell a field of another type from broken JSON.
+    ``fields`` is looked at again, to tell a field of another type from broken JSON. Payloads that
+    have been through here already are returned as they are.
     """
+    if "doc" in payloads.columns:
+        return payloads
     frame = computed_once(F.expr(f"if(http_status < 400, {_parse_framed(fields)}, NULL)"))
     is_object = f"{_is_one_object('frame')} OR {_is_one_object(_parse_framed(''))}"
     return (
         payloads.withColumn("frame", frame)
         .withColumn("reason", _reason(is_object))
-        .selectExpr("* EXCEPT (frame)", "if(reason IS NULL, get(frame.content, 0), NULL) AS doc")
+        .selectExpr("* EXCEPT (frame)", f"if(reason IS NULL, get(frame.{_MARK}, 0), NULL) AS doc")
     )
 
 
 def _parse_framed(fields: str) -> str:
-    framed = """concat('{"content":[', body, '],"closed":true}')"""
-    schema = f"content array<struct<{fields}>>, closed boolean, unreadable string"
+    framed = f"""concat('{{"{_MARK}":[', body, ',{{"{_MARK}":true}}]}}')"""
+    element = ", ".join(filter(None, [fields, f"{_MARK}: boolean"]))
+    schema = f"{_MARK} array<struct<{element}>>, unreadable string"
     return f"from_json({framed}, '{schema}', {_STRICT_JSON})"
 
 
 def _is_one_object(frame: str) -> str:
     return f"""exists(array({frame}), parsed ->
-        parsed.unreadable IS NULL AND parsed.closed
-        AND size(parsed.content) = 1 AND get(parsed.content, 0) IS NOT NULL)"""
+        parsed.unreadable IS NULL AND size(parsed.{_MARK}) = 2
+        AND get(parsed.{_MARK}, 0) IS NOT NULL AND get(parsed.{_MARK}, 1).{_MARK})"""
 
 
 def _reason(is_object: str) -> Column:
