@@ -16,8 +16,8 @@ def degrees(temperature: str) -> Column:
 
 
 def temperature_range(high: str, low: str) -> Column:
-    """A day's high and low, like ``7° / -3°``. A missing value shows as 0."""
-    return F.concat_ws(" / ", degrees(f"coalesce({high}, 0)"), degrees(f"coalesce({low}, 0)"))
+    """A day's high and low, like ``7° / -3°``. A missing value shows as 0, and so does -0.0."""
+    return F.concat_ws(" / ", *(degrees(f"if({name} != 0, {name}, 0)") for name in (high, low)))
 
 
 def day_label(date: str, date_text: str) -> Column:
