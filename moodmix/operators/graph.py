@@ -11,14 +11,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmix.operators.joins import lookup, reusable
-from moodmix.scratch import materialize
+from moodmix.functions.expressions import constant
+from moodmix.operators.joins import lookup
+from moodmix.scratch import materialize, save_and_reload
 
 # Ship this module's task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_CONTRACTION = 100
-_FRONTIERS_PER_UNION = 32
+_MAX_HOPS_PER_PASS = 8
+_PASSES_PER_UNION = 32
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -42,33 +44,51 @@ def spread_labels(groups: DataFrame, seeds: DataFrame) -> DataFrame:
     """Spread labels breadth-first to every node that they can reach.
 
     Each row of ``groups`` lists ``nodes`` that are all linked. ``seeds`` gives a ``label`` to each
-    starting ``node`` of each ``lane``; lanes are independent walks that share the passes. The
-    result has the ``hops`` to the nearest seeds of the lane and the least of their labels. A label
-    travels from a node to its groups and on to their nodes, so no pairs are ever formed.
+    starting ``node`` of each ``lane``; the few lanes are separate walks that share the passes.
+    The result has the ``hops`` to the nearest seeds of the lane and the least of their labels. A
+    label travels from a node to its groups and on to their nodes, so no pairs are ever formed.
+
+    The longer a walk lasts, the more hops it takes between two written tables. The groups that it
+    has passed through are dropped, so a long thin tail costs only what is left.
     """
-    memberships = reusable(
+    lanes = constant([row.lane for row in seeds.select("lane").distinct().collect()])
+    # Each node is also a group of its own, at no cost, through which it keeps its label.
+    with_loops = "concat(array(sort_array(nodes)), transform(nodes, node -> array(node)))"
+    memberships = save_and_reload(
         groups.where("size(nodes) > 1")
-        .select(F.sort_array("nodes").alias("nodes"))
+        .selectExpr(f"explode({with_loops}) AS nodes")
         .distinct()
+        .withColumn("lane", F.explode(lanes.cast("array<string>")))
         .withColumn("group_id", F.monotonically_increasing_id())
-        .select("group_id", F.explode("nodes").alias("node"))
+        .selectExpr("lane", "group_id", "int(size(nodes) > 1) AS cost", "explode(nodes) AS node")
+    )
+    frontier = save_and_reload(seeds.selectExpr("lane", "node", "label", "0 AS hops"))
+    reached, done = [frontier], 0
+    while not frontier.isEmpty():
+        n_hops = min(max(done, 2), _MAX_HOPS_PER_PASS)
+        labelled = frontier
+        for _ in range(n_hops):
+            labelled = _hop(labelled, memberships)
+        labelled = save_and_reload(labelled)
+        reached.append(labelled.where(F.col("hops") > done))
+        done += n_hops
+        frontier, behind = labelled.where(f"hops = {done}"), labelled.where(f"hops < {done}")
+        passed = lookup(memberships, behind, ["lane", "node"], "left_semi").select("group_id")
+        memberships = save_and_reload(memberships.join(passed, "group_id", "left_anti"))
+        if len(reached) > _PASSES_PER_UNION:
+            reached = [save_and_reload(_union(reached))]
+    return _union(reached)
+
+
+def _hop(labelled: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Offer every label to the neighbours. ``labelled`` is used once, so hops can be chained."""
+    best = F.expr("min(struct(hops, label)) AS best")
+    in_groups = lookup(memberships, labelled, ["lane", "node"], "inner")
+    per_group = in_groups.groupBy("group_id").agg(best)
+    offered = lookup(memberships, per_group, ["group_id"], "inner").selectExpr(
+        "lane", "node", "best.hops + cost AS hops", "best.label"
     )
-    frontiers = [materialize(seeds.selectExpr("lane", "node", "label", "0 AS hops"))]
-    least = (F.min("label").alias("label"), F.min("hops").alias("hops"))
-    hops = 0
-    while not frontiers[-1].isEmpty():
-        hops += 1
-        in_groups = lookup(memberships, frontiers[-1], ["node"], "inner")
-        per_group = in_groups.groupBy("lane", "group_id").agg(*least)
-        offered = lookup(memberships, per_group, ["group_id"], "inner").selectExpr(
-            "lane", "node", "label", "hops + 1 AS hops"
-        )
-        # Links run both ways, so a neighbour that has a label got it in one of the last two passes.
-        per_node = _union([offered, *frontiers[-2:]]).groupBy("lane", "node").agg(*least)
-        frontiers.append(materialize(per_node.where(f"hops = {hops}")))
-        if len(frontiers) > _FRONTIERS_PER_UNION:
-            frontiers[:-2] = [materialize(_union(frontiers[:-2]))]
-    return _union(frontiers)
+    return offered.groupBy("lane", "node").agg(best).select("lane", "node", "best.*")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

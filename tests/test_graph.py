@@ -39,7 +39,7 @@ def test_components_of_chains_and_hubs_that_are_scattered_over_tasks(spark):
 
 
 def test_labels_come_from_the_nearest_seed_of_their_own_lane(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_FRONTIERS_PER_UNION", 4)
+    monkeypatch.setattr(graph, "_PASSES_PER_UNION", 2)
     groups = [[node, node + 1] for node in range(8)] + [[3, 20, 21, 22], [30], [31, 32]]
     seeds = [("both", 0, "z"), ("both", 8, "a"), ("one", 21, "m"), ("one", 99, "alone")]
     nearest = {}
@@ -55,6 +55,20 @@ def test_labels_come_from_the_nearest_seed_of_their_own_lane(spark, monkeypatch)
     assert tuples(reached, "lane", "node", "hops", "label") == expected
 
 
+def test_a_long_chain_takes_many_hops_per_pass_and_leaves_groups_behind(spark, monkeypatch):
+    def save(rows, save=graph.save_and_reload):
+        written.append(save(rows))
+        return written[-1]
+
+    written = []
+    monkeypatch.setattr(graph, "save_and_reload", save)
+    chain = spark.range(30, numPartitions=1).selectExpr("array(id, id + 1) AS nodes")
+    reached = graph.spread_labels(chain, spark.sql("SELECT '' AS lane, 0L AS node, 'a' AS label"))
+    assert tuples(reached, "node", "hops") == [(node, node) for node in range(31)]
+    left = [table.where("cost = 1").count() // 2 for table in written if "cost" in table.columns]
+    assert left == [30, 28, 26, 22, 14, 6, 0]
+
+
 def test_affinity_is_the_same_when_there_are_too_many_tracks_to_broadcast(spark, awkward_dir):
     playlists = SAVED_PLAYLISTS.read_distinct(spark, awkward_dir)
     with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
