@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,17 @@ _OPTION_TYPES = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
     timedelta: (_seconds, "SECONDS"),
+    Mapping: (json.loads, "JSON"),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "moodmix"
+) -> argparse.ArgumentParser:
     """A subcommand for every job, with an option for each of its keyword-only parameters."""
-    parser = argparse.ArgumentParser("moodmix", description="Weather-driven playlists on Spark.")
+    parser = argparse.ArgumentParser(program, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -56,14 +60,18 @@ def run_job(
     return Store(spark, output_dir).publish(Table(job.__name__), result) if output_dir else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "moodmix",
+) -> None:
     """Run the job named on the command line and show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodmix").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"moodmix {name}")
-    run_job(spark, JOBS[name], input_dir, output_dir, **options).show(truncate=40)
+    spark = SparkSession.getActiveSession() or build_session(f"{program} {name}")
+    run_job(spark, jobs[name], input_dir, output_dir, **options).show(truncate=40)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

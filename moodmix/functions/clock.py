@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 
-_EPOCH = datetime(1970, 1, 1)
 _DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
@@ -42,15 +41,11 @@ def slot_number(timestamp: str, length: timedelta) -> Column:
     return F.call_function("div", F.col(timestamp) - wall_clock(datetime.min), interval(length))
 
 
-def utc_instant(timestamp: str) -> Column:
-    """A zone-less UTC time as the kind of timestamp that watermarks accept."""
-    since_epoch = F.col(timestamp) - wall_clock(_EPOCH)
-    return F.timestamp_micros(F.call_function("div", since_epoch, interval(MICROSECOND)))
-
-
-def utc_wall_clock(instant: str) -> Column:
-    """The inverse of ``utc_instant``."""
-    return wall_clock(_EPOCH) + interval(MICROSECOND) * F.unix_micros(instant)
+def dates_around(timestamp: str, before: timedelta, after: timedelta) -> Column:
+    """The list of calendar dates from ``before`` the named column until ``after`` it."""
+    moment = F.col(timestamp)
+    first, last = moment - interval(before), moment + interval(after)
+    return F.sequence(first.cast("date"), last.cast("date"))
 
 
 def parse_date(text: str) -> Column:

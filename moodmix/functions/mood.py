@@ -1,5 +1,7 @@
 """From weather to mood, and from mood to audio targets and genres. Arguments name columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,14 +58,14 @@ def seed_genres(mood: str = "mood") -> Column:
     return _sound(mood, "genres")
 
 
-def named_mood_genres(name: str) -> Column:
+def named_mood_genres(name: str, moods: Mapping[str, str] = rules.NAMED_MOODS) -> Column:
     """The genres of a mood asked for by its exact name; the fallback genres for any other text."""
-    return translate(name, rules.NAMED_MOODS, rules.FALLBACK_GENRES)
+    return translate(name, moods, moods[rules.FALLBACK_MOOD])
 
 
-def is_named_mood(name: str) -> Column:
+def is_named_mood(name: str, moods: Mapping[str, str] = rules.NAMED_MOODS) -> Column:
     """Whether a mood can be asked for under exactly this name."""
-    return translate(name, rules.NAMED_MOODS).isNotNull()
+    return translate(name, moods).isNotNull()
 
 
 def _sound(mood: str, field: str) -> Column:

@@ -59,11 +59,16 @@ def merge_hour_versions(versions: DataFrame) -> DataFrame:
 
 def forecast_horizon(days: DataFrame, as_of: date, n_days: int) -> DataFrame:
     """The newest version of each of the ``n_days`` days from ``as_of``, with ``days_ahead``."""
-    ahead = days.withColumn("days_ahead", F.datediff("forecast_date", F.lit(as_of)))
-    in_reach = ahead.where(F.col("days_ahead").between(0, n_days - 1))
+    in_reach = _within_days(days, "forecast_date", as_of, n_days)
     return latest_forecast(in_reach, DAY_KEY, ["days_ahead", *DAY_VALUES, "condition"])
 
 
+def hourly_horizon(hours: DataFrame, as_of: date, n_days: int) -> DataFrame:
+    """Like ``forecast_horizon``, for every hour of those days."""
+    in_reach = _within_days(hours, "forecast_ts", as_of, n_days)
+    return latest_forecast(in_reach, HOUR_KEY, ["days_ahead", *MOOD_MEASURES])
+
+
 def forecast_report(days: DataFrame) -> DataFrame:
     """Add the texts of a day card. A row at position 0 gets a ``message`` in their place."""
     has_day = F.col("position") > 0
@@ -134,6 +139,29 @@ def forecast_accuracy(hours: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
+def daily_accuracy(days: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The errors of all day forecasts by ``lead_days``; a value counts if both sides have it."""
+    measured = summaries.select(
+        "location_id",
+        F.col("local_date").alias("forecast_date"),
+        F.struct(*DAY_VALUES, "condition").alias("observed"),
+    )
+    scores = []
+    for end in ("max", "min"):
+        error = F.expr(f"temp_{end} - observed.temp_{end}")
+        scores += [
+            F.count(error).alias(f"n_{end}"),
+            F.avg(error).alias(f"{end}_bias"),
+            F.avg(F.abs(error)).alias(f"{end}_mae"),
+        ]
+    is_coded = F.expr("weather_code IS NOT NULL AND observed.weather_code IS NOT NULL")
+    hit = F.when(is_coded, F.expr("int(condition = observed.condition)"))
+    scores += [F.count(hit).alias("n_coded"), F.avg(hit).alias("condition_hit_rate")]
+    ahead = days.withColumn("lead_days", F.datediff("forecast_date", date_of("local_ts")))
+    paired = lookup(ahead.where("lead_days >= 0"), measured.hint("merge"), DAY_KEY, "inner")
+    return paired.groupBy("lead_days").agg(F.count("*").alias("n_pairs"), *scores)
+
+
 def forecast_history(days: DataFrame) -> DataFrame:
     """Each version of a location's daily forecast, with the period in which it held.
 
@@ -158,3 +186,8 @@ def forecast_history(days: DataFrame) -> DataFrame:
     return versions.selectExpr(
         *DAY_KEY, "int(version_no) AS version_no", "valid_from", "valid_to", "forecast.*"
     )
+
+
+def _within_days(rows: DataFrame, time: str, as_of: date, n_days: int) -> DataFrame:
+    ahead = rows.withColumn("days_ahead", F.datediff(date_of(time), F.lit(as_of)))
+    return ahead.where(F.col("days_ahead").between(0, n_days - 1))

@@ -48,7 +48,8 @@ class Answers(NamedTuple):
     """What a batch of requests is told.
 
     ``requests`` has one row each, with its outcome and its ordered ``uris``, which are null unless
-    the playlist was created. ``previews`` exists only if there was a catalog to look in.
+    the playlist was created. ``previews`` exists only if there was a catalog to look in. The rows
+    of both are gathered by ``request_date``, ready to be written.
     """
 
     requests: DataFrame
@@ -93,7 +94,7 @@ def playlist_headers(
 
 def settled_headers(conditions: DataFrame, users: DataFrame, name_template: str) -> DataFrame:
     """``playlist_headers``, computed once for all the tables that an answer goes to."""
-    return materialize(playlist_headers(conditions, users, name_template).select(*_REQUEST_COLUMNS))
+    return _settle(playlist_headers(conditions, users, name_template).select(*_REQUEST_COLUMNS))
 
 
 def playlist_status(headers: DataFrame, min_tracks: int = rules.MIN_PLAYLIST_SIZE) -> DataFrame:
@@ -168,19 +169,34 @@ def answer_from_pools(headers: DataFrame, pools: DataFrame, genres: Column, seed
     cards = F.expr(f"transform(slice(places, 1, {rules.PREVIEW_SIZE}), place -> pool_cards[place])")
     return Answers(
         with_draw("pool_uris").withColumn("uris", uris),
-        preview_rows(with_draw("pool_cards"), cards, "request_id"),
+        preview_rows(with_draw("pool_cards"), cards, "request_id", "request_date"),
     )
 
 
-def answer_with_tracks(headers: DataFrame, items: DataFrame) -> Answers:
-    """Answer requests whose tracks are chosen already: at most a playlist's worth of ``items``."""
+def answer_with_tracks(
+    headers: DataFrame, items: DataFrame, tracks: DataFrame | None = None
+) -> Answers:
+    """Answer requests whose tracks are chosen already: at most a playlist's worth of ``items``.
+
+    With a catalog of ``tracks``, the answers have previews.
+    """
+    listed = {"uris": "uri"}
+    if tracks is not None:
+        shown = F.expr(f"if(position <= {rules.PREVIEW_SIZE}, card, NULL)")
+        items = lookup(items, track_cards(tracks), ["uri"]).withColumn("card", shown)
+        listed["cards"] = "card"
+    entries = F.sort_array(F.collect_list(F.struct("position", *listed.values())))
     chosen = items.groupBy("request_id").agg(
-        F.expr("int(count(*)) AS pool_size"),
-        F.expr("sort_array(collect_list(struct(position, uri))).uri AS uris"),
+        F.expr("int(count(*)) AS pool_size"), entries.alias("entries")
     )
     decided = playlist_status(headers.join(chosen, "request_id", "left"))
-    outcome = ("status", "message", "n_tracks", f"if({IS_CREATED}, uris, NULL) AS uris")
-    return Answers(materialize(decided.selectExpr(*_REQUEST_COLUMNS, *outcome)))
+    lists = (f"if({IS_CREATED}, entries.{field}, NULL) AS {name}" for name, field in listed.items())
+    outcome = ("status", "message", "n_tracks", *lists)
+    settled = _settle(decided.selectExpr(*_REQUEST_COLUMNS, *outcome))
+    if tracks is None:
+        return Answers(settled)
+    cards = F.slice("cards", 1, rules.PREVIEW_SIZE)
+    return Answers(settled, preview_rows(settled, cards, "request_id", "request_date"))
 
 
 def answer_rows(answers: Answers) -> DataFrame:
@@ -194,3 +210,8 @@ def answer_rows(answers: Answers) -> DataFrame:
         f"if({IS_CREATED}, playlist_name, NULL) AS playlist_name",
         f"if({IS_CREATED}, description, NULL) AS description",
     )
+
+
+def _settle(requests: DataFrame) -> DataFrame:
+    """Gather by date while a request is still one row, so that its items need no shuffle."""
+    return materialize(requests.hint("rebalance", "request_date"))

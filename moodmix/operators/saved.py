@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from moodmix import rules
 from moodmix.functions import mood
 from moodmix.functions.clock import date_of
+from moodmix.functions.draws import lottery_ticket
 from moodmix.functions.labels import described_mood
-from moodmix.functions.lists import market_or_default, members, usable_uris
+from moodmix.functions.lists import is_usable, market_or_default, members, usable_uris
 from moodmix.operators.catalog import tracks_by_uri
 from moodmix.operators.joins import lookup
 from moodmix.operators.ordered import previous, scan, total
-from moodmix.operators.playlists import NOT_ENOUGH_TRACKS
+from moodmix.operators.playlists import NOT_ENOUGH_TRACKS, pool_lists
 from moodmix.operators.ranking import top_per_key
+from moodmix.operators.search import POOL, candidate_pools
 
 NO_ACCOUNT = "no_account"
 
@@ -58,6 +60,56 @@ def audit_playlists(playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def repair_playlists(playlists: DataFrame, tracks: DataFrame, seed: int) -> DataFrame:
+    """The new items of the playlists that are empty or hold unplayable or repeated uris.
+
+    What can stay keeps its order, and is followed by a seeded draw from the pool of the mood.
+    """
+    lists = playlists.select(
+        "playlist_id",
+        market_or_default().alias("market"),
+        described_mood("description").alias("mood"),
+        F.expr("coalesce(array_size(uris), 0) AS n_items"),
+        "uris",
+    )
+    items = lists.select("playlist_id", "market", F.posexplode("uris").alias("place", "uri"))
+    playable = tracks.where(is_usable()).selectExpr("uri", "explode(markets) AS market").distinct()
+    kept = (
+        lookup(items, playable, ["uri", "market"], "left_semi")
+        .repartition("playlist_id")
+        .groupBy("playlist_id", "uri")
+        .agg(F.expr("min(place) + 1 AS old_position"))
+        .groupBy("playlist_id")
+        .agg(F.expr("sort_array(collect_list(struct(old_position, uri))) AS kept"))
+    )
+    damaged = (
+        lists.join(kept, "playlist_id", "left")
+        .withColumns({"kept": F.expr("coalesce(kept, array())"), "genres": mood.seed_genres()})
+        .where("n_items = 0 OR size(kept) < n_items")
+    )
+    spare = F.expr("array_except(coalesce(pool_uris, array()), kept.uri)")
+    tickets = F.transform(
+        spare, lambda uri: F.struct(lottery_ticket(seed, "playlist_id", uri), uri.alias("uri"))
+    )
+    room = F.expr(f"greatest(least(nullif(n_items, 0), {rules.PLAYLIST_SIZE}) - size(kept), 0)")
+    return (
+        lookup(damaged, pool_lists(candidate_pools(tracks), "uri"), POOL)
+        .withColumn("uris", F.concat("kept.uri", F.slice(F.sort_array(tickets)["uri"], 1, room)))
+        .selectExpr(
+            "playlist_id",
+            "size(uris) AS n_tracks",
+            "posexplode_outer(arrays_zip(uris, kept)) AS (place, item)",
+        )
+        .selectExpr(
+            "playlist_id",
+            "coalesce(place + 1, 0) AS position",
+            "item.uris AS uri",
+            "item.kept.old_position",
+            "n_tracks",
+        )
+    )
+
+
 def mood_fit(playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     """How well each playlist's known tracks match the genres and targets of its mood."""
     catalog = tracks_by_uri(tracks, [members("genres").alias("genres"), "valence", "energy"])

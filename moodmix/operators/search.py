@@ -5,7 +5,7 @@ by a market and a comma-joined genre list, gathers a few of those pages and is s
 request that would run the same search.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,17 +18,36 @@ from moodmix.operators.graph import spread_labels
 from moodmix.operators.joins import lookup
 from moodmix.operators.ordered import scan, total
 from moodmix.operators.ranking import first_per_key, top_per_key
+from moodmix.scratch import materialize
 
 POOL = ["market", "genres"]
 PAGE = ["market", "genre"]
 
+_IS_COMBINED_SEARCH = "contains(search_text, ' OR ')"
 _SINGLE_GENRE_SEARCH = r'\Agenre:"([^"]+)"\z'
 
 
-def mood_genres(rows: DataFrame, mood: str) -> DataFrame:
+def mood_genres(
+    rows: DataFrame, mood: str, moods: Mapping[str, str] = rules.NAMED_MOODS
+) -> DataFrame:
     """Add the ``genres`` of the mood named in a column, and whether they are the fallback."""
-    found = rows.withColumn("genres", named_mood_genres(mood))
-    return found.withColumn("is_fallback", ~is_named_mood(mood))
+    if rules.FALLBACK_MOOD not in moods:
+        raise ValueError(f"A table of moods needs {rules.FALLBACK_MOOD} to fall back on")
+    found = rows.withColumn("genres", named_mood_genres(mood, moods))
+    return found.withColumn("is_fallback", ~is_named_mood(mood, moods))
+
+
+def mood_demand(requests: DataFrame, moods: Mapping[str, str]) -> DataFrame:
+    """For every requested market and each of ``moods``, the requests that would take that mood."""
+    taken = F.when(F.col("is_fallback"), rules.FALLBACK_MOOD).otherwise(F.col("asked_mood"))
+    counts = (
+        mood_genres(requests, "asked_mood", moods)
+        .groupBy(market_or_default().alias("market"), taken.alias("mood"))
+        .agg(F.count("*").alias("n_requests"), F.count_if("is_fallback").alias("n_fallback"))
+    )
+    markets = counts.select("market").distinct()
+    offered = markets.select("market", F.explode(constant(moods)).alias("mood", "genres"))
+    return offered.join(counts, ["market", "mood"], "left").fillna(0)
 
 
 def tracks_in_market(tracks: DataFrame, market: str = rules.DEFAULT_MARKET) -> DataFrame:
@@ -115,7 +134,7 @@ def top_up_candidates(hits: DataFrame, wanted: int = rules.PLAYLIST_SIZE) -> Dat
     fewer than ``wanted`` hits, repeats included.
     """
     order = ["from_top_up", "call_no", "payload_id", "hit_rank"]
-    staged = hits.withColumn("from_top_up", F.col("search_text").contains(" OR "))
+    staged = hits.withColumn("from_top_up", F.expr(_IS_COMBINED_SEARCH))
     firsts = first_per_key(
         staged.select("request_id", "uri", *order),
         ["request_id", "uri"],
@@ -134,6 +153,16 @@ def top_up_candidates(hits: DataFrame, wanted: int = rules.PLAYLIST_SIZE) -> Dat
     )
 
 
+def top_up_uris(hits: DataFrame, wanted: int = rules.PLAYLIST_SIZE) -> DataFrame:
+    """The uris of ``top_up_candidates`` in no order, which takes only two counts and no sort."""
+    single_hits = F.expr(f"count_if(NOT {_IS_COMBINED_SEARCH}) AS single_hits")
+    found = materialize(hits.groupBy("request_id", "uri").agg(single_hits))
+    totals = found.groupBy("request_id").agg(F.sum("single_hits").alias("total"))
+    short = totals.where(F.col("total") < wanted)
+    topped_up = lookup(found.where("single_hits = 0"), short, ["request_id"], "left_semi")
+    return found.where("single_hits > 0").unionByName(topped_up).drop("single_hits")
+
+
 def compare_with_fallback(conditions: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each market and mood asked about, how its own pool overlaps the fallback pool."""
     pools = candidates.groupBy(*POOL).agg(F.collect_list("uri").alias("uris"))
@@ -190,9 +219,25 @@ def widen_pools(
 ) -> DataFrame:
     """How far each pool must widen to related genres, step by step, to offer ``wanted`` uris.
 
-    Genres are related if a track lists both. That does not depend on the market, so each genre
-    list is widened once, to its end, and every pool then looks for its first sufficient step.
+    Genres are related if a track lists both. Pools that are full as they are get settled first.
     """
+    markets = pools.select("market").distinct()
+    pages = drop_unusable_hits(top_hits_per_genre(tracks)).join(markets, "market", "left_semi")
+    pages = materialize(pages.select(*PAGE, "uri"))
+    as_they_are = materialize(
+        pools.withColumn("genre", F.explode(F.split("genres", ",")))
+        .join(pages, PAGE, "left")
+        .groupBy(*POOL)
+        .agg(F.count_distinct("genre").alias("n_genres"), F.count_distinct("uri").alias("n_uris"))
+        .select(*POOL, F.lit(0).alias("n_rounds"), "n_genres", "n_uris")
+        .withColumn("is_filled", F.col("n_uris") >= wanted)
+    )
+    thin = as_they_are.where("NOT is_filled").select(*POOL)
+    return as_they_are.where("is_filled").unionByName(_widen(thin, pages, tracks, wanted))
+
+
+def _widen(pools: DataFrame, pages: DataFrame, tracks: DataFrame, wanted: int) -> DataFrame:
+    """Widen each genre list once for all markets, then find each pool's first sufficient step."""
     seeds = pools.select("genres").distinct().selectExpr(
         "genres AS lane", "explode(split(genres, ',')) AS node", "'' AS label"
     )
@@ -201,7 +246,8 @@ def widen_pools(
     )
     new_genres = reached.groupBy("genres", "n_rounds").agg(F.count("*").alias("new_genres"))
     new_uris = (
-        lookup(drop_unusable_hits(top_hits_per_genre(tracks)), reached, ["genre"], "inner")
+        lookup(pools, reached, ["genres"], "inner")
+        .join(pages, PAGE)
         .groupBy(*POOL, "uri")
         .agg(F.min("n_rounds").alias("n_rounds"))
         .groupBy(*POOL, "n_rounds")

@@ -11,7 +11,7 @@ from moodmix.functions.clock import date_of
 from moodmix.operators import forecasts
 from moodmix.operators.forecasts import DAY_KEY, DAY_VALUES, HOUR_KEY, HOUR_VALUES
 from moodmix.operators.weather import MOOD_MEASURES
-from moodmix.plans.weather import hourly_weather
+from moodmix.plans.weather import daily_summary, hourly_weather
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import WEATHER_PAYLOADS
 from moodmix.sources.responses import (
@@ -49,7 +49,7 @@ def hourly_forecast_for_date(
 
     One row per response and matching position. The empty text matches every time.
     """
-    hours = read_hourly_weather(WEATHER_PAYLOADS.read_spread(spark, input_dir, HOURLY))
+    hours = read_hourly_weather(WEATHER_PAYLOADS.read(spark, input_dir, HOURLY))
     return (
         forecasts.hourly_for_date(hours, date_text)
         .select("payload_id", "position", "location_id", "time_text", *MOOD_MEASURES)
@@ -66,7 +66,7 @@ def upsert_hourly_forecast(
     was first forecast. How the responses are batched, ordered or repeated makes no difference.
     """
     store = Store(spark, output_dir)
-    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, WITH_HOURS)
     for batch in arrival_batches(payloads, n_batches):
         apply_forecasts(store, batch)
     return store.read(NEWEST_HOURS).select(*NEWEST_HOUR_COLUMNS)
@@ -79,16 +79,29 @@ def forecast_horizon(
 
     One row per location and covered day, from its newest forecast, with ``days_ahead`` from 0.
     """
-    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY)
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, DAILY)
     known = read_daily_forecast(payloads.where(date_of("local_ts") <= F.lit(as_of)))
     return forecasts.forecast_horizon(known, as_of, days).select(
         *DAY_KEY, "days_ahead", "payload_id", *DAY_VALUES, "condition"
     )
 
 
+def hourly_forecast_horizon(
+    spark: SparkSession, input_dir: str, *, as_of: date = date(2024, 10, 30), days: int = 5
+) -> DataFrame:
+    """Look ahead hour by hour from a given date, using only the hourly forecasts made by then.
+
+    One row per location and covered hour, from its newest forecast, with ``days_ahead`` from 0.
+    """
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, HOURLY)
+    known = read_hourly_weather(payloads.where(date_of("local_ts") <= F.lit(as_of)))
+    hours = forecasts.hourly_horizon(known, as_of, days)
+    return hours.select(*HOUR_KEY, "days_ahead", "payload_id", *MOOD_MEASURES)
+
+
 def forecast_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show one card per location and day, from the newest daily forecast that covers it."""
-    days = read_daily_forecast(WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY))
+    days = read_daily_forecast(WEATHER_PAYLOADS.read(spark, input_dir, DAILY))
     newest = forecasts.latest_forecast(days, DAY_KEY, ["date_text", *DAY_VALUES, "condition"])
     return forecasts.forecast_report(newest).select(*DAY_KEY, "payload_id", *CARD_COLUMNS)
 
@@ -99,7 +112,7 @@ def mood_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
     It uses the newest complete forecast of each hour. ``n_agreeing`` of the ``n_hours`` have that
     mood.
     """
-    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, WITH_HOURS)
     return forecasts.mood_outlook(read_hourly_weather(payloads))
 
 
@@ -113,6 +126,16 @@ def forecast_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecasts.forecast_accuracy(hours, hourly_weather(spark, input_dir))
 
 
+def daily_forecast_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score day forecasts against the daily summaries, by how many days ahead they were made.
+
+    One row per ``lead_days``, with the bias and mean error of the high and the low, and how often
+    the condition was right. Every version of a forecast counts; a missing value never does.
+    """
+    days = read_daily_forecast(WEATHER_PAYLOADS.read_distinct(spark, input_dir, DAILY))
+    return forecasts.daily_accuracy(days, daily_summary(spark, input_dir))
+
+
 def daily_forecast_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,7 +144,7 @@ def daily_forecast_history(
     One row per version, valid from the fetch that brought it until the next change. The current one
     has no ``valid_to``.
     """
-    days = read_daily_forecast(WEATHER_PAYLOADS.read_spread(spark, input_dir, DAILY))
+    days = read_daily_forecast(WEATHER_PAYLOADS.read(spark, input_dir, DAILY))
     return Store(spark, output_dir).publish(DAY_HISTORY, forecasts.forecast_history(days))
 
 
@@ -165,8 +188,10 @@ JOBS = (
     hourly_forecast_for_date,
     upsert_hourly_forecast,
     forecast_horizon,
+    hourly_forecast_horizon,
     forecast_report,
     mood_outlook,
     forecast_accuracy,
+    daily_forecast_accuracy,
     daily_forecast_history,
 )

@@ -1,13 +1,13 @@
 """The results of the jobs in ``forecasts``, stated in DuckDB SQL over the input tables."""
 
 from moodmix.plans.loading_sql import CONDITION, FORECAST_DAYS, FORECAST_HOURS
-from moodmix.plans.weather_sql import LATEST_READINGS, profiled
+from moodmix.plans.weather_sql import DAILY_SUMMARY, LATEST_READINGS, profiled
 
 NEWEST_FIRST = "ORDER BY fetched_ts DESC, payload_id DESC, position DESC"
 
 DAY_CARD = """
 coalesce(strftime(forecast_date, '%a %d %b'), date_text) AS date_label, condition,
-printf('%.0f° / %.0f°', coalesce(temp_max, 0), coalesce(temp_min, 0)) AS temps"""
+printf('%.0f° / %.0f°', if(temp_max != 0, temp_max, 0), if(temp_min != 0, temp_min, 0)) AS temps"""
 
 FIVE_DAY_FORECAST = f"""
 SELECT payload_id, coalesce(position, 0) AS position, location_id, date_label, condition, temps,
@@ -34,6 +34,14 @@ WHERE local_ts < TIMESTAMP '2024-10-31'
   AND forecast_date BETWEEN DATE '2024-10-30' AND DATE '2024-11-03'
 QUALIFY row_number() OVER (PARTITION BY location_id, forecast_date {NEWEST_FIRST}) = 1"""
 
+HOURLY_FORECAST_HORIZON = f"""
+SELECT location_id, forecast_ts, (forecast_ts::DATE - DATE '2024-10-30')::INTEGER AS days_ahead,
+       payload_id, temperature, wind_speed, weather_code
+FROM ({FORECAST_HOURS})
+WHERE kind = 'hourly' AND local_ts < TIMESTAMP '2024-10-31'
+  AND forecast_ts >= TIMESTAMP '2024-10-30' AND forecast_ts < TIMESTAMP '2024-11-04'
+QUALIFY row_number() OVER (PARTITION BY location_id, forecast_ts {NEWEST_FIRST}) = 1"""
+
 FORECAST_REPORT = f"""
 SELECT location_id, forecast_date, payload_id, {DAY_CARD}
 FROM ({FORECAST_DAYS}) WHERE forecast_date IS NOT NULL
@@ -68,6 +76,18 @@ WHERE f.kind = 'hourly' AND f.forecast_ts > f.local_ts
   AND r.temperature + r.wind_speed + r.weather_code IS NOT NULL
 GROUP BY 1"""
 
+DAILY_FORECAST_ACCURACY = f"""
+SELECT lead_days, count(*) AS n_pairs,
+       count(high) AS n_max, avg(high) AS max_bias, avg(abs(high)) AS max_mae,
+       count(low) AS n_min, avg(low) AS min_bias, avg(abs(low)) AS min_mae,
+       count(hit) AS n_coded, avg(hit::INTEGER) AS condition_hit_rate
+FROM (SELECT (f.forecast_date - f.local_ts::DATE)::INTEGER AS lead_days,
+             f.temp_max - s.temp_max AS high, f.temp_min - s.temp_min AS low,
+             if(f.weather_code + s.weather_code IS NULL, NULL, f.condition = s.condition) AS hit
+      FROM ({FORECAST_DAYS}) f
+      JOIN ({DAILY_SUMMARY}) s ON s.location_id = f.location_id AND s.local_date = f.forecast_date)
+WHERE lead_days >= 0 GROUP BY lead_days"""
+
 DAILY_FORECAST_HISTORY = f"""
 WITH fetches AS (
     SELECT *, [temp_max, temp_min, weather_code] AS forecast

@@ -1,13 +1,17 @@
 """Jobs that turn landed web responses into typed tables. No response ever stops one of them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmix.functions.clock import date_of
 from moodmix.functions.lists import shown_list
 from moodmix.operators.playlists import newest_profiles
+from moodmix.scratch import materialize
 from moodmix.sources import responses
+from moodmix.sources.bodies import parse_bodies
 from moodmix.sources.inputs import (
     PAYLOADS_BY_SOURCE,
     SEARCH_PAYLOADS,
@@ -25,6 +29,13 @@ USERS = Table("users")
 QUARANTINE = Table("quarantine", "source")
 
 _USER_COLUMNS = ("user_id", "account_id", "display_name", "is_guest")
+# For each table, the fields of its responses and the reader that makes rows of them.
+_READERS = {
+    FORECAST_HOURS: (responses.HOURLY_BODY, responses.read_hourly_weather),
+    FORECAST_DAYS: (responses.DAILY_BODY, responses.read_daily_forecast),
+    SEARCH_HITS: (responses.SEARCH_BODY, responses.read_search_hits),
+    TRACK_LOOKUPS: (responses.TRACK_BODY, responses.read_tracks),
+}
 
 
 def load_hourly_forecast(
@@ -36,7 +47,7 @@ def load_hourly_forecast(
     is no time, and ``is_complete`` is false where a list of values ends early. A response that is
     already in the table is skipped; rejected ones go to a table of their own.
     """
-    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.WITH_HOURS)
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, responses.WITH_HOURS)
     columns = (
         "payload_id",
         "position",
@@ -50,7 +61,7 @@ def load_hourly_forecast(
         "is_complete",
     )
     store = Store(spark, output_dir)
-    return _load(store, FORECAST_HOURS, payloads, responses.read_hourly_weather, columns)
+    return _load(store, FORECAST_HOURS, payloads, columns)
 
 
 def load_daily_forecast(
@@ -62,7 +73,7 @@ def load_daily_forecast(
     is no date. A response that is already in the table is skipped; rejected ones go to a table of
     their own.
     """
-    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.DAILY)
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, responses.DAILY)
     columns = (
         "payload_id",
         "position",
@@ -76,7 +87,7 @@ def load_daily_forecast(
         "condition",
     )
     store = Store(spark, output_dir)
-    return _load(store, FORECAST_DAYS, payloads, responses.read_daily_forecast, columns)
+    return _load(store, FORECAST_DAYS, payloads, columns)
 
 
 def load_search_hits(
@@ -87,10 +98,10 @@ def load_search_hits(
     One row per response and ``hit_rank``; hits without a uri leave gaps. A response that is already
     in the table is skipped; rejected ones go to a table of their own.
     """
-    payloads = SEARCH_PAYLOADS.read_spread(spark, input_dir)
+    payloads = SEARCH_PAYLOADS.read(spark, input_dir)
     columns = ("payload_id", "hit_rank", "request_id", "call_no", "market", "uri")
     store = Store(spark, output_dir)
-    return _load(store, SEARCH_HITS, payloads, responses.read_search_hits, columns)
+    return _load(store, SEARCH_HITS, payloads, columns)
 
 
 def load_track_lookups(
@@ -101,10 +112,10 @@ def load_track_lookups(
     One row per response and position. The table keeps artists and images as ordered lists; the
     result shows them as text. Known responses are skipped and rejected ones set aside.
     """
-    payloads = TRACK_PAYLOADS.read_spread(spark, input_dir)
+    payloads = TRACK_PAYLOADS.read(spark, input_dir)
     columns = ("payload_id", "position", "uri", "title", "artists", "image_urls")
     store = Store(spark, output_dir)
-    lookups = _load(store, TRACK_LOOKUPS, payloads, responses.read_tracks, columns)
+    lookups = _load(store, TRACK_LOOKUPS, payloads, columns)
     return lookups.withColumns({name: shown_list(name) for name in ("artists", "image_urls")})
 
 
@@ -115,7 +126,7 @@ def identify_users(spark: SparkSession, input_dir: str, output_dir: str | None =
     until a later sign-in replaces them.
     """
     store = Store(spark, output_dir)
-    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read_spread(spark, input_dir))
+    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read(spark, input_dir))
     users = newest_profiles(store.with_stored(USERS, sign_ins.drop("http_status")))
     return store.publish(USERS, users).select(*_USER_COLUMNS)
 
@@ -147,31 +158,38 @@ def rejected_calls(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def known_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per user who ever signed in."""
-    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read_spread(spark, input_dir))
+    sign_ins = responses.read_user_profiles(USER_PAYLOADS.read(spark, input_dir))
     return newest_profiles(sign_ins).select(*_USER_COLUMNS)
 
 
 def rejects_of(table: Table) -> Table:
     """Where the responses go that were meant for ``table`` but had to be rejected."""
-    return Table(f"{table.name}_rejected")
+    return replace(table, name=f"{table.name}_rejected")
 
 
-def _load(
-    store: Store,
-    table: Table,
-    payloads: DataFrame,
-    flatten: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str],
-) -> DataFrame:
+def parse_new(
+    store: Store, table: Table, payloads: DataFrame, fields: str
+) -> tuple[DataFrame, DataFrame]:
+    """The good and the rejected ``payloads`` that are new to ``table``, gathered for it.
+
+    Known responses go first, and the others are parsed once. Only rejected ones keep their body.
+    """
+    dated = payloads.withColumn("fetch_date", date_of("fetched_ts"))
+    new = dated.dropDuplicates(["payload_id"])
+    dates = table.partitions_of(dated) if table.partition_by and store.has(table) else None
+    for known in (table, rejects_of(table)):
+        new = store.without_stored(known, new, "payload_id", partitions=dates)
+    parsed = parse_bodies(table.gather(new), fields)
+    parsed = materialize(parsed.withColumn("body", F.expr("nvl2(reason, body, NULL)")))
+    return parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL").drop("doc")
+
+
+def _load(store: Store, table: Table, payloads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the rows of the payloads that are new to the table, set bad ones aside, and read back."""
-    dated = payloads.dropDuplicates(["payload_id"]).withColumn("fetch_date", date_of("fetched_ts"))
-    new = table.gather(store.without_stored(table, dated, "payload_id"))
-    rows = flatten(new).select(*columns, "fetch_date")
-    rejects = rejects_of(table)
-    rejected = responses.read_rejected(payloads).dropDuplicates(["payload_id"])
-    store.commit(
-        table.append(rows), rejects.append(store.without_stored(rejects, rejected, "payload_id"))
-    )
+    fields, flatten = _READERS[table]
+    good, rejected = parse_new(store, table, payloads, fields)
+    rows = flatten(good).select(*columns, "fetch_date")
+    store.commit(table.append(rows), rejects_of(table).append(rejected))
     return store.read(table).select(*columns)
 
 

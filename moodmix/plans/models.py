@@ -52,7 +52,7 @@ def learn_track_genres(
 
     The accuracy on held-out tracks is stored.
     """
-    learned = learn_genres(TRACKS.read_spread(spark, input_dir), seed)
+    learned = learn_genres(TRACKS.read(spark, input_dir), seed)
     return _report(Store(spark, output_dir), GENRE_REPORT, learned)
 
 
@@ -97,7 +97,7 @@ def learn_forecast_correction(
     One row per forecast hour fetched since then. The model sees only what was fetched before. The
     mean errors with and without it are stored.
     """
-    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, HOURLY)
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, HOURLY)
     # With the fetch time in the key, the learner's filters on it reach the scan.
     hours = read_hourly_weather(payloads.dropDuplicates(["payload_id", "fetched_ts"]))
     learned = learn_correction(hours, READINGS.read(spark, input_dir), cutoff)

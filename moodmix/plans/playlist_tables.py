@@ -12,10 +12,10 @@ from moodmix.operators.playlists import (
 )
 from moodmix.sources.store import Change, Table
 
-OUTCOMES = Table("playlist_outcomes", "request_date")
-HEADERS = Table("playlist_headers")
-ITEMS = Table("playlist_items")
-PREVIEWS = Table("playlist_previews")
+OUTCOMES = Table("playlist_outcomes", "request_date", gathered_early=True)
+HEADERS = Table("playlist_headers", "request_date", gathered_early=True)
+ITEMS = Table("playlist_items", "request_date", gathered_early=True)
+PREVIEWS = Table("playlist_previews", "request_date", gathered_early=True)
 
 
 def ordered_items(playlists: DataFrame, *keys: str) -> DataFrame:
@@ -33,7 +33,7 @@ def write_playlists(answers: Answers, replace: bool) -> list[Change]:
     """
     requests, keys = answers.requests, ("request_id", "request_date")
     contents = {
-        ITEMS: ordered_items(requests, "request_id"),
+        ITEMS: ordered_items(requests, *keys),
         HEADERS: profile_summary(requests.where(IS_CREATED), *keys, *HEADER_COLUMNS, "n_tracks"),
         OUTCOMES: requests.select(*keys, "user_id", *OUTCOME_COLUMNS),
     }

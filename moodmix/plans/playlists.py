@@ -12,14 +12,13 @@ from moodmix.operators import playlists, weather
 from moodmix.operators.nearest import rank_by_audio_features
 from moodmix.operators.playlists import HEADER_COLUMNS, OUTCOME_COLUMNS, Answers
 from moodmix.operators.ranking import last_per_key
-from moodmix.operators.search import candidate_pools
+from moodmix.operators.search import candidate_pools, top_up_uris
 from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import write_playlists
-from moodmix.plans.search import top_up_candidates
 from moodmix.plans.weather import request_conditions
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import REQUESTS, SEARCH_PAYLOADS, TRACKS, WEATHER_PAYLOADS
-from moodmix.sources.responses import CURRENT, read_current_weather
+from moodmix.sources.responses import CURRENT, read_current_weather, read_search_hits
 from moodmix.sources.store import Store
 
 
@@ -73,10 +72,10 @@ def generate_playlists_by_sound(
     This way wind and temperature choose tracks too. Tracks without audio features are passed over.
     """
     conditions = materialize(request_conditions(spark, input_dir))
-    tracks = TRACKS.read_spread(spark, input_dir)
+    tracks = TRACKS.read(spark, input_dir)
     headers = playlists.playlist_headers(conditions, known_users(spark, input_dir), name_template)
     items = rank_by_audio_features(conditions, candidate_pools(tracks), tracks)
-    return _publish(Store(spark, output_dir), playlists.answer_with_tracks(headers, items))
+    return _publish(Store(spark, output_dir), playlists.answer_with_tracks(headers, items, tracks))
 
 
 def playlists_from_responses(
@@ -93,10 +92,11 @@ def playlists_from_responses(
     current-weather response, or goes offline, and draws from its ``top_up_candidates``. Result and
     tables are those of ``generate_playlists``, less the previews.
     """
-    searched = SEARCH_PAYLOADS.read(spark, input_dir).select("request_id").distinct()
+    searches = SEARCH_PAYLOADS.read(spark, input_dir)
+    searched = searches.select("request_id").distinct()
     requests = REQUESTS.read_distinct(spark, input_dir).join(searched, "request_id", "left_semi")
     order = ["fetched_ts", "payload_id"]
-    observed = read_current_weather(WEATHER_PAYLOADS.read_spread(spark, input_dir, CURRENT)).select(
+    observed = read_current_weather(WEATHER_PAYLOADS.read(spark, input_dir, CURRENT)).select(
         "request_id", *order, "local_ts", *weather.MOOD_MEASURES, "is_complete"
     )
     matched = requests.select("request_id", "user_id", "market", "requested_ts").join(
@@ -104,7 +104,8 @@ def playlists_from_responses(
     )
     conditions = weather.weather_labels(weather.profile_hours(matched))
     headers = playlists.playlist_headers(conditions, known_users(spark, input_dir), name_template)
-    items = playlists.shuffle_tracks(top_up_candidates(spark, input_dir), rules.PLAYLIST_SIZE, seed)
+    candidates = top_up_uris(read_search_hits(searches.dropDuplicates(["payload_id"])))
+    items = playlists.shuffle_tracks(candidates, rules.PLAYLIST_SIZE, seed)
     return _publish(Store(spark, output_dir), playlists.answer_with_tracks(headers, items))
 
 
@@ -135,7 +136,7 @@ def playlist_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def request_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each distinct request with the status that ``generate_playlists`` gives it."""
-    pools = playlists.pool_lists(candidate_pools(TRACKS.read_spread(spark, input_dir)))
+    pools = playlists.pool_lists(candidate_pools(TRACKS.read(spark, input_dir)))
     headers = _headers(spark, input_dir, rules.NAME_TEMPLATE)
     return playlists.decide(headers, pools, F.col("seed_genres"))
 
@@ -149,7 +150,7 @@ def catalog_answers(
         conditions, users = request_conditions(spark, input_dir), known_users(spark, input_dir)
         return playlists.settled_headers(conditions, users, name_template)
 
-    build_pools = partial(playlists.catalog_pools, TRACKS.read_spread(spark, input_dir))
+    build_pools = partial(playlists.catalog_pools, TRACKS.read(spark, input_dir))
     headers, pools = side_by_side(spark, [settle_headers, build_pools])
     return playlists.answer_from_pools(headers, pools, genres, seed)
 

@@ -17,7 +17,7 @@ from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS
 from moodmix.sources.store import Store, Table
 
-PROFILES = Table("mood_profiles", "local_date")
+PROFILES = Table("mood_profiles", "local_date", gathered_early=True)
 PROFILE_CHANGES = Table("mood_profile_changes")
 
 SHOWN_COLUMNS = (*HOUR_KEY, *PROFILE_COLUMNS, "track_limit")
@@ -58,10 +58,12 @@ def backfill_mood_profiles(
 
 
 def hourly_profiles(readings: DataFrame) -> DataFrame:
-    """The rows of ``PROFILES``. Each names its reading, so that an older one cannot displace it."""
-    return profile_hours(latest_readings(readings)).select(
-        *SHOWN_COLUMNS, *READING_ORDER, date_of("local_ts").alias("local_date")
-    )
+    """The rows of ``PROFILES``. Each names its reading, so that an older one cannot displace it.
+
+    The readings are gathered by date while they are narrow, and only then get their profiles.
+    """
+    hours = PROFILES.gather(latest_readings(readings).withColumn("local_date", date_of("local_ts")))
+    return profile_hours(hours).select(*SHOWN_COLUMNS, *READING_ORDER, "local_date")
 
 
 def apply_readings(store: Store, readings: DataFrame) -> None:
@@ -91,9 +93,8 @@ def apply_readings(store: Store, readings: DataFrame) -> None:
         "old.target_tempo AS old_tempo",
         "new.target_tempo AS new_tempo",
     )
-    store.commit(
-        PROFILES.replace(hours.select(*HOUR_KEY, "new.*"), dates), PROFILE_CHANGES.append(changes)
-    )
+    updated = PROFILES.gather(hours.select(*HOUR_KEY, "new.*"))
+    store.commit(PROFILES.replace(updated, dates), PROFILE_CHANGES.append(changes))
 
 
 JOBS = (mood_profiles, backfill_mood_profiles)

@@ -56,7 +56,7 @@ def _recipes(spark: SparkSession, input_dir: str, seed: int) -> dict[str, Callab
     """How to build each table. It is named after, and equal to, the result of one job."""
 
     def newest_hours() -> DataFrame:
-        payloads = inputs.WEATHER_PAYLOADS.read_spread(spark, input_dir, WITH_HOURS)
+        payloads = inputs.WEATHER_PAYLOADS.read(spark, input_dir, WITH_HOURS)
         return forecasts.newest_hours(payloads).select(*forecasts.NEWEST_HOUR_COLUMNS)
 
     def hourly_profiles() -> DataFrame:

@@ -16,6 +16,7 @@ from moodmix.sources.store import Store, Table
 SAVED_HEADERS = Table("saved_headers", "created_date", gathered_early=True)
 SAVED_ITEMS = Table("saved_items", "created_date", gathered_early=True)
 REFUSED = Table("refused_playlists")
+REPAIRED_ITEMS = Table("repaired_items")
 
 
 def store_playlists(
@@ -61,7 +62,25 @@ def playlist_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     market. ``mood`` is read from the description and is null if that was rewritten.
     """
     playlists = SAVED_PLAYLISTS.read_distinct(spark, input_dir)
-    return saved.audit_playlists(playlists, TRACKS.read_spread(spark, input_dir))
+    return saved.audit_playlists(playlists, TRACKS.read(spark, input_dir))
+
+
+def repair_playlists(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = rules.DEFAULT_SEED,
+) -> DataFrame:
+    """Publish mended versions of the saved playlists that are empty or hold bad tracks.
+
+    Unplayable and repeated uris go. The list is then refilled from its mood's pool to its old
+    length, or to 20 if that is less or it was empty. One row per item, with the ``old_position`` of
+    those that stayed; a playlist that ends empty has one row at position 0.
+    """
+    playlists = SAVED_PLAYLISTS.read_distinct(spark, input_dir)
+    mended = saved.repair_playlists(playlists, TRACKS.read(spark, input_dir), seed)
+    return Store(spark, output_dir).publish(REPAIRED_ITEMS, mended)
 
 
 def playlist_mood_fit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -127,6 +146,7 @@ JOBS = (
     store_playlists,
     playlist_previews,
     playlist_audit,
+    repair_playlists,
     playlist_mood_fit,
     top_artists_per_mood,
     repeat_exposure,

@@ -1,6 +1,9 @@
 """Jobs that search the catalog and the stored search pages for candidate tracks."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmix import rules
 from moodmix.functions.lists import market_or_default
@@ -9,8 +12,21 @@ from moodmix.operators.joins import reusable
 from moodmix.operators.playlists import pool_lists, sample_playlist
 from moodmix.operators.search import PAGE, POOL
 from moodmix.plans.weather import request_conditions
+from moodmix.scratch import materialize
 from moodmix.sources.inputs import REQUESTS, SEARCH_PAYLOADS, TRACKS
 from moodmix.sources.responses import read_search_hits, read_search_pages
+from moodmix.sources.store import Store, Table
+
+MOOD_POOLS = Table("mood_pools")
+
+# The moods that are tried if the caller gives none.
+TRIAL_MOODS = {
+    "Calm": "piano,sleep,ambient",
+    "Rain Night": "jazz,blues,soul,sad",
+    "Träumig": "dream-pop",
+    "Workout": "dance",
+    "Neutral": "folk,indie",
+}
 
 
 def tracks_in_market(
@@ -28,7 +44,7 @@ def top_hits_per_genre(
 
     Tracks are ordered by ``search_rank``, unranked ones last, then by id.
     """
-    pages = search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir), page_size)
+    pages = search.top_hits_per_genre(TRACKS.read(spark, input_dir), page_size)
     return pages.select(*PAGE, "hit_rank", "track_id", "uri")
 
 
@@ -67,7 +83,7 @@ def underfilled_pools(
 
     ``n_hits`` counts repeats and decides; ``n_distinct`` counts the different uris.
     """
-    hits = search.genre_matches(search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir)))
+    hits = search.genre_matches(search.top_hits_per_genre(TRACKS.read(spark, input_dir)))
     return search.underfilled_pools(_requested_pools(spark, input_dir), hits, wanted)
 
 
@@ -79,6 +95,29 @@ def candidate_pools(spark: SparkSession, input_dir: str) -> DataFrame:
     return search.dedup_candidates(search.genre_matches(_requested_pages(spark, input_dir)))
 
 
+def apply_mood_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    moods: Mapping = TRIAL_MOODS,
+) -> DataFrame:
+    """Store the pools for a table of moods of your own, and tell how they would serve requests.
+
+    ``moods`` gives each name its genres, in order and joined by commas. It replaces the named moods
+    and must have a Neutral one. One row per requested market and mood: its requests, those of them
+    that fell back to it, its candidates, and whether those are enough for a playlist.
+    """
+    demand = search.mood_demand(REQUESTS.read_distinct(spark, input_dir), moods)
+    demand, genre_lists = materialize(demand), sorted(set(moods.values()))
+    candidates = search.candidate_pools(TRACKS.read(spark, input_dir), genre_lists)
+    pools = candidates.join(demand, POOL).select("market", "mood", "position", "uri", "genre")
+    stored = Store(spark, output_dir).publish(MOOD_POOLS, pools)
+    sizes = stored.groupBy("market", "mood").agg(F.count("*").alias("n_candidates"))
+    served = demand.join(sizes, ["market", "mood"], "left").fillna(0)
+    return served.withColumn("is_enough", F.col("n_candidates") >= rules.MIN_PLAYLIST_SIZE)
+
+
 def widen_underfilled_pools(
     spark: SparkSession, input_dir: str, *, wanted: int = rules.PLAYLIST_SIZE
 ) -> DataFrame:
@@ -87,7 +126,7 @@ def widen_underfilled_pools(
     One row per pool: the widening steps it takes (``n_rounds``), the genres and uris it then has,
     and whether that is enough. Genres are related if some track lists both.
     """
-    tracks = TRACKS.read_spread(spark, input_dir)
+    tracks = TRACKS.read(spark, input_dir)
     return search.widen_pools(_requested_pools(spark, input_dir), tracks, wanted)
 
 
@@ -116,7 +155,7 @@ def search_tracks_for_mood(
     draws.
     """
     named_lists = tuple(rules.NAMED_MOODS.values())
-    candidates = search.candidate_pools(TRACKS.read_spread(spark, input_dir), named_lists)
+    candidates = search.candidate_pools(TRACKS.read(spark, input_dir), named_lists)
     requests = REQUESTS.read_distinct(spark, input_dir).withColumn("market", market_or_default())
     searches = search.mood_genres(requests, "asked_mood")
     return sample_playlist(searches, reusable(pool_lists(candidates, "uri")), count, seed)
@@ -130,7 +169,7 @@ def rank_by_audio_features(
     One row per request and position, with the ``distance``. Ties go to the lower uri, and tracks
     that lack a feature are left out.
     """
-    tracks, profiles = TRACKS.read_spread(spark, input_dir), request_conditions(spark, input_dir)
+    tracks, profiles = TRACKS.read(spark, input_dir), request_conditions(spark, input_dir)
     return nearest.rank_by_audio_features(profiles, search.candidate_pools(tracks), tracks, count)
 
 
@@ -143,7 +182,7 @@ def nearest_tracks_in_market(
     lower track id.
     """
     profiles = request_conditions(spark, input_dir)
-    return nearest.nearest_in_market(profiles, TRACKS.read_spread(spark, input_dir), count)
+    return nearest.nearest_in_market(profiles, TRACKS.read(spark, input_dir), count)
 
 
 def documented_vs_coded_pools(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -152,7 +191,7 @@ def documented_vs_coded_pools(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per market and mood asked about. ``n_documented`` is the size of the pool that
     ``generate_playlists`` draws from, and ``n_coded`` that of ``generate_playlists_as_coded``.
     """
-    candidates = search.candidate_pools(TRACKS.read_spread(spark, input_dir))
+    candidates = search.candidate_pools(TRACKS.read(spark, input_dir))
     return search.compare_with_fallback(request_conditions(spark, input_dir), candidates)
 
 
@@ -163,7 +202,7 @@ def search_catalog_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     the catalog's own first page, and how many it does not know at all.
     """
     pages = read_search_pages(SEARCH_PAYLOADS.read_distinct(spark, input_dir))
-    return search.search_agreement(pages, TRACKS.read_spread(spark, input_dir))
+    return search.search_agreement(pages, TRACKS.read(spark, input_dir))
 
 
 def _requested_pools(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -173,7 +212,7 @@ def _requested_pools(spark: SparkSession, input_dir: str) -> DataFrame:
 def _requested_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     markets = search.requested_markets(REQUESTS.read(spark, input_dir))
     # Not a semi join: Spark would move that below the ranking and shuffle the catalog by market.
-    return search.top_hits_per_genre(TRACKS.read_spread(spark, input_dir)).join(markets, "market")
+    return search.top_hits_per_genre(TRACKS.read(spark, input_dir)).join(markets, "market")
 
 
 JOBS = (
@@ -184,6 +223,7 @@ JOBS = (
     any_genre_matches,
     underfilled_pools,
     candidate_pools,
+    apply_mood_table,
     widen_underfilled_pools,
     top_up_candidates,
     search_tracks_for_mood,

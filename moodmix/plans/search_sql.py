@@ -59,6 +59,25 @@ FROM (SELECT * FROM ({GENRE_MATCHES})
       QUALIFY row_number() OVER (
           PARTITION BY market, genres, uri ORDER BY genre_pos, hit_rank) = 1)"""
 
+APPLY_MOOD_TABLE = f"""
+WITH moods(mood, genres) AS (VALUES
+    ('Calm', 'piano,sleep,ambient'), ('Rain Night', 'jazz,blues,soul,sad'),
+    ('Träumig', 'dream-pop'), ('Workout', 'dance'), ('Neutral', 'folk,indie')
+), demand AS (
+    SELECT market, coalesce(moods.mood, 'Neutral') AS mood, count(*) AS n_requests,
+           count(*) - count(moods.mood) AS n_fallback
+    FROM ({REQUESTS}) LEFT JOIN moods ON asked_mood = moods.mood GROUP BY 1, 2
+), supply AS (
+    SELECT market, mood, count(DISTINCT nullif(uri, '')) AS n_uris
+    FROM (SELECT mood, unnest(string_split(genres, ',')) AS genre FROM moods)
+    JOIN ({TOP_HITS_PER_GENRE}) USING (genre) GROUP BY 1, 2
+)
+SELECT market, mood, genres, coalesce(n_requests, 0) AS n_requests,
+       coalesce(n_fallback, 0) AS n_fallback, coalesce(n_uris, 0) AS n_candidates,
+       coalesce(n_uris, 0) >= 5 AS is_enough
+FROM (SELECT * FROM (SELECT DISTINCT market FROM demand), moods)
+LEFT JOIN demand USING (market, mood) LEFT JOIN supply USING (market, mood)"""
+
 WIDEN_UNDERFILLED_POOLS = f"""
 WITH RECURSIVE tags AS (SELECT track_id, unnest(list_distinct(genres)) AS genre FROM tracks),
 related AS MATERIALIZED (

@@ -5,8 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.operators import climate, weather
+from moodmix.operators.borrowing import fill_gaps
 from moodmix.sources import responses
 from moodmix.sources.inputs import LOCATIONS, READINGS, REQUESTS, WEATHER_PAYLOADS
+from moodmix.sources.store import Store, Table
+
+FILLED_HOURS = Table("filled_hours")
 
 _RECORD = ("is_offline", "condition", "temperature", "wind_speed", "local_hour")
 
@@ -45,7 +49,7 @@ def current_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per response. A rejected one, or one without values for that hour, shows the offline
     record.
     """
-    payloads = WEATHER_PAYLOADS.read_spread(spark, input_dir, responses.CURRENT)
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, responses.CURRENT)
     values = responses.read_current_weather(payloads).dropDuplicates(["payload_id"])
     return weather.weather_labels(weather.profile_hours(values)).select(
         "payload_id", "location_id", *_RECORD, "description", "headline", "caption"
@@ -143,6 +147,28 @@ def weather_gaps(
     return climate.weather_gaps(locations, readings, start, hours)
 
 
+def fill_weather_gaps(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: datetime = datetime(2024, 10, 21),
+    hours: int = 14 * 24,
+    reach_km: float = 50.0,
+) -> DataFrame:
+    """Publish weather for the hours of ``weather_gaps``, borrowed from the nearest location.
+
+    One row per location and such hour, with its source and the great-circle distance to it. Where
+    no location in reach has usable weather for that hour, the offline record stands in.
+    """
+    gaps = weather_gaps(spark, input_dir, start=start, hours=hours)
+    locations, hourly = LOCATIONS.read(spark, input_dir), hourly_weather(spark, input_dir)
+    filled = fill_gaps(gaps, locations, hourly, reach_km).select(
+        *weather.HOUR_KEY, "source_location_id", "distance_km", "temperature", "wind_speed", "mood"
+    )
+    return Store(spark, output_dir).publish(FILLED_HOURS, filled)
+
+
 def approx_weather_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show whether the fixed cold and wind thresholds suit each location.
 
@@ -187,5 +213,6 @@ JOBS = (
     mood_transitions,
     moods_by_utc_hour,
     weather_gaps,
+    fill_weather_gaps,
     approx_weather_quantiles,
 )

@@ -198,3 +198,27 @@ WITH bad AS (
 SELECT location_id, min(local_ts) AS first_ts, max(local_ts) AS last_ts, count(*) AS n_hours,
        count(*) FILTER (is_missing) AS n_missing
 FROM bad GROUP BY location_id, run"""
+
+BORROWED_HOURS = f"""
+WITH neighbours AS (
+    SELECT a.location_id, b.location_id AS source_location_id,
+           2 * 6371 * asin(least(1, sqrt(
+               sin(radians(a.latitude - b.latitude) / 2) ** 2
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * sin(radians(a.longitude - b.longitude) / 2) ** 2))) AS distance_km
+    FROM locations a, locations b
+), offers AS (
+    SELECT n.*, local_ts, temperature, wind_speed, weather_code
+    FROM neighbours n JOIN ({LATEST_READINGS}) r ON r.location_id = source_location_id
+    WHERE round(distance_km, 6) <= 50 AND temperature + wind_speed IS NOT NULL
+)
+SELECT *
+FROM (SELECT location_id, unnest(generate_series(first_ts, last_ts, INTERVAL 1 HOUR)) AS local_ts
+      FROM ({WEATHER_GAPS}))
+LEFT JOIN offers USING (location_id, local_ts)
+QUALIFY row_number() OVER (
+    PARTITION BY location_id, local_ts ORDER BY round(distance_km, 6), source_location_id) = 1"""
+
+FILL_WEATHER_GAPS = f"""
+SELECT location_id, local_ts, source_location_id, distance_km, temperature, wind_speed, mood
+FROM ({profiled_or_offline(BORROWED_HOURS)})"""

@@ -64,7 +64,8 @@ NAMED_MOODS = {
     "Intense": "rock,metal,punk",
     "Neutral": "chill,ambient",
 }
-FALLBACK_GENRES = NAMED_MOODS["Neutral"]
+FALLBACK_MOOD = "Neutral"
+FALLBACK_GENRES = NAMED_MOODS[FALLBACK_MOOD]
 
 GENRE_LISTS = tuple(
     sorted({sound.genres for sound in WEATHER_MOODS.values()} | set(NAMED_MOODS.values()))

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,6 @@ class Folder:
         """Whether an existing entry is a folder rather than a file."""
         return self._system.getFileStatus(self._at(name)).isDirectory()
 
-    def modified_at(self, name: str) -> int:
-        """When an entry last changed, in milliseconds since 1970."""
-        return self._system.getFileStatus(self._at(name)).getModificationTime()
-
     def entries(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):
@@ -37,9 +34,12 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._at(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._system.getContentSummary(self._at(name)).getLength()
+    def files(self, name: str) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of last change of a file, or of all files below a subfolder."""
+        listing = self._system.listFiles(self._at(name), True)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

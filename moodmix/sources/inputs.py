@@ -5,15 +5,15 @@ An input folder holds each table as ``<name>.parquet``, either one file or a fol
 can come late, or come again as an exact copy under the same id.
 """
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.sources.files import Folder
 
-_BYTES_WORTH_SPREADING = range(400 * 1024, 128 * 1024 * 1024)
-
 
 class InputError(ValueError):
     """An input table is missing or does not have its declared columns."""
@@ -41,24 +41,14 @@ class Input:
         """The table's name within an input folder."""
         return f"{self.name}.parquet"
 
-    def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
-        """Every row, copies included."""
-        return spark.read.schema(self.schema).parquet(f"{input_dir}/{self.file_name}")
-
-    def read_spread(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
-        """The rows that meet ``where``, on all cores, for jobs that do much work on each row.
-
-        A large table is read in many splits and is left as it is. One of a few megabytes would
-        keep a single core busy while it unpacks into millions of rows, so it is dealt out by id.
-        """
-        rows = self.read(spark, input_dir).where(where)
-        if Folder(spark, input_dir).size(self.file_name) in _BYTES_WORTH_SPREADING:
-            return rows.repartition(spark.sparkContext.defaultParallelism, self.id_column)
-        return rows
+    def read(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
+        """The rows that meet ``where``, copies included; ``InputError`` for a malformed table."""
+        check_inputs(spark, input_dir, [self])
+        return spark.read.schema(self.schema).parquet(f"{input_dir}/{self.file_name}").where(where)
 
     def read_distinct(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
         """One row per id among the rows that meet ``where``, which is applied at the scan."""
-        return self.read_spread(spark, input_dir, where).dropDuplicates([self.id_column])
+        return self.read(spark, input_dir, where).dropDuplicates([self.id_column])
 
 
 _RESPONSE = "fetched_ts timestamp_ntz, http_status int, body string"
@@ -119,8 +109,8 @@ PAYLOADS_BY_SOURCE = {
 def check_inputs(spark: SparkSession, input_dir: str, tables: Iterable[Input]) -> None:
     """Raise ``InputError`` naming every missing table, missing column and wrong type.
 
-    Reading with a declared schema turns a missing column into nulls without a word, so a job that
-    publishes tables checks first.
+    Reading with a declared schema turns a missing column into nulls without a word, so every read
+    checks first, and a job cannot replace a good table with one made from nulls.
     """
     folder = Folder(spark, input_dir)
     problems = []
@@ -128,7 +118,13 @@ def check_inputs(spark: SparkSession, input_dir: str, tables: Iterable[Input]) -
         if not folder.exists(table.file_name):
             problems.append(f"{table.name} is missing")
             continue
-        found = dict(spark.read.parquet(folder / table.file_name).dtypes)
+        try:
+            found = dict(spark.read.parquet(folder / table.file_name).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder in which no file has landed yet is an empty table.
+            continue
         problems += [
             f"{table.name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
             for column, wanted in table.columns.items()
@@ -138,8 +134,8 @@ def check_inputs(spark: SparkSession, input_dir: str, tables: Iterable[Input]) -
         raise InputError("; ".join(problems))
 
 
-def fingerprint(spark: SparkSession, input_dir: str, tables: Iterable[Input]) -> dict[str, list]:
-    """The size and time of last change of each table, to tell whether it is still the same."""
+def fingerprint(spark: SparkSession, input_dir: str, tables: Iterable[Input]) -> str:
+    """A digest of the name, size and time of every file, to tell whether the tables changed."""
     folder = Folder(spark, input_dir)
-    names = (table.file_name for table in tables)
-    return {folder / name: [folder.size(name), folder.modified_at(name)] for name in names}
+    listing = sorted(file for table in tables for file in folder.files(table.file_name))
+    return hashlib.sha256(repr(listing).encode()).hexdigest()

@@ -53,11 +53,6 @@ def read_calls(payloads_by_source: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, logs).withColumn("reason", rejection_reason())
 
 
-def read_rejected(payloads: DataFrame) -> DataFrame:
-    """The failed and unreadable responses, unchanged, with their ``reason``."""
-    return payloads.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
-
-
 def read_hourly_weather(payloads: DataFrame) -> DataFrame:
     """One row per element of a response's ``hourly.time``, numbered by ``position`` from 1.
 

@@ -9,16 +9,21 @@ which folders make up each table::
 
 Readers therefore see all of a commit or none of it. Nothing is ever deleted; ``stale_folders``
 lists what a retention policy may remove. One job at a time may write to a root.
+
+Appends are merged in tiers: eight writes to a partition become one, eight of those become one, and
+so on. A partition thus has few folders, and a row is rewritten only a few times in its life.
 """
 
 import json
 import logging
 import threading
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,7 +32,9 @@ from moodmix.concurrency import side_by_side
 from moodmix.scratch import new_folder
 from moodmix.sources.files import Folder
 
-_MANIFESTS = "manifests"
+WRITES_PER_MERGE = 8
+
+Fold = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -49,9 +56,9 @@ class Table:
         """Bring the rows of a partition together; Spark splits a large one over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def append(self, rows: DataFrame) -> "Change":
-        """Add ``rows`` to the table."""
-        return Change(self, rows, replaces=())
+    def append(self, rows: DataFrame, fold: Fold | None = None) -> "Change":
+        """Add ``rows`` to the table. ``fold`` may shrink earlier appends as they are merged."""
+        return Change(self, rows, replaces=(), is_append=True, fold=fold)
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None) -> "Change":
         """Put ``rows`` in place of the given partitions, or of the whole table."""
@@ -69,6 +76,17 @@ class Change:
     table: Table
     rows: DataFrame
     replaces: Collection | None
+    is_append: bool = False
+    fold: Fold | None = None
+
+
+class _Write(NamedTuple):
+    """Rows that are ready to be written, and the folders that they take the place of."""
+
+    table: Table
+    rows: DataFrame
+    replaced: Collection[str]
+    tier: int = 0
 
 
 class Store:
@@ -79,8 +97,8 @@ class Store:
         self.folder = Folder(spark, root or new_folder(spark))
         self._committing = threading.Lock()
         self._manifest = {"number": 0, "tables": {}, "marks": {}}
-        if manifests := self.folder.entries(_MANIFESTS):
-            self._manifest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
+        if number := self._newest_commit():
+            self._manifest = json.loads(self.folder.read_text(_manifest_name(number)))
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever committed, with or without rows."""
@@ -102,19 +120,11 @@ class Store:
         wanted = set(map(str, partitions))
         return [folder for folder in folders if _partition_in(folder) in wanted]
 
-    def writes_per_partition(self, table: Table) -> Counter[str]:
-        """The stored partitions, as text, and the number of writes that each is made of."""
-        return Counter(map(_partition_in, self.folders(table)))
-
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of the whole table."""
         if not self.has(table):
             raise LookupError(f"There is no table {table.name} in {self.folder.path}")
-        schema = StructType.fromJson(self._manifest["tables"][table.name]["schema"])
-        base = self.folder / table.name
-        paths = [f"{base}/{folder}" for folder in self.folders(table, partitions)]
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read_folders(table, self.folders(table, partitions))
 
     def with_stored(
         self, table: Table, rows: DataFrame, partitions: Collection | None = None
@@ -124,28 +134,32 @@ class Store:
             return rows
         return rows.unionByName(self.read(table, partitions))
 
-    def without_stored(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
-        """Those of ``rows`` whose ``key`` is not stored yet; only their partitions are read."""
-        is_prunable = table.partition_by and self.folders(table)
-        partitions = table.partitions_of(rows) if is_prunable else None
+    def without_stored(
+        self, table: Table, rows: DataFrame, *keys: str, partitions: Collection | None = None
+    ) -> DataFrame:
+        """Those of ``rows`` whose ``keys`` are not stored yet; only their partitions are read."""
+        if partitions is None and table.partition_by and self.folders(table):
+            partitions = table.partitions_of(rows)
         if not self.folders(table, partitions):
             return rows
-        return rows.join(self.read(table, partitions).select(key).distinct(), key, "left_anti")
+        stored = self.read(table, partitions).select(*keys).distinct()
+        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
     def commit(self, *changes: Change, marks: Mapping[str, object] | None = None) -> None:
         """Write the changes side by side, then make them and the ``marks`` visible at once."""
-        written = side_by_side(self.spark, (partial(self._write, change) for change in changes))
+        writes = [write for change in changes for write in self._writes_for(change)]
+        written = side_by_side(self.spark, (partial(self._write, write) for write in writes))
         with self._committing:
             tables = dict(self._manifest["tables"])
-            for change, new_folders in zip(changes, written):
-                replaced = set(self.folders(change.table, change.replaces))
-                kept = [folder for folder in self.folders(change.table) if folder not in replaced]
-                schema = change.rows.schema.jsonValue()
-                tables[change.table.name] = {"schema": schema, "folders": kept + new_folders}
+            for write, new_folders in zip(writes, written):
+                folders = tables.get(write.table.name, {}).get("folders", [])
+                kept = [folder for folder in folders if folder not in write.replaced]
+                schema = write.rows.schema.jsonValue()
+                tables[write.table.name] = {"schema": schema, "folders": kept + new_folders}
             number = self._manifest["number"] + 1
             marks = {**self._manifest["marks"], **(marks or {})}
             manifest = {"number": number, "tables": tables, "marks": marks}
-            self.folder.create_text(f"{_MANIFESTS}/{number:012}.json", json.dumps(manifest))
+            self.folder.create_text(_manifest_name(number), json.dumps(manifest))
             self._manifest = manifest
         for change in changes:
             _log.info("Commit %d changed %s", number, self.folder / change.table.name)
@@ -164,15 +178,55 @@ class Store:
             stale += [self.folder / f"{name}/{write}" for write in sorted(unused)]
         return stale
 
-    def _write(self, change: Change) -> list[str]:
-        table = change.table
-        write = f"write={self._manifest['number'] + 1}-{uuid.uuid4().hex}"
-        path = f"{table.name}/{write}"
+    def _newest_commit(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.exists(_manifest_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _writes_for(self, change: Change) -> list[_Write]:
+        """The merges that are due in a table that is appended to, and then the change itself."""
+        table, due, writes = change.table, defaultdict(set), []
+        places = {name: (_tier_in(name), _partition_in(name)) for name in self.folders(table)}
+        crowding = Counter(places.values())
+        for name, (tier, partition) in places.items():
+            if change.is_append and crowding[tier, partition] >= WRITES_PER_MERGE:
+                due[tier].add(name)
+        for tier, folders in due.items():
+            rows = self._read_folders(table, folders)
+            rows = change.fold(rows) if change.fold else rows
+            writes.append(_Write(table, table.gather(rows), folders, tier + 1))
         rows = change.rows if table.gathered_early else table.gather(change.rows)
-        rows.write.parquet(self.folder / path, partitionBy=table.partition_by)
+        return [*writes, _Write(table, rows, set(self.folders(table, change.replaces)))]
+
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["tables"][table.name]["schema"])
+        base = self.folder / table.name
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _write(self, write: _Write) -> list[str]:
+        table = write.table
+        name = f"write={self._manifest['number'] + 1}-{uuid.uuid4().hex}-tier{write.tier}"
+        path = f"{table.name}/{name}"
+        write.rows.write.parquet(self.folder / path, partitionBy=table.partition_by)
         if table.partition_by is None:
-            return [write]
-        return [f"{write}/{partition}" for partition in self.folder.entries(path)]
+            return [name]
+        return [f"{name}/{partition}" for partition in self.folder.entries(path)]
+
+
+def _manifest_name(number: int) -> str:
+    return f"manifests/{number:012}.json"
+
+
+def _tier_in(folder: str) -> int:
+    """How many merges lie behind a folder."""
+    return int(folder.partition("/")[0].partition("-tier")[2] or 0)
 
 
 def _partition_in(folder: str) -> str:

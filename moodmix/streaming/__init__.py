@@ -4,7 +4,7 @@ By default a job works through whatever has arrived, in several batches, and the
 Run it again on the same output folder to take up new files or to resume after a stop; give it
 ``every`` to keep it running.
 
-Late and repeated rows never change a result. To promise that, some jobs remember every id in
-Spark's state store. Those take ``max_lateness``, which sets a watermark: state older than it is
-dropped, and so are rows that come later still.
+Late and repeated rows never change a result, however late they come. Spark's state store holds one
+row per user or location at most. All history is in tables by date, and a batch reads only the
+dates that its own rows concern.
 """

@@ -10,7 +10,7 @@ from moodmix.scratch import materialize
 from moodmix.sources.bodies import rejection_reason
 from moodmix.sources.inputs import WEATHER_PAYLOADS
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.runner import MAX_FILES_PER_BATCH, StreamJob
+from moodmix.streaming.runner import ANY_FILE_AGE, MAX_FILES_PER_BATCH, StreamJob
 
 PAYLOADS = Table("weather_payloads", "fetch_date")
 UNREADABLE_LINES = Table("unreadable_lines")
@@ -35,6 +35,7 @@ def ingest_landed_files(
     lines = (
         spark.readStream.schema(f"{WEATHER_PAYLOADS.schema}, unreadable string")
         .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        .option("maxFileAge", ANY_FILE_AGE)
         .json(
             input_dir,
             columnNameOfCorruptRecord="unreadable",

@@ -1,6 +1,6 @@
 """Streams of playlist requests."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,31 +8,47 @@ from pyspark.sql import functions as F
 
 from moodmix import rules
 from moodmix.concurrency import side_by_side
-from moodmix.functions.clock import date_of, interval, slot_number, utc_wall_clock
+from moodmix.functions.clock import date_of, dates_around, interval
 from moodmix.functions.lists import market_or_default
 from moodmix.operators import playlists, weather
-from moodmix.operators.ranking import first_per_key, last_per_key
+from moodmix.operators.joins import lookup
+from moodmix.operators.ranking import first_per_key
 from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import ITEMS, OUTCOMES, write_playlists
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, REQUESTS, TRACKS, WEATHER_PAYLOADS
-from moodmix.sources.recent import RecentFiles
 from moodmix.sources.responses import CURRENT, read_current_weather
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.repeats import without_nearby_repeats
-from moodmix.streaming.runner import StreamJob, with_event_time
+from moodmix.streaming.runner import StreamJob
 from moodmix.streaming.upserts import KeyedTable
 
-REQUEST_WEATHER = KeyedTable(
-    Table("request_weather", "request_date"),
-    lambda rows: first_per_key(rows, ["request_id"], ["is_unanswered", "fetched_ts", "payload_id"]),
-)
-DEMAND = KeyedTable(
-    Table("request_demand"),
-    lambda rows: last_per_key(rows, ["window_start", "market"], ["n_requests", "n_users"]),
-)
+
+def _newest_by_date(readings: DataFrame) -> DataFrame:
+    return weather.latest_readings(readings).withColumn("local_date", date_of("local_ts"))
+
+
+def _earliest_answer(matches: DataFrame) -> DataFrame:
+    return first_per_key(matches, ["request_id"], ["is_unanswered", "fetched_ts", "payload_id"])
+
+
+def _total_demand(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("n_requests", "n_users"))
+    return counts.groupBy("window_start", "market", "window_date").agg(*totals)
+
+
+NEWEST_READINGS = KeyedTable(Table("newest_readings", "local_date"), _newest_by_date)
+WEATHER_RESPONSES = Table("weather_responses", "fetch_date")
+REQUEST_WEATHER = KeyedTable(Table("request_weather", "request_date"), _earliest_answer)
+SEEN_REQUESTS = Table("seen_requests", "request_date")
+SEEN_USERS = Table("seen_users", "window_date")
+DEMAND = KeyedTable(Table("request_demand", "window_date"), _total_demand)
 
 _MATCH_COLUMNS = ("request_id", "payload_id", "is_offline", "condition", "description")
+_UNANSWERED = {
+    "is_offline": True,
+    "condition": rules.OFFLINE_WEATHER["condition"],
+    "description": rules.OFFLINE_DESCRIPTION,
+}
 
 
 def stream_playlists(
@@ -46,32 +62,32 @@ def stream_playlists(
 ) -> DataFrame:
     """Make playlists for incoming requests, answering each request exactly once.
 
-    Catalog and users are taken as they are when the job starts. Each batch reads the weather
-    afresh, from the files that can concern it. The tables and their rows are those of
-    ``generate_playlists``. A replayed request is recognised by its stored outcome, however late it
-    comes. The result is one outcome per request, with the number of its stored items.
+    Catalog and users are taken as they are when the job starts. Readings are followed too: each
+    batch first adds all that have landed to a table by date, and looks its weather up there. The
+    other tables and their rows are those of ``generate_playlists``. A replayed request is
+    recognised by its stored outcome, however late it comes. The result is one outcome per request,
+    with the number of its stored items.
     """
     job = StreamJob(spark, "stream_playlists", output_dir, every)
     accounts = known_users(spark, input_dir).select("user_id", "account_id")
-    users, pools, readings = side_by_side(
-        spark,
-        [
-            partial(materialize, accounts),
-            partial(playlists.catalog_pools, TRACKS.read_spread(spark, input_dir)),
-            partial(RecentFiles, spark, input_dir, READINGS, "local_ts"),
-        ],
-    )
+    build_pools = partial(playlists.catalog_pools, TRACKS.read(spark, input_dir))
+    users, pools = side_by_side(spark, [partial(materialize, accounts), build_pools])
 
-    def answer(store: Store, requests: DataFrame) -> list[Change]:
+    def answer(store: Store, batch: DataFrame) -> list[Change]:
+        requests, readings = _apart(batch, "request", "reading")
         dated = requests.withColumn("request_date", date_of("requested_ts")).distinct()
         new = materialize(store.without_stored(OUTCOMES, dated, "request_id"))
-        first_date = new.select(F.min(date_of("local_ts"))).first()[0] or date.max
-        conditions = weather.current_conditions(new, readings.read_from(first_date))
+        hours, table = _newest_by_date(readings), NEWEST_READINGS.versions
+        dates = table.partitions_of(new.select(date_of("local_ts").alias("local_date")).dropna())
+        conditions = weather.current_conditions(new, store.with_stored(table, hours, dates))
         headers = playlists.settled_headers(conditions, users, name_template)
         answers = playlists.answer_from_pools(headers, pools, F.col("seed_genres"), seed)
-        return write_playlists(answers, replace=False)
+        return [NEWEST_READINGS.upsert(hours), *write_playlists(answers, replace=False)]
 
-    job.run(job.open(input_dir, REQUESTS), answer)
+    readings = job.open(input_dir, READINGS, paced=False).select(
+        *weather.HOUR_KEY, *weather.READING_ORDER, *weather.MOOD_MEASURES
+    )
+    job.run(_together(request=job.open(input_dir, REQUESTS), reading=readings), answer)
     stored = job.store.read(ITEMS).groupBy("request_id").agg(F.count("*").alias("n_stored"))
     outcomes = job.store.read(OUTCOMES).drop("request_date")
     return outcomes.join(stored, "request_id", "left").fillna({"n_stored": 0})
@@ -83,18 +99,22 @@ def stream_request_weather(
     output_dir: str | None = None,
     *,
     patience: timedelta = timedelta(seconds=60),
-    max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Pair incoming requests with the first weather response fetched for them within ``patience``.
 
-    One row per request. An outer join would hold unanswered requests back until a watermark passes.
-    Instead a request is stored as offline at once, and replaced as soon as an inner join finds it a
-    response.
+    One row per request. An outer join of the streams would hold unanswered requests back until a
+    watermark passes, and forget them after it. Instead a request is stored as offline at once, both
+    sides are kept by date, and whichever comes second finds the other there.
     """
     job = StreamJob(spark, "stream_request_weather", output_dir, every)
-    requests, payloads = job.open(input_dir, REQUESTS), job.open(input_dir, WEATHER_PAYLOADS)
-    job.run(weather_matches(requests, payloads, patience, max_lateness), REQUEST_WEATHER.upsert)
+    requests = job.open(input_dir, REQUESTS).selectExpr(
+        "request_id", "requested_ts", "date(requested_ts) AS request_date"
+    )
+    payloads = job.open(input_dir, WEATHER_PAYLOADS).where(f"{CURRENT} AND request_id IS NOT NULL")
+    observed = weather.weather_labels(weather.profile_hours(read_current_weather(payloads)))
+    responses = observed.selectExpr(*_MATCH_COLUMNS, "fetched_ts", "date(fetched_ts) AS fetch_date")
+    job.run(_together(request=requests, response=responses), partial(_match, patience=patience))
     return REQUEST_WEATHER.read(job.store).select(*_MATCH_COLUMNS)
 
 
@@ -103,7 +123,6 @@ def stream_request_demand(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Follow the load on each market: its requests and different users in the past hour.
@@ -111,75 +130,71 @@ def stream_request_demand(
     One row per market and window; a window starts every quarter of an hour. Both counts are exact.
     """
     job = StreamJob(spark, "stream_request_demand", output_dir, every)
-    job.run(request_demand(job.open(input_dir, REQUESTS), max_lateness), DEMAND.upsert, "update")
-    return DEMAND.read(job.store)
-
-
-def weather_matches(
-    requests: DataFrame, payloads: DataFrame, patience: timedelta, max_lateness: timedelta | None
-) -> DataFrame:
-    """A stream with an offline row for each request, and a row for each timely response to it."""
-    asked = requests.select("request_id", "requested_ts")
-    responses = read_current_weather(payloads.where(CURRENT))
-    answered = _with_timely_responses(asked, responses, patience, max_lateness)
-    observed = weather.profile_hours(answered.unionByName(asked, allowMissingColumns=True))
-    return weather.weather_labels(observed).selectExpr(
-        *_MATCH_COLUMNS,
-        "payload_id IS NULL AS is_unanswered",
-        "fetched_ts",
-        "date(requested_ts) AS request_date",
-    )
-
-
-def request_demand(requests: DataFrame, max_lateness: timedelta | None) -> DataFrame:
-    """A stream of the counts of each window and market.
-
-    No window holds a set of its users. A user is counted when first seen in it, which spreads even
-    the busiest market's state over all tasks.
-    """
-    quarter = slot_number("requested_ts", timedelta(minutes=15)).alias("quarter")
-    narrow = requests.select(
-        "request_id", "user_id", "requested_ts", quarter, market_or_default().alias("market")
-    )
-    by_request, by_user = (
-        with_event_time(without_nearby_repeats(narrow, keys), "requested_ts", max_lateness)
-        for keys in (["request_id"], ["quarter", "market", "user_id"])
-    )
-    window = F.window("event_time", "1 hour", "15 minutes")
-    new_requests = by_request.dropDuplicates(["request_id", "event_time"]).select(window, "market")
-    new_users = by_user.where("user_id IS NOT NULL").select(window, "market", "user_id").distinct()
-    return (
-        new_users.unionByName(new_requests, allowMissingColumns=True)
-        .groupBy("window", "market")
-        .agg(F.expr("count_if(user_id IS NULL) AS n_requests"), F.count("user_id").alias("n_users"))
-        .withColumn("window_start", utc_wall_clock("window.start"))
-        .select("window_start", "market", "n_requests", "n_users")
-    )
-
-
-def _with_timely_responses(
-    requests: DataFrame, responses: DataFrame, patience: timedelta, max_lateness: timedelta | None
-) -> DataFrame:
-    """Join the two streams. The time slot in the key spreads a much-answered request out."""
-    values = ("payload_id", "fetched_ts", "local_ts", *weather.MOOD_MEASURES, "is_complete")
-    requests = without_nearby_repeats(requests, ["request_id"])
-    responses = without_nearby_repeats(responses.select("request_id", *values), ["payload_id"])
-    slot = slot_number("requested_ts", patience)
-    asking = (
-        with_event_time(requests, "requested_ts", max_lateness, "asked_at")
-        .dropDuplicates(["request_id", "asked_at"])
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    requests = job.open(input_dir, REQUESTS).withColumn("market", market_or_default())
+    job.run(requests.select("request_id", "user_id", "requested_ts", "market"), _count_demand)
+    return DEMAND.read(job.store).drop("window_date")
+
+
+def _together(**streams: DataFrame) -> DataFrame:
+    """Two streams as one, in which each row holds one of them as a struct under its name."""
+    one, other = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return one.unionByName(other, allowMissingColumns=True)
+
+
+def _apart(batch: DataFrame, *names: str) -> list[DataFrame]:
+    """The streams that ``_together`` put into a batch. Their files are read only once."""
+    batch = materialize(batch)
+    return [batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names]
+
+
+def _match(store: Store, batch: DataFrame, patience: timedelta) -> list[Change]:
+    """Join new requests to all responses in reach, and new responses to the stored requests."""
+
+    def stored_near(table: Table, rows: DataFrame, time: str, *reach: timedelta) -> list:
+        dates = F.explode(dates_around(time, *reach)).alias(table.partition_by)
+        return table.partitions_of(rows.select(dates))
+
+    def timely(responses: DataFrame, requests: DataFrame) -> DataFrame:
+        asked_at = F.col("requested_ts")
+        paired = lookup(responses, requests.distinct(), ["request_id"], "inner")
+        return paired.where(F.col("fetched_ts").between(asked_at, asked_at + interval(patience)))
+
+    requests, responses = _apart(batch, "request", "response")
+    fetch_dates = stored_near(WEATHER_RESPONSES, requests, "requested_ts", timedelta(), patience)
+    matches = timely(store.with_stored(WEATHER_RESPONSES, responses, fetch_dates), requests)
+    if store.has(asked := REQUEST_WEATHER.versions):
+        dates = stored_near(asked, responses, "fetched_ts", patience, timedelta())
+        earlier = store.read(asked, dates).select(*requests.columns)
+        matches = matches.unionByName(timely(responses, earlier))
+    versions = (
+        matches.unionByName(requests, allowMissingColumns=True)
+        .fillna(_UNANSWERED)
+        .withColumn("is_unanswered", F.isnull("payload_id"))
+        .drop("fetch_date")
     )
-    answering = with_event_time(responses, "fetched_ts", max_lateness, "answered_at").select(
-        F.col("request_id").alias("answers"),
-        slot_number("fetched_ts", patience).alias("answer_slot"),
-        "answered_at",
-        *values,
+    return [
+        WEATHER_RESPONSES.append(responses, fold=DataFrame.distinct),
+        REQUEST_WEATHER.upsert(_earliest_answer(versions)),
+    ]
+
+
+def _count_demand(store: Store, requests: DataFrame) -> list[Change]:
+    """Add to each window its new requests, and the users who are seen in it for the first time."""
+    dated = requests.distinct().withColumn("request_date", date_of("requested_ts"))
+    new = materialize(store.without_stored(SEEN_REQUESTS, dated, "request_id"))
+    start = F.window("requested_ts", "1 hour", "15 minutes")["start"].alias("window_start")
+    counted = new.select(start, "market", "user_id")
+    counted = counted.withColumn("window_date", date_of("window_start"))
+    users = counted.where("user_id IS NOT NULL").distinct()
+    users = materialize(store.without_stored(SEEN_USERS, users, *users.columns))
+    added = counted.selectExpr("*", "1L AS n_requests", "0L AS n_users").unionByName(
+        users.selectExpr("*", "0L AS n_requests", "1L AS n_users")
     )
-    asked_at = F.col("asked_at")
-    in_time = F.col("answered_at").between(asked_at, asked_at + interval(patience))
-    matches = F.expr("request_id = answers AND slot = answer_slot") & in_time
-    return asking.join(answering, matches).select("request_id", "requested_ts", *values)
+    return [
+        SEEN_REQUESTS.append(new.select("request_id", "request_date")),
+        SEEN_USERS.append(users),
+        DEMAND.upsert(_total_demand(added)),
+    ]
 
 
 JOBS = (stream_playlists, stream_request_weather, stream_request_demand)

@@ -2,29 +2,26 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmix.functions.clock import utc_instant
-from moodmix.scratch import is_local
 from moodmix.sources.files import Folder
-from moodmix.sources.inputs import Input, fingerprint
+from moodmix.sources.inputs import Input
 from moodmix.sources.store import Change, Store
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-
-_REPLAY_FILE_BYTES = 1024 * 1024
+# By default Spark skips a new file whose time is over a week older than that of the newest.
+ANY_FILE_AGE = "100000d"
 
 ChangesFor = Callable[[Store, DataFrame], Iterable[Change]]
 
 
 class StreamJob:
-    """A named stream whose tables, checkpoint and replayed inputs share one output folder.
+    """A named stream whose tables and checkpoint share one output folder.
 
     It works through the backlog and returns or, with ``every``, keeps looking for new files.
     """
@@ -35,22 +32,20 @@ class StreamJob:
         self.spark, self.name, self.every = spark, name, every
         self.store = Store(spark, output_dir)
 
-    def open(self, input_dir: str, table: Input) -> DataFrame:
-        """An input table as a stream. A run that only clears the backlog takes several batches.
+    def open(self, input_dir: str, table: Input, paced: bool = True) -> DataFrame:
+        """An input table as a stream of its files, each of which is taken once.
 
-        A folder is watched where it is. A single file is replayed from a copy that is cut into
-        pieces. If the file has changed by the next run, it is replayed anew; the rows that came
-        before are then just copies.
+        A run that only clears the backlog takes several batches. If the table is not ``paced``,
+        each batch takes all of its files that have landed, so it never lags behind another.
         """
-        folder = Folder(self.spark, input_dir)
-        is_folder = folder.is_folder(table.file_name)
-        path = folder / table.file_name if is_folder else self._replay_copy(folder, table)
-        files_per_batch = MAX_FILES_PER_BATCH
-        if self.every is None:
-            n_files = len(self.spark.read.schema(table.schema).parquet(path).inputFiles())
-            files_per_batch = min(math.ceil(n_files / BACKLOG_BATCHES) or 1, files_per_batch)
-        reader = self.spark.readStream.schema(table.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        n_files = len(table.read(self.spark, input_dir).inputFiles())
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
+        if paced:
+            share = MAX_FILES_PER_BATCH if self.every else math.ceil(n_files / BACKLOG_BATCHES)
+            reader.option("maxFilesPerTrigger", min(share or 1, MAX_FILES_PER_BATCH))
+        folder, name = Folder(self.spark, input_dir), table.file_name
+        # A stream follows a folder or a pattern, so a single file is spelled as a pattern.
+        return reader.parquet(folder / (name if folder.is_folder(name) else f"{{{name}}}"))
 
     def run(self, rows: DataFrame, changes_for: ChangesFor, output_mode: str = "append") -> None:
         """Commit ``changes_for(store, batch)`` for each batch of the stream ``rows``."""
@@ -58,10 +53,9 @@ class StreamJob:
         if self.every is None:
             writer.trigger(availableNow=True)
         else:
-            writer.trigger(processingTime=_duration(self.every))
+            writer.trigger(processingTime=f"{self.every // timedelta(milliseconds=1)} milliseconds")
         checkpoint = self.store.folder / f"checkpoints/{self.name}"
-        with _few_state_partitions_if_local(self.spark):
-            query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+        query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -87,46 +81,3 @@ class StreamJob:
             self.store.commit(*changes, marks={self.name: batch_no})
         finally:
             self.spark.catalog.dropGlobalTempView(view)
-
-    def _replay_copy(self, folder: Folder, table: Input) -> str:
-        copy, version = f"replays/{table.name}", fingerprint(self.spark, folder.path, [table])
-        if self.store.mark(copy) != version:
-            rows = table.read(self.spark, folder.path)
-            bytes_per_batch = folder.size(table.file_name) / BACKLOG_BATCHES
-            n_cores = self.spark.sparkContext.defaultParallelism
-            files_per_batch = min(math.ceil(bytes_per_batch / _REPLAY_FILE_BYTES), n_cores)
-            rows_per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * files_per_batch))
-            pieces = rows.write.option("maxRecordsPerFile", rows_per_file)
-            pieces.parquet(self.store.folder / copy, mode="append")
-            self.store.commit(marks={copy: version})
-        return self.store.folder / copy
-
-
-def with_event_time(
-    rows: DataFrame, utc_column: str, max_lateness: timedelta | None, name: str = "event_time"
-) -> DataFrame:
-    """Add a UTC column as the event time ``name``, with a watermark if lateness is bounded."""
-    timed = rows.withColumn(name, utc_instant(utc_column))
-    return timed if max_lateness is None else timed.withWatermark(name, _duration(max_lateness))
-
-
-@contextmanager
-def _few_state_partitions_if_local(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a stream with at most one partition per core.
-
-    Spark never merges the partitions of a stream's state, and saves each of them for every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured, n_cores = int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism
-    if not is_local(spark) or configured <= n_cores:
-        yield
-        return
-    spark.conf.set(setting, n_cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
-def _duration(length: timedelta) -> str:
-    return f"{length // timedelta(milliseconds=1)} milliseconds"

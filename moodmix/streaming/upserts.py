@@ -1,37 +1,50 @@
-"""Tables with one current row per key that a stream can update without rewriting them."""
+"""Tables that a stream can revise by appending only what changed."""
 
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moodmix.sources.store import Change, Store, Table
+from moodmix.sources.store import Change, Fold, Store, Table
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table to which each batch appends only the rows that it changed.
+    """A table to which each batch appends new versions of some rows.
 
-    ``resolve`` reduces any set of versions to one row per key, and is applied on reading. Once a
-    partition has gathered ``max_writes`` writes, the next batch folds them into one.
+    ``resolve`` reduces any set of versions to one row per key, in any number of steps. It is
+    applied on reading, and whenever the store merges earlier appends.
     """
 
     versions: Table
-    resolve: Callable[[DataFrame], DataFrame]
-    max_writes: int = 16
-
-    def read(self, store: Store) -> DataFrame:
-        """The current row of every key."""
-        return self.resolve(store.read(self.versions))
-
-    def upsert(self, store: Store, rows: DataFrame) -> list[Change]:
-        """The changes that take ``rows`` in."""
-        table = self.versions
-        crowded = [
-            partition
-            for partition, n_writes in store.writes_per_partition(table).items()
-            if n_writes >= self.max_writes
-        ]
-        if not crowded:
-            return [table.append(rows)]
-        return [table.replace(self.resolve(store.with_stored(table, rows, crowded)), crowded)]
+    resolve: Fold
+
+    def read(self, store: Store, partitions: Collection | None = None) -> DataFrame:
+        """The current row of every key in the given partitions, or in the whole table."""
+        return self.resolve(store.read(self.versions, partitions))
+
+    def upsert(self, rows: DataFrame) -> Change:
+        """The change that takes ``rows`` in."""
+        return self.versions.append(rows, fold=self.resolve)
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A table whose rows can be withdrawn: ``sign`` 1 enters a row and -1 cancels it."""
+
+    entries: Table
+
+    def read(self, store: Store, partitions: Collection | None = None) -> DataFrame:
+        """The rows that stand in the given partitions, or in the whole table."""
+        return _balance(store.read(self.entries, partitions)).drop("sign")
+
+    def revise(self, old: DataFrame, new: DataFrame) -> Change:
+        """The change that withdraws ``old`` and enters ``new``. A row in both is not written."""
+        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        return self.entries.append(_balance(signed), fold=_balance)
+
+
+def _balance(entries: DataFrame) -> DataFrame:
+    rows = entries.groupBy(*entries.drop("sign").columns)
+    return rows.agg(F.sum("sign").alias("sign")).where("sign != 0")

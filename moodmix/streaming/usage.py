@@ -6,22 +6,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmix.functions.clock import date_of, interval, utc_wall_clock
+from moodmix.functions.clock import date_of, dates_around, interval, start_of_hour
 from moodmix.operators import sessions
 from moodmix.operators.ranking import last_per_key
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import PAYLOADS_BY_SOURCE, SESSION_EVENTS
 from moodmix.sources.responses import read_calls
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.repeats import without_nearby_repeats
-from moodmix.streaming.runner import StreamJob, with_event_time
-from moodmix.streaming.upserts import KeyedTable
+from moodmix.streaming.runner import StreamJob
+from moodmix.streaming.upserts import KeyedTable, Ledger
 
 SCREENS = KeyedTable(
     Table("session_state"), lambda rows: last_per_key(rows, ["user_id"], sessions.EVENT_ORDER)
 )
-VISITS = Table("app_visits", "last_date")
-OUTAGE_ALERTS = Table("outage_alerts")
+SEEN_EVENTS = Table("seen_events", "event_date")
+VISITS = Ledger(Table("app_visits", "shelf"))
+SEEN_CALLS = Table("seen_calls", "fetch_date")
+HOURLY_CALLS = Table("hourly_calls", "fetch_date")
+OUTAGE_ALERTS = Table("outage_alerts", "fetch_date")
+
+# A visit is shelved under its first date. The rare one that lasts longer than this is shelved
+# apart, so that an event finds all visits near it on a few shelves.
+_LONG_VISIT = timedelta(days=1)
+_LONG_SHELF = "long"
 
 
 def stream_session_state(
@@ -38,7 +45,7 @@ def stream_session_state(
     """
     job = StreamJob(spark, "stream_session_state", output_dir, every)
     screens = sessions.current_screens(job.open(input_dir, SESSION_EVENTS))
-    job.run(screens, SCREENS.upsert, "update")
+    job.run(screens, lambda store, changed: [SCREENS.upsert(changed)], "update")
     return SCREENS.read(job.store).withColumn("preview", F.array_join("preview", "\n"))
 
 
@@ -48,7 +55,6 @@ def stream_app_visits(
     output_dir: str | None = None,
     *,
     gap: timedelta = sessions.VISIT_GAP,
-    max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Follow the app's events and cut each user's into visits at pauses longer than ``gap``.
@@ -59,10 +65,8 @@ def stream_app_visits(
     """
     job = StreamJob(spark, "stream_app_visits", output_dir, every)
     events = job.open(input_dir, SESSION_EVENTS).drop("weather", "summary", "preview")
-    timed = with_event_time(without_nearby_repeats(events, ["event_id"]), "event_ts", max_lateness)
-    arrived = sessions.single_event_visits(timed.dropDuplicates(["event_id", "event_time"]))
-    job.run(arrived, partial(_extend_visits, gap=gap))
-    return job.store.read(VISITS).drop("last_date")
+    job.run(events.where("user_id IS NOT NULL"), partial(_extend_visits, gap=gap))
+    return VISITS.read(job.store).drop("shelf")
 
 
 def stream_outage_alerts(
@@ -71,45 +75,62 @@ def stream_outage_alerts(
     output_dir: str | None = None,
     *,
     min_failures: int = 2,
-    max_lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Raise an alert for each hour in which the weather or the music service mostly failed.
 
-    There are only two counts per hour, so each batch publishes the whole list anew. Late calls can
-    thus raise an alert or withdraw one.
+    There are only two counts per hour, so each batch publishes the dates of its calls anew. Late
+    calls can thus raise an alert or withdraw one.
     """
     job = StreamJob(spark, "stream_outage_alerts", output_dir, every)
     payloads = {source: job.open(input_dir, table) for source, table in PAYLOADS_BY_SOURCE.items()}
-    alerts = outage_alerts(read_calls(payloads), min_failures, max_lateness)
-    job.run(alerts, lambda store, current: [OUTAGE_ALERTS.replace(current)], "complete")
-    return job.store.read(OUTAGE_ALERTS)
-
-
-def outage_alerts(calls: DataFrame, min_failures: int, max_lateness: timedelta | None) -> DataFrame:
-    """A stream of the hours in which over half of a service's calls, and enough of them, failed."""
-    service = F.expr("if(source = 'weather', 'weather', 'music') AS service")
-    call = ["source", "payload_id"]
-    outcomes = without_nearby_repeats(calls.select(*call, "fetched_ts", "reason"), call)
-    return (
-        with_event_time(outcomes, "fetched_ts", max_lateness)
-        .dropDuplicates([*call, "event_time"])
-        .groupBy(service, F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("n_calls"), F.count("reason").alias("n_failed"))
-        .where(f"n_failed >= {int(min_failures)} AND n_failed * 2 > n_calls")
-        .withColumn("hour_start", utc_wall_clock("window.start"))
-        .select("service", "hour_start", "n_calls", "n_failed")
+    calls = read_calls(payloads).select("source", "payload_id", "fetched_ts", "reason")
+    job.run(calls, partial(_count_calls, min_failures=min_failures))
+    return job.store.read(OUTAGE_ALERTS).drop("fetch_date")
+
+
+def _count_calls(store: Store, calls: DataFrame, min_failures: int) -> list[Change]:
+    """Add the calls that are not yet known to the counts of their hours."""
+    call, hour = ["source", "payload_id"], ["service", "hour_start", "fetch_date"]
+    calls = materialize(calls.distinct().withColumn("fetch_date", date_of("fetched_ts")))
+    dates = SEEN_CALLS.partitions_of(calls)
+    new = materialize(store.without_stored(SEEN_CALLS, calls, *call, partitions=dates))
+    added = new.withColumn("hour_start", start_of_hour("fetched_ts")).selectExpr(
+        "if(source = 'weather', 'weather', 'music') AS service",
+        "hour_start",
+        "fetch_date",
+        "1L AS n_calls",
+        "bigint(reason IS NOT NULL) AS n_failed",
     )
-
-
-def _extend_visits(store: Store, arrived: DataFrame, gap: timedelta) -> list[Change]:
-    """Merge new events into the visits that end late enough to touch any of them."""
-    arrived = materialize(arrived.withColumn("last_date", date_of("last_ts")))
-    earliest = arrived.select((F.min("first_ts") - interval(gap)).cast("date")).first()[0]
-    stored_days = store.writes_per_partition(VISITS)
-    in_reach = [day for day in stored_days if earliest and day >= str(earliest)]
-    visits = sessions.merge_visits(store.with_stored(VISITS, arrived, in_reach), gap)
-    return [VISITS.replace(visits.withColumn("last_date", date_of("last_ts")), in_reach)]
+    totals = (F.sum(name).alias(name) for name in ("n_calls", "n_failed"))
+    hours = store.with_stored(HOURLY_CALLS, added, dates).groupBy(*hour).agg(*totals)
+    alerts = hours.where(f"n_failed >= {int(min_failures)} AND n_failed * 2 > n_calls")
+    return [
+        SEEN_CALLS.append(new.select(*call, "fetch_date")),
+        HOURLY_CALLS.replace(hours, dates),
+        OUTAGE_ALERTS.replace(alerts, dates),
+    ]
+
+
+def _extend_visits(store: Store, events: DataFrame, gap: timedelta) -> list[Change]:
+    """Merge new events into their users' visits nearby, and write only the visits that change."""
+    dated = events.distinct().withColumn("event_date", date_of("event_ts"))
+    new = materialize(store.without_stored(SEEN_EVENTS, dated, "event_id"))
+    arrived = _shelved(sessions.single_event_visits(new))
+    nearby = new.select(F.explode(dates_around("event_ts", _LONG_VISIT + gap, gap)).alias("shelf"))
+    shelves = [_LONG_SHELF, *VISITS.entries.partitions_of(nearby)]
+    old = arrived.limit(0)
+    if store.folders(VISITS.entries, shelves):
+        users = new.select("user_id").distinct()
+        old = materialize(VISITS.read(store, shelves).join(users, "user_id", "left_semi"))
+    merged = _shelved(sessions.merge_visits(arrived.unionByName(old), gap))
+    return [SEEN_EVENTS.append(new.select("event_id", "event_date")), VISITS.revise(old, merged)]
+
+
+def _shelved(visits: DataFrame) -> DataFrame:
+    is_long = F.col("last_ts") > F.col("first_ts") + interval(_LONG_VISIT)
+    first_date = date_of("first_ts").cast("string")
+    return visits.withColumn("shelf", F.when(is_long, _LONG_SHELF).otherwise(first_date))
 
 
 JOBS = (stream_session_state, stream_app_visits, stream_outage_alerts)

@@ -9,24 +9,34 @@ from moodmix.functions.clock import date_of
 from moodmix.functions.mood import classify_condition
 from moodmix.operators import weather
 from moodmix.operators.ranking import last_per_key
+from moodmix.plans.loading import parse_new, rejects_of
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, WEATHER_PAYLOADS
-from moodmix.sources.responses import WITH_HOURS, read_hourly_weather, read_rejected
+from moodmix.sources.responses import HOURLY_BODY, WITH_HOURS, read_hourly_weather
 from moodmix.sources.store import Change, Store, Table
 from moodmix.streaming.runner import StreamJob
-from moodmix.streaming.upserts import KeyedTable
+from moodmix.streaming.upserts import KeyedTable, Ledger
 
 
 def _newest_per_location(readings: DataFrame) -> DataFrame:
     return last_per_key(readings, ["location_id"], ["local_ts", *weather.READING_ORDER])
 
 
+def _newest_codes(readings: DataFrame) -> DataFrame:
+    hours = weather.latest_readings(readings, ["weather_code"])
+    return hours.withColumn("local_date", date_of("local_ts"))
+
+
 FORECAST_PROFILES = Table("forecast_profiles", "fetch_date", gathered_early=True)
-REJECTED_FORECASTS = Table("forecast_profiles_rejected", "fetch_date", gathered_early=True)
+REJECTED_FORECASTS = rejects_of(FORECAST_PROFILES)
 LIVE_BOARD = KeyedTable(Table("live_board"), _newest_per_location)
-HOURLY_CODES = Table("hourly_codes", "local_date")
-DAY_ENDS = Table("day_ends", "local_date")
-CONDITION_CHANGES = Table("condition_changes", "local_date")
+HOURLY_CODES = KeyedTable(Table("hourly_codes", "local_date"), _newest_codes)
+CODED_DATES = KeyedTable(
+    Table("coded_dates"), lambda rows: last_per_key(rows, ["location_id"], ["version"])
+)
+CONDITION_CHANGES = Ledger(Table("condition_changes", "local_date"))
+
+_DAY = ["location_id", "local_date"]
 
 
 def stream_mood_profiles(
@@ -67,7 +77,8 @@ def stream_live_weather(
     )
     shown = ("reading_id", "local_ts", "temperature", "wind_speed", "mood", "seed_genres")
     board = weather.mood_profile(weather.observe(_newest_per_location(usable)))
-    job.run(board.select("location_id", *shown, "fetched_ts"), LIVE_BOARD.upsert, "update")
+    board = board.select("location_id", *shown, "fetched_ts")
+    job.run(board, lambda store, changed: [LIVE_BOARD.upsert(changed)], "update")
     return LIVE_BOARD.read(job.store).drop("fetched_ts")
 
 
@@ -87,17 +98,15 @@ def stream_condition_changes(
     codes = job.open(input_dir, READINGS).select(
         *weather.HOUR_KEY, *weather.READING_ORDER, "weather_code"
     )
-    job.run(_with_local_date(codes), _revise_changes)
-    return job.store.read(CONDITION_CHANGES).drop("local_date")
+    job.run(codes, _revise_changes)
+    return CONDITION_CHANGES.read(job.store).drop("local_date")
 
 
 def _add_profiles(store: Store, payloads: DataFrame) -> list[Change]:
-    dated = payloads.dropDuplicates(["payload_id"]).withColumn("fetch_date", date_of("fetched_ts"))
-    dated = materialize(FORECAST_PROFILES.gather(dated))
-    hours = read_hourly_weather(store.without_stored(FORECAST_PROFILES, dated, "payload_id"))
-    profiles = weather.profile_hours(hours.where("forecast_ts IS NOT NULL"), "forecast_ts")
+    good, rejected = parse_new(store, FORECAST_PROFILES, payloads, HOURLY_BODY)
+    hours = read_hourly_weather(good).where("forecast_ts IS NOT NULL")
+    profiles = weather.profile_hours(hours, "forecast_ts")
     columns = ("payload_id", "position", "location_id", "forecast_ts", *weather.PROFILE_COLUMNS)
-    rejected = store.without_stored(REJECTED_FORECASTS, read_rejected(dated), "payload_id")
     return [
         FORECAST_PROFILES.append(profiles.select(*columns, "fetch_date")),
         REJECTED_FORECASTS.append(rejected),
@@ -105,40 +114,61 @@ def _add_profiles(store: Store, payloads: DataFrame) -> list[Change]:
 
 
 def _revise_changes(store: Store, readings: DataFrame) -> list[Change]:
-    """Merge readings into their dates, and work the changes out again from the earliest of those.
+    """Work out the changes around the days that readings touch, before and after they count.
 
-    Older dates are not read. All that matters of them is each location's last coded hour, and that
-    is among the ``DAY_ENDS``.
+    Only the difference is written. Besides those days, a location's nearest other days with a code
+    are read, however far away; ``CODED_DATES`` tells which they are.
     """
-    touched = [str(day) for day in HOURLY_CODES.partitions_of(readings)]
-    untouched = store.writes_per_partition(HOURLY_CODES).keys() - touched
-    later = {day for day in untouched if touched and day > touched[0]}
-    versions = store.with_stored(HOURLY_CODES, readings, touched)
-    merged = materialize(_with_local_date(weather.latest_readings(versions, ["weather_code"])))
-    is_coded = "weather_code IS NOT NULL"
-    day_ends = last_per_key(merged.where(is_coded), ["location_id", "local_date"], ["local_ts"])
-
-    hours = store.with_stored(HOURLY_CODES, merged, later).where(is_coded)
-    if earlier := untouched - later:
-        hours = hours.unionByName(
-            last_per_key(store.read(DAY_ENDS, earlier), ["location_id"], ["local_ts"])
-        )
+
+    def stored_hours(days: DataFrame) -> DataFrame:
+        dates = HOURLY_CODES.versions.partitions_of(days)
+        versions = store.with_stored(HOURLY_CODES.versions, arrived.limit(0), dates)
+        return materialize(_newest_codes(versions.join(days, _DAY, "left_semi")))
+
+    arrived = materialize(_newest_codes(readings))
+    before = stored_hours(arrived.select(*_DAY).distinct())
+    after = materialize(_newest_codes(arrived.unionByName(before)))
+    calendars = materialize(_calendars(store, after))
+    beside = stored_hours(calendars.selectExpr("location_id", "explode(nearest) AS local_date"))
+    updated = calendars.where("has_changed").select("location_id", "version", "dates")
     return [
-        HOURLY_CODES.replace(merged, touched),
-        DAY_ENDS.replace(day_ends, touched),
-        CONDITION_CHANGES.replace(_turns(hours), [*touched, *later]),
+        HOURLY_CODES.upsert(arrived),
+        CODED_DATES.upsert(updated),
+        CONDITION_CHANGES.revise(*(_turns(hours.unionByName(beside)) for hours in (before, after))),
     ]
 
 
-def _with_local_date(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("local_date", date_of("local_ts"))
+def _calendars(store: Store, hours: DataFrame) -> DataFrame:
+    """Each location's coded ``dates`` after the days of ``hours``, and the ``nearest`` others."""
+    touched = hours.groupBy("location_id").agg(
+        F.collect_set("local_date").alias("touched"),
+        F.expr("collect_set(local_date) FILTER (WHERE weather_code IS NOT NULL) AS coded"),
+    )
+    known = touched.selectExpr("location_id", "0L AS version", "coded AS dates").limit(0)
+    if store.has(CODED_DATES.versions):
+        known = CODED_DATES.read(store)
+    either_side = """day -> array(array_max(filter(others, other -> other < day)),
+                                  array_min(filter(others, other -> other > day)))"""
+    return (
+        touched.join(known, "location_id", "left")
+        .withColumn("others", F.expr("array_except(coalesce(dates, array()), touched)"))
+        .withColumn("updated", F.expr("sort_array(concat(others, coded))"))
+        .selectExpr(
+            "location_id",
+            "coalesce(version + 1, 0) AS version",
+            "updated IS DISTINCT FROM dates AS has_changed",
+            "updated AS dates",
+            f"array_except(flatten(transform(touched, {either_side})), array(NULL)) AS nearest",
+        )
+    )
 
 
-def _turns(coded_hours: DataFrame) -> DataFrame:
-    """The hours whose condition differs from the one before. A location has one row per hour."""
+def _turns(hours: DataFrame) -> DataFrame:
+    """The coded hours whose condition differs from the last. A location has one row per hour."""
     timeline = Window.partitionBy("location_id").orderBy("local_ts")
     return (
-        coded_hours.withColumn("condition", classify_condition())
+        hours.where("weather_code IS NOT NULL")
+        .withColumn("condition", classify_condition())
         .select(
             *weather.HOUR_KEY,
             "condition",

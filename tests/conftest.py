@@ -5,7 +5,7 @@ import pytest
 
 from moodmix.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import deliver, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +32,28 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Ten times as much."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A small input that is crowded with ties, nulls, copies and edge cases."""
     return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def delivered_dir(tmp_path_factory):
+    """The rows of ``awkward_dir`` as three files per table, each with some from any time."""
+    folder = tmp_path_factory.mktemp("delivered")
+    for table, rows in awkward_tables().items():
+        for start in range(3):
+            deliver(folder, table, rows[::-1][start::3])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All ten inputs without a single row."""

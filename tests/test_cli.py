@@ -25,7 +25,9 @@ def test_options_take_the_types_of_the_job():
     horizon = parse(["forecast_horizon", "--input", "in", "--as-of", "2025-01-02", "--days", "3"])
     assert (horizon.as_of, horizon.days) == (date(2025, 1, 2), 3)
     visits = parse(["stream_app_visits", "--input", "in", "--every", "1.5"])
-    assert (visits.every, visits.max_lateness) == (timedelta(seconds=1.5), None)
+    assert visits.every == timedelta(seconds=1.5)
+    trial = parse(["apply_mood_table", "--input", "in", "--moods", '{"Neutral": "pop"}'])
+    assert trial.moods == {"Neutral": "pop"}
 
 
 def test_results_are_stored_in_the_output_folder(spark, awkward_dir, output_dir, capsys):

@@ -1,14 +1,18 @@
 """The physical plans have the shape that the jobs rely on at scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from moodmix.operators import search as search_operators
 from moodmix.operators import weather as weather_operators
 from moodmix.operators.joins import lookup, reusable
-from moodmix.plans import forecasts, search, weather
+from moodmix.plans import forecasts, loading, search, weather
 from moodmix.plans.weather_sql import CURRENT_CONDITIONS
 from moodmix.scratch import materialize
-from moodmix.sources.inputs import READINGS, REQUESTS
-from tests.support import assert_same_rows, plan_of, run_sql, with_settings
+from moodmix.sources.inputs import READINGS, REQUESTS, SEARCH_PAYLOADS
+from moodmix.sources.responses import SEARCH_BODY, read_search_hits
+from moodmix.sources.store import Store
+from tests.support import assert_same_rows, plan_of, run_sql, tuples, with_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -18,19 +22,47 @@ def test_profiling_needs_no_shuffle_and_no_python(spark, sample_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_rankings_are_cut_before_their_shuffle(spark, awkward_dir):
+@pytest.mark.parametrize("data", ["awkward_dir", "larger_dir"])
+def test_rankings_are_cut_before_their_shuffle(request, spark, data):
     for job in (weather.latest_readings, search.top_hits_per_genre):
-        plan = plan_of(job(spark, awkward_dir))
+        plan = plan_of(job(spark, request.getfixturevalue(data)))
         assert plan.count("Exchange") == 1
         below_the_shuffle = plan.partition("Exchange")[2]
         assert "WindowGroupLimit" in below_the_shuffle and "Partial" in below_the_shuffle
 
 
-def test_filters_and_columns_reach_the_scan_and_bodies_are_parsed_once(spark, sample_dir):
-    plan = plan_of(forecasts.hourly_forecast_for_date(spark, sample_dir), "formatted")
+def test_filters_and_columns_reach_the_scan_and_bodies_are_parsed_once(spark, larger_dir):
+    plan = plan_of(forecasts.hourly_forecast_for_date(spark, larger_dir), "formatted")
     assert "EqualTo(kind,hourly)" in plan and "request_id" not in plan
     assert plan.count("StructField(temperature_2m") == 1
-    assert "visibility" not in plan_of(weather.daily_summary(spark, sample_dir), "formatted")
+    assert "visibility" not in plan_of(weather.daily_summary(spark, larger_dir), "formatted")
+
+
+def test_loading_parses_a_body_once_and_skips_known_ones(spark, awkward_dir, output_dir):
+    hits = loading.load_search_hits(spark, awkward_dir, output_dir)
+    store, payloads = Store(spark, output_dir), SEARCH_PAYLOADS.read(spark, awkward_dir)
+    good, rejected = loading.parse_new(store, loading.SEARCH_HITS, payloads, SEARCH_BODY)
+    assert "from_json" not in plan_of(read_search_hits(good)) + plan_of(rejected)
+    assert rejected.isEmpty() and good.join(hits, "payload_id").isEmpty()
+
+
+def test_candidates_for_a_draw_are_found_without_numbering_them(spark, awkward_dir):
+    hits = read_search_hits(SEARCH_PAYLOADS.read_distinct(spark, awkward_dir))
+    uris = search_operators.top_up_uris(hits)
+    assert "Window" not in plan_of(uris)
+    assert_same_rows(uris, search_operators.top_up_candidates(hits).select(*uris.columns))
+
+
+def test_only_thin_pools_are_widened(spark, awkward_dir, monkeypatch):
+    def watch(pools, *others, widen=search_operators._widen):
+        widened.extend(tuples(pools))
+        return widen(pools, *others)
+
+    widened = []
+    monkeypatch.setattr(search_operators, "_widen", watch)
+    pools = search.widen_underfilled_pools(spark, awkward_dir).collect()
+    thin = sorted(pool[:2] for pool in pools if pool.n_rounds or not pool.is_filled)
+    assert widened == thin and 0 < len(thin) < len(pools)
 
 
 def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark):

@@ -13,8 +13,7 @@ from moodmix.plans.search import search_tracks_for_mood
 from moodmix.sources.inputs import TRACKS
 from moodmix.sources.store import Store
 from moodmix.streaming.requests import stream_playlists
-from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, deliver, run_sql, stopping_after, tuples
+from tests.support import assert_same_rows, run_sql, stopping_after, tuples
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +56,14 @@ def assert_answers(result, store, answers):
     created = [row[1:] for row in tuples(answers, "status", *header) if row[0] == "created"]
     assert tuples(store.read(HEADERS).where("is_public"), *header) == created
     items = [row for row in tuples(result, "request_id", "position", "uri") if row[1] > 0]
-    assert tuples(store.read(ITEMS)) == items
+    assert tuples(store.read(ITEMS), "request_id", "position", "uri") == items
+
+
+def assert_previews(store, input_dir):
+    items = store.read(ITEMS).where("position <= 6").drop("request_date")
+    tracks = TRACKS.read(store.spark, input_dir)
+    expected = tuples(track_previews(items.toDF("playlist_id", "place", "uri"), tracks))
+    assert expected and tuples(store.read(PREVIEWS).drop("request_date")) == expected
 
 
 def assert_even(counts, n_cells):
@@ -84,33 +90,41 @@ def test_playlists_come_from_other_pools(spark, awkward_dir, output_dir, job, an
     assert_answers(result, Store(spark, output_dir), run_sql(answers, awkward_dir))
 
 
-def test_summaries_and_previews_belong_to_the_stored_playlists(spark, generated, awkward_dir):
+def test_summaries_and_previews_belong_to_the_stored_playlists(generated, awkward_dir):
     _, store = generated
     summaries = run_sql(playlists_sql.PROFILE_SUMMARY, awkward_dir)
     assert set(tuples(store.read(HEADERS), *summaries.column_names)) <= set(tuples(summaries))
-    heads = store.read(ITEMS).where("position <= 6").toDF("playlist_id", "place", "uri")
-    previews = track_previews(heads, TRACKS.read(spark, awkward_dir))
-    assert tuples(store.read(PREVIEWS)) == tuples(previews)
+    assert_previews(store, awkward_dir)
+
+
+def test_playlists_chosen_by_sound_have_previews_too(spark, awkward_dir, output_dir):
+    playlists.generate_playlists_by_sound(spark, awkward_dir, output_dir)
+    assert_previews(Store(spark, output_dir), awkward_dir)
+
+
+def test_reading_one_day_opens_only_that_day(generated):
+    _, store = generated
+    day, *other_days = HEADERS.partitions_of(store.read(HEADERS))
+    for table in (OUTCOMES, HEADERS, ITEMS, PREVIEWS):
+        files = store.read(table, [day]).inputFiles()
+        assert other_days and files and all(f"/request_date={day}/" in file for file in files)
 
 
-def test_a_rerun_on_reordered_and_split_input_leaves_the_same_playlists(spark, generated, tmp_path):
+def test_a_rerun_on_reordered_input_leaves_the_same_playlists(spark, generated, delivered_dir):
     result, store = generated
-    for table, rows in awkward_tables().items():
-        for start in range(3):
-            deliver(tmp_path, table, rows[::-1][start::3])
-    assert_same_rows(playlists.generate_playlists(spark, str(tmp_path), store.folder.path), result)
+    assert_same_rows(playlists.generate_playlists(spark, delivered_dir, store.folder.path), result)
     for table in (HEADERS, ITEMS):
         assert_same_rows(Store(spark, store.folder.path).read(table), store.read(table))
 
 
-def test_a_resumed_stream_leaves_the_tables_of_the_batch(spark, generated, awkward_dir, output_dir):
+def test_a_resumed_stream_leaves_the_batch_tables(spark, generated, delivered_dir, output_dir):
     with stopping_after(2):
-        stream_playlists(spark, awkward_dir, output_dir)
+        stream_playlists(spark, delivered_dir, output_dir)
     halfway = Store(spark, output_dir)
     promised = tuples(halfway.read(HEADERS), "request_id", "n_tracks")
     assert promised and promised == tuples(halfway.read(ITEMS).groupBy("request_id").count())
 
-    stream_playlists(spark, awkward_dir, output_dir)
+    stream_playlists(spark, delivered_dir, output_dir)
     for table in (OUTCOMES, HEADERS, ITEMS, PREVIEWS):
         assert_same_rows(Store(spark, output_dir).read(table), generated[1].read(table))
 

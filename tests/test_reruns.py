@@ -1,5 +1,6 @@
 """Batch jobs that keep tables can be stopped, resumed and repeated."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from moodmix.plans import catalog, forecasts, loading, profiles, refresh, saved
+from moodmix.plans import catalog, forecasts, loading, playlists, profiles, refresh, saved
 from moodmix.plans.loading_sql import REJECTED_PAYLOADS
 from moodmix.sources.inputs import (
     READINGS,
@@ -15,9 +16,11 @@ from moodmix.sources.inputs import (
     USER_PAYLOADS,
     WEATHER_PAYLOADS,
     InputError,
+    fingerprint,
 )
 from moodmix.sources.responses import WITH_HOURS
 from moodmix.sources.store import Store, Table
+from moodmix.streaming.weather import stream_live_weather
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -142,3 +145,30 @@ def test_a_refresh_writes_nothing_if_an_input_is_malformed(spark, tmp_path, outp
     with pytest.raises(InputError, match="weather_payloads is missing"):
         refresh.refresh_all_tables(spark, str(tmp_path), output_dir)
     assert not Path(output_dir).exists()
+
+
+@pytest.mark.parametrize(
+    "job", [profiles.mood_profiles, playlists.generate_playlists, stream_live_weather]
+)
+def test_a_malformed_input_leaves_the_earlier_tables_as_they_were(spark, tmp_path, output_dir, job):
+    input_dir = write_inputs(tmp_path / "input", awkward_tables())
+    job(spark, input_dir, output_dir)
+    published = sorted(Path(output_dir).rglob("*"))
+    readings = pq.read_table(path := Path(input_dir, READINGS.file_name))
+    without_wind = readings.drop_columns("wind_speed")
+    mistyped = without_wind.append_column("wind_speed", readings["wind_speed"].cast(pa.string()))
+    for malformed in (without_wind, mistyped):
+        pq.write_table(malformed, path)
+        with pytest.raises(InputError, match="wind_speed should be double"):
+            job(spark, input_dir, output_dir)
+    assert sorted(Path(output_dir).rglob("*")) == published
+
+
+def test_a_nested_file_that_changes_without_growing_changes_the_fingerprint(spark, tmp_path):
+    file = tmp_path / TRACKS.file_name / "day=1" / "part-0"
+    file.parent.mkdir(parents=True)
+    file.write_text("made up")
+    before = fingerprint(spark, str(tmp_path), [TRACKS])
+    assert fingerprint(spark, str(tmp_path), [TRACKS]) == before
+    os.utime(file, (1, 1))
+    assert fingerprint(spark, str(tmp_path), [TRACKS]) != before

@@ -20,6 +20,7 @@ BAD_BODIES = [
     *(None, "", " ", "null", "3", '"ok"', "[]", '[{"id": "a"}]', "<html></html>"),
     *('{"id": "a"', '{"id": "a",}', "{'id': 'a'}", '{"x": NaN}', '{"x": "line\nbreak"}'),
     *("{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"x": [1,}, "id": "a"}'),
+    *('{"id":"x"}],"closed":true} <html>', '{"id":"y"}],"z":[', '{"id":"y"}],"z":[{}', '{"x":[1'),
 ]
 RAGGED_HOURS = {
     "time": ["2024-01-05T00:00", "2024-01-05T01:00", "2024-02-01T02:00", None],
@@ -44,6 +45,12 @@ def test_a_good_body_is_exactly_one_json_object(spark):
     assert tuples(parse_bodies(payloads, responses.HOURLY_BODY), "payload_id", "reason") == expected
 
 
+def test_a_broken_body_signs_in_a_guest(spark):
+    rows = [{"http_status": 200, "body": body} for body in BAD_BODIES]
+    profiles = responses.read_user_profiles(frame(spark, USER_PAYLOADS, rows))
+    assert set(tuples(profiles, "account_id", "display_name")) == {(None, "Guest")}
+
+
 def test_ragged_hourly_arrays_pair_by_position(spark):
     payloads = answered(spark, WEATHER_PAYLOADS, {"hourly": RAGGED_HOURS})
     hours = responses.read_hourly_weather(payloads)
@@ -103,11 +110,12 @@ def test_an_absent_name_differs_from_a_null_one(spark):
 def test_an_hour_that_the_session_zone_skips_is_left_alone(spark):
     skipped = datetime(2024, 3, 10, 2, 30, 0, 1)
     times = frame(spark, WEATHER_PAYLOADS, [{"local_ts": skipped, "body": "2024-03-10T02:30"}])
-    row = times.withColumn("instant", clock.utc_instant("local_ts")).select(
+    row = times.select(
         clock.start_of_hour("local_ts"),
         clock.parse_minute("body"),
-        clock.utc_wall_clock("instant"),
+        clock.dates_around("local_ts", timedelta(hours=3), timedelta(hours=21)),
         clock.slot_number("local_ts", timedelta(minutes=10)),
     )
     slot = (skipped - datetime.min) // timedelta(minutes=10)
-    assert tuples(row) == [(datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 2, 30), skipped, slot)]
+    dates = [date(2024, 3, 9), date(2024, 3, 10)]
+    assert tuples(row) == [(datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 2, 30), dates, slot)]

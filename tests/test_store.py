@@ -7,7 +7,7 @@ import pytest
 from moodmix.operators.ranking import last_per_key
 from moodmix.scratch import shared_folder
 from moodmix.sources.store import Store, Table
-from moodmix.streaming.upserts import KeyedTable
+from moodmix.streaming.upserts import KeyedTable, Ledger
 from tests.support import stopping_after, tuples
 
 PLAIN = Table("plain")
@@ -70,14 +70,34 @@ def test_replaced_files_stay_readable_and_are_listed_as_stale(spark, output_dir)
     assert store.stale_folders() == [f"file:{output_dir}/plain/{replaced}"]
 
 
+def test_fifty_appends_leave_few_folders_and_all_rows(spark, output_dir):
+    for number in range(50):
+        store = Store(spark, output_dir)
+        assert store.mark("last") == (number - 1 if number else None)
+        batch = spark.sql(f"VALUES (1, {number}), ({2 + number % 2}, {number}) AS t(day, value)")
+        store.commit(BY_DAY.append(batch), marks={"last": number})
+    assert all(len(store.folders(BY_DAY, [day])) <= 8 for day in (1, 2, 3))
+    expected = [(day, number) for number in range(50) for day in (1, 2 + number % 2)]
+    assert tuples(store.read(BY_DAY)) == sorted(expected)
+
+
 @pytest.mark.parametrize("table", [PLAIN, BY_DAY])
-def test_a_keyed_table_folds_its_writes_without_changing_its_rows(spark, output_dir, table):
-    keyed = KeyedTable(table, lambda versions: last_per_key(versions, ["day"], ["value"]), 2)
+def test_a_keyed_table_sheds_old_versions_as_it_is_merged(spark, output_dir, monkeypatch, table):
+    monkeypatch.setattr("moodmix.sources.store.WRITES_PER_MERGE", 2)
+    keyed = KeyedTable(table, lambda versions: last_per_key(versions, ["day"], ["value"]))
     store = Store(spark, output_dir)
-    for batch in ([(1, 1), (2, 1)], [(1, 5)], [(1, 3), (3, 1)], [(2, 2)]):
-        store.commit(*keyed.upsert(store, rows(spark, *batch)))
-        assert max(store.writes_per_partition(table).values()) <= 2
+    for batch in ([(1, 1), (2, 1)], [(1, 5)], [(1, 3), (3, 1)], [(1, 4)], [(1, 2)], [(2, 2)]):
+        store.commit(keyed.upsert(rows(spark, *batch)))
     assert tuples(keyed.read(store)) == [(1, 5), (2, 2), (3, 1)]
+    assert tuples(store.read(table).where("day = 1")) == [(1, 2), (1, 5)]
+
+
+def test_a_withdrawal_outlives_a_merge_that_lacks_its_row(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("moodmix.sources.store.WRITES_PER_MERGE", 2)
+    ledger, store = Ledger(BY_DAY), Store(spark, output_dir)
+    for old, new in [([], [1]), ([], [2]), ([1, 2], [2, 3]), ([3], [4]), ([], [3])]:
+        store.commit(ledger.revise(*(rows(spark, *((1, n) for n in side)) for side in (old, new))))
+    assert tuples(ledger.read(store)) == [(1, 2), (1, 3), (1, 4)]
 
 
 def test_a_cluster_must_name_its_shared_folder():

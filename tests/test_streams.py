@@ -4,41 +4,67 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from moodmix.plans.playlist_tables import OUTCOMES
 from moodmix.sources import inputs
-from moodmix.sources.recent import RecentFiles
 from moodmix.sources.store import Store
 from moodmix.streaming import landing, requests, usage, weather
-from moodmix.streaming.repeats import without_nearby_repeats
 from tests.support import (
+    ALL_INPUTS,
     assert_same_rows,
     deliver,
     run_sql,
     sql_for,
     stopping_after,
     tuples,
-    write_inputs,
 )
 
 NOON = datetime(2024, 10, 27, 12)
-BOUNDED = {"max_lateness": timedelta(days=3)}
+WITH_STATE = [weather.stream_live_weather, usage.stream_session_state]
 
 
 def at(**offset):
     return NOON + timedelta(**offset)
 
 
-@pytest.mark.parametrize(
-    "job", [weather.stream_mood_profiles, requests.stream_request_demand, usage.stream_app_visits]
-)
-def test_a_stream_stopped_in_a_batch_resumes_to_the_same_table(spark, awkward_dir, output_dir, job):
+@contextmanager
+def running(spark, job, input_dir, output_dir):
+    """Keep a stream running. Yields a function that returns its store once a condition holds."""
+
+    def once(condition):
+        deadline = time.monotonic() + 120
+        while not condition(store := Store(spark, output_dir)):
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.2)
+        return store
+
+    with ThreadPoolExecutor() as pool:
+        every = timedelta(milliseconds=200)
+        stream = pool.submit(job, spark, str(input_dir), output_dir, every=every)
+        try:
+            yield once
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def rows_written(output_dir):
+    return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("job", [*weather.JOBS, *requests.JOBS[1:], *usage.JOBS])
+def test_a_stopped_stream_resumes_to_the_same_table(spark, delivered_dir, output_dir, job):
     with stopping_after(2):
-        job(spark, awkward_dir, output_dir)
-    assert_same_rows(job(spark, awkward_dir, output_dir), run_sql(sql_for(job), awkward_dir))
+        job(spark, delivered_dir, output_dir)
+    assert_same_rows(job(spark, delivered_dir, output_dir), run_sql(sql_for(job), delivered_dir))
     assert Store(spark, output_dir).mark(job.__name__) == 2
+    assert Path(output_dir, "checkpoints", job.__name__, "state").exists() == (job in WITH_STATE)
 
 
 def test_a_batch_committed_just_before_a_stop_counts_once(spark, tmp_path, output_dir, monkeypatch):
@@ -63,12 +89,40 @@ def test_tables_without_their_checkpoint_are_not_written_to_again(spark, awkward
         usage.stream_app_visits(spark, awkward_dir, output_dir)
 
 
-def test_a_single_file_that_has_grown_is_replayed_without_doubling(spark, tmp_path, output_dir):
-    events = [{"event_id": number, "user_id": 1, "event_ts": NOON} for number in range(2)]
-    for n_events in (1, 2):
-        input_dir = write_inputs(tmp_path / "input", {inputs.SESSION_EVENTS: events[:n_events]})
+def test_one_late_event_among_many_users_writes_only_a_few_rows(spark, tmp_path, output_dir):
+    times = [(user, at(days=day)) for day in range(14) for user in range(500)]
+    events = [{"event_id": n, "user_id": u, "event_ts": ts} for n, (u, ts) in enumerate(times)]
+    usage.stream_app_visits(spark, deliver(tmp_path, inputs.SESSION_EVENTS, events), output_dir)
+    before = rows_written(output_dir)
+    late = {"event_id": -1, "user_id": 7, "event_ts": at(days=1, minutes=-5)}
+    input_dir = deliver(tmp_path, inputs.SESSION_EVENTS, [late])
+    visits = usage.stream_app_visits(spark, input_dir, output_dir)
+    assert rows_written(output_dir) - before == 3
+    assert_same_rows(visits, run_sql(sql_for(usage.stream_app_visits), input_dir))
+
+
+def test_one_correction_among_many_locations_writes_only_a_few_rows(spark, tmp_path, output_dir):
+    readings = [
+        {"reading_id": 500 * day + place, "location_id": place, "weather_code": 61 * (day % 2)}
+        | dict.fromkeys(["local_ts", "fetched_ts"], at(days=day))
+        for day in range(14)
+        for place in range(500)
+    ]
+    job = weather.stream_condition_changes
+    job(spark, deliver(tmp_path, inputs.READINGS, readings), output_dir)
+    before = rows_written(output_dir)
+    late = readings[507] | {"reading_id": -1, "fetched_ts": at(days=31), "weather_code": 71}
+    changes = job(spark, deliver(tmp_path, inputs.READINGS, [late]), output_dir)
+    assert rows_written(output_dir) - before == 5
+    assert_same_rows(changes, run_sql(sql_for(job), str(tmp_path)))
+
+
+def test_a_visit_of_many_days_is_found_by_an_event_in_its_middle(spark, tmp_path, output_dir):
+    for minutes in (range(0, 30 * 1440, 30), [15 * 1440 + 1], [0, -30]):
+        events = [{"event_id": n, "user_id": 1, "event_ts": at(minutes=n)} for n in minutes]
+        input_dir = deliver(tmp_path, inputs.SESSION_EVENTS, events)
         visits = usage.stream_app_visits(spark, input_dir, output_dir)
-        assert tuples(visits, "n_events") == [(n_events,)]
+    assert tuples(visits, "first_ts", "n_events") == [(at(minutes=-30), 1442)]
 
 
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path, output_dir):
@@ -104,70 +158,75 @@ def test_a_correction_moves_a_change_to_a_date_that_it_does_not_touch(spark, tmp
     assert arrive(3, {6: 0}) == []
 
 
-def test_late_successes_withdraw_an_outage_alert(spark, tmp_path, output_dir):
-    def arrive(status, *tables):
+def test_successes_that_come_a_month_late_withdraw_an_outage_alert(spark, tmp_path, output_dir):
+    def arrive(status, moment, *tables):
         for table in inputs.PAYLOADS_BY_SOURCE.values():
-            call = {"payload_id": status, "fetched_ts": NOON, "http_status": status, "body": "{}"}
+            call = {"payload_id": status, "fetched_ts": moment, "http_status": status, "body": "{}"}
             deliver(tmp_path, table, [call, call] if table in tables else [])
         return tuples(usage.stream_outage_alerts(spark, str(tmp_path), output_dir))
 
-    assert arrive(500, inputs.USER_PAYLOADS, inputs.TRACK_PAYLOADS) == [("music", NOON, 2, 2)]
-    assert arrive(200, inputs.USER_PAYLOADS, inputs.SEARCH_PAYLOADS) == []
+    alerts = [("music", NOON, 2, 2)]
+    assert arrive(500, NOON, inputs.USER_PAYLOADS, inputs.TRACK_PAYLOADS) == alerts
+    assert arrive(201, at(days=30), inputs.USER_PAYLOADS) == alerts
+    assert arrive(200, NOON, inputs.USER_PAYLOADS, inputs.SEARCH_PAYLOADS) == []
 
 
-def test_a_request_is_offline_until_its_response_arrives(spark, tmp_path, output_dir):
+def test_a_request_and_its_response_meet_if_either_is_a_month_late(spark, tmp_path, output_dir):
     hourly = {"temperature_2m": [1.0] * 24, "wind_speed_10m": [2.0] * 24, "weather_code": [71] * 24}
-
-    def arrive(request_id, answers):
-        response = {
-            "payload_id": 10 * answers,
-            "kind": "current",
-            "request_id": answers,
-            "local_ts": NOON,
-            "fetched_ts": at(seconds=60),
-            "http_status": 200,
-            "body": json.dumps({"hourly": hourly}),
-        }
-        deliver(tmp_path, inputs.REQUESTS, [{"request_id": request_id, "requested_ts": NOON}])
-        input_dir = deliver(tmp_path, inputs.WEATHER_PAYLOADS, [response])
-        matched = requests.stream_request_weather(spark, input_dir, output_dir, **BOUNDED)
+    asked_at = {1: at(hours=12, seconds=-1), 2: at(hours=12, seconds=-1), 3: at(days=30)}
+
+    def arrive(request_ids, answered_ids):
+        asked = [{"request_id": n, "requested_ts": asked_at[n]} for n in request_ids]
+        answered = [
+            {"request_id": n, "fetched_ts": asked_at[n] + timedelta(minutes=1)}
+            | {"payload_id": 10 * n, "kind": "current", "local_ts": NOON, "http_status": 200}
+            | {"body": json.dumps({"hourly": hourly})}
+            for n in answered_ids
+        ]
+        deliver(tmp_path, inputs.REQUESTS, asked)
+        input_dir = deliver(tmp_path, inputs.WEATHER_PAYLOADS, answered)
+        matched = requests.stream_request_weather(spark, input_dir, output_dir)
         return tuples(matched, "request_id", "payload_id", "condition")
 
-    assert arrive(1, answers=2) == [(1, None, "Neutral")]
-    assert arrive(2, answers=1) == [(1, 10, "Snow"), (2, 20, "Snow")]
+    assert arrive([1, 3], [2, 3]) == [(1, None, "Neutral"), (3, 30, "Snow")]
+    assert arrive([2, 3], [1]) == [(1, 10, "Snow"), (2, 20, "Snow"), (3, 30, "Snow")]
 
 
-def test_a_bound_on_lateness_drops_only_what_is_later_than_it(spark, tmp_path, output_dir):
-    for days in ([0], [-1, -5]):
-        rows = [{"request_id": day, "user_id": 1, "requested_ts": at(days=day)} for day in days]
+def test_requests_that_come_a_month_late_count_once(spark, tmp_path, output_dir):
+    for days_by_id in ({1: 0, 2: 30}, {1: 0, 3: 0}):
+        rows = [
+            {"request_id": request_id, "user_id": 1, "requested_ts": at(days=day)}
+            for request_id, day in days_by_id.items()
+        ]
         input_dir = deliver(tmp_path, inputs.REQUESTS, rows)
-        counts = requests.stream_request_demand(spark, input_dir, output_dir, **BOUNDED)
-    starts = [at(days=day, minutes=-back) for day in (-1, 0) for back in (45, 30, 15, 0)]
-    assert tuples(counts) == [(start, "AT", 1, 1) for start in starts]
-
+        counts = requests.stream_request_demand(spark, input_dir, output_dir)
+    assert tuples(counts) == [
+        (at(days=day, minutes=-back), "AT", n_requests, 1)
+        for day, n_requests in [(0, 2), (30, 1)]
+        for back in (45, 30, 15, 0)
+    ]
 
-def test_a_much_repeated_key_leaves_each_task_once(spark):
-    rows = spark.range(3000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
-    kept = tuples(without_nearby_repeats(rows, ["key"]))
-    assert kept == [(key,) for key in range(3000) if key % 3] + [(None,)] * 3
 
+def test_readings_that_land_with_an_old_time_still_set_the_mood(spark, tmp_path, output_dir):
+    def arrive(number, code):
+        hour = {"location_id": 1, "local_ts": at(hours=number)}
+        measures = {"temperature": 1.0, "wind_speed": 2.0, "weather_code": code}
+        deliver(tmp_path / "staged", inputs.READINGS, [{"reading_id": number, **hour, **measures}])
+        (staged,) = (tmp_path / "staged").rglob("part-*")
+        os.utime(staged, (time.time() - timedelta(days=30 * number).total_seconds(),) * 2)
+        staged.rename(tmp_path / inputs.READINGS.file_name / f"staged-{number}.parquet")
+        deliver(tmp_path, inputs.REQUESTS, [{"request_id": number, "requested_ts": NOON, **hour}])
 
-def test_files_that_are_too_old_to_matter_are_not_even_opened(spark, tmp_path):
-    def land(number, *days):
-        rows = [{"reading_id": number, "local_ts": at(days=day)} for day in days]
-        deliver(tmp_path, inputs.READINGS, rows)
-        return tmp_path / inputs.READINGS.file_name / f"part-{number}.parquet"
+    def moods(store):
+        return tuples(store.read(OUTCOMES), "request_id", "mood") if store.has(OUTCOMES) else []
 
-    files = [land(0, 0), land(1, 1, 2), land(2, 0, 3)]
-    for age, file in enumerate(files):
-        os.utime(file, (age, age))
-    recent = RecentFiles(spark, str(tmp_path), inputs.READINGS, "local_ts")
-    # Corrupted on purpose: opening it would now fail.
-    files[0].write_text("not Parquet")
-    os.utime(files[0], (0, 0))
-    land(3, 2)
-    assert set(tuples(recent.read_from(at(days=2).date()), "reading_id")) == {(1,), (2,), (3,)}
-    assert set(tuples(recent.read_from(at(days=9).date()), "reading_id")) == {(2,), (3,)}
+    for table in ALL_INPUTS:
+        (tmp_path / table.file_name).mkdir()
+    arrive(0, 61)
+    with running(spark, requests.stream_playlists, tmp_path, output_dir) as once:
+        assert moods(once(moods)) == [(0, "Rain Day")]
+        arrive(1, 71)
+        assert moods(once(lambda store: moods(store)[1:])) == [(0, "Rain Day"), (1, "Snow Day")]
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
@@ -177,25 +236,14 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
         deliver(tmp_path, inputs.SESSION_EVENTS, [event])
 
     def screen_after(batch_no):
-        deadline = time.monotonic() + 120
-        while Store(spark, output_dir).mark("stream_session_state") != batch_no:
-            assert time.monotonic() < deadline and not running.done()
-            time.sleep(0.2)
-        return tuples(usage.SCREENS.read(Store(spark, output_dir)), "weather", "summary")
+        store = once(lambda store: store.mark("stream_session_state") == batch_no)
+        return tuples(usage.SCREENS.read(store), "weather", "summary")
 
     arrive(1, "create_ok")
-    with ThreadPoolExecutor() as pool:
-        every = timedelta(milliseconds=200)
-        running = pool.submit(
-            usage.stream_session_state, spark, str(tmp_path), output_dir, every=every
-        )
-        try:
-            assert screen_after(0) == [("create_ok", "any")]
-            arrive(2, "create_failed")
-            assert screen_after(1) == [("create_failed", None)]
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+    with running(spark, usage.stream_session_state, tmp_path, output_dir) as once:
+        assert screen_after(0) == [("create_ok", "any")]
+        arrive(2, "create_failed")
+        assert screen_after(1) == [("create_failed", None)]
 
 
 def test_landed_lines_are_taken_once_and_broken_ones_set_aside(spark, tmp_path, output_dir):
