@@ -98,21 +98,23 @@ def plan_mix(
     targets = capped_shares(share * sizes.sum(), _weigh(names, weights), max_repeats * sizes)
     block_words = _fit_block(block_words, targets, n_documents)
     limits = np.where(targets > 0, -(-max_repeats * sizes // block_words), 0)
-    n_blocks = int(min(round(targets.sum() / block_words), limits.sum()))
+    # A source that is wanted in full claims its last block too, however little is in it.
+    votes = np.where(targets == max_repeats * sizes, limits * block_words, targets)
+    n_blocks = int(min(round(votes.sum() / block_words), limits.sum()))
     sources = pa.table(
         {
             "name": pa.array(names, pa.string()),
             "source_no": np.arange(len(names)),
             "source_size": sizes,
             "target": targets,
-            "n_blocks": sainte_lague(targets, n_blocks, limits),
+            "n_blocks": sainte_lague(votes, n_blocks, limits),
         }
     )
     sources = F.broadcast(spark.createDataFrame(sources))
     placed = sized.join(sources, F.expr("source <=> name"))
 
     apportion = partial(
-        _apportion, targets=targets, limits=limits, n_blocks=n_blocks, shard_blocks=shard_blocks
+        _apportion, votes=votes, limits=limits, n_blocks=n_blocks, shard_blocks=shard_blocks
     )
     quotas = (
         spark.range(ceil(n_blocks / shard_blocks))
@@ -192,7 +194,7 @@ def _choose_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
 
 def _apportion(
     batches: Iterator[pa.RecordBatch],
-    targets: np.ndarray,
+    votes: np.ndarray,
     limits: np.ndarray,
     n_blocks: int,
     shard_blocks: int,
@@ -200,8 +202,8 @@ def _apportion(
     """A shard's quotas are the seats that the sources gain when the house grows by its blocks."""
     for batch in batches:
         for shard in batch["id"].to_pylist():
-            before = sainte_lague(targets, shard * shard_blocks, limits)
-            after = sainte_lague(targets, min((shard + 1) * shard_blocks, n_blocks), limits)
+            before = sainte_lague(votes, shard * shard_blocks, limits)
+            after = sainte_lague(votes, min((shard + 1) * shard_blocks, n_blocks), limits)
             winners = np.flatnonzero(after > before)
             yield pa.record_batch(
                 {
