@@ -121,7 +121,8 @@ def plan_mix(
         .mapInArrow(apportion, "shard bigint, source_no bigint, first_seat bigint, quota bigint")
         .join(sources, "source_no")
     )
-    chosen = _choose_blocks(quotas, block_words, seed)
+    # Spark sizes the blocks by the few shards they come from, and would broadcast them.
+    chosen = _choose_blocks(quotas, block_words, seed).hint("merge")
     slices = _cut_into_blocks(placed, block_words, max_repeats).join(chosen, ["source_no", "block"])
     return Mix(
         placed.select(*_DOCUMENT, "source", "size", "source_size", "target"),
