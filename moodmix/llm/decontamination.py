@@ -1,9 +1,9 @@
 """Finding benchmark items in documents by greedy string tiling, in whatever order their parts come.
 
 A seed is a run of ``min_words`` words, and every tile consists of seeds that both sides share.
-A Bloom filter of the benchmark's seeds therefore cuts each document down to an excerpt of the words
-that can matter, and no text is shuffled. Excerpts are joined to items on their seeds, and the
-pairs that share enough of them to reach the threshold are tiled.
+A Bloom filter of the benchmark's seeds therefore cuts each document down to the few *hits* that can
+matter, and no text is shuffled. Hits are joined to items, and a pair that shares enough of them to
+reach the threshold is tiled on its own hits alone, however many other items the document holds.
 """
 
 from collections.abc import Iterator
@@ -29,9 +29,10 @@ _BITS_PER_SEED = 4
 _ITEMS_OF_A_RARE_SEED = 8
 _PAIRS_AT_ONCE = 64
 
-_ITEMS = "item_id bigint, item_tokens array<bigint>, seeds array<bigint>"
-_EXCERPTS = """doc_id bigint, tokens array<bigint>, starts array<bigint>, stops array<bigint>,
-    seeds array<bigint>"""
+# ``variant`` and ``item`` tell apart different texts under one id.
+_DOCUMENT = ["doc_id", "variant"]
+_ITEMS = "item_id bigint, tokens array<bigint>, seeds array<bigint>"
+_HITS = "doc_id bigint, variant bigint, seed bigint, word bigint, start bigint, stop bigint"
 _TILE = pa.struct(dict.fromkeys(["start", "stop", "item_word", "n_words"], pa.int64()))
 _MATCHES = pa.schema(
     {
@@ -91,20 +92,28 @@ def benchmark_matches(
         benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
         .distinct()
         .mapInArrow(partial(_read_items, min_words=min_words), _ITEMS)
-        .withColumn("item", F.xxhash64("item_id", "item_tokens"))
+        .withColumn("item", F.xxhash64("item_id", "tokens"))
+    )
+    seeds = save_and_reload(
+        items.selectExpr("item", "size(tokens) AS n_words", "posexplode(seeds) AS (place, seed)")
+        .groupBy("item", "n_words", "seed")
+        .agg(F.count("*").alias("n_places"), F.min("place").alias("item_word"))
     )
-    seeds = items.selectExpr("item", "size(item_tokens) AS n_words", "explode(seeds) AS seed")
     shared_filter = documents.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
-    excerpts = save_and_reload(
+    hits = save_and_reload(
         documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         .where("doc_id IS NOT NULL")
-        .mapInArrow(partial(_excerpt, cells=shared_filter, min_words=min_words), _EXCERPTS)
-        .withColumn("variant", F.xxhash64("tokens", "starts"))
+        .withColumn("variant", F.xxhash64("text"))
+        .mapInArrow(partial(_find_hits, cells=shared_filter, min_words=min_words), _HITS)
+    )
+    wanted = lookup(_candidates(hits, seeds, min_words, min_coverage), seeds, ["item"], "inner")
+    pairs = (
+        hits.join(wanted.hint("merge"), [*_DOCUMENT, "seed"])
+        .groupBy(*_DOCUMENT, "item")
+        .agg(F.expr("sort_array(collect_set(struct(word, item_word, start, stop))) AS hits"))
     )
-    pairs = _candidates(excerpts, seeds, min_words, min_coverage)
-    pairs = pairs.join(excerpts.drop("seeds"), ["doc_id", "variant"])
-    pairs = lookup(pairs, items.drop("seeds"), ["item"], "inner")
     tile = partial(_tile_pairs, min_words=min_words, min_coverage=min_coverage)
+    pairs = lookup(pairs, items.drop("seeds"), ["item"], "inner")
     return pairs.mapInArrow(tile, from_arrow_schema(_MATCHES)).distinct()
 
 
@@ -137,40 +146,35 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def _candidates(
-    excerpts: DataFrame, seeds: DataFrame, min_words: int, min_coverage: float
+    hits: DataFrame, seeds: DataFrame, min_words: int, min_coverage: float
 ) -> DataFrame:
-    """The pairs of an excerpt and an item that share enough seeds to reach ``min_coverage``.
+    """The pairs of a document and an item that share enough seeds to reach ``min_coverage``.
 
     A stock phrase would pair many documents with many items. So each item keeps its most widespread
     seeds out of the join, as many as cannot reach the threshold alone, and takes them as shared.
     """
     spread = seeds.groupBy("seed").agg(F.count("*").alias("spread"))
     of_item = Window.partitionBy("item")
-    place = F.row_number().over(of_item.orderBy(F.desc("spread"), "seed"))
-    is_stock = (F.col("spread") > _ITEMS_OF_A_RARE_SEED) & (
-        place * min_words / F.col("n_words") < min_coverage
-    )
+    so_far = F.sum("n_places").over(of_item.orderBy(F.desc("spread"), "seed"))
+    is_harmless = so_far * min_words / F.col("n_words") < min_coverage
     telling = (
         lookup(seeds, spread, ["seed"], "inner")
-        .withColumn("is_stock", is_stock)
-        .withColumn("n_stock", F.count_if("is_stock").over(of_item))
+        .withColumn("is_stock", (F.col("spread") > _ITEMS_OF_A_RARE_SEED) & is_harmless)
+        .withColumn("n_stock", F.sum(F.expr("if(is_stock, n_places, 0)")).over(of_item))
         .where("NOT is_stock")
-        .groupBy("item", "n_words", "n_stock", "seed")
-        .agg(F.count("*").alias("n_places"))
     )
     return (
-        excerpts.select("doc_id", "variant", F.explode(F.array_distinct("seeds")).alias("seed"))
+        hits.select(*_DOCUMENT, "seed")
         .join(telling, "seed")
-        .groupBy("doc_id", "variant", "item", "n_words", "n_stock")
+        .groupBy(*_DOCUMENT, "item", "n_words", "n_stock")
         .agg(F.sum("n_places").alias("n_shared"))
         .where(F.expr("n_shared + n_stock") * min_words / F.col("n_words") >= min_coverage)
-        .select("doc_id", "variant", "item")
+        .select(*_DOCUMENT, "item")
     )
 
 
-def _per_row(values: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
-    """One list for each of the ``wanted`` rows, which are all that the sorted ``rows`` name."""
-    offsets = np.append(np.searchsorted(rows, wanted), len(rows))
+def _per_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
@@ -178,41 +182,33 @@ def _read_items(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
     for portion in portions(batches, "text"):
         words = split_words(portion["text"])
         firsts, seeds = words.seeds(min_words)
-        rows = np.arange(len(portion))
         yield pa.record_batch(
             {
                 "item_id": portion["item_id"],
-                "item_tokens": _per_row(words.tokens, words.rows, rows),
-                "seeds": _per_row(seeds, words.rows[firsts], rows),
+                "tokens": _per_row(words.tokens, words.rows, len(portion)),
+                "seeds": _per_row(seeds, words.rows[firsts], len(portion)),
             }
         )
 
 
-def _excerpt(
+def _find_hits(
     batches: Iterator[pa.RecordBatch], cells: Broadcast, min_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """The words under the seeds that pass the filter; a token 0 stands for each gap."""
+    """Each seed that passes the filter, with the number of its first ``word`` and its span."""
     for portion in portions(batches, "text", 1 << 18):
         words = split_words(portion["text"])
         firsts, seeds = words.seeds(min_words)
         passing = _passing(seeds, cells.value)
-        if len(passing):
-            firsts = firsts[passing]
-            kept = np.unique(firsts[:, None] + np.arange(min_words))
-            gaps = np.flatnonzero(np.diff(kept) > 1) + 1
-            tokens = np.insert(words.tokens[kept], gaps, 0)
-            kept = np.insert(kept, gaps, kept[gaps])
-            rows = words.rows[kept]
-            wanted = np.unique(rows)
-            yield pa.record_batch(
-                {
-                    "doc_id": portion["doc_id"].take(wanted),
-                    "tokens": _per_row(tokens, rows, wanted),
-                    "starts": _per_row(words.starts[kept], rows, wanted),
-                    "stops": _per_row(words.stops[kept], rows, wanted),
-                    "seeds": _per_row(seeds[passing], words.rows[firsts], wanted),
-                }
-            )
+        firsts = firsts[passing]
+        rows = words.rows[firsts]
+        yield (
+            portion.select(_DOCUMENT)
+            .take(rows)
+            .append_column("seed", pa.array(seeds[passing]))
+            .append_column("word", pa.array(firsts - np.searchsorted(words.rows, rows)))
+            .append_column("start", pa.array(words.starts[firsts]))
+            .append_column("stop", pa.array(words.stops[firsts + min_words - 1]))
+        )
 
 
 def _tile_pairs(
@@ -228,13 +224,22 @@ def _tile_pairs(
 
 
 def _tile_pair(pair: dict, min_words: int) -> dict:
-    tiles = greedy_tiles(pair["item_tokens"], pair["tokens"], min_words)
+    """Spell out the document's words under the hits, with a token 0 for each gap, and tile them."""
+    item, excerpt, hit_at, reach = pair["tokens"], [], {}, 0
+    for hit in pair["hits"]:
+        if hit["word"] > reach:
+            excerpt.append(0)
+        overlap = max(reach - hit["word"], 0)
+        excerpt += item[hit["item_word"] + overlap : hit["item_word"] + min_words]
+        hit_at[len(excerpt) - min_words] = hit
+        reach = hit["word"] + min_words
+    tiles = greedy_tiles(item, excerpt, min_words)
     return {
         "doc_id": pair["doc_id"],
         "item_id": pair["item_id"],
-        "coverage": sum(tile.length for tile in tiles) / len(pair["item_tokens"]),
+        "coverage": sum(tile.length for tile in tiles) / len(item),
         "tiles": [
-            (pair["starts"][in_text], pair["stops"][in_text + length - 1], in_item, length)
-            for in_item, in_text, length in tiles
+            (hit_at[place]["start"], hit_at[place + length - min_words]["stop"], item_word, length)
+            for item_word, place, length in tiles
         ],
     }

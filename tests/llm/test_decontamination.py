@@ -81,6 +81,13 @@ def test_a_stock_phrase_in_every_item_loses_no_match(spark):
     assert tuples(found, "doc_id", "item_id", "coverage") == expected and len(expected) > 40
 
 
+def test_a_page_with_the_whole_benchmark_is_not_gone_through_once_per_item(spark):
+    items = [(n, prose(30, n)) for n in range(4000)]
+    page = texts(spark, [(1, "\n".join(text for _, text in items))])
+    found = find_contamination(page, table(spark, items, ITEMS))
+    assert tuples(found, "n_items", "item_id", "coverage") == [(4000, 0, 1.0)]
+
+
 def test_reordered_passages_and_odd_rows(spark):
     first, second = prose(8, 1), prose(6, 2)
     item = f"{first}. {second}?"
