@@ -18,6 +18,8 @@ from moodmix.scratch import save_and_reload
 RULES = "action string, host string, path string"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# Query parameters that only say where a visitor came from.
+_TRACKING = r"(?<=[?&])(?:utm_\w+|gclid|fbclid)=[^&]*&?"
 
 
 def filter_urls(
@@ -101,8 +103,9 @@ def _blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _split(url: str) -> list[Column]:
-    """``host``, ``path``, and the ``address`` that is the same for any scheme and fragment."""
+    """``host``, ``path``, and an ``address`` without scheme, tracking parameters and fragment."""
     host, path, query = (F.regexp_extract(F.nvl(url, F.lit("")), _PARTS, n) for n in (1, 2, 3))
+    query = F.regexp_replace(F.regexp_replace(query, _TRACKING, ""), r"[?&]\z", "")
     address = F.concat(_lower(host), F.when(path == "", "/").otherwise(path), query)
     return [_lower(host).alias("host"), path.alias("path"), address.alias("address")]
 

@@ -41,7 +41,8 @@ def test_blocks_follow_links_unless_an_alias_is_allowed(spark):
     hidden = f"<!-- {canonical('//bad.test/')} --><script>'{canonical('//bad.test/')}'</script>"
     cases = [
         ("http://a.test/1", canonical("https://www.bad.test/x"), "block", "bad.test"),
-        ("https://A.test/1#top", None, "block", "bad.test"),
+        ("https://A.test/1?utm_source=x&gclid=y#top", None, "block", "bad.test"),
+        ("http://a.test/1?utm_source=x&page=2", None, "allow", None),
         ("http://a.test/dir/2", "x" * 500_000 + refresh, "block", "bad.test"),
         ("http://a.test/3", '<base href="//bad.test/">' + canonical("z"), "block", "bad.test"),
         ("http://bad.test/4", canonical("http://a.test/5"), "block", None),
