@@ -73,9 +73,11 @@ def exact_top_k(
         save_and_reload(side.select("vec_id", "vector").distinct())
         for side in (queries, candidates)
     )
-    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
+    n_queries, n_candidates = queries.count(), candidates.count()
+    drawn = candidates.where(_one_of(max(1, n_candidates // pivot_sample)) == 0)
+    sample = drawn.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
     pivots = _spread_out(_dense(sample["vector"].combine_chunks()), n_pivots)
-    n_blocks, n_shards = (max(1, ceil(side.count() / block_size)) for side in (queries, candidates))
+    n_blocks, n_shards = (max(1, ceil(count / block_size)) for count in (n_queries, n_candidates))
     blocks = _pivot_table(queries, pivots).withColumn("block", _one_of(n_blocks))
     shards = _pivot_table(candidates, pivots).withColumn("shard", _one_of(n_shards))
     hits = (

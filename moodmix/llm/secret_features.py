@@ -78,6 +78,7 @@ class Describer:
 
     def __init__(self, words: Iterable[str]):
         self._words = frozenset([*words, *SECRET_CUES, *HARMLESS_CUES])
+        self._beginnings = frozenset(word[:SHORTEST_WORD] for word in self._words)
         pairs = Counter(pair for word in self._words for pair in pairwise(word))
         self._unseen = math.log2(pairs.total() + 1)
         self._surprise = {pair: self._unseen - math.log2(n + 1) for pair, n in pairs.items()}
@@ -118,6 +119,8 @@ class Describer:
         """The share of characters that lie in some dictionary word."""
         covered = reach = 0
         for start in range(len(value)):
+            if value[start : start + SHORTEST_WORD] not in self._beginnings:
+                continue
             stops = range(min(start + LONGEST_WORD, len(value)), start + SHORTEST_WORD - 1, -1)
             stop = next((stop for stop in stops if value[start:stop] in self._words), 0)
             covered += max(0, stop - max(start, reach))

@@ -25,7 +25,7 @@ from moodmix.llm.secret_features import (
     Describer,
     candidate_spans,
 )
-from moodmix.scratch import materialize
+from moodmix.scratch import materialize, save_and_reload
 
 REDACTED = "[REDACTED]"
 LABELLED_FINDINGS = "path string, before string, value string, after string, is_secret boolean"
@@ -122,8 +122,14 @@ def common_words(documents: DataFrame, count: int) -> list[str]:
     counted = documents.selectExpr("string(text) AS text").mapInArrow(
         _count_words, "word string, n bigint"
     )
-    totals = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_pylist()
+    totals = save_and_reload(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    # Counts have 63 magnitudes at most. Only the words of the highest ones need be ranked.
+    magnitude, lowest, n_words = F.floor(F.log2("n")), 0, 0
+    for lowest, n_more in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
+        if (n_words := n_words + n_more) >= count:
+            break
+    frequent = totals.where(magnitude >= lowest)
+    return frequent.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_pylist()
 
 
 def _secrets(scanner: Scanner, path: str) -> Column:
