@@ -17,7 +17,7 @@ from moodmix.operators.joins import lookup
 from moodmix.scratch import new_folder, save_and_reload
 
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
-# Dealt round and round to the sources, in order of their names.
+# Repeated over the sources, in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
     ("allow", "org", "/"),

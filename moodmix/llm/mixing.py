@@ -79,7 +79,7 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``share`` times all words, in which each ``source`` has its weight.
 
-    ``weights`` names the sources, the others weighing 0, or is dealt round and round to all of
+    ``weights`` names the sources, the others weighing 0, or is repeated over all of
     them in order of code point, null last. No word is used over ``max_repeats`` times; what a
     source cannot supply is shared among the others. Each source gets its target to about a block.
     Blocks shrink below ``block_words`` if the smallest target would otherwise have only few.

@@ -8,7 +8,7 @@ One row per suffix would be many times the corpus, so the suffix array is built
 2. Every other run goes to its key's bucket with its bytes. The bucket's suffixes are sorted, and
    the LPF array tells which have an earlier match. Only bytes are compared, so this is exact.
 3. A key with too many runs is salted over several buckets. The matches found there hold, and the
-   suffixes still without one go round again, under keys made from longer strings. Copies thin
+   suffixes still without one are dealt again, under keys made from longer strings. Copies thin
    out by the size of a bucket in each pass, and texts that only share a phrase get different keys.
 """
 
@@ -34,7 +34,8 @@ _TILE_BYTES = 1 << 15
 # ``variant`` tells apart different texts under one id; ``origin`` is where a stretch begins.
 _DOCUMENT = ["doc_id", "variant"]
 _STRETCH = [*_DOCUMENT, "origin"]
-_RUNS = "doc_id bigint, variant int, origin int, key bigint, start int, n_suffixes int"
+_RUNS = """doc_id bigint, variant int, origin int,
+    key bigint, start int, n_suffixes int, recurs boolean"""
 _VERDICTS = "doc_id bigint, variant int, start int, stop int, data binary"
 
 
@@ -80,16 +81,15 @@ def _deal_into_buckets(
     cut = partial(_cut_into_runs, min_bytes=min_bytes, width=width, seed=attempt)
     stretches = stretches.select(*_STRETCH, "data")
     runs = stage(stretches.mapInArrow(cut, _RUNS))
-    # A run that is marked by a negative size may match itself, even if it is its key's only one.
     n_buckets = F.expr(f"int(ceil(count(*) / {int(bucket_runs)})) AS n_buckets")
-    may_repeat = F.expr("count(*) > 1 OR min(n_suffixes) < 0 AS may_repeat")
+    may_repeat = F.expr("count(*) > 1 OR bool_or(recurs) AS may_repeat")
     keys = runs.groupBy("key").agg(n_buckets, may_repeat).where("may_repeat").drop("may_repeat")
     salt = F.pmod(F.xxhash64(*_STRETCH, "start", F.lit(attempt)), "n_buckets")
     run = F.struct(
         F.xxhash64("key", salt).alias("bucket"),
         F.expr("n_buckets = 1 AS is_whole"),
         "start",
-        F.abs("n_suffixes").alias("n_suffixes"),
+        "n_suffixes",
     )
     wanted = lookup(runs, keys, ["key"], "inner").groupBy(*_STRETCH)
     return (
@@ -152,7 +152,7 @@ def _cut_into_runs(
             for low in range(0, len(data) - min_bytes + 1, _TILE_BYTES)
         ]
         if tiles:
-            keys, starts, sizes = map(np.concatenate, zip(*tiles))
+            keys, starts, sizes, recurs = map(np.concatenate, zip(*tiles))
             rows = np.searchsorted(offsets, starts, "right") - 1
             yield (
                 portion.select(_STRETCH)
@@ -160,17 +160,18 @@ def _cut_into_runs(
                 .append_column("key", pa.array(keys.view(np.int64)))
                 .append_column("start", pa.array(starts - offsets[rows], pa.int32()))
                 .append_column("n_suffixes", pa.array(sizes, pa.int32()))
+                .append_column("recurs", pa.array(recurs))
                 .filter(starts + min_bytes <= offsets[rows + 1])
             )
 
 
 def _runs_in_tile(
     data: np.ndarray, low: int, edges: np.ndarray, min_bytes: int, width: int, seed: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
     """The key, start and size of the runs in a part that fits the processor's cache.
 
-    No run crosses one of ``edges``. Two suffixes of one run can match only if its minimizer occurs
-    in it twice; the size of such a run is negative.
+    No run crosses one of ``edges``. The last array tells whether a run's minimizer recurs, for only
+    then can two of its own suffixes match.
     """
     tile = data[low : low + _TILE_BYTES + min_bytes - 1]
     length = min_bytes - width + 1
@@ -185,7 +186,7 @@ def _runs_in_tile(
     run, part = unroll(-(-np.diff(starts, append=len(keys)) // _LONGEST_RUN))
     starts = starts[run] + part * _LONGEST_RUN
     sizes = np.diff(starts, append=len(keys))
-    return keys[starts], starts + low, np.where(_recurs(hashes, keys[starts]), -sizes, sizes)
+    return keys[starts], starts + low, sizes, _recurs(hashes, keys[starts])
 
 
 def _recurs(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -197,7 +198,7 @@ def _recurs(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _judge_buckets(
     batches: Iterator[pa.RecordBatch], min_bytes: int, keep_first: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The spans to remove and, with their ``data``, the stretches that must go round again."""
+    """The spans to remove and, with their ``data``, the stretches that must be dealt again."""
     for pieces in whole_groups(portions(batches, "data", 1 << 14), "bucket"):
         data, offsets = end_to_end(pieces["data"])
         piece, shift = unroll(np.diff(offsets) - min_bytes + 1)
