@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodmix.llm.batches import portions
 from moodmix.llm.selection import without_documents
+from moodmix.llm.staging import stage
 from moodmix.llm.tiling import greedy_tiles
 from moodmix.llm.words import split_words
 from moodmix.operators.joins import lookup
@@ -100,7 +101,7 @@ def benchmark_matches(
         .agg(F.count("*").alias("n_places"), F.min("place").alias("item_word"))
     )
     shared_filter = documents.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
-    hits = save_and_reload(
+    hits = stage(
         documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         .where("doc_id IS NOT NULL")
         .withColumn("variant", F.xxhash64("text"))

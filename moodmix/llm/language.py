@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from moodmix.llm.batches import portions
 from moodmix.llm.ngrams import N_FEATURES, Vectors, count_ngrams, spherical_kmeans, tf_idf
+from moodmix.llm.staging import stage
 from moodmix.operators.joins import lookup, reusable
-from moodmix.scratch import save_and_reload
 
 UNDETERMINED = "und"
 MAX_CENTROIDS = 1024
@@ -59,7 +59,7 @@ def identify_languages(
     """
     label = F.col("lang") if learn_from is None else F.when(learn_from, F.col("lang"))
     texts = documents.select("doc_id", "text", label.cast("string").alias("lang"))
-    scored = save_and_reload(nearest_centroids(texts, fit_languages(texts, **fitting)))
+    scored = stage(nearest_centroids(texts, fit_languages(texts, **fitting)))
     # At most one row per centroid and length class.
     bars = F.broadcast(_lowest_scores(scored, deviations, leeway))
     return scored.join(bars, ["lang_pred", "length_class"], "left").selectExpr(
@@ -117,7 +117,7 @@ def nearest_centroids(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _document_frequencies(texts: DataFrame) -> np.ndarray:
     counted = texts.select("text").mapInArrow(_count_documents, "feature bigint, n_texts bigint")
-    totals = counted.groupBy("feature").sum("n_texts").toArrow()
+    totals = stage(counted.groupBy("feature").agg(F.sum("n_texts").alias("n_texts"))).toArrow()
     frequencies = np.zeros(N_FEATURES)
     frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
     return frequencies

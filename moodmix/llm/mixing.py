@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from moodmix.llm.apportionment import capped_shares, sainte_lague, shuffled
 from moodmix.operators.ordered import scan, total
-from moodmix.scratch import save_and_reload
+from moodmix.scratch import materialize, save_and_reload
 
 MAX_SOURCES = 1_000_000
 
@@ -116,11 +116,10 @@ def plan_mix(
     apportion = partial(
         _apportion, votes=votes, limits=limits, n_blocks=n_blocks, shard_blocks=shard_blocks
     )
-    quotas = (
-        spark.range(ceil(n_blocks / shard_blocks))
-        .mapInArrow(apportion, "shard bigint, source_no bigint, first_seat bigint, quota bigint")
-        .join(sources, "source_no")
+    quotas = spark.range(ceil(n_blocks / shard_blocks)).mapInArrow(
+        apportion, "shard bigint, source_no bigint, first_seat bigint, quota bigint"
     )
+    quotas = materialize(quotas).join(sources, "source_no")
     # Spark sizes the blocks by the few shards they come from, and would broadcast them.
     chosen = _choose_blocks(quotas, block_words, seed).hint("merge")
     slices = _cut_into_blocks(placed, block_words, max_repeats).join(chosen, ["source_no", "block"])

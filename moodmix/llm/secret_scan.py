@@ -25,7 +25,8 @@ from moodmix.llm.secret_features import (
     Describer,
     candidate_spans,
 )
-from moodmix.scratch import materialize, save_and_reload
+from moodmix.llm.staging import stage
+from moodmix.scratch import materialize
 
 REDACTED = "[REDACTED]"
 LABELLED_FINDINGS = "path string, before string, value string, after string, is_secret boolean"
@@ -76,8 +77,9 @@ def fit_scanner(
     if findings is not None:
         findings = findings.where("is_secret IS NOT NULL AND value IS NOT NULL")
     if findings is None or findings.isEmpty():
-        rows = starter_findings(words, seed=seed)
-        findings = documents.sparkSession.createDataFrame(rows, LABELLED_FINDINGS)
+        columns = list(zip(*starter_findings(words, seed=seed)))
+        starters = pa.table(columns, [*Candidate._fields, "is_secret"])
+        findings = documents.sparkSession.createDataFrame(starters)
     labelled = findings.select(*Candidate._fields, F.col("is_secret").cast("double").alias("label"))
     lot = F.xxhash64(*labelled.columns, F.lit(seed))
     sample = labelled.fillna("").orderBy(lot).limit(max_findings)
@@ -122,7 +124,7 @@ def common_words(documents: DataFrame, count: int) -> list[str]:
     counted = documents.selectExpr("string(text) AS text").mapInArrow(
         _count_words, "word string, n bigint"
     )
-    totals = save_and_reload(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    totals = stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
     # Counts have 63 magnitudes at most. Only the words of the highest ones need be ranked.
     magnitude, lowest, n_words = F.floor(F.log2("n")), 0, 0
     for lowest, n_more in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
@@ -142,7 +144,7 @@ def _secrets(scanner: Scanner, path: str) -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches, "text", 1 << 23):
+    for portion in portions(batches, "text", 1 << 22):
         tokens = pc.ascii_split_whitespace(pc.ascii_lower(portion["text"])).flatten()
         words, counts = pc.value_counts(pc.ascii_trim(tokens, punctuation)).flatten()
         is_plain = pc.match_substring_regex(words, f"^[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}$")

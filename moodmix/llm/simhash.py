@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from moodmix.llm.batches import portions
 from moodmix.llm.selection import without_documents
+from moodmix.llm.staging import stage
 from moodmix.operators.graph import connected_components
 from moodmix.operators.joins import lookup
 from moodmix.scratch import save_and_reload
@@ -38,7 +39,7 @@ def simhash_groups(
     the fingerprints compared with each other and does not change the result. An empty table gives
     an empty result.
     """
-    prints = save_and_reload(fingerprints(documents, shingle_words))
+    prints = stage(fingerprints(documents, shingle_words))
     distinct = save_and_reload(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = close_pairs(distinct, max_distance, bucket_size)
     roots = connected_components(links, "one", "other").toDF("fingerprint", "root")

@@ -1,22 +1,36 @@
-"""Tables between the steps of an operator whose shuffles are as large as the corpus."""
+"""Running the steps that pass over a whole corpus, with their results kept in the shared folder."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.scratch import save_and_reload
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Neither changes a result.
+_SETTINGS = {
+    # Otherwise the shuffle files of all steps pile up until the next full garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds a batch of texts several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark release the shuffles that made them.
-
-    Spark otherwise keeps shuffle files until its next full garbage collection, so the disks would
-    have to hold those of all steps at once. Lost work is recovered from the written table.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    """Write ``rows`` ``frugally`` and read them again. Lost work is recovered from that table."""
+    with frugally(rows.sparkSession):
         return save_and_reload(rows)
+
+
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Save disk and memory in the actions inside, then put the session's settings back."""
+    current = {name: spark.conf.get(name) for name in _SETTINGS}
+    replaced = {name: value for name, value in current.items() if value != _SETTINGS[name]}
+    try:
+        for name in replaced:
+            spark.conf.set(name, _SETTINGS[name])
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in replaced.items():
+            spark.conf.set(name, value)

@@ -6,7 +6,6 @@ order on one side or the other.
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 
 def sort_suffixes(
@@ -18,12 +17,13 @@ def sort_suffixes(
     that each entry shares with the one before. Zeros follow the end of the data.
     """
     width = -(-depth // 8) * 8
-    heads = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-    order = np.argsort(heads.view(f"V{width}").ravel(), kind="stable")
-    words = heads.view(np.uint64)[order]
-    differences = words[1:] ^ words[:-1]
-    word = (differences != 0).argmax(axis=1)
-    difference = differences[np.arange(len(word)), word]
+    padded = data.tobytes() + bytes(width)
+    heads = np.ndarray(len(data), f"V{width}", padded, strides=1)[starts]
+    order = np.argsort(heads, kind="stable")
+    words = heads.take(order).view(np.uint64).reshape(len(order), -1)
+    word = (words[1:] != words[:-1]).argmax(axis=1)
+    place = np.arange(len(word)) * words.shape[1] + word
+    difference = words.take(place) ^ words.take(place + words.shape[1])
     byte = (difference.view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1)
     shared = np.where(difference == 0, depth, np.minimum(8 * word + byte, depth))
     return order, np.concatenate([[0], shared])

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodmix.llm.batches import portions
 from moodmix.llm.seekable import BundleReader, BundleWriter
+from moodmix.llm.staging import frugally
 from moodmix.llm.warc_records import info_record, page_record, parse_page_record
 from moodmix.operators.joins import reusable
 from moodmix.sources.files import Folder
@@ -100,7 +101,8 @@ def write_warc(
         frame_bytes=frame_bytes,
         bundle_bytes=bundle_bytes,
     )
-    linked.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(root / "index")
+    with frugally(spark):
+        linked.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(root / "index")
     return read_index(spark, folder)
 
 
