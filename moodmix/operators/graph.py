@@ -3,10 +3,10 @@
 import sys
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from moodmix.scratch import materialize, save_and_reload
 # Ship this module's task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCHES_PER_CONTRACTION = 100
+_BYTES_PER_CONTRACTION = 16 << 20
 _MAX_HOPS_PER_PASS = 8
 _PASSES_PER_UNION = 32
 
@@ -26,15 +26,16 @@ _PASSES_PER_UNION = 32
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """The ``component``, named by its lowest node, of every linked ``node`` but that lowest one.
 
-    Each task first contracts the edges it happens to hold. What is left alternates the large-star
-    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which flatten chains in a polylogarithmic number of passes and never add edges.
+    Nodes are numbers or strings. Each task contracts the edges it happens to hold, both before and
+    after the shuffle that removes copies. What is left alternates the large-star and small-star
+    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which flatten
+    chains in a polylogarithmic number of passes and never add edges.
     """
-    links = edges.selectExpr(
-        f"bigint(greatest({one_end}, {other_end})) AS high",
-        f"bigint(least({one_end}, {other_end})) AS low",
+    links = edges.select(
+        F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     ).where("high != low")
-    links = materialize(links.distinct().mapInArrow(_contract, "high bigint, low bigint"))
+    stars = links.mapInArrow(_contract, links.schema).distinct()
+    links = materialize(stars.mapInArrow(_contract, links.schema))
     while not _is_flat(links):
         links = materialize(_small_star(_large_star(links)))
     return links.selectExpr("high AS node", "low AS component")
@@ -120,15 +121,25 @@ def _is_flat(links: DataFrame) -> bool:
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded number of links at a time by stars that connect the same nodes."""
-    batches = iter(batches)
-    while held := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(held)])
-        nodes, places = np.unique(ends, return_inverse=True)
-        places = places.reshape(2, -1)
+    for held in _gathered(batches):
+        ends = pa.concat_arrays(held.columns)
+        nodes = ends.unique().sort()
+        places = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[places[0]] != root[places[1]]).any():
             np.minimum.at(root, root[places].max(axis=0), root[places].min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
         moved = root != np.arange(len(nodes))
-        yield pa.record_batch({"high": nodes[moved], "low": nodes[root[moved]]})
+        yield pa.record_batch({"high": nodes.filter(moved), "low": nodes.take(root[moved])})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _BYTES_PER_CONTRACTION:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)

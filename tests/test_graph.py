@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from moodmix.operators import graph
 from moodmix.operators.affinity import condition_affinity
 from moodmix.plans.saved_sql import WEATHER_TRACK_AFFINITY
@@ -23,11 +25,13 @@ def distances_from(start, groups):
     return distances
 
 
-def test_components_of_chains_and_hubs_that_are_scattered_over_tasks(spark):
+@pytest.mark.parametrize("kind", [int, str])
+def test_components_of_chains_and_hubs_that_are_scattered_over_tasks(spark, kind):
     chance = random.Random(2)
     chain = chance.sample(range(-100, 200), 300)
     edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(4900, 5100)), (7000, 7000)]
     edges += [tuple(chance.sample(range(1000, 1200), 2)) for _ in range(120)]
+    edges = [(kind(one), kind(other)) for one, other in chance.sample(edges, len(edges))]
     lowest = {}
     for node in sorted({node for edge in edges for node in edge}):
         if node not in lowest:
