@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.operators.joins import reusable
+from moodmix.operators.ordered import scan, total
 
 _VERBATIM, _CONTROLS, _CONTROLS_AND_REFERENCES = range(3)
 _NO_SPANS = "named_struct('at', 0, 'spans', cast(array() AS array<struct<start: int, stop: int>>))"
@@ -134,17 +135,19 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``n_parts``, the rendered ``text``, the ``loss_spans`` of the
     trained role's texts in it, and whether the whole text passed the ``round_trip``. So that no
-    task holds an unbounded group, a conversation of over ``part_turns`` rows has its range of turn
-    numbers cut into ``n_parts``; the texts of its parts, in order, make up the whole.
+    task holds an unbounded group, a part has ``part_turns`` rows at most, however they are
+    numbered; the texts of a conversation's parts, in order, make up the whole.
 
     A null role or text is empty, null turns come last, and rows without an id form a conversation
     of their own. Rows of one turn, repeated ones too, all count, ordered by role and then text.
     Other columns are ignored, and an empty table gives an empty result.
     """
     rows = conversations.selectExpr(
-        "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+        "conv_id",
+        """struct(turn IS NULL AS is_last, turn, coalesce(role, '') AS role,
+            coalesce(text, '') AS text) AS entry""",
     )
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_list("entry"))
     return (
         _with_parts(rows, part_turns)
         .groupBy("conv_id", "part", "n_parts")
@@ -197,21 +200,16 @@ def read_back(chats: DataFrame, template: Template = CHATML) -> DataFrame:
 
 
 def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    long_ones = (
-        rows.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(
-            F.ceil(F.count("*") / part_turns).alias("n_parts"),
-            F.min("turn").alias("first_turn"),
-            F.max("turn").alias("last_turn"),
-        )
-        .where("n_parts > 1")
-    )
-    in_range = "coalesce(width_bucket(turn, first_turn, last_turn, n_parts), 1)"
-    return (
-        rows.join(reusable(long_ones), F.expr("conv_id <=> long_id"), "left")
-        .withColumn("n_parts", F.expr("coalesce(n_parts, 1)"))
-        .withColumn("part", F.expr(f"if(turn IS NULL, n_parts, least({in_range}, n_parts))"))
-    )
+    """Add ``part`` and ``n_parts``. Only the rows of long conversations are sorted for that."""
+    # As a struct, a null id is a key like any other.
+    rows = rows.withColumn("chat", F.struct("conv_id"))
+    n_parts = F.ceil(F.col("count") / part_turns).alias("n_parts")
+    sizes = rows.groupBy("conv_id").count().select(F.struct("conv_id").alias("chat"), n_parts)
+    long_ones = reusable(sizes.where("n_parts > 1"))
+    whole = rows.join(long_ones, "chat", "left_anti").selectExpr("*", "1L AS n_parts", "1L AS part")
+    numbered = scan(rows.join(long_ones, "chat"), ["chat"], ["entry"], number=total(F.lit(1)))
+    cut = numbered.withColumn("part", F.ceil(F.col("number") / part_turns)).drop("number")
+    return whole.unionByName(cut)
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -71,8 +71,9 @@ def test_any_turns_survive_the_round_trip(spark, template):
     assert set(tuples(read_back(chats, template), *DIGESTS)) == plain_digests(rows)
 
 
-def test_a_long_conversation_is_cut_into_parts_that_add_up(spark):
-    rows = table(spark, [(1, 100 * turn, "user", str(turn)) for turn in range(30)], TURNS)
+def test_a_long_conversation_is_cut_into_even_parts_however_its_turns_are_numbered(spark):
+    turns = [*range(5), *[7] * 12, 10**12, *[None] * 12]
+    rows = table(spark, [(1, turn, "user", str(n % 8)) for n, turn in enumerate(turns)], TURNS)
     parts = tuples(format_chats(rows, part_turns=10), "part", "text")
     assert [text.count("<|im_end|>") for _, text in parts] == [10, 10, 10]
     assert [("".join(text for _, text in parts),)] == tuples(format_chats(rows), "text")
