@@ -1,19 +1,21 @@
 """Allow and block rules for URLs, with blocks that follow redirects and canonical links.
 
 URLs that redirect to each other or name each other as canonical, in any number of steps, are
-aliases of one resource. A block on any of them extends to the aliases that no rule fits, unless a
-rule explicitly allows one of the group.
+aliases of one resource. A block on any of them extends to all others, except those that a rule
+explicitly allows.
 """
 
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.llm.links import declared_targets
+from moodmix.llm.staging import stage
 from moodmix.operators.graph import connected_components
 from moodmix.operators.joins import lookup, reusable
-from moodmix.scratch import save_and_reload
+from moodmix.scratch import materialize, save_and_reload
 
 RULES = "action string, host string, path string"
 
@@ -29,7 +31,7 @@ def filter_urls(
 
     Links come from each page's ``html`` and from a crawler's ``redirects`` (``url``, ``target``);
     their ends need not be pages. Returns one row per input row, repeated or not: ``page_id``,
-    ``host``, ``path``, the ``rule`` that fits (see ``match_rules``), the ``verdict``, and the
+    ``host``, ``path``, the ``rule`` that fits (see ``RuleBook``), the ``verdict``, and the
     ``alias_rule`` that blocks the page through an alias; if several do, the first by code point.
 
     Whatever is not blocked is allowed. A url that is null or lacks ``://`` has an empty host and
@@ -37,77 +39,86 @@ def filter_urls(
     result, and no rules allow everything.
     """
     targets = declared_targets(F.col("url").cast("string"), F.col("html").cast("string"))
-    pages = pages.select("page_id", "url", *_split("url"), targets.alias("targets"))
-    pages = save_and_reload(pages)
+    pages = stage(pages.select("page_id", "url", targets.alias("targets")))
     links = pages.select("url", F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    judged = match_rules(pages.drop("url", "targets"), rules)
+    book = RuleBook.of(rules)
+    located = pages.select("page_id", *_split(F.col("url")), _address("url").alias("address"))
+    judged = lookup(located, book.match(located.select("host", "path")), ["host", "path"])
     return (
-        lookup(judged, _blocked_aliases(links, rules), ["address"])
+        lookup(judged, _blocked_aliases(links, book), ["address"])
         .withColumn("alias_rule", F.expr("if(rule IS NULL, alias_rule, NULL)"))
         .withColumn("verdict", F.expr("coalesce(action, nvl2(alias_rule, 'block', 'allow'))"))
         .select("page_id", "host", "path", "rule", "verdict", "alias_rule")
     )
 
 
-def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``rule`` (its host and path as one text) and ``action`` for ``host`` and ``path``.
+class RuleBook(NamedTuple):
+    """Rules, laid out so that finding those of a URL takes only joins on equal keys.
 
     A rule fits its host and all subdomains, if the path starts with its own. The longest wins, and
     of equally long ones an allow, then the first by code point. A rule's null path is empty; a rule
     without a host, or with an action other than ``allow`` or ``block``, is ignored.
-
-    Both joins are on equal keys, so the cost does not grow with the number of rules for a host.
     """
-    rules = rules.where("action IN ('allow', 'block') AND host != ''").select(
-        "action", _lower(F.col("host")).alias("domain"), F.expr("coalesce(path, '') AS prefix")
-    )
-    deepest = rules.selectExpr(r"coalesce(max(size(split(domain, '\\.'))), 1)").first()[0]
-    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    domains = f"transform(sequence(1, {deepest}), n -> substring_index(host, '.', -n))"
-    best = (
-        rows.select("host", "path", F.explode(F.array_distinct(F.expr(domains))).alias("domain"))
-        .join(reusable(lengths), "domain")
-        .withColumn("prefix", F.expr("explode(transform(lengths, n -> left(path, n)))"))
-        .join(reusable(rules.distinct()), ["domain", "prefix"])
-        .withColumn("rule", F.concat("domain", "prefix"))
-        .groupBy("host", "path")
-        .agg(F.min(F.struct(-F.length("rule"), "action", "rule")).alias("best"))
-        .select("host", "path", "best.rule", "best.action")
-    )
-    return lookup(rows, best, ["host", "path"])
-
 
-def _blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``address`` with a blocked alias and no allowed one, and the blocking ``alias_rule``."""
-    ends = links.select(F.struct(*_split("url")).alias("a"), F.struct(*_split("target")).alias("b"))
-    ends = save_and_reload(ends.where("a.host != '' AND b.host != '' AND a.address != b.address"))
-    linked = ends.select(F.inline(F.array("a", "b"))).distinct()
-    # Numbering the addresses, rather than hashing them, keeps strangers from ever being merged.
-    nodes = save_and_reload(
-        linked.select("address").distinct().withColumn("node", F.monotonically_increasing_id())
-    )
-    edges = ends.selectExpr("a.address AS a", "b.address AS b")
-    edges = lookup(lookup(edges, nodes.toDF("a", "one"), ["a"]), nodes.toDF("b", "other"), ["b"])
-    groups = nodes.join(connected_components(edges, "one", "other"), "node", "left").selectExpr(
-        "address", "coalesce(component, node) AS component"
+    rules: DataFrame
+    prefix_lengths: DataFrame
+    most_labels: int
+
+    @classmethod
+    def of(cls, rules: DataFrame) -> "RuleBook":
+        """Prepare rows of ``action``, ``host`` and ``path``."""
+        domain, prefix = _lower(F.col("host")).alias("domain"), F.expr("nvl(path, '') AS prefix")
+        usable = rules.where("action IN ('allow', 'block') AND host != ''")
+        rules = materialize(usable.select("action", domain, prefix))
+        lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+        (most_labels,) = rules.selectExpr(r"coalesce(max(size(split(domain, '\\.'))), 1)").first()
+        return cls(reusable(rules.distinct()), reusable(lengths), most_labels)
+
+    def match(self, rows: DataFrame) -> DataFrame:
+        """The different rows whose ``host`` and ``path`` a ``rule`` fits, with its ``action``."""
+        domains = f"transform(sequence(1, {self.most_labels}), n -> substring_index(host, '.', -n))"
+        return (
+            rows.withColumn("domain", F.explode(F.array_distinct(F.expr(domains))))
+            .join(self.prefix_lengths, "domain")
+            .withColumn("prefix", F.expr("explode(transform(lengths, n -> left(path, n)))"))
+            .join(self.rules, ["domain", "prefix"])
+            .withColumn("rule", F.concat("domain", "prefix"))
+            .groupBy(*rows.columns)
+            .agg(F.min(F.struct(-F.length("rule"), "action", "rule")).alias("best"))
+            .select(*rows.columns, "best.rule", "best.action")
+        )
+
+
+def _blocked_aliases(links: DataFrame, book: RuleBook) -> DataFrame:
+    """Each ``address`` of a component that holds a blocked one, and the blocking ``alias_rule``."""
+    edges = links.select(_address("url").alias("one"), _address("target").alias("other"))
+    members = save_and_reload(
+        connected_components(edges, "one", "other")
+        .selectExpr("component", "explode(array(node, component)) AS address")
+        .distinct()
     )
     blocked = (
-        lookup(match_rules(linked, rules).where("rule IS NOT NULL"), groups, ["address"], "inner")
+        book.match(members.select("component", *_split(F.concat(F.lit("://"), "address"))))
+        .where("action = 'block'")
         .groupBy("component")
-        .agg(F.min("rule").alias("alias_rule"), F.expr("every(action = 'block') AS is_blocked"))
-        .where("is_blocked")
+        .agg(F.min("rule").alias("alias_rule"))
     )
-    return lookup(groups, blocked, ["component"], "inner").select("address", "alias_rule")
+    return lookup(members, blocked, ["component"], "inner").select("address", "alias_rule")
+
+
+def _split(url: Column) -> list[Column]:
+    host, path = (F.regexp_extract(F.nvl(url, F.lit("")), _PARTS, n) for n in (1, 2))
+    return [_lower(host).alias("host"), path.alias("path")]
 
 
-def _split(url: str) -> list[Column]:
-    """``host``, ``path``, and an ``address`` without scheme, tracking parameters and fragment."""
-    host, path, query = (F.regexp_extract(F.nvl(url, F.lit("")), _PARTS, n) for n in (1, 2, 3))
+def _address(url: str) -> Column:
+    """The URL without scheme, tracking parameters and fragment; null if it has no host."""
+    host, path, query = (F.regexp_extract(url, _PARTS, n) for n in (1, 2, 3))
     query = F.regexp_replace(F.regexp_replace(query, _TRACKING, ""), r"[?&]\z", "")
-    address = F.concat(_lower(host), F.when(path == "", "/").otherwise(path), query)
-    return [_lower(host).alias("host"), path.alias("path"), address.alias("address")]
+    path = F.when(path == "", "/").otherwise(path)
+    return F.when(host != "", F.concat(_lower(host), path, query))
 
 
 def _lower(text: Column) -> Column:

@@ -36,7 +36,7 @@ def test_the_job_matches_brute_force(spark, sample_dir, tmp_path):
     assert found == [(page_id, *plain_verdict(url)) for page_id, url, _ in rows]
 
 
-def test_blocks_follow_links_unless_an_alias_is_allowed(spark):
+def test_blocks_follow_links_to_every_alias_that_is_not_explicitly_allowed(spark):
     refresh = "<META content='0; URL=../hop?a=1&amp;b=2#x' http-equiv=Refresh>"
     hidden = f"<!-- {canonical('//bad.test/')} --><script>'{canonical('//bad.test/')}'</script>"
     cases = [
@@ -49,7 +49,8 @@ def test_blocks_follow_links_unless_an_alias_is_allowed(spark):
         ("http://a.test/5", "", "block", "bad.test"),
         ("http://bad.test/6", canonical("http://good.test/7"), "block", None),
         ("http://good.test/7", "", "allow", None),
-        ("http://a.test/8", canonical("http://bad.test/6"), "allow", None),
+        ("http://a.test/8", canonical("http://bad.test/6"), "block", "bad.test"),
+        ("http://a.test/10", canonical("http://good.test/11"), "allow", None),
         ("http://a.test/9", hidden + canonical("http://[broken"), "allow", None),
         (None, canonical("http://bad.test/"), "allow", None),
         ("http://tie.test/", canonical(""), "allow", None),
