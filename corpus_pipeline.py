@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the input folder. Its
 result is written to the shared folder and read again, so lost work never reaches further back
-than one stage. All but the last return the columns of ``documents``. No documents give no rows.
+than one stage. All but the last return the columns that they were given, whatever their names.
+Texts count in full however long they are, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from moodmix.llm.decontamination import drop_contaminated
 from moodmix.llm.jobs import SIMHASH, SOURCE_WEIGHTS, read_table
 from moodmix.llm.language import identify_languages
 from moodmix.llm.mixing import plan_mix
-from moodmix.llm.secret_scan import fit_scanner, redact_secrets
+from moodmix.llm.secret_scan import REDACTED, fit_scanner, redact_secrets
 from moodmix.llm.selection import without_documents
 from moodmix.llm.simhash import drop_near_duplicates
 from moodmix.llm.staging import stage
@@ -22,32 +23,43 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are far from every language labelled in ``lang``.
 
     Null texts, texts without a letter and rows without an id go too. A null ``lang`` only keeps a
-    row out of the training.
+    row out of the training. Rows that share an id stay or go together.
     """
     docs = docs.where("doc_id IS NOT NULL")
     return without_documents(docs, identify_languages(docs).where("rejected"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Null and blank texts form one group."""
+    """Keep one row of each SimHash group: that of the smallest id, once if it is repeated.
+
+    Null and blank texts form one group. Rows without an id stay.
+    """
     return drop_near_duplicates(docs, **SIMHASH)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that hold half or more of an item of ``benchmark``. Null texts stay."""
+    """Drop the texts that hold half or more of an item of ``benchmark``.
+
+    Null and empty texts and rows without an id stay. Rows that share an id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets blanked out and ``n_chars`` counted anew."""
+    """Keep every row, repeated or not, with its secrets blanked out and ``n_chars`` counted anew.
+
+    A row with nothing blanked out stays as it is, nulls included.
+    """
+    recounted = F.when(F.col("text").contains(REDACTED), F.length("text"))
     redacted = redact_secrets(docs, fit_scanner(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    return redacted.withColumn("n_chars", recounted.otherwise(F.col("n_chars")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: one row for each slice of a text, with its shard and block.
 
-    A text may come up to three times or not at all; one without words never does.
+    A text may come up to three times or not at all; one without words or an id never does. A null
+    source is a source of its own, and repeated rows count once.
     """
     return plan_mix(docs, SOURCE_WEIGHTS).texts(docs)
 
