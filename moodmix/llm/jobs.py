@@ -33,10 +33,16 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def url_rules(spark: SparkSession) -> DataFrame:
+    """``URL_RULES`` as a table."""
+    return spark.createDataFrame(list(URL_RULES), RULES)
+
+
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id of its near duplicates."""
     groups = simhash_groups(read_table(spark, input_dir, "documents"), **SIMHASH)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def repeated_passages(spark: SparkSession, input_dir: str, *, min_bytes: int = 200) -> DataFrame:
@@ -100,8 +106,7 @@ def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES``, and block the aliases of blocked URLs too."""
-    rules = spark.createDataFrame(list(URL_RULES), RULES)
-    return filter_urls(read_table(spark, input_dir, "pages"), rules)
+    return filter_urls(read_table(spark, input_dir, "pages"), url_rules(spark))
 
 
 def source_mix(spark: SparkSession, input_dir: str, *, seed: int = 0) -> DataFrame:

@@ -1,14 +1,45 @@
-"""Applying decisions about documents to their wide rows."""
+"""Applying decisions about documents to their wide rows.
 
-from pyspark.sql import DataFrame
+The texts are shuffled only if the ids to drop measure too large to broadcast.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from moodmix.operators.joins import reusable
+from moodmix.scratch import save_and_reload
 
 
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not among ``unwanted``, with their columns as they were.
+def variant_of(text: Column) -> Column:
+    """A number that tells apart different texts under one id. Null counts as empty."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
-    The texts are shuffled only if the ids measure too large to broadcast. Rows without an id stay.
-    """
+
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is null or not among ``unwanted``, with all their columns."""
     ids = reusable(unwanted.select("doc_id"))
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def keep_once(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and ``variant`` that ``is_kept``, given a decision per row.
+
+    Of repeated rows that differ in another column, the first as JSON stays. So do all rows
+    without an id.
+    """
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        keys = reusable(keys.select("doc_id", "variant"))
+        same_id = documents["doc_id"] == keys["doc_id"]
+        return documents.join(keys, same_id & (variant == keys["variant"]), how)
+
+    variant = variant_of(F.col("text"))
+    counted = decisions.groupBy("doc_id", "variant", "is_kept").count()
+    affected = save_and_reload(counted.where("NOT is_kept OR count > 1"))
+    firsts = (
+        joined(affected.where("is_kept"), "left_semi")
+        .select("doc_id", variant.alias("variant"), F.struct("*").alias("whole"))
+        .groupBy("doc_id", "variant")
+        .agg(F.min_by("whole", F.to_json("whole")).alias("whole"))
+    )
+    return joined(affected, "left_anti").union(firsts.select("whole.*"))

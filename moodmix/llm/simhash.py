@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.llm.batches import portions
-from moodmix.llm.selection import without_documents
+from moodmix.llm.selection import keep_once, variant_of
 from moodmix.llm.staging import stage
 from moodmix.operators.graph import connected_components
 from moodmix.operators.joins import lookup
@@ -34,40 +34,48 @@ def simhash_groups(
 ) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
-    Returns the rows of ``fingerprints`` with ``component_id``, the smallest ``doc_id`` in reach.
-    Copies of a fingerprint count once in the search, however many there are. ``bucket_size`` bounds
-    the fingerprints compared with each other and does not change the result. An empty table gives
-    an empty result.
+    Returns the rows of ``fingerprints`` with ``component_id``, the smallest ``doc_id`` in reach,
+    and ``is_kept``, which is true for one text of that id. Copies of a fingerprint count once in
+    the search, however many there are. ``bucket_size`` bounds the fingerprints compared with each
+    other and does not change the result. An empty table gives an empty result.
     """
     prints = stage(fingerprints(documents, shingle_words))
-    distinct = save_and_reload(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    document = F.struct("doc_id", "variant")
+    distinct = save_and_reload(prints.groupBy("fingerprint").agg(F.min(document).alias("first")))
     links = close_pairs(distinct, max_distance, bucket_size)
     roots = connected_components(links, "one", "other").toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup(rooted, names, ["root"]).select("fingerprint", "component_id")
-    return lookup(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
+    named = lookup(rooted, keepers, ["root"]).select("fingerprint", "keeper")
+    return lookup(prints, named, ["fingerprint"]).select(
+        *prints.columns,
+        F.col("keeper.doc_id").alias("component_id"),
+        (document == F.col("keeper")).alias("is_kept"),
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
-    """Keep, with all its columns, the document that names each of the ``simhash_groups``."""
-    groups = simhash_groups(documents, **options)
-    return without_documents(documents, groups.where("doc_id != component_id"))
+    """Keep exactly one row, with all its columns, of each of the ``simhash_groups``.
+
+    It is that of the smallest id, also if the row or its id is repeated. Rows without an id stay.
+    """
+    return keep_once(documents, simhash_groups(documents, **options))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The ``doc_id`` and 64-bit ``fingerprint`` of every row that has an id.
+    """The ``doc_id``, text ``variant`` and 64-bit ``fingerprint`` of every row that has an id.
 
     Words are parted by ASCII white space, with A-Z in lower case. A bit is set if it is set in the
     XXH64 of over half the shingles, repeats included. A text of fewer words than a shingle is one
     shingle; a null or blank text has fingerprint 0. Other columns are ignored.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS data")
-    return texts.where("doc_id IS NOT NULL").mapInArrow(
+    texts = texts.where("doc_id IS NOT NULL").withColumn("variant", variant_of(F.col("data")))
+    return texts.mapInArrow(
         partial(_fingerprint_batches, shingle_words=shingle_words),
-        "doc_id bigint, fingerprint bigint",
+        "doc_id bigint, variant bigint, fingerprint bigint",
     )
 
 
@@ -123,9 +131,8 @@ def _fingerprint_batches(
 ) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "data", 1 << 22):
         prints = b"".join(_fingerprint(text, shingle_words) for text in portion["data"].to_pylist())
-        yield pa.record_batch(
-            {"doc_id": portion["doc_id"], "fingerprint": np.frombuffer(prints, np.int64)}
-        )
+        column = pa.array(np.frombuffer(prints, np.int64))
+        yield portion.drop_columns("data").append_column("fingerprint", column)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

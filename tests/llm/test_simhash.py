@@ -9,7 +9,7 @@ import xxhash
 
 from moodmix.llm.jobs import near_duplicate_groups
 from moodmix.llm.simhash import close_pairs, drop_near_duplicates, simhash_groups
-from tests.llm.support import prose, read_rows, texts
+from tests.llm.support import prose, read_rows, table, texts
 from tests.support import tuples
 
 
@@ -32,7 +32,7 @@ def plain_groups(rows):
 
 
 def groups_of(spark, rows):
-    found = tuples(simhash_groups(texts(spark, rows)))
+    found = tuples(simhash_groups(texts(spark, rows)), "doc_id", "fingerprint", "component_id")
     return [(doc_id, bits % 2**64, group) for doc_id, bits, group in found]
 
 
@@ -72,7 +72,10 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, max_distance, bucket_siz
     assert set(tuples(close_pairs(distinct, max_distance, bucket_size))) == expected
 
 
-def test_one_document_of_each_group_stays_with_its_columns(spark):
-    documents = texts(spark, [(5, "a b c"), (2, "A  B C"), (7, prose(20, 1))])
+def test_one_row_of_each_group_stays_even_if_rows_or_ids_repeat(spark):
+    rows = [(5, "a b c", "x"), (5, prose(20, 2), "x"), (7, prose(20, 1), None), (None, "a b c", "")]
+    rows += [(2, "A  B C", "y"), (2, "A  B C", "x"), (2, "A  B C", "x"), *[(8, None, None)] * 2]
+    documents = table(spark, rows, "doc_id bigint, text string, source string")
     kept = drop_near_duplicates(documents)
-    assert kept.columns == documents.columns and tuples(kept, "doc_id") == [(2,), (7,)]
+    assert kept.dtypes == documents.dtypes
+    assert tuples(kept, "doc_id", "text", "source") == [rows[n] for n in (5, 1, 2, 7, 3)]
