@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from moodmix.scratch import materialize, save_and_reload
 # Ship this module's task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LINKS_PER_TASK = 500_000
 _BYTES_PER_CONTRACTION = 16 << 20
 _MAX_HOPS_PER_PASS = 8
 _PASSES_PER_UNION = 32
@@ -26,16 +28,18 @@ _PASSES_PER_UNION = 32
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """The ``component``, named by its lowest node, of every linked ``node`` but that lowest one.
 
-    Nodes are numbers or strings. Each task contracts the edges it happens to hold, both before and
-    after the shuffle that removes copies. What is left alternates the large-star and small-star
-    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which flatten
-    chains in a polylogarithmic number of passes and never add edges.
+    Nodes are numbers or strings. Tasks of about equal size first contract the edges they happen to
+    hold, without a shuffle. What is left alternates the large-star and small-star steps of Kiveris
+    et al., "Connected Components in MapReduce and Beyond" (2014), which flatten chains in a
+    polylogarithmic number of passes and never add edges.
     """
     links = edges.select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     ).where("high != low")
-    stars = links.mapInArrow(_contract, links.schema).distinct()
-    links = materialize(stars.mapInArrow(_contract, links.schema))
+    links = materialize(links)
+    # Edges are often what little is left of a wide join, and a nearly empty task contracts nothing.
+    n_tasks = max(1, ceil(links.count() / _LINKS_PER_TASK))
+    links = materialize(links.coalesce(n_tasks).mapInArrow(_contract, links.schema))
     while not _is_flat(links):
         links = materialize(_small_star(_large_star(links)))
     return links.selectExpr("high AS node", "low AS component")

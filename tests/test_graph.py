@@ -26,7 +26,8 @@ def distances_from(start, groups):
 
 
 @pytest.mark.parametrize("kind", [int, str])
-def test_components_of_chains_and_hubs_that_are_scattered_over_tasks(spark, kind):
+def test_components_of_chains_and_hubs_that_are_scattered_over_tasks(spark, monkeypatch, kind):
+    monkeypatch.setattr(graph, "_LINKS_PER_TASK", 50)
     chance = random.Random(2)
     chain = chance.sample(range(-100, 200), 300)
     edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(4900, 5100)), (7000, 7000)]
