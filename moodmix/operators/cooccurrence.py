@@ -8,11 +8,7 @@ lists of numbers, counts in memory, and returns only the winners.
 * A long playlist is not gone through once per track. Tracks that are in the same long playlists
   form a *cohort*, which tallies them once. A partner that shares no short playlist with a track can
   only win if it leads that tally, so no other needs looking at.
-* A playlist is sent to every block that counts one of its tracks, so related tracks are dealt
-  together. Similar playlists tend to have the same least hash of a uri; tracks whose playlists
-  most often have the same one form a *circle*.
-* The popular tracks of a circle share their blocks, each of which takes some of their playlists.
-  The partial counts are added up afterwards.
+* A very popular track is split over several blocks, whose partial counts are added up afterwards.
 """
 
 import math
@@ -28,7 +24,6 @@ from pyspark.sql import functions as F
 from moodmix.functions.lists import usable_uris
 from moodmix.operators.joins import lookup
 from moodmix.operators.ranking import top_per_key, with_row_index
-from moodmix.scratch import materialize
 
 # Ship this module's task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +31,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many playlist entries one block looks at; about 50 bytes of memory each.
 BLOCK_WORK = 2_000_000
 LONG_PLAYLIST = 200
-POPULAR_TRACK = 500
 MIN_TOGETHER = 2
 
 
@@ -51,20 +45,22 @@ def saved_together(
         "playlist_id",
         "size(uris) AS length",
         f"size(uris) >= {int(long_playlist)} AS is_long",
-        "array_min(transform(uris, uri -> xxhash64(uri))) AS circle",
-        "uris",
+        "explode(uris) AS uri",
     )
-    items = items.selectExpr("* EXCEPT (uris)", "explode(uris) AS uri")
     # Tracks are numbered in the order of their uris, so that numbers break ties as uris would.
     tracks = with_row_index(_workloads(items, count, block_work), ["uri"], "track")
-    per_team = tracks.groupBy("team").agg(F.expr("sum(own_work) + max(cohort_work) AS work"))
-    n_blocks = math.ceil((per_team.select(F.sum("work")).first()[0] or 1) / block_work)
+    per_team = tracks.groupBy("team").agg(
+        F.expr("sum(own_work) + max(cohort_work) AS work"), F.max("track").alias("track")
+    )
+    work, last_track = per_team.select(F.sum("work"), F.max("track")).first()
+    n_blocks = math.ceil((work or 1) / block_work)
+    n_bytes = math.ceil((last_track or 1).bit_length() / 8)
 
     counts = (
-        _deal_into_blocks(items, tracks, n_blocks)
+        _deal_into_blocks(items, tracks, n_blocks, n_bytes)
         .groupBy("block")
         .applyInArrow(
-            lambda block: _count_partners(block, count),
+            lambda block: _count_partners(_unpack(block, n_bytes), count),
             "track bigint, partner bigint, together bigint",
         )
         .groupBy("track", "partner")
@@ -85,76 +81,67 @@ def saved_together(
 def _workloads(items: DataFrame, count: int, block_work: int) -> DataFrame:
     """Each uri that can have a partner, with its work, its ``team`` and its ``n_parts``.
 
-    A team goes to one block, or to one per part. A track that is mostly in long playlists is in a
-    team with its cohort, which is no larger than its shortest long playlist; any other with its
-    circle. Both are cut into enough teams or parts to keep each one's work under half a block's.
+    A team is a share of a cohort that goes to one block. A cohort is no larger than its shortest
+    long playlist, and is cut into enough teams to keep each one's work under half a block's.
     """
     half_block = f"{block_work / 2}D"
-    tracks = materialize(
-        items.groupBy("uri", "circle")
+    share = f"pmod(xxhash64(uri), ceil(own_work / {half_block} * cohort_bound))"
+    # A playlist is one row, so a task can hold a few of them however long they are.
+    cohort_room = f"greatest({half_block}, 8L * longest)"
+    return (
+        items.groupBy("uri")
         .agg(
             F.expr("count(*) AS n_playlists"),
-            F.expr("sum(if(is_long, 0, length)) AS own_work"),
+            F.expr(f"sum(if(is_long, 0, length)) + {int(count)} AS own_work"),
             F.expr("sum(if(is_long, length, 0)) AS cohort_work"),
             F.expr("bit_xor(if(is_long, xxhash64(playlist_id), 0)) AS cohort"),
             F.expr("min(if(is_long, length, NULL)) AS cohort_bound"),
             F.expr("max(length) AS longest"),
         )
-        .groupBy("uri")
-        .agg(
-            F.expr("min_by(circle, struct(-n_playlists, circle)) AS circle"),
-            F.expr("sum(n_playlists) AS n_playlists"),
-            F.expr(f"sum(own_work) + {int(count)} AS own_work"),
-            F.expr("sum(cohort_work) AS cohort_work"),
-            F.expr("bit_xor(cohort) AS cohort"),
-            F.expr("min(cohort_bound) AS cohort_bound"),
-            F.expr("max(longest) AS longest"),
-        )
         .where(f"n_playlists >= {MIN_TOGETHER}")
+        .selectExpr(
+            "* EXCEPT (cohort, cohort_bound, longest)",
+            f"if(cohort_work = 0, xxhash64(uri), xxhash64(cohort, {share})) AS team",
+            f"ceil(greatest(own_work / {half_block}, cohort_work / {cohort_room})) AS n_parts",
+        )
     )
-    share = f"pmod(xxhash64(uri), ceil(own_work / {half_block} * cohort_bound))"
-    # A playlist is one row, so a task can hold a few of them however long they are.
-    cohort_room = f"greatest({half_block}, 8L * longest)"
-    in_cohorts = tracks.where("cohort_work > own_work").selectExpr(
-        *("uri", "n_playlists", "own_work", "cohort_work"),
-        f"xxhash64(cohort, {share}) AS team",
-        f"ceil(greatest(own_work / {half_block}, cohort_work / {cohort_room})) AS n_parts",
-    )
-    others = tracks.where("cohort_work <= own_work").selectExpr(
-        *("uri", "n_playlists", "circle", "own_work + cohort_work AS own_work"),
-        f"n_playlists >= {POPULAR_TRACK} OR own_work + cohort_work > {half_block} AS is_popular",
-    )
-    circle = ["circle", "is_popular"]
-    shares = others.groupBy(*circle).agg(F.expr(f"ceil(sum(own_work) / {half_block}) AS n_shares"))
-    in_circles = lookup(others, shares, circle, "inner").selectExpr(
-        *("uri", "n_playlists", "own_work", "0L AS cohort_work"),
-        "xxhash64(circle, if(is_popular, -1, pmod(xxhash64(uri), n_shares))) AS team",
-        "if(is_popular, n_shares, 1) AS n_parts",
-    )
-    return in_cohorts.unionByName(in_circles)
 
 
-def _deal_into_blocks(items: DataFrame, tracks: DataFrame, n_blocks: int) -> DataFrame:
+def _deal_into_blocks(
+    items: DataFrame, tracks: DataFrame, n_blocks: int, n_bytes: int
+) -> DataFrame:
     """One row per playlist and block that counts any of its tracks.
 
     ``entries`` is the whole playlist, ``counted`` are the block's tracks in it, and ``split`` are
-    those of them that other blocks count too.
+    those of them that other blocks count too. All three are packed, at ``n_bytes`` a track.
     """
     block = F.expr(f"pmod(xxhash64(team, pmod(xxhash64(playlist_id), n_parts)), {n_blocks})")
-    whole_playlist = F.flatten(F.collect_list("counted").over(Window.partitionBy("playlist_id")))
+    whole_playlist = F.listagg("counted").over(Window.partitionBy("playlist_id"))
+    packed = f"unhex(lpad(hex(track), {2 * n_bytes}, '0')) AS track"
     return (
-        lookup(items, tracks.select("uri", "track", "team", "n_parts"), ["uri"], "inner")
+        lookup(items, tracks.selectExpr("uri", packed, "team", "n_parts"), ["uri"], "inner")
         .select("playlist_id", "is_long", "track", "n_parts", block.alias("block"))
         .repartition("playlist_id")
         .groupBy("playlist_id", "is_long", "block")
         .agg(
-            F.collect_list("track").alias("counted"),
-            F.expr("collect_list(if(n_parts > 1, track, NULL)) AS split"),
+            F.listagg("track").alias("counted"),
+            F.expr("listagg(if(n_parts > 1, track, X'')) AS split"),
         )
         .select("block", "is_long", "counted", "split", whole_playlist.alias("entries"))
     )
 
 
+def _unpack(block: pa.Table, n_bytes: int) -> pa.Table:
+    """The block with lists of track numbers in place of the packed ones."""
+    columns = {"is_long": block["is_long"]}
+    for name in ("entries", "counted", "split"):
+        packed = block[name].to_pylist()
+        digits = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, n_bytes)
+        offsets = np.cumsum([0, *map(len, packed)]) // n_bytes
+        columns[name] = pa.ListArray.from_arrays(offsets, digits @ 256 ** np.arange(n_bytes)[::-1])
+    return pa.table(columns)
+
+
 def _count_partners(block: pa.Table, count: int) -> pa.Table:
     """The best partners of the block's whole tracks, and all partners of its split ones.
 

@@ -89,6 +89,15 @@ def test_a_playlist_of_the_whole_catalog_counts_without_being_paired_up(spark):
     assert tuples(cooccurrence.saved_together(playlists, 10)) == sorted(expected)
 
 
+@pytest.mark.parametrize("n_tracks", [256, 257, 65_537])
+def test_tracks_keep_their_numbers_however_many_bytes_those_need(spark, n_tracks):
+    catalog = [f"{number:06}" for number in range(n_tracks)]
+    playlists = frame(spark, SAVED_PLAYLISTS, [{"uris": catalog}] * 2 + [{"uris": catalog[-2:]}])
+    best = [catalog[1], *[catalog[0]] * (n_tracks - 3), catalog[-1], catalog[-2]]
+    partners = cooccurrence.saved_together(playlists, 1)
+    assert tuples(partners, "uri", "other_uri") == list(zip(catalog, best))
+
+
 @settings(deadline=None, database=None, max_examples=1000)
 @given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1), st.integers(1, 12))
 def test_one_block_counts_like_a_loop_over_all_pairs(playlists, long_playlist):
