@@ -42,14 +42,37 @@ class Input:
         return f"{self.name}.parquet"
 
     def read(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
-        """The rows that meet ``where``, copies included; ``InputError`` for a malformed table."""
-        check_inputs(spark, input_dir, [self])
-        return spark.read.schema(self.schema).parquet(f"{input_dir}/{self.file_name}").where(where)
+        """The rows that meet ``where``, copies included; ``InputError`` for a malformed table.
+
+        Imposing the schema would turn a missing column into nulls without a word. The files' own
+        is checked against it instead, so no job replaces a good table with one made from nulls.
+        """
+        rows = self._open(spark, f"{input_dir}/{self.file_name}")
+        found = dict(rows.dtypes)
+        problems = [
+            f"{self.name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
+            for column, wanted in self.columns.items()
+            if found.get(column) != wanted
+        ]
+        if problems:
+            raise InputError("; ".join(problems))
+        return rows.selectExpr(*self.columns).where(where)
 
     def read_distinct(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
         """One row per id among the rows that meet ``where``, which is applied at the scan."""
         return self.read(spark, input_dir, where).dropDuplicates([self.id_column])
 
+    def _open(self, spark: SparkSession, path: str) -> DataFrame:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise InputError(f"{self.name} is missing") from None
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        # A folder in which no file has landed yet is an empty table.
+        return spark.read.schema(self.schema).parquet(path)
+
 
 _RESPONSE = "fetched_ts timestamp_ntz, http_status int, body string"
 
@@ -107,29 +130,13 @@ PAYLOADS_BY_SOURCE = {
 
 
 def check_inputs(spark: SparkSession, input_dir: str, tables: Iterable[Input]) -> None:
-    """Raise ``InputError`` naming every missing table, missing column and wrong type.
-
-    Reading with a declared schema turns a missing column into nulls without a word, so every read
-    checks first, and a job cannot replace a good table with one made from nulls.
-    """
-    folder = Folder(spark, input_dir)
+    """Raise one ``InputError`` naming every missing table, missing column and wrong type."""
     problems = []
     for table in tables:
-        if not folder.exists(table.file_name):
-            problems.append(f"{table.name} is missing")
-            continue
         try:
-            found = dict(spark.read.parquet(folder / table.file_name).dtypes)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            # A folder in which no file has landed yet is an empty table.
-            continue
-        problems += [
-            f"{table.name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
-            for column, wanted in table.columns.items()
-            if found.get(column) != wanted
-        ]
+            table.read(spark, input_dir)
+        except InputError as error:
+            problems.append(str(error))
     if problems:
         raise InputError("; ".join(problems))
 
