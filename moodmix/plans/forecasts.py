@@ -13,6 +13,7 @@ from moodmix.operators.forecasts import DAY_KEY, DAY_VALUES, HOUR_KEY, HOUR_VALU
 from moodmix.operators.weather import MOOD_MEASURES
 from moodmix.plans.weather import daily_summary, hourly_weather
 from moodmix.scratch import materialize
+from moodmix.sources.bodies import may_hold
 from moodmix.sources.inputs import WEATHER_PAYLOADS
 from moodmix.sources.responses import (
     DAILY,
@@ -49,7 +50,8 @@ def hourly_forecast_for_date(
 
     One row per response and matching position. The empty text matches every time.
     """
-    hours = read_hourly_weather(WEATHER_PAYLOADS.read(spark, input_dir, HOURLY))
+    payloads = WEATHER_PAYLOADS.read(spark, input_dir, HOURLY)
+    hours = read_hourly_weather(payloads.where(may_hold(date_text)))
     return (
         forecasts.hourly_for_date(hours, date_text)
         .select("payload_id", "position", "location_id", "time_text", *MOOD_MEASURES)

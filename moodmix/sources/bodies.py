@@ -24,7 +24,13 @@ _STRICT_JSON = """map(
 
 def rejection_reason() -> Column:
     """Why the response in ``http_status`` and ``body`` is unusable; null if it is good."""
-    return _reason(_is_one_object(_parse_framed("")))
+    return _reason(f"exists(array({_parse_framed('')}), bare -> {_is_one_object('bare')})")
+
+
+def may_hold(text: str) -> Column:
+    """A test that is far cheaper than parsing, and true if any string in ``body`` has ``text``."""
+    # Only an escape can spell a string differently.
+    return F.col("body").contains(text) | F.col("body").contains("\\")
 
 
 def parse_bodies(payloads: DataFrame, fields: str) -> DataFrame:
@@ -36,12 +42,16 @@ def parse_bodies(payloads: DataFrame, fields: str) -> DataFrame:
     """
     if "doc" in payloads.columns:
         return payloads
-    frame = computed_once(F.expr(f"if(http_status < 400, {_parse_framed(fields)}, NULL)"))
-    is_object = f"{_is_one_object('frame')} OR {_is_one_object(_parse_framed(''))}"
+    fits = _is_one_object("frame")
+    frame = f"if(http_status < 400, {_parse_framed(fields)}, NULL)"
+    bare = f"if(http_status < 400 AND ({fits}) IS NOT TRUE, {_parse_framed('')}, NULL)"
+    doc = f"if(reason IS NULL, get(frame.{_MARK}, 0), NULL) AS doc"
+    # A lambda in place of these two columns would end the generated code and copy every document.
     return (
-        payloads.withColumn("frame", frame)
-        .withColumn("reason", _reason(is_object))
-        .selectExpr("* EXCEPT (frame)", f"if(reason IS NULL, get(frame.{_MARK}, 0), NULL) AS doc")
+        payloads.withColumn("frame", computed_once(F.expr(frame)))
+        .withColumn("bare", computed_once(F.expr(bare)))
+        .withColumn("reason", _reason(f"{fits} OR {_is_one_object('bare')}"))
+        .selectExpr("* EXCEPT (frame, bare)", doc)
     )
 
 
@@ -53,9 +63,8 @@ def _parse_framed(fields: str) -> str:
 
 
 def _is_one_object(frame: str) -> str:
-    return f"""exists(array({frame}), parsed ->
-        parsed.unreadable IS NULL AND size(parsed.{_MARK}) = 2
-        AND get(parsed.{_MARK}, 0) IS NOT NULL AND get(parsed.{_MARK}, 1).{_MARK})"""
+    return f"""({frame}.unreadable IS NULL AND size({frame}.{_MARK}) = 2
+        AND get({frame}.{_MARK}, 0) IS NOT NULL AND get({frame}.{_MARK}, 1).{_MARK})"""
 
 
 def _reason(is_object: str) -> Column:

@@ -20,6 +20,8 @@ from moodmix.sources.bodies import parse_bodies, rejection_reason
 HOURLY_BODY = """hourly: struct<
     time: array<string>, temperature_2m: array<double>, wind_speed_10m: array<double>,
     weather_code: array<double>, weathercode: array<double>>"""
+CURRENT_BODY = """hourly: struct<
+    temperature_2m: array<double>, wind_speed_10m: array<double>, weather_code: array<double>>"""
 DAILY_BODY = """daily: struct<
     time: array<string>, temperature_2m_max: array<double>, temperature_2m_min: array<double>,
     weathercode: array<double>>"""
@@ -59,10 +61,12 @@ def read_hourly_weather(payloads: DataFrame) -> DataFrame:
     Values pair with times by position. An array that ends early gives nulls and makes
     ``is_complete`` false; surplus values are ignored.
     """
-    hours = _hourly_arrays(payloads).select("*", F.posexplode("times").alias("slot", "time_text"))
+    codes = "coalesce(doc.hourly.weather_code, doc.hourly.weathercode)"
+    hours = _hourly_arrays(payloads, HOURLY_BODY, codes).select(
+        "*", F.posexplode("doc.hourly.time").alias("slot", "time_text")
+    )
     forecast_ts = computed_once(parse_minute("time_text")).alias("forecast_ts")
-    timed = hours.select("*", F.expr("slot + 1 AS position"), forecast_ts)
-    return _values_at_slot(timed, codes="coalesce(codes, older_codes)")
+    return _values_at_slot(hours.select("*", F.expr("slot + 1 AS position"), forecast_ts))
 
 
 def read_current_weather(payloads: DataFrame) -> DataFrame:
@@ -70,8 +74,8 @@ def read_current_weather(payloads: DataFrame) -> DataFrame:
 
     The arrays start at local midnight, so the hour is the index and the times are not consulted.
     """
-    called = _hourly_arrays(payloads).withColumn("slot", F.hour("local_ts"))
-    return _values_at_slot(called, codes="codes")
+    arrays = _hourly_arrays(payloads, CURRENT_BODY, "doc.hourly.weather_code")
+    return _values_at_slot(arrays.withColumn("slot", F.hour("local_ts")))
 
 
 def read_daily_forecast(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -154,31 +158,26 @@ def read_user_profiles(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_arrays(payloads: DataFrame) -> DataFrame:
-    return (
-        parse_bodies(payloads, HOURLY_BODY)
-        .selectExpr(
-            "*",
-            "doc.hourly.time AS times",
-            "doc.hourly.temperature_2m AS temperatures",
-            "doc.hourly.wind_speed_10m AS winds",
-            "doc.hourly.weather_code AS codes",
-            "doc.hourly.weathercode AS older_codes",
-        )
-        .drop(*_RAW)
+def _hourly_arrays(payloads: DataFrame, fields: str, codes: str) -> DataFrame:
+    return parse_bodies(payloads, fields).selectExpr(
+        "*",
+        "doc.hourly.temperature_2m AS temperatures",
+        "doc.hourly.wind_speed_10m AS winds",
+        f"{codes} AS codes",
     )
 
 
-def _values_at_slot(hours: DataFrame, codes: str) -> DataFrame:
-    reached = " AND ".join(f"size({array}) > slot" for array in ("temperatures", "winds", codes))
+def _values_at_slot(hours: DataFrame) -> DataFrame:
+    arrays = ("temperatures", "winds", "codes")
+    reached = " AND ".join(f"size({array}) > slot" for array in arrays)
     return hours.withColumns(
         {
             "temperature": F.expr("get(temperatures, slot)"),
             "wind_speed": F.expr("get(winds, slot)"),
-            "weather_code": _code_at_slot(codes),
+            "weather_code": _code_at_slot("codes"),
             "is_complete": F.expr(f"({reached}) IS TRUE"),
         }
-    ).drop("slot", "times", "temperatures", "winds", "codes", "older_codes")
+    ).drop("slot", *arrays, *_RAW)
 
 
 def _code_at_slot(codes: str) -> Column:

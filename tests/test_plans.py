@@ -38,6 +38,12 @@ def test_filters_and_columns_reach_the_scan_and_bodies_are_parsed_once(spark, la
     assert "visibility" not in plan_of(weather.daily_summary(spark, larger_dir), "formatted")
 
 
+def test_current_weather_parses_only_its_fields_and_without_a_lambda(spark, awkward_dir):
+    plan = plan_of(weather.current_weather(spark, awkward_dir), "formatted")
+    assert "StructField(temperature_2m" in plan and "StructField(time," not in plan
+    assert "lambdafunction" not in plan
+
+
 def test_loading_parses_a_body_once_and_skips_known_ones(spark, awkward_dir, output_dir):
     hits = loading.load_search_hits(spark, awkward_dir, output_dir)
     store, payloads = Store(spark, output_dir), SEARCH_PAYLOADS.read(spark, awkward_dir)

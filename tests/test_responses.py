@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from moodmix.functions import clock
 from moodmix.operators.forecasts import forecast_report, hourly_for_date
 from moodmix.sources import responses
-from moodmix.sources.bodies import parse_bodies, rejection_reason
+from moodmix.sources.bodies import may_hold, parse_bodies, rejection_reason
 from moodmix.sources.inputs import (
     SEARCH_PAYLOADS,
     TRACK_PAYLOADS,
@@ -65,6 +65,13 @@ def test_ragged_hourly_arrays_pair_by_position(spark):
     assert counts == [1, 2, 3]
 
 
+def test_a_text_is_not_missed_for_being_escaped(spark):
+    bodies = ['{"a": "2024-10-27T00"}', r'{"a": "2024\u002d10-27"}', '{"a": "2024-10-28"}', None]
+    payloads = frame(spark, WEATHER_PAYLOADS, [{"body": body} for body in bodies])
+    assert tuples(payloads.where(may_hold("2024-10-27")), "payload_id") == [(1,), (2,)]
+    assert payloads.where(may_hold("")).count() == 3
+
+
 def test_only_forecasts_accept_the_older_spelling_of_the_code(spark):
     hourly = {"time": ["x"], "temperature_2m": [1], "wind_speed_10m": [2], "weathercode": [3]}
     payloads = answered(spark, WEATHER_PAYLOADS, {"hourly": hourly}, local_ts=datetime(2024, 1, 5))
