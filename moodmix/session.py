@@ -11,6 +11,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Narrow rows often unpack into many after a shuffle, so few bytes can be worth an idle core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let Spark remove its own checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and loops run the same stages again and again; compile each of them only once.
