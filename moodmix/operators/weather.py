@@ -6,18 +6,19 @@ The row-wise steps compose in this order: ``observe``, optionally ``offline_fall
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmix import rules
 from moodmix.functions import labels, mood
-from moodmix.functions.clock import HOUR, date_of, interval, slot_number, start_of_hour
+from moodmix.functions.clock import HOUR, MICROSECOND, date_of, interval, slot_number, start_of_hour
 from moodmix.functions.expressions import to_sql
 from moodmix.operators.joins import lookup
 from moodmix.operators.ordered import latest, scan
 from moodmix.operators.ranking import top_per_key
-from moodmix.scratch import materialize
+from moodmix.scratch import materialize, save_and_reload
 
 HOUR_KEY = ["location_id", "local_ts"]
 READING_ORDER = ["fetched_ts", "reading_id"]
@@ -31,6 +32,9 @@ IS_MEASURED = "temperature IS NOT NULL AND wind_speed IS NOT NULL"
 # A location and an hour take under 50 bytes, so this many broadcast as at most 50 MB.
 MAX_BROADCAST_REQUESTS = 1_000_000
 
+# Each holds at most 100 of the next.
+_SEARCH_SLOTS = (HOUR, *(timedelta(seconds=n) for n in (60, 1, 0.01, 0.0001)), MICROSECOND)
+
 
 def observe(weather: DataFrame, time: str = "local_ts") -> DataFrame:
     """Add the ``condition`` of each row's code and the ``local_hour`` of its time."""
@@ -175,21 +179,33 @@ def _newest(hours: DataFrame) -> DataFrame:
 def _with_freshest_moment(requests: DataFrame, usable: DataFrame, max_age: timedelta) -> DataFrame:
     """Add ``moment``: the latest local time in reach for which some reading was already known.
 
-    Readings describe hours, so however often one is fetched, a request meets about one moment for
-    each hour in reach.
+    A request first meets one summary per minute of the hours in reach. Its moment lies in the last
+    past minute of which anything was known, or in its own. Where minutes hold several moments,
+    those two are searched likewise by second, and so on, so a request never meets many rows.
     """
-    moments = (
-        usable.groupBy("location_id", F.col("local_ts").alias("moment"))
-        .agg(F.min("fetched_ts").alias("known_from"))
-        .withColumn("hour", slot_number("moment", HOUR))
-    )
-    hours_in_reach = F.sequence(slot_number("oldest", HOUR), slot_number("local_ts", HOUR))
-    reaching = requests.withColumn("oldest", F.col("local_ts") - interval(max_age)).withColumn(
-        "hour", F.explode_outer(hours_in_reach)
+    moments = save_and_reload(
+        usable.groupBy("location_id", F.col("local_ts").alias("moment")).agg(
+            F.min("fetched_ts").alias("known_from")
+        )
     )
     qualifies = "moment BETWEEN oldest AND local_ts AND known_from <= requested_ts"
-    return (
-        lookup(reaching, moments, ["location_id", "hour"])
-        .groupBy("request_id", "location_id", "requested_ts", "local_ts")
-        .agg(F.expr(f"max(moment) FILTER (WHERE {qualifies}) AS moment"))
-    )
+    asking = requests.withColumn("oldest", F.col("local_ts") - interval(max_age))
+    searched = F.sequence(slot_number("oldest", HOUR), slot_number("local_ts", HOUR))
+    for length, finer in pairwise(_SEARCH_SLOTS):
+        parts = moments.groupBy(
+            "location_id", slot_number("moment", length).alias("slot"), slot_number("moment", finer)
+        ).agg(
+            F.max("moment").alias("moment"),
+            F.min("known_from").alias("known_from"),
+            F.count("*").alias("n_moments"),
+        )
+        reaching = asking.withColumn("slot", F.explode_outer(searched)).drop("moment")
+        asking = (
+            lookup(reaching, parts, ["location_id", "slot"])
+            .groupBy("request_id", "location_id", "requested_ts", "local_ts", "oldest")
+            .agg(F.expr(f"max(moment) FILTER (WHERE {qualifies}) AS moment"))
+        )
+        if parts.where("n_moments > 1").isEmpty():
+            break
+        searched = F.array(slot_number("moment", finer), slot_number("local_ts", finer))
+    return asking.drop("oldest")

@@ -11,7 +11,8 @@ from moodmix.operators.debounce import debounce
 from moodmix.operators.ordered import following, latest, previous, scan, total
 from moodmix.operators.ranking import with_row_index
 from moodmix.operators.sessions import merge_visits, single_event_visits
-from moodmix.sources.inputs import REQUESTS, SESSION_EVENTS
+from moodmix.operators.weather import last_known_weather
+from moodmix.sources.inputs import READINGS, REQUESTS, SESSION_EVENTS
 from tests.support import SCATTERED, frame, tuples, with_settings
 
 START = datetime(2024, 10, 27)
@@ -94,3 +95,43 @@ def test_a_visit_ends_only_after_more_than_the_gap(spark):
     events = frame(spark, SESSION_EVENTS, [{"user_id": 1, "event_ts": time} for time in times])
     visits = merge_visits(single_event_visits(events))
     assert tuples(visits, "first_ts", "n_events") == [(times[0], 2), (times[2], 1)]
+
+
+def test_the_last_known_reading_matches_a_loop_however_close_the_readings_lie(spark):
+    chance, max_age = random.Random(8), timedelta(minutes=61)
+
+    def some_time():
+        hours, minutes, seconds, *digits = (chance.randrange(3) for _ in range(6))
+        micros = digits[0] * 10_000 + digits[1] * 100 + digits[2]
+        return START + timedelta(hours=hours, minutes=minutes, seconds=seconds, microseconds=micros)
+
+    def some_rows(time, count):
+        places = ({"location_id": chance.choice([1] * 9 + [2]), "n": n} for n in range(count))
+        return [{**place, "local_ts": some_time(), time: some_time()} for place in places]
+
+    readings, asked = some_rows("fetched_ts", 300), some_rows("requested_ts", 400)
+    for row in readings:
+        row.update(reading_id=row.pop("n"), temperature=1.0, wind_speed=1.0)
+    expected = []
+    for request in asked:
+        request["request_id"] = request.pop("n")
+        known = [
+            (row["local_ts"], row["fetched_ts"], row["reading_id"])
+            for row in readings
+            if row["location_id"] == request["location_id"]
+            and row["fetched_ts"] <= request["requested_ts"]
+            and timedelta(0) <= request["local_ts"] - row["local_ts"] <= max_age
+        ]
+        expected.append((request["request_id"], max(known, default=[None])[-1]))
+    tables = frame(spark, REQUESTS, asked), frame(spark, READINGS, readings)
+    assert tuples(last_known_weather(*tables, max_age), "request_id", "reading_id") == expected
+
+
+def test_a_location_with_very_many_readings_in_one_hour_is_not_paired_up(spark):
+    tick = "TIMESTAMP_NTZ '2024-10-27 12:00:00' + id * INTERVAL '0.01' SECOND"
+    ticks = spark.range(100_000).selectExpr("id", "1L AS location_id", f"{tick} AS local_ts")
+    measures = ("1D AS temperature", "1D AS wind_speed", "0 AS weather_code")
+    readings = ticks.selectExpr("*", "id AS reading_id", "local_ts AS fetched_ts", *measures)
+    earlier = "local_ts - INTERVAL '0.05' SECOND AS requested_ts"
+    known = last_known_weather(ticks.selectExpr("*", "id AS request_id", earlier), readings)
+    assert known.where("reading_id <=> if(request_id < 5, NULL, request_id - 5)").count() == 100_000
