@@ -7,7 +7,10 @@ from moodmix.llm.chat import format_chats, read_back
 from moodmix.llm.decontamination import find_contamination
 from moodmix.llm.language import identify_languages
 from moodmix.llm.mixing import plan_mix
+from moodmix.llm.periodic import digest_runs, find_periodic_runs
+from moodmix.llm.repair import repair_conversations, report_repairs
 from moodmix.llm.repeats import remove_repeats
+from moodmix.llm.scoring import fit_ngram_model, score_texts
 from moodmix.llm.search import exact_top_k, quantize
 from moodmix.llm.secret_scan import fit_scanner, scan_secrets
 from moodmix.llm.simhash import simhash_groups
@@ -122,6 +125,35 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def conversation_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report the faults of every conversation, and the cheapest edits that put it in order."""
+    return report_repairs(repair_conversations(read_table(spark, input_dir, "conversations")))
+
+
+def document_scores(spark: SparkSession, input_dir: str, *, order: int = 2) -> DataFrame:
+    """Score every document by an n-gram model of the corpus, with a fifth ``held_out`` from it."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 1")
+    documents = read_table(spark, input_dir, "documents")
+    model = fit_ngram_model(documents.where(~held_out), order=order)
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def looping_passages(
+    spark: SparkSession, input_dir: str, *, min_words: int = 6, min_repeats: float = 4
+) -> DataFrame:
+    """Report for every document the stretches in which it repeats the same words over and over."""
+    documents = read_table(spark, input_dir, "documents")
+    return digest_runs(find_periodic_runs(documents, min_words=min_words, min_repeats=min_repeats))
+
+
 JOBS = (
     near_duplicate_groups,
     repeated_passages,
@@ -133,4 +165,7 @@ JOBS = (
     url_verdicts,
     source_mix,
     document_languages,
+    conversation_repairs,
+    document_scores,
+    looping_passages,
 )
