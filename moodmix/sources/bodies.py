@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmix.functions.expressions import computed_once
+from moodmix.sources.elements import document_type, parse_loosely, typed
 
 REASONS = ("no_response", "http_error", "bad_body")
 
@@ -37,21 +38,24 @@ def parse_bodies(payloads: DataFrame, fields: str) -> DataFrame:
     """Add ``doc``, the body read as a struct of ``fields``, and the rejection ``reason``.
 
     ``doc`` is null for a rejected response. A body is parsed once; only one that does not fit
-    ``fields`` is looked at again, to tell a field of another type from broken JSON. Payloads that
-    have been through here already are returned as they are.
+    ``fields`` is looked at again, to tell broken JSON from a value of another type. Such a value
+    becomes null, and its neighbours in an array stay where they are. Payloads that have been
+    through here already are returned as they are.
     """
     if "doc" in payloads.columns:
         return payloads
-    fits = _is_one_object("frame")
+    fits, kind = _is_one_object("frame"), document_type(f"{fields}, {_MARK}: boolean")
     frame = f"if(http_status < 400, {_parse_framed(fields)}, NULL)"
     bare = f"if(http_status < 400 AND ({fits}) IS NOT TRUE, {_parse_framed('')}, NULL)"
-    doc = f"if(reason IS NULL, get(frame.{_MARK}, 0), NULL) AS doc"
-    # A lambda in place of these two columns would end the generated code and copy every document.
+    loose = f"if({_is_one_object('bare')}, {parse_loosely('body', kind)}, NULL)"
+    doc = f"if({fits}, get(frame.{_MARK}, 0), {typed('loose', kind)}) AS doc"
+    # A lambda in place of these columns would end the generated code and copy every document.
     return (
         payloads.withColumn("frame", computed_once(F.expr(frame)))
         .withColumn("bare", computed_once(F.expr(bare)))
+        .withColumn("loose", computed_once(F.expr(loose)))
         .withColumn("reason", _reason(f"{fits} OR {_is_one_object('bare')}"))
-        .selectExpr("* EXCEPT (frame, bare)", doc)
+        .selectExpr("* EXCEPT (frame, bare, loose)", doc)
     )
 
 

@@ -34,7 +34,10 @@ def test_rankings_are_cut_before_their_shuffle(request, spark, data):
 def test_filters_and_columns_reach_the_scan_and_bodies_are_parsed_once(spark, larger_dir):
     plan = plan_of(forecasts.hourly_forecast_for_date(spark, larger_dir), "formatted")
     assert "EqualTo(kind,hourly)" in plan and "request_id" not in plan
-    assert plan.count("StructField(temperature_2m") == 1
+    assert plan.count("StructField(temperature_2m,ArrayType(Double") == 1
+    # The only other parse of these fields is reserved for a body that did not fit the first.
+    (retry,) = (line for line in plan.splitlines() if "(temperature_2m,ArrayType(String" in line)
+    assert plan.count("StructField(temperature_2m") == 2 and "if (((isnull(bare" in retry
     assert "visibility" not in plan_of(weather.daily_summary(spark, larger_dir), "formatted")
 
 
