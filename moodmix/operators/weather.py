@@ -17,6 +17,7 @@ from moodmix.functions.clock import HOUR, MICROSECOND, date_of, interval, slot_n
 from moodmix.functions.expressions import to_sql
 from moodmix.operators.joins import lookup
 from moodmix.operators.ordered import latest, scan
+from moodmix.operators.pruning import Reach
 from moodmix.operators.ranking import top_per_key
 from moodmix.scratch import materialize, save_and_reload
 
@@ -113,23 +114,44 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
     )
 
 
+def best_known_hours(measured: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each hour's usable reading or else its usable forecast, with that ``origin``."""
+    sides = {"reading": measured, "forecast": forecast}
+    readings, forecasts = (
+        hours.where(IS_MEASURED).select(
+            *HOUR_KEY, F.struct(F.lit(origin).alias("origin"), *MOOD_MEASURES).alias(origin)
+        )
+        for origin, hours in sides.items()
+    )
+    paired = readings.join(forecasts, HOUR_KEY, "full")
+    return paired.withColumn("best", F.coalesce(*sides)).select(*HOUR_KEY, "best.*")
+
+
 def current_conditions(
     requests: DataFrame, readings: DataFrame, max_broadcast_requests: int = MAX_BROADCAST_REQUESTS
 ) -> DataFrame:
     """Each distinct request with the labelled weather and mood profile of its clock hour.
 
     That is the hour's newest reading; no earlier hour is carried forward. Readings far outnumber
-    requests, so they are cut to the hours that someone asked about: already at the scan if the
-    requests are few enough to broadcast, and otherwise once each hour is down to one row.
+    requests, so their scan is bounded by the requests' ``Reach``. They are then cut to the hours
+    that someone asked about: before any shuffle if the requests are few enough to broadcast, and
+    otherwise once each hour is down to one row.
     """
-    asking = requests.withColumn("local_ts", start_of_hour("local_ts"))
-    wanted, hours = asking.select(*HOUR_KEY), _by_hour(readings, MOOD_MEASURES)
-    if requests.count() <= max_broadcast_requests:
+    reach, asking = Reach.of(requests), _at_full_hour(requests)
+    wanted, hours = asking.select(*HOUR_KEY), _by_hour(reach.prune(readings), MOOD_MEASURES)
+    if reach.n_rows <= max_broadcast_requests:
         hourly = _newest(hours.join(F.broadcast(wanted), HOUR_KEY, "left_semi"))
     else:
         hourly = _newest(hours).join(wanted.distinct(), HOUR_KEY)
-    matched = lookup(asking.dropDuplicates(["request_id"]), hourly.drop(*READING_ORDER), HOUR_KEY)
-    return weather_labels(profile_hours(matched))
+    return _with_weather(asking, hourly.drop(*READING_ORDER))
+
+
+def conditions_from_hours(requests: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Like ``current_conditions``, given one row per hour. A bucketed table stays where it is."""
+    asking = _at_full_hour(requests)
+    # With the date, the keys' own shuffle does not suit the join, so they move to the buckets.
+    wanted = asking.select(*HOUR_KEY, date_of("local_ts")).distinct()
+    return _with_weather(asking, hourly.join(wanted, HOUR_KEY, "left_semi"))
 
 
 def last_known_weather(
@@ -166,6 +188,15 @@ def last_known_weather(
     return profile_hours(answered.unionByName(unanswered, allowMissingColumns=True))
 
 
+def _at_full_hour(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("local_ts", start_of_hour("local_ts"))
+
+
+def _with_weather(asking: DataFrame, hourly: DataFrame) -> DataFrame:
+    matched = lookup(asking.dropDuplicates(["request_id"]), hourly, HOUR_KEY)
+    return weather_labels(profile_hours(matched))
+
+
 def _by_hour(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     hour = F.expr("window(local_ts, '1 hour').start AS local_ts")
     return readings.select("location_id", hour, "reading_id", "fetched_ts", *measures)

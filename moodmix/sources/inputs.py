@@ -2,12 +2,14 @@
 
 An input folder holds each table as ``<name>.parquet``, either one file or a folder of files.
 ``locations`` and ``tracks`` have a unique first column. The other eight are logs in which a row
-can come late, or come again as an exact copy under the same id.
+can come late, or come again as an exact copy under the same id. The readings may lie in subfolders
+``local_date=<date of local_ts>``; jobs that need only some days then open only those.
 """
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,14 @@ class InputError(ValueError):
     """An input table is missing or does not have its declared columns."""
 
 
+class DataFile(NamedTuple):
+    """One file of a table, with its size and its time of last change in microseconds."""
+
+    path: str
+    size: int
+    changed: int
+
+
 @dataclass(frozen=True)
 class Input:
     """A raw table: its name and its schema, the id first."""
@@ -48,30 +58,50 @@ class Input:
         is checked against it instead, so no job replaces a good table with one made from nulls.
         """
         rows = self._open(spark, f"{input_dir}/{self.file_name}")
-        found = dict(rows.dtypes)
-        problems = [
-            f"{self.name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
-            for column, wanted in self.columns.items()
-            if found.get(column) != wanted
-        ]
-        if problems:
-            raise InputError("; ".join(problems))
         return rows.selectExpr(*self.columns).where(where)
 
     def read_distinct(self, spark: SparkSession, input_dir: str, where: str = "true") -> DataFrame:
         """One row per id among the rows that meet ``where``, which is applied at the scan."""
         return self.read(spark, input_dir, where).dropDuplicates([self.id_column])
 
-    def _open(self, spark: SparkSession, path: str) -> DataFrame:
+    def read_dated(self, spark: SparkSession, input_dir: str) -> DataFrame:
+        """Like ``read``, and with the ``local_date`` of each row if the table has one."""
+        rows = self._open(spark, f"{input_dir}/{self.file_name}")
+        dated = ["local_date"] if ("local_date", "date") in rows.dtypes else []
+        return rows.select(*self.columns, *dated)
+
+    def read_files(self, spark: SparkSession, files: Collection[DataFile]) -> DataFrame:
+        """Like ``read``, for some of the table's ``files``."""
+        return self._open(spark, *sorted(file.path for file in files)).select(*self.columns)
+
+    def files(self, spark: SparkSession, input_dir: str) -> frozenset[DataFile]:
+        """The files that Spark would now read, listed by the cluster without opening any."""
+        if not Folder(spark, input_dir).exists(self.file_name):
+            raise InputError(f"{self.name} is missing")
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(f"{input_dir}/{self.file_name}")
+        described = listing.selectExpr("path", "length", "unix_micros(modificationTime)")
+        return frozenset(DataFile(*file) for file in described.collect())
+
+    def _open(self, spark: SparkSession, *paths: str) -> DataFrame:
         try:
-            return spark.read.parquet(path)
+            rows = spark.read.parquet(*paths)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise InputError(f"{self.name} is missing") from None
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        # A folder in which no file has landed yet is an empty table.
-        return spark.read.schema(self.schema).parquet(path)
+            # A folder in which no file has landed yet is an empty table.
+            return spark.read.schema(self.schema).parquet(*paths)
+        found = dict(rows.dtypes)
+        problems = [
+            f"{self.name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
+            for column, wanted in self.columns.items()
+            if found.get(column) != wanted
+        ]
+        if problems:
+            raise InputError("; ".join(problems))
+        return rows
 
 
 _RESPONSE = "fetched_ts timestamp_ntz, http_status int, body string"
