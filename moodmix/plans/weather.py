@@ -1,11 +1,14 @@
 """Jobs on observed weather: conditions, moods and profiles, per reading, hour and request."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.operators import climate, weather
 from moodmix.operators.borrowing import fill_gaps
+from moodmix.operators.pruning import Reach
+from moodmix.plans.hours import MEASURED
 from moodmix.sources import responses
 from moodmix.sources.inputs import LOCATIONS, READINGS, REQUESTS, WEATHER_PAYLOADS
 from moodmix.sources.store import Store, Table
@@ -21,7 +24,7 @@ def latest_readings(spark: SparkSession, input_dir: str) -> DataFrame:
     Its values win together, so an older reading never fills a hole in a newer one. The hour that
     comes twice when summer time ends counts as one.
     """
-    return weather.latest_readings(READINGS.read(spark, input_dir), weather.ALL_MEASURES)
+    return hourly_weather(spark, input_dir, weather.ALL_MEASURES)
 
 
 def classify_weather(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -178,15 +181,22 @@ def approx_weather_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return climate.weather_quantiles(READINGS.read_distinct(spark, input_dir))
 
 
-def hourly_weather(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The measurements that decide the mood, one row per location and hour."""
-    return weather.latest_readings(READINGS.read(spark, input_dir))
+def hourly_weather(
+    spark: SparkSession, input_dir: str, measures: Sequence[str] = weather.MOOD_MEASURES
+) -> DataFrame:
+    """The newest ``measures`` of each location and hour, from their stored table if it is fresh."""
+    if (stored := MEASURED.read_if_fresh(spark, input_dir)) is not None:
+        return stored.select(*weather.HOUR_KEY, "reading_id", "fetched_ts", *measures)
+    return weather.latest_readings(READINGS.read(spark, input_dir), measures)
 
 
 def request_conditions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each distinct request with its weather, labels and mood profile."""
-    requests, readings = REQUESTS.read(spark, input_dir), READINGS.read(spark, input_dir)
-    return weather.current_conditions(requests, readings)
+    requests = REQUESTS.read(spark, input_dir)
+    if (stored := MEASURED.read_if_fresh(spark, input_dir)) is not None:
+        hourly = Reach.of(requests).prune(stored).select(*weather.HOUR_KEY, *weather.MOOD_MEASURES)
+        return weather.conditions_from_hours(requests, hourly)
+    return weather.current_conditions(requests, READINGS.read_dated(spark, input_dir))
 
 
 def _reading_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
