@@ -176,9 +176,8 @@ def parse_new(
     """
     dated = payloads.withColumn("fetch_date", date_of("fetched_ts"))
     new = dated.dropDuplicates(["payload_id"])
-    dates = table.partitions_of(dated) if table.partition_by and store.has(table) else None
     for known in (table, rejects_of(table)):
-        new = store.without_stored(known, new, "payload_id", partitions=dates)
+        new = store.without_stored(known, new, "payload_id", is_unique=False)
     parsed = parse_bodies(table.gather(new), fields)
     parsed = materialize(parsed.withColumn("body", F.expr("nvl2(reason, body, NULL)")))
     return parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL").drop("doc")

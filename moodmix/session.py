@@ -4,8 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The state of a stream lives off the heap, and a checkpoint saves only what the batch changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Results never depend on these settings, so the jobs also run in a session of your own.
 SETTINGS = {
+    **STATE_STORE,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Joins rely on adaptive execution to split the partition of a hot key.

@@ -22,10 +22,12 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodmix.concurrency import side_by_side
@@ -120,6 +122,10 @@ class Store:
         wanted = set(map(str, partitions))
         return [folder for folder in folders if _partition_in(folder) in wanted]
 
+    def partitions_from(self, table: Table, first: date) -> list[str]:
+        """The partitions that a table by date has from the ``first`` date on."""
+        return sorted({day for day in map(_partition_in, self.folders(table)) if day >= str(first)})
+
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of the whole table."""
         if not self.has(table):
@@ -135,14 +141,24 @@ class Store:
         return rows.unionByName(self.read(table, partitions))
 
     def without_stored(
-        self, table: Table, rows: DataFrame, *keys: str, partitions: Collection | None = None
+        self, table: Table, rows: DataFrame, *keys: str, is_unique: bool = True
     ) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` are not stored yet; only their partitions are read."""
-        if partitions is None and table.partition_by and self.folders(table):
-            partitions = table.partitions_of(rows)
-        if not self.folders(table, partitions):
+        """Those of ``rows`` whose ``keys`` are not stored yet.
+
+        Only their partitions are opened, and there only the files that reach into their range of
+        ids. Unless a key ``is_unique`` in the table, its rows are combined before the join.
+        """
+        if not self.folders(table):
             return rows
-        stored = self.read(table, partitions).select(*keys).distinct()
+        ids = [name for name, kind in rows.dtypes if name in keys and kind == "bigint"]
+        partitions, *ranges = rows.select(
+            F.collect_set(table.partition_by) if table.partition_by else F.lit(None),
+            *(F.array(F.min(name), F.max(name)) for name in ids),
+        ).first()
+        stored = self.read(table, partitions).select(*keys)
+        for name, bounds in zip(ids, ranges):
+            stored = stored.where(F.col(name).between(*bounds))
+        stored = stored if is_unique else stored.distinct()
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
     def commit(self, *changes: Change, marks: Mapping[str, object] | None = None) -> None:

@@ -13,14 +13,14 @@ from moodmix.functions.lists import market_or_default
 from moodmix.operators import playlists, weather
 from moodmix.operators.joins import lookup
 from moodmix.operators.ranking import first_per_key
-from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import ITEMS, OUTCOMES, write_playlists
 from moodmix.scratch import materialize
-from moodmix.sources.inputs import READINGS, REQUESTS, TRACKS, WEATHER_PAYLOADS
-from moodmix.sources.responses import CURRENT, read_current_weather
+from moodmix.sources.inputs import READINGS, REQUESTS, USER_PAYLOADS, WEATHER_PAYLOADS
+from moodmix.sources.responses import CURRENT, read_current_weather, read_user_profiles
 from moodmix.sources.store import Change, Store, Table
-from moodmix.streaming.runner import StreamJob
-from moodmix.streaming.upserts import KeyedTable
+from moodmix.streaming.catalog import LiveCatalog
+from moodmix.streaming.runner import StreamJob, apart, together
+from moodmix.streaming.upserts import KeyedTable, LatestTable
 
 
 def _newest_by_date(readings: DataFrame) -> DataFrame:
@@ -37,6 +37,7 @@ def _total_demand(counts: DataFrame) -> DataFrame:
 
 
 NEWEST_READINGS = KeyedTable(Table("newest_readings", "local_date"), _newest_by_date)
+ACCOUNTS = LatestTable("accounts", "user_id", ("fetched_ts", "payload_id"))
 WEATHER_RESPONSES = Table("weather_responses", "fetch_date")
 REQUEST_WEATHER = KeyedTable(Table("request_weather", "request_date"), _earliest_answer)
 SEEN_REQUESTS = Table("seen_requests", "request_date")
@@ -62,32 +63,41 @@ def stream_playlists(
 ) -> DataFrame:
     """Make playlists for incoming requests, answering each request exactly once.
 
-    Catalog and users are taken as they are when the job starts. Readings are followed too: each
-    batch first adds all that have landed to a table by date, and looks its weather up there. The
-    other tables and their rows are those of ``generate_playlists``. A replayed request is
-    recognised by its stored outcome, however late it comes. The result is one outcome per request,
-    with the number of its stored items.
+    Each batch is answered from all the readings, sign-ins and tracks that have landed by then, so
+    none of them needs a restart. An answer is final: a replayed request is recognised by its stored
+    outcome, however late it comes. The tables and their rows are those of ``generate_playlists``.
+    The result is one outcome per request, with the number of its stored items.
     """
     job = StreamJob(spark, "stream_playlists", output_dir, every)
-    accounts = known_users(spark, input_dir).select("user_id", "account_id")
-    build_pools = partial(playlists.catalog_pools, TRACKS.read(spark, input_dir))
-    users, pools = side_by_side(spark, [partial(materialize, accounts), build_pools])
+    catalog = LiveCatalog(spark, input_dir)
+
+    def settle_headers(store: Store, new: DataFrame, hours: DataFrame, sign_ins: DataFrame):
+        table = NEWEST_READINGS.versions
+        dates = table.partitions_of(new.select(date_of("local_ts").alias("local_date")).dropna())
+        conditions = weather.current_conditions(new, store.with_stored(table, hours, dates))
+        users = ACCOUNTS.find(store, new, sign_ins)
+        return playlists.settled_headers(conditions, users, name_template)
 
     def answer(store: Store, batch: DataFrame) -> list[Change]:
-        requests, readings = _apart(batch, "request", "reading")
+        requests, readings, sign_ins = apart(batch, "request", "reading", "sign_in")
         dated = requests.withColumn("request_date", date_of("requested_ts")).distinct()
         new = materialize(store.without_stored(OUTCOMES, dated, "request_id"))
-        hours, table = _newest_by_date(readings), NEWEST_READINGS.versions
-        dates = table.partitions_of(new.select(date_of("local_ts").alias("local_date")).dropna())
-        conditions = weather.current_conditions(new, store.with_stored(table, hours, dates))
-        headers = playlists.settled_headers(conditions, users, name_template)
+        hours = _newest_by_date(readings)
+        changes = [NEWEST_READINGS.upsert(hours), ACCOUNTS.upsert(ACCOUNTS.resolve(sign_ins))]
+        if store.has(OUTCOMES) and new.isEmpty():
+            return changes
+        settle = partial(settle_headers, store, new, hours, sign_ins)
+        headers, pools = side_by_side(spark, [settle, catalog.pools])
         answers = playlists.answer_from_pools(headers, pools, F.col("seed_genres"), seed)
-        return [NEWEST_READINGS.upsert(hours), *write_playlists(answers, replace=False)]
+        return changes + write_playlists(answers, replace=False)
 
+    requests = job.open(input_dir, REQUESTS)
     readings = job.open(input_dir, READINGS, paced=False).select(
         *weather.HOUR_KEY, *weather.READING_ORDER, *weather.MOOD_MEASURES
     )
-    job.run(_together(request=job.open(input_dir, REQUESTS), reading=readings), answer)
+    sign_ins = read_user_profiles(job.open(input_dir, USER_PAYLOADS, paced=False))
+    sign_ins = sign_ins.select("user_id", "account_id", *ACCOUNTS.order)
+    job.run(together(request=requests, reading=readings, sign_in=sign_ins), answer)
     stored = job.store.read(ITEMS).groupBy("request_id").agg(F.count("*").alias("n_stored"))
     outcomes = job.store.read(OUTCOMES).drop("request_date")
     return outcomes.join(stored, "request_id", "left").fillna({"n_stored": 0})
@@ -114,7 +124,7 @@ def stream_request_weather(
     payloads = job.open(input_dir, WEATHER_PAYLOADS).where(f"{CURRENT} AND request_id IS NOT NULL")
     observed = weather.weather_labels(weather.profile_hours(read_current_weather(payloads)))
     responses = observed.selectExpr(*_MATCH_COLUMNS, "fetched_ts", "date(fetched_ts) AS fetch_date")
-    job.run(_together(request=requests, response=responses), partial(_match, patience=patience))
+    job.run(together(request=requests, response=responses), partial(_match, patience=patience))
     return REQUEST_WEATHER.read(job.store).select(*_MATCH_COLUMNS)
 
 
@@ -135,18 +145,6 @@ def stream_request_demand(
     return DEMAND.read(job.store).drop("window_date")
 
 
-def _together(**streams: DataFrame) -> DataFrame:
-    """Two streams as one, in which each row holds one of them as a struct under its name."""
-    one, other = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
-    return one.unionByName(other, allowMissingColumns=True)
-
-
-def _apart(batch: DataFrame, *names: str) -> list[DataFrame]:
-    """The streams that ``_together`` put into a batch. Their files are read only once."""
-    batch = materialize(batch)
-    return [batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names]
-
-
 def _match(store: Store, batch: DataFrame, patience: timedelta) -> list[Change]:
     """Join new requests to all responses in reach, and new responses to the stored requests."""
 
@@ -159,7 +157,7 @@ def _match(store: Store, batch: DataFrame, patience: timedelta) -> list[Change]:
         paired = lookup(responses, requests.distinct(), ["request_id"], "inner")
         return paired.where(F.col("fetched_ts").between(asked_at, asked_at + interval(patience)))
 
-    requests, responses = _apart(batch, "request", "response")
+    requests, responses = apart(batch, "request", "response")
     fetch_dates = stored_near(WEATHER_RESPONSES, requests, "requested_ts", timedelta(), patience)
     matches = timely(store.with_stored(WEATHER_RESPONSES, responses, fetch_dates), requests)
     if store.has(asked := REQUEST_WEATHER.versions):

@@ -1,13 +1,18 @@
 """Opening inputs as streams, and running a stream into a ``Store`` exactly once."""
 
 import math
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodmix.scratch import materialize
+from moodmix.session import STATE_STORE
 from moodmix.sources.files import Folder
 from moodmix.sources.inputs import Input
 from moodmix.sources.store import Change, Store
@@ -19,6 +24,20 @@ ANY_FILE_AGE = "100000d"
 
 ChangesFor = Callable[[Store, DataFrame], Iterable[Change]]
 
+_starting = threading.Lock()
+
+
+def together(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, in which each row holds one of them as a struct under its name."""
+    wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def apart(batch: DataFrame, *names: str) -> list[DataFrame]:
+    """The streams that ``together`` put into a batch. Their files are read only once."""
+    batch = materialize(batch)
+    return [batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names]
+
 
 class StreamJob:
     """A named stream whose tables and checkpoint share one output folder.
@@ -55,7 +74,8 @@ class StreamJob:
         else:
             writer.trigger(processingTime=f"{self.every // timedelta(milliseconds=1)} milliseconds")
         checkpoint = self.store.folder / f"checkpoints/{self.name}"
-        query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+        with _defaults(self.spark, STATE_STORE if output_mode == "update" else {}):
+            query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -81,3 +101,20 @@ class StreamJob:
             self.store.commit(*changes, marks={self.name: batch_no})
         finally:
             self.spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Lend a session the ``settings`` that it lacks, for the moment in which a stream copies them.
+
+    A session from ``build_session`` lacks none, and a choice of the caller's own always stands.
+    """
+    with _starting:
+        lacking = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in lacking:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in lacking:
+                spark.conf.unset(name)

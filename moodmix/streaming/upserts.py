@@ -1,11 +1,16 @@
 """Tables that a stream can revise by appending only what changed."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmix.functions.clock import date_of
+from moodmix.operators.joins import lookup
+from moodmix.operators.ranking import last_per_key
+from moodmix.scratch import materialize
 from moodmix.sources.store import Change, Fold, Store, Table
 
 
@@ -29,6 +34,87 @@ class KeyedTable:
         return self.versions.append(rows, fold=self.resolve)
 
 
+@dataclass(frozen=True)
+class LatestTable:
+    """The row with the greatest ``order`` for each ``key``, in buckets by a hash of the key.
+
+    An upsert, the merges that follow it, and a search each touch only the buckets of their keys.
+    """
+
+    name: str
+    key: str
+    order: Sequence[str]
+    n_buckets: int = 8
+
+    @property
+    def versions(self) -> Table:
+        """The stored rows, replaced ones included until their bucket is merged."""
+        return Table(self.name, "bucket")
+
+    def read(self, store: Store) -> DataFrame:
+        """The current row of every key."""
+        return self.resolve(store.read(self.versions).drop("bucket"))
+
+    def find(self, store: Store, keys: DataFrame, arrived: DataFrame | None = None) -> DataFrame:
+        """The current rows of the keys in ``keys``, counting any that have just ``arrived``."""
+        wanted = keys.select(self.key).dropna().distinct()
+        buckets = self.versions.partitions_of(self._dealt(keys)) if store.has(self.versions) else []
+        if arrived is None:
+            rows = store.read(self.versions, buckets)
+        else:
+            rows = store.with_stored(self.versions, self._dealt(arrived), buckets)
+        return self.resolve(lookup(rows.drop("bucket"), wanted, [self.key], "left_semi"))
+
+    def upsert(self, rows: DataFrame) -> Change:
+        """The change that takes ``rows`` in."""
+        return self.versions.append(self._dealt(rows), fold=self.resolve)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """The last of ``rows`` for each key."""
+        return last_per_key(rows, [self.key], self.order)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)))
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """All versions of each key, laid out so that a question reads no further back than it looks.
+
+    The newest versions are ``current``; their order begins with their time. Any other is shelved
+    under the date of a version that replaced it, and cannot matter to any later date.
+    """
+
+    current: LatestTable
+
+    @property
+    def replaced(self) -> Table:
+        """The shelves."""
+        return Table(f"{self.current.name}_replaced", "replaced_on")
+
+    def since(self, store: Store, day: date, keys: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The versions of ``keys``, stored or ``arrived``, that may hold on ``day`` or later."""
+        key, versions = self.current.key, arrived
+        if shelves := store.partitions_from(self.replaced, day):
+            versions = arrived.unionByName(store.read(self.replaced, shelves).drop("replaced_on"))
+        versions = lookup(versions, keys.select(key).distinct(), [key], "left_semi")
+        versions = versions.unionByName(self.current.find(store, keys, arrived.limit(0)))
+        return versions.dropDuplicates([key, *self.current.order])
+
+    def absorb(self, store: Store, arrived: DataFrame) -> list[Change]:
+        """The changes that take in versions of any age, in any order and any number of times."""
+        key, order = self.current.key, self.current.order
+        rivals = arrived.unionByName(self.current.find(store, arrived, arrived.limit(0)))
+        rivals = materialize(rivals.dropDuplicates([key, *order]))
+        newest = rivals.groupBy(key).agg(F.max(F.struct(*order)).alias("newest"))
+        losers = lookup(rivals, newest, [key]).where(F.struct(*order) < F.col("newest"))
+        shelved = losers.withColumn("replaced_on", date_of(f"newest.{order[0]}")).drop("newest")
+        return [
+            self.current.upsert(self.current.resolve(arrived)),
+            self.replaced.append(shelved, fold=DataFrame.distinct),
+        ]
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A table whose rows can be withdrawn: ``sign`` 1 enters a row and -1 cancels it."""
@@ -39,6 +125,11 @@ class Ledger:
         """The rows that stand in the given partitions, or in the whole table."""
         return _balance(store.read(self.entries, partitions)).drop("sign")
 
+    def find(self, store: Store, keys: DataFrame, partitions: Collection) -> DataFrame:
+        """Those that agree with a row of ``keys``. The others are never shuffled."""
+        entries = store.read(self.entries, partitions).join(keys, keys.columns, "left_semi")
+        return _balance(entries).drop("sign")
+
     def revise(self, old: DataFrame, new: DataFrame) -> Change:
         """The change that withdraws ``old`` and enters ``new``. A row in both is not written."""
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))

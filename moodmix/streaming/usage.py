@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from moodmix.functions.clock import date_of, dates_around, interval, start_of_hour
 from moodmix.operators import sessions
-from moodmix.operators.ranking import last_per_key
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import PAYLOADS_BY_SOURCE, SESSION_EVENTS
 from moodmix.sources.responses import read_calls
 from moodmix.sources.store import Change, Store, Table
 from moodmix.streaming.runner import StreamJob
-from moodmix.streaming.upserts import KeyedTable, Ledger
+from moodmix.streaming.upserts import LatestTable, Ledger
 
-SCREENS = KeyedTable(
-    Table("session_state"), lambda rows: last_per_key(rows, ["user_id"], sessions.EVENT_ORDER)
-)
+SCREENS = LatestTable("session_state", "user_id", sessions.EVENT_ORDER)
 SEEN_EVENTS = Table("seen_events", "event_date")
 VISITS = Ledger(Table("app_visits", "shelf"))
 SEEN_CALLS = Table("seen_calls", "fetch_date")
@@ -40,8 +37,9 @@ def stream_session_state(
 ) -> DataFrame:
     """Follow the app's events and keep what is now on each user's screen.
 
-    The state is the newest event per user that set or cleared it. The result shows a preview as one
-    line per track.
+    The state is the newest event per user that set or cleared it. A batch writes only the users
+    that it has events of, and ``SCREENS.find`` opens only the buckets of those it is asked for. The
+    result shows a preview as one line per track.
     """
     job = StreamJob(spark, "stream_session_state", output_dir, every)
     screens = sessions.current_screens(job.open(input_dir, SESSION_EVENTS))
@@ -94,7 +92,7 @@ def _count_calls(store: Store, calls: DataFrame, min_failures: int) -> list[Chan
     call, hour = ["source", "payload_id"], ["service", "hour_start", "fetch_date"]
     calls = materialize(calls.distinct().withColumn("fetch_date", date_of("fetched_ts")))
     dates = SEEN_CALLS.partitions_of(calls)
-    new = materialize(store.without_stored(SEEN_CALLS, calls, *call, partitions=dates))
+    new = materialize(store.without_stored(SEEN_CALLS, calls, *call))
     added = new.withColumn("hour_start", start_of_hour("fetched_ts")).selectExpr(
         "if(source = 'weather', 'weather', 'music') AS service",
         "hour_start",

@@ -15,11 +15,7 @@ from moodmix.sources.inputs import READINGS, WEATHER_PAYLOADS
 from moodmix.sources.responses import HOURLY_BODY, WITH_HOURS, read_hourly_weather
 from moodmix.sources.store import Change, Store, Table
 from moodmix.streaming.runner import StreamJob
-from moodmix.streaming.upserts import KeyedTable, Ledger
-
-
-def _newest_per_location(readings: DataFrame) -> DataFrame:
-    return last_per_key(readings, ["location_id"], ["local_ts", *weather.READING_ORDER])
+from moodmix.streaming.upserts import KeyedTable, LatestTable, Ledger
 
 
 def _newest_codes(readings: DataFrame) -> DataFrame:
@@ -29,7 +25,7 @@ def _newest_codes(readings: DataFrame) -> DataFrame:
 
 FORECAST_PROFILES = Table("forecast_profiles", "fetch_date", gathered_early=True)
 REJECTED_FORECASTS = rejects_of(FORECAST_PROFILES)
-LIVE_BOARD = KeyedTable(Table("live_board"), _newest_per_location)
+LIVE_BOARD = LatestTable("live_board", "location_id", ("local_ts", *weather.READING_ORDER))
 HOURLY_CODES = KeyedTable(Table("hourly_codes", "local_date"), _newest_codes)
 CODED_DATES = KeyedTable(
     Table("coded_dates"), lambda rows: last_per_key(rows, ["location_id"], ["version"])
@@ -76,7 +72,7 @@ def stream_live_weather(
         .select(*weather.HOUR_KEY, *weather.READING_ORDER, *weather.MOOD_MEASURES)
     )
     shown = ("reading_id", "local_ts", "temperature", "wind_speed", "mood", "seed_genres")
-    board = weather.mood_profile(weather.observe(_newest_per_location(usable)))
+    board = weather.mood_profile(weather.observe(LIVE_BOARD.resolve(usable)))
     board = board.select("location_id", *shown, "fetched_ts")
     job.run(board, lambda store, changed: [LIVE_BOARD.upsert(changed)], "update")
     return LIVE_BOARD.read(job.store).drop("fetched_ts")

@@ -4,8 +4,11 @@ import importlib.util
 import io
 import itertools
 import math
+import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmix.sources import inputs
 from moodmix.sources.files import Folder
 from moodmix.sources.inputs import Input
+from moodmix.sources.store import Store
 
 ALL_INPUTS = [table for table in vars(inputs).values() if isinstance(table, Input)]
 
@@ -148,6 +152,32 @@ def stopping_after(n_commits: int) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def running(spark: SparkSession, job: Callable, input_dir: Path, output_dir: str) -> Iterator:
+    """Keep a stream running. Yields a function that returns its store once a condition holds."""
+
+    def once(condition):
+        deadline = time.monotonic() + 120
+        while not condition(store := Store(spark, output_dir)):
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.2)
+        return store
+
+    with ThreadPoolExecutor() as pool:
+        every = timedelta(milliseconds=200)
+        stream = pool.submit(job, spark, str(input_dir), output_dir, every=every)
+        try:
+            yield once
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def rows_written(output_dir: str) -> int:
+    """The rows in all files of a folder, replaced and unfinished ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -3,12 +3,9 @@
 import json
 import os
 import time
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from moodmix.plans.playlist_tables import OUTCOMES
@@ -19,7 +16,9 @@ from tests.support import (
     ALL_INPUTS,
     assert_same_rows,
     deliver,
+    rows_written,
     run_sql,
+    running,
     sql_for,
     stopping_after,
     tuples,
@@ -33,31 +32,6 @@ def at(**offset):
     return NOON + timedelta(**offset)
 
 
-@contextmanager
-def running(spark, job, input_dir, output_dir):
-    """Keep a stream running. Yields a function that returns its store once a condition holds."""
-
-    def once(condition):
-        deadline = time.monotonic() + 120
-        while not condition(store := Store(spark, output_dir)):
-            assert time.monotonic() < deadline and not stream.done()
-            time.sleep(0.2)
-        return store
-
-    with ThreadPoolExecutor() as pool:
-        every = timedelta(milliseconds=200)
-        stream = pool.submit(job, spark, str(input_dir), output_dir, every=every)
-        try:
-            yield once
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-
-
-def rows_written(output_dir):
-    return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
-
-
 @pytest.mark.parametrize("job", [*weather.JOBS, *requests.JOBS[1:], *usage.JOBS])
 def test_a_stopped_stream_resumes_to_the_same_table(spark, delivered_dir, output_dir, job):
     with stopping_after(2):
