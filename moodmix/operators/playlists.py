@@ -81,13 +81,19 @@ def playlist_headers(
 
     ``message`` reports a creation error where there is no account to create the playlist in.
     """
-    return lookup(conditions, users.select("user_id", "account_id"), ["user_id"]).withColumns(
+    owned = lookup(conditions, users.select("user_id", "account_id"), ["user_id"])
+    message = F.when(F.isnull("account_id"), MESSAGES[CREATION_ERROR])
+    return name_playlists(owned, name_template).withColumn("message", message)
+
+
+def name_playlists(conditions: DataFrame, name_template: str) -> DataFrame:
+    """Add the parts of a header that follow from the request and its weather alone."""
+    return conditions.withColumns(
         {
             "playlist_name": labels.playlist_name(name_template, "condition"),
             "description": labels.playlist_description("description", "mood"),
             "is_public": F.lit(True),
             "request_date": date_of("requested_ts"),
-            "message": F.when(F.isnull("account_id"), MESSAGES[CREATION_ERROR]),
         }
     )
 

@@ -25,11 +25,11 @@ def ordered_items(playlists: DataFrame, *keys: str) -> DataFrame:
     return items.where("place IS NOT NULL").selectExpr(*keys, "place + 1 AS position", "uri")
 
 
-def write_playlists(answers: Answers, replace: bool) -> list[Change]:
-    """The changes that store ``answers``, in place of the tables' rows or in addition to them.
+def playlist_rows(answers: Answers) -> dict[Table, DataFrame]:
+    """The rows that ``answers`` give each table.
 
     Every request gets an outcome. Only a created playlist gets a header with its profile summary,
-    items and a preview. Commit the changes together, and no reader sees one without the others.
+    items and a preview.
     """
     requests, keys = answers.requests, ("request_id", "request_date")
     contents = {
@@ -37,7 +37,13 @@ def write_playlists(answers: Answers, replace: bool) -> list[Change]:
         HEADERS: profile_summary(requests.where(IS_CREATED), *keys, *HEADER_COLUMNS, "n_tracks"),
         OUTCOMES: requests.select(*keys, "user_id", *OUTCOME_COLUMNS),
     }
-    if answers.previews is not None:
-        contents[PREVIEWS] = answers.previews
+    return contents if answers.previews is None else contents | {PREVIEWS: answers.previews}
+
+
+def write_playlists(answers: Answers, replace: bool) -> list[Change]:
+    """The changes that store ``answers``, in place of the tables' rows or in addition to them.
+
+    Commit the changes together, and no reader sees one without the others.
+    """
     write = Table.replace if replace else Table.append
-    return [write(table, rows) for table, rows in contents.items()]
+    return [write(table, rows) for table, rows in playlist_rows(answers).items()]
