@@ -4,7 +4,8 @@ A source's documents are laid end to end in a seeded order, once per allowed rep
 blocks. The mix is a sequence of shards. The first ``n`` shards together get the apportionment of
 their total number of blocks, so every shard has whole quotas close to the weights and rounding
 errors never add up. Each quota is then filled with blocks drawn by seed, without replacement, and
-a source starts on a repeat only once all its blocks have been used.
+a source starts on a repeat only once all its blocks have been used. Its very last block is cut
+short at its target.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -25,8 +26,6 @@ from moodmix.scratch import materialize, save_and_reload
 MAX_SOURCES = 1_000_000
 
 _WORD, _SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
-_BLOCKS_PER_TARGET = 200
-_BLOCKS_PER_DOCUMENT = 32
 # ``lot`` is a document's seeded place in its source. It also tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "lot"]
 
@@ -53,7 +52,11 @@ class Mix(NamedTuple):
         )
 
     def texts(self, documents: DataFrame) -> DataFrame:
-        """The ``slices`` with their ``source`` and ``text``, cut from the planned ``documents``."""
+        """The ``slices`` with their ``source`` and ``text``, cut from the planned ``documents``.
+
+        A repeated row gives its slices once, a very long text is split into words only once, and
+        an empty plan gives no rows.
+        """
         described = F.struct("shard", "block", "first_word", "taken")
         wanted = self.slices.groupBy(*_DOCUMENT).agg(F.collect_list(described).alias("slices"))
         cut = """inline(transform(slices, part -> struct(part.shard, part.block, part.first_word,
@@ -81,48 +84,49 @@ def plan_mix(
 
     ``weights`` names the sources, the others weighing 0, or is repeated over all of
     them in order of code point, null last. No word is used over ``max_repeats`` times; what a
-    source cannot supply is shared among the others. Each source gets its target to about a block.
-    Blocks shrink below ``block_words`` if the smallest target would otherwise have only few.
-
-    Words are parted by ASCII white space, and a null text has none. A null source is a source of
-    its own. Rows without an id are left out, rows equal in id, source and text count once, other
-    columns are ignored, and an empty table gives an empty plan. The same seed gives the same plan.
-    One row per source is held in memory, so more than ``MAX_SOURCES`` are refused.
+    source cannot supply is shared among the others. Each source gets its target to the word, in
+    blocks of ``block_words`` of which only its last may be shorter.
+
+    Words are parted by ASCII white space; a null text has none and a very long one fills many
+    blocks. A null source is a source of its own. Rows without an id are left out, rows equal in id,
+    source and text count once, other columns are ignored, and an empty table gives an empty plan.
+    The same seed gives the same plan. One row per source is held in memory, so more than
+    ``MAX_SOURCES`` are refused.
     """
     spark = documents.sparkSession
     size = F.regexp_count(F.nvl("text", F.lit("")), F.lit(_WORD)).cast("bigint")
     sized = _with_lots(documents, seed).select(*_DOCUMENT, "source", size.alias("size"))
     sized = save_and_reload(sized.distinct())
 
-    names, sizes, n_documents = _measure_sources(sized)
+    names, sizes = _measure_sources(sized)
     targets = capped_shares(share * sizes.sum(), _weigh(names, weights), max_repeats * sizes)
-    block_words = _fit_block(block_words, targets, n_documents)
-    limits = np.where(targets > 0, -(-max_repeats * sizes // block_words), 0)
-    # A source that is wanted in full claims its last block too, however little is in it.
-    votes = np.where(targets == max_repeats * sizes, limits * block_words, targets)
-    n_blocks = int(min(round(votes.sum() / block_words), limits.sum()))
+    wanted = targets.round().astype(np.int64)
+    limits = -(-wanted // block_words)
+    n_blocks = int(limits.sum())
     sources = pa.table(
         {
             "name": pa.array(names, pa.string()),
             "source_no": np.arange(len(names)),
             "source_size": sizes,
             "target": targets,
-            "n_blocks": sainte_lague(votes, n_blocks, limits),
+            "wanted": wanted,
+            "n_blocks": limits,
         }
     )
     sources = F.broadcast(spark.createDataFrame(sources))
     placed = sized.join(sources, F.expr("source <=> name"))
 
     apportion = partial(
-        _apportion, votes=votes, limits=limits, n_blocks=n_blocks, shard_blocks=shard_blocks
+        _apportion, votes=targets, limits=limits, n_blocks=n_blocks, shard_blocks=shard_blocks
     )
     quotas = spark.range(ceil(n_blocks / shard_blocks)).mapInArrow(
         apportion, "shard bigint, source_no bigint, first_seat bigint, quota bigint"
     )
     quotas = materialize(quotas).join(sources, "source_no")
     # Spark sizes the blocks by the few shards they come from, and would broadcast them.
-    chosen = _choose_blocks(quotas, block_words, seed).hint("merge")
+    chosen = _choose_blocks(quotas, block_words, max_repeats, seed).hint("merge")
     slices = _cut_into_blocks(placed, block_words, max_repeats).join(chosen, ["source_no", "block"])
+    slices = slices.where("ahead < room").withColumn("taken", F.expr("least(taken, room - ahead)"))
     return Mix(
         placed.select(*_DOCUMENT, "source", "size", "source_size", "target"),
         quotas.selectExpr("shard", "name AS source", "quota"),
@@ -138,13 +142,12 @@ def _with_lots(documents: DataFrame, seed: int) -> DataFrame:
     return rows.where("doc_id IS NOT NULL").withColumn("lot", lot)
 
 
-def _measure_sources(sized: DataFrame) -> tuple[list[str | None], np.ndarray, int]:
-    """The sources in order, the words of each, and the number of all documents."""
-    totals = sized.groupBy("source").agg(F.sum("size"), F.count("*"))
-    totals = totals.limit(MAX_SOURCES + 1).toArrow().sort_by("source")
+def _measure_sources(sized: DataFrame) -> tuple[list[str | None], np.ndarray]:
+    """The sources in order, and the words of each."""
+    totals = sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).toArrow().sort_by("source")
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"Group the documents into at most {MAX_SOURCES} sources")
-    return totals[0].to_pylist(), totals[1].to_numpy(), int(totals[2].to_numpy().sum())
+    return totals[0].to_pylist(), totals[1].to_numpy()
 
 
 def _weigh(names: list[str | None], weights: Mapping | Sequence[float]) -> np.ndarray:
@@ -153,15 +156,8 @@ def _weigh(names: list[str | None], weights: Mapping | Sequence[float]) -> np.nd
     return np.fromiter(islice(cycle(weights), len(names)), float, len(names))
 
 
-def _fit_block(block_words: int, targets: np.ndarray, n_documents: int) -> int:
-    """Fine enough for the smallest target, but never so fine that blocks swamp the documents."""
-    fine_enough = targets[targets > 0].min(initial=np.inf) / _BLOCKS_PER_TARGET
-    coarse_enough = targets.sum() / max(1, _BLOCKS_PER_DOCUMENT * n_documents)
-    return int(min(block_words, max(1, fine_enough, coarse_enough)))
-
-
 def _cut_into_blocks(placed: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
-    """Every document's part in each block of the repeats that its source gets to."""
+    """Every document's part in each block that its source gets to, and the words ``ahead``."""
     rows = placed.where("size > 0 AND n_blocks > 0").select(
         "source_no", *_DOCUMENT, "size", "source_size", "n_blocks"
     )
@@ -176,20 +172,25 @@ def _cut_into_blocks(placed: DataFrame, block_words: int, max_repeats: int) -> D
         .withColumn("block", F.expr("explode(sequence(low div width, (low + size - 1) div width))"))
         .withColumn("first_word", F.expr("int(greatest(block * width - low, 0))"))
         .withColumn("taken", F.expr("int(least((block + 1) * width - low, size)) - first_word"))
-        .select("source_no", "block", *_DOCUMENT, "first_word", "taken")
+        .withColumn("ahead", F.expr("int(low + first_word - block * width)"))
+        .select("source_no", "block", *_DOCUMENT, "first_word", "taken", "ahead")
     )
 
 
-def _choose_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _choose_blocks(quotas: DataFrame, block_words: int, max_repeats: int, seed: int) -> DataFrame:
+    """The ``block`` for every seat, and the ``room`` for words that the source's target leaves."""
     seats = quotas.selectExpr(
         "shard",
         "source_no",
         "source_size",
+        "wanted",
         f"xxhash64({int(seed)}, name) AS key",
         "explode(sequence(first_seat, first_seat + quota - 1)) AS seat",
     )
-    draw = partial(_draw, block_words=block_words)
-    return seats.mapInArrow(draw, "shard bigint, source_no bigint, block bigint")
+    room = F.least(F.lit(block_words), F.col("wanted") - F.col("seat") * block_words).cast("int")
+    draw = partial(_draw, block_words=block_words, max_repeats=max_repeats)
+    chosen = "shard bigint, source_no bigint, room int, block bigint"
+    return seats.withColumn("room", room).mapInArrow(draw, chosen)
 
 
 def _apportion(
@@ -215,11 +216,18 @@ def _apportion(
             )
 
 
-def _draw(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
-    """A source's seats take the blocks that begin in one repeat after the other, each shuffled."""
+def _draw(
+    batches: Iterator[pa.RecordBatch], block_words: int, max_repeats: int
+) -> Iterator[pa.RecordBatch]:
+    """A source's seats take the blocks that begin in one repeat after the other, each shuffled.
+
+    What is left over after the last whole block of the last repeat comes last.
+    """
     for batch in batches:
         seat, size, key = (batch[name].to_numpy() for name in ("seat", "source_size", "key"))
-        repeat = seat * block_words // size
+        repeat, n_whole = seat * block_words // size, max_repeats * size // block_words
         first, beyond = (-(-(repeat + step) * size // block_words) for step in (0, 1))
-        block = first + shuffled(seat - first, beyond - first, key ^ repeat)
-        yield batch.select(["shard", "source_no"]).append_column("block", pa.array(block))
+        first = np.where(seat < n_whole, first, seat)
+        n_choices = np.maximum(np.minimum(beyond, n_whole) - first, 1)
+        block = first + shuffled(seat - first, n_choices, key ^ repeat)
+        yield batch.select(["shard", "source_no", "room"]).append_column("block", pa.array(block))

@@ -58,7 +58,7 @@ def test_the_job_comes_near_every_target_however_it_is_partitioned(spark, sample
         targets[source] = target
     assert len(rows) == len(sizes) and sum(targets.values()) == pytest.approx(sum(sizes.values()))
     assert targets["src0"] / 5 == pytest.approx(targets["src1"] / 2) == targets["src10"]
-    assert taken == pytest.approx(targets, rel=0.01)
+    assert taken == pytest.approx(targets, abs=0.5)
     with with_settings(spark, SCATTERED):
         assert tuples(source_mix(spark, sample_dir)) == rows
 
@@ -76,11 +76,34 @@ def test_every_shard_has_its_quotas_in_equal_blocks_and_words_are_used_evenly(sp
         assert words == [f"{row.doc_id}:{row.first_word + n}" for n in range(row.taken)]
         blocks[row.shard, row.source, row.block] += len(words)
         uses[row.source].update(words)
-    assert set(blocks.values()) == {16}
+    targets = dict(tuples(mix.documents.where("target > 0"), "source", "target"))
+    short = {(source, size) for (_, source, _), size in blocks.items() if size != 16}
+    assert short <= {(source, round(target) % 16) for source, target in targets.items()}
+    assert sum(size != 16 for size in blocks.values()) == len(short)
     assert Counter(key[:2] for key in blocks) == {row[:2]: row[2] for row in tuples(mix.quotas)}
     assert {name: set(n.values()) for name, n in uses.items()} == {"big": {1}, "small": {2, 3}}
 
 
+def test_quotas_and_words_equal_seat_by_seat_apportionment_beside_tiny_sources(spark):
+    sizes = {"a": 9000, "b": 3, "c": 700, "d": 130, "e": 4000, "f": 45}
+    weights = {"a": 5, "b": 2, "c": 3, "d": 0.2, "e": 1, "f": 0.05}
+    rows = [(n, name, numbered_words(n, size)) for n, (name, size) in enumerate(sizes.items())]
+    mix = plan_mix(table(spark, rows, ROWS), weights, block_words=100, shard_blocks=16)
+
+    targets = {name: 3 * sizes[name] for name in "bc"}
+    left = sum(sizes.values()) - sum(targets.values())
+    targets |= {name: left * weights[name] / sum(map(weights.get, "adef")) for name in "adef"}
+    seats, quotas, words = Counter(), Counter(), Counter()
+    while hungry := [name for name in sizes if 100 * seats[name] < round(targets[name])]:
+        name = max(hungry, key=lambda name: targets[name] / (2 * seats[name] + 1))
+        quotas[seats.total() // 16, name] += 1
+        words[seats.total() // 16, name] += min(100, round(targets[name]) - 100 * seats[name])
+        seats[name] += 1
+    assert {row[:2]: row[2] for row in tuples(mix.quotas)} == quotas
+    taken = mix.slices.join(mix.documents, "doc_id").groupBy("shard", "source").sum("taken")
+    assert {row[:2]: row[2] for row in tuples(taken)} == words and mix.block_words == 100
+
+
 def test_odd_rows(spark):
     rows = [(1, "B", "x\ty"), (1, "B", "x\ty"), (2, "a", None), (3, "a", " "), (None, "a", "z")]
     rows += [(4, "é", numbered_words(4, 12)), (5, None, "a\u00a0b"), (6, "😀", "one")]
@@ -99,4 +122,4 @@ def test_a_very_long_text_is_taken_in_part_beside_a_tiny_source(spark):
     rows = [(1, "a", "one two"), (2, "b", numbered_words(2, 200_000))]
     mix = plan_mix(table(spark, rows, ROWS), [1], share=0.5)
     (tiny,), (long,) = tuples(mix.taken_per_document(), "taken")
-    assert tiny == 6 and abs(long - 99_994) <= mix.block_words
+    assert tiny == 6 and long == 99_995
