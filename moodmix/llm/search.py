@@ -7,6 +7,10 @@ scored in the order of their bounds until none can enter the result any more (Mi
 Vidal, "A new version of the nearest-neighbour approximating and eliminating search algorithm",
 1994).
 
+In many dimensions no single pivot tells much. So the pivots are the origin and points on the main
+axes of the data, and the distances to all of them together give a vector's projection onto those
+axes. Only what lies outside that is unknown, which makes a second and mostly far tighter bound.
+
 Neither side is broadcast. Blocks of queries meet shards of candidates in tasks of bounded size,
 and only each shard's best go on to be merged.
 """
@@ -21,32 +25,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodmix.llm.batches import unroll
 from moodmix.operators.ranking import top_per_key
 from moodmix.scratch import save_and_reload
 
-# Below this squared length, no inner product leaves the range of a 64-bit integer.
-_MAX_SQUARE = 2.0**62
+# Up to here doubles hold every integer.
+_EXACT = 2.0**53
 # Distances are stored in single precision; bounds are loosened by far more than that can lose.
 _SLACK = 1e-6
 _FIRST_STEP = 32
 
-_HITS = "query_id bigint, vec_id bigint, score bigint"
+# ``overflow`` is the sign of a score that does not fit 64 bits, and otherwise 0.
+_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "overflow", "score"], pa.int64()))
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Turn each component ``x`` of ``embedding`` into ``floor(scale * x)``: ``vec_id, vector``.
 
-    Rows take no part whose id or embedding is null, that hold a null or non-finite component, or
-    whose scaled length is about 2**31 or more, since their scores might not fit 64 bits. Other
-    columns are ignored.
+    Rows take no part whose id or embedding is null, or that hold a null or non-finite component.
+    Other columns are ignored. The whole numbers stay doubles, so they may be of any size.
     """
+    # NaN compares as greater than any number.
+    is_usable = "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))"
     scaled = f"transform(embedding, x -> {int(scale)} * double(x))"
-    # A null makes the sum null, and NaN compares as greater than any number.
-    is_usable = F.expr(f"aggregate({scaled}, 0D, (total, x) -> total + x * x)") < _MAX_SQUARE
-    return embeddings.where(is_usable & F.col("vec_id").isNotNull()).selectExpr(
-        "bigint(vec_id) AS vec_id", f"transform({scaled}, x -> floor(x)) AS vector"
+    return embeddings.where(is_usable).selectExpr(
+        "bigint(vec_id) AS vec_id",
+        f"transform({scaled}, x -> if(abs(x) < {_EXACT}D, double(floor(x)), x)) AS vector",
     )
 
 
@@ -55,7 +61,7 @@ def exact_top_k(
     candidates: DataFrame,
     k: int = 5,
     *,
-    n_pivots: int = 32,
+    n_pivots: int = 49,
     pivot_sample: int = 1000,
     block_size: int = 4096,
 ) -> DataFrame:
@@ -64,9 +70,10 @@ def exact_top_k(
     Both tables are as ``quantize`` returns them. The result has ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``. A candidate with the query's own id is skipped, ties go to the smaller
     id, and repeated rows count once. The missing components of a shorter vector are zeros. If
-    either table is empty, so is the result.
+    either table is empty, so is the result. Scores are exact at any size; only one that belongs in
+    the result and does not fit 64 bits is an error.
 
-    Pivots are chosen among ``pivot_sample`` candidates, and a task holds about ``block_size`` rows
+    Pivots are placed by ``pivot_sample`` candidates, and a task holds about ``block_size`` rows
     of each side. None of the three settings changes the result.
     """
     queries, candidates = (
@@ -76,18 +83,21 @@ def exact_top_k(
     n_queries, n_candidates = queries.count(), candidates.count()
     drawn = candidates.where(_one_of(max(1, n_candidates // pivot_sample)) == 0)
     sample = drawn.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
-    pivots = _spread_out(_dense(sample["vector"].combine_chunks()), n_pivots)
+    pivots = _on_main_axes(_dense(sample["vector"].combine_chunks()), n_pivots)
     n_blocks, n_shards = (max(1, ceil(count / block_size)) for count in (n_queries, n_candidates))
     blocks = _pivot_table(queries, pivots).withColumn("block", _one_of(n_blocks))
     shards = _pivot_table(candidates, pivots).withColumn("shard", _one_of(n_shards))
+    radius, schema = np.linalg.norm(pivots[-1]), from_arrow_schema(_HITS)
     hits = (
         blocks.withColumn("shard", _each_of(n_shards))
         .groupBy("block", "shard")
         .cogroup(shards.withColumn("block", _each_of(n_blocks)).groupBy("block", "shard"))
-        .applyInArrow(lambda block, shard: _search_shard(block, shard, k), _HITS)
+        .applyInArrow(lambda some, others: _search(some, others, radius, k), schema)
     )
-    best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("overflow"), F.desc("score"), "vec_id"]
+    best = top_per_key(hits, ["query_id"], order, k, "rank")
+    too_large = "raise_error('A score of query ' || query_id || ' does not fit 64 bits')"
+    return best.selectExpr("query_id", "rank", "vec_id", f"coalesce(score, {too_large}) AS score")
 
 
 class PivotTable(NamedTuple):
@@ -113,6 +123,27 @@ class PivotTable(NamedTuple):
         nearest = np.maximum(nearest - _SLACK * (nearest + 2 * distances.max()), 0)
         return ((square + self.squares) * (1 + _SLACK) - nearest**2) / 2
 
+    def projections(self, radius: float) -> np.ndarray:
+        """Rows such that a score is at most the product of two, if one swaps its last two values.
+
+        They hold the coordinates on the pivots' axes, the most that can lie outside those, and the
+        vector's length and the coordinates' greatest error.
+        """
+        lengths, others = np.sqrt(self.squares), self.distances[1:].astype(float)
+        coordinates = (self.squares + radius**2 - others**2) / (2 * radius)
+        error = _SLACK * (lengths + np.sqrt(len(others)) * (lengths + radius) ** 2 / max(radius, 1))
+        inside = np.maximum(np.linalg.norm(coordinates, axis=0) - error, 0)
+        outside = np.sqrt(np.maximum(self.squares - inside**2, 0))
+        return np.vstack([coordinates, outside, lengths + error, error]).T
+
+    def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The exact scores of some rows, as Python's integers where doubles could round."""
+        vectors = self.vectors.take(rows, 0)
+        if np.sqrt(self.squares[rows].max() * (query @ query)) < _EXACT / 2:
+            return (vectors @ query).astype(np.int64)
+        whole = np.frompyfunc(int, 1, 1)
+        return whole(vectors) @ whole(query)
+
     def best(self, query: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best. A bound of minus infinity excludes a vector."""
         order = np.argsort(-bounds)
@@ -123,11 +154,11 @@ class PivotTable(NamedTuple):
             step = order[done : min(alive, max(_FIRST_STEP, 4 * done))]
             done += len(step)
             ids = np.concatenate([ids, self.ids[step]])
-            scores = np.concatenate([scores, self.vectors.take(step, 0) @ query])
+            scores = np.concatenate([scores, self.scores(query, step)])
             if len(scores) >= k:
                 bar = np.partition(scores, -k)[-k]
                 ids, scores = ids[scores >= bar], scores[scores >= bar]
-                alive = np.searchsorted(falling, -float(bar), "right")
+                alive = np.searchsorted(falling, -float(min(max(bar, -1e300), 1e300)), "right")
         ranked = np.lexsort([ids, -scores])[:k]
         return ids[ranked], scores[ranked]
 
@@ -141,7 +172,7 @@ def _each_of(n_groups: int) -> Column:
 
 
 def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    schema = "vec_id bigint, vector array<bigint>, distances array<float>"
+    schema = "vec_id bigint, vector array<double>, distances array<float>"
     return vectors.mapInArrow(partial(_measure, pivots=pivots), schema)
 
 
@@ -153,15 +184,13 @@ def _dense(lists: pa.ListArray, width: int = 0) -> np.ndarray:
     return matrix
 
 
-def _spread_out(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """The origin, then again and again the vector that is furthest from the pivots so far."""
-    sample = sample.astype(float)
-    pivots = [np.zeros(sample.shape[1])]
-    nearest = np.linalg.norm(sample, axis=1)
-    while len(pivots) < n_pivots and nearest.any():
-        pivots.append(sample[nearest.argmax()])
-        nearest = np.minimum(nearest, np.linalg.norm(sample - pivots[-1], axis=1))
-    return np.array(pivots)
+def _on_main_axes(sample: np.ndarray, n_pivots: int) -> np.ndarray:
+    """The origin, and a point at the usual length on each of the sample's principal axes."""
+    directions = sample / np.abs(sample).max(axis=1, initial=1, keepdims=True)
+    _, _, axes = np.linalg.svd(directions, full_matrices=False)
+    lengths = np.sort(np.append(np.hypot.reduce(sample, axis=1, initial=0), 1))
+    radius = max(lengths[len(sample) // 2], 1)
+    return np.vstack([np.zeros(sample.shape[1]), radius * axes[: n_pivots - 1]])
 
 
 def _measure(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -174,14 +203,20 @@ def _measure(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[
         yield batch.append_column("distances", lists)
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    hits = [np.empty((3, 0), np.int64)]
+def _search(block: pa.Table, shard: pa.Table, radius: float, k: int) -> pa.Table:
+    hits = []
     if len(block) and len(shard):
         width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (block, shard))
         queries, table = PivotTable.of(block, width), PivotTable.of(shard, width)
-        for query_id, query, square, distances in zip(*queries[:3], queries.distances.T):
-            bounds = table.upper_bounds(square, distances)
+        projected, swapped = table.projections(radius), queries.projections(radius)
+        swapped[:, -2:] = swapped[:, :-3:-1].copy()
+        each_query = zip(*queries[:3], queries.distances.T, swapped)
+        for query_id, query, square, distances, own in each_query:
+            bounds = np.stack([table.upper_bounds(square, distances), projected @ own])
+            # A bound that has overflowed says nothing.
+            bounds = np.where(np.isfinite(bounds), bounds, np.inf).min(axis=0)
             bounds[table.ids == query_id] = -np.inf
-            ids, scores = table.best(query, bounds, k)
-            hits.append(np.stack([np.full_like(ids, query_id), ids, scores]))
-    return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
+            for vec_id, score in zip(*table.best(query, bounds, k)):
+                overflow = int(score >= 2**63) - int(score < -(2**63))
+                hits.append((query_id, vec_id, overflow, None if overflow else score))
+    return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HITS)))

@@ -5,12 +5,15 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from moodmix.llm import search
 from moodmix.llm.jobs import nearest_embeddings
 from moodmix.llm.jobs_sql import NEAREST_EMBEDDINGS
 from moodmix.llm.search import PivotTable, exact_top_k, quantize
-from tests.llm.support import table
+from tests.llm.support import read_rows, table
 from tests.support import assert_same_rows, tuples
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -41,12 +44,40 @@ def test_ties_copies_and_odd_vectors_over_many_blocks(spark):
     vectors = [[draw.randint(-6, 6) / 256 for _ in range(3)] for _ in range(400)]
     vectors += [[0.01, 0.0, -0.02]] * 200 + [[], [-0.001], [0, 0, 0, 9.0], [0, 0, 0, 4e6, -4e6]]
     usable = [(n, [float(x) for x in vector]) for n, vector in enumerate(vectors)]
-    broken = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf], [1e30]]
+    broken = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf]]
     rows = [*usable, *usable[:9], *enumerate(broken, start=1000), (None, [9.0])]
     vectors = quantize(table(spark, rows, EMBEDDINGS))
     assert tuples(exact_top_k(vectors, vectors, 3, block_size=200)) == plain_top_k(usable, 3)
 
 
+def test_huge_vectors_take_part_and_only_a_needed_overflow_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [9e6, 1.0]), (2, [1e7, 0.0]), (3, [1e7, 1 / 256]), (4, [2.0, 0.0])]
+    rows += [(5, [-1e30, 0.0]), (6, [3.0, 0.0, 1e200])]
+    vectors = quantize(table(spark, rows, EMBEDDINGS))
+    found = tuples(exact_top_k(vectors.where("vec_id < 2"), vectors, 4))
+    assert found == plain_top_k(rows, 4)[:8] and found[0] == (0, 1, 2, 655_360_000_000)
+    with pytest.raises(Exception, match="query 0 does not fit 64 bits"):
+        exact_top_k(vectors.where("vec_id = 0"), vectors, 6).collect()
+
+
+def test_the_pivots_spare_most_candidates_in_many_dimensions(larger_dir, monkeypatch):
+    def counting(rows, query, chosen, score=PivotTable.scores):
+        n_scored.append(len(chosen))
+        return score(rows, query, chosen)
+
+    n_scored = []
+    monkeypatch.setattr(PivotTable, "scores", counting)
+    embeddings = [row["embedding"] for row in read_rows(larger_dir, "embeddings")]
+    vectors = np.floor(256 * np.array(embeddings))
+    pivots = search._on_main_axes(vectors[:1000], 49)
+    rows = pa.record_batch({"vec_id": range(len(vectors)), "vector": vectors.tolist()})
+    rows = pa.Table.from_batches(search._measure([rows], pivots))
+    hits = search._search(rows[:40], rows[40:], np.linalg.norm(pivots[-1]), 5)
+    expected = -np.sort(-vectors[:40] @ vectors[40:].T)[:, :5]
+    assert hits["score"].to_pylist() == expected.ravel().tolist()
+    assert sum(n_scored) < 0.3 * 40 * len(vectors)
+
+
 def test_fewer_candidates_than_asked_for(spark):
     rows = [(1, [1.0]), (2, [-1.0])]
     vectors = quantize(table(spark, rows, EMBEDDINGS))
