@@ -1,9 +1,9 @@
 """Finding benchmark items in documents by greedy string tiling, in whatever order their parts come.
 
-A seed is a run of ``min_words`` words, and every tile consists of seeds that both sides share.
-A Bloom filter of the benchmark's seeds therefore cuts each document down to the few *hits* that can
-matter, and no text is shuffled. Hits are joined to items, and a pair that shares enough of them to
-reach the threshold is tiled on its own hits alone, however many other items the document holds.
+A seed is a run of ``min_words`` words, or all of a shorter item, and every tile consists of seeds
+that both sides share. A Bloom filter of the benchmark's seeds therefore cuts each document down to
+the few *hits* that can matter, and no text is shuffled. Hits are joined to items, and a pair whose
+hits cover enough of the item is tiled on those alone, however many other items the document holds.
 """
 
 from collections.abc import Iterator
@@ -82,10 +82,11 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``item_id``, the ``coverage``, and the ``tiles``, longest first: their span
     in the document in code points, the item's word that they start at, and their length. Words are
-    runs of letters and digits in any case, compared by a 64-bit hash. A text on either side that
-    is null or has fewer than ``min_words`` words matches nothing. Repeated rows count once,
-    documents without an id are skipped, and other columns are ignored. If either table is empty,
-    so is the result.
+    runs of letters and digits in any case, compared by a 64-bit hash. An item of under
+    ``min_words`` words, even of one, matches wherever it occurs whole. A text on either side that
+    is null or has no word matches nothing, and a very long one is searched in full. Repeated rows
+    count once, documents without an id are skipped, and other columns are ignored. If either table
+    is empty, so is the result.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive and min_coverage above 0 and at most 1")
@@ -98,16 +99,18 @@ def benchmark_matches(
     seeds = save_and_reload(
         items.selectExpr("item", "size(tokens) AS n_words", "posexplode(seeds) AS (place, seed)")
         .groupBy("item", "n_words", "seed")
-        .agg(F.count("*").alias("n_places"), F.min("place").alias("item_word"))
+        .agg(F.collect_list("place").alias("places"), F.min("place").alias("item_word"))
     )
+    (lengths,) = seeds.select(F.collect_set(F.least("n_words", F.lit(min_words)))).first()
     shared_filter = documents.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
     hits = stage(
         documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         .where("doc_id IS NOT NULL")
         .withColumn("variant", F.xxhash64("text"))
-        .mapInArrow(partial(_find_hits, cells=shared_filter, min_words=min_words), _HITS)
+        .mapInArrow(partial(_find_hits, cells=shared_filter, lengths=lengths), _HITS)
     )
-    wanted = lookup(_candidates(hits, seeds, min_words, min_coverage), seeds, ["item"], "inner")
+    candidates = _candidates(hits, seeds, min_words, min_coverage)
+    wanted = lookup(candidates, seeds.drop("places"), ["item"], "inner")
     pairs = (
         hits.join(wanted.hint("merge"), [*_DOCUMENT, "seed"])
         .groupBy(*_DOCUMENT, "item")
@@ -149,27 +152,35 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
 def _candidates(
     hits: DataFrame, seeds: DataFrame, min_words: int, min_coverage: float
 ) -> DataFrame:
-    """The pairs of a document and an item that share enough seeds to reach ``min_coverage``.
+    """The pairs of a document and an item whose shared seeds cover ``min_coverage`` of the item.
 
     A stock phrase would pair many documents with many items. So each item keeps its most widespread
-    seeds out of the join, as many as cannot reach the threshold alone, and takes them as shared.
+    seeds out of the join, as many as together cover too little of it, and takes them as shared.
     """
     spread = seeds.groupBy("seed").agg(F.count("*").alias("spread"))
-    of_item = Window.partitionBy("item")
-    so_far = F.sum("n_places").over(of_item.orderBy(F.desc("spread"), "seed"))
-    is_harmless = so_far * min_words / F.col("n_words") < min_coverage
+    under = f"transform(places, at -> sequence(at, least(at + {int(min_words)}, n_words) - 1))"
+    order = F.desc("spread"), "seed"
+    of_item, of_word = Window.partitionBy("item"), Window.partitionBy("item", "word")
+    so_far = F.count_if("is_first").over(of_item.orderBy(*order))
+    is_harmless = so_far / F.col("n_words") < min_coverage
     telling = (
         lookup(seeds, spread, ["seed"], "inner")
+        .repartition("item")
+        .withColumn("word", F.expr(f"explode(array_distinct(flatten({under})))"))
+        .withColumn("is_first", F.row_number().over(of_word.orderBy(*order)) == 1)
         .withColumn("is_stock", (F.col("spread") > _ITEMS_OF_A_RARE_SEED) & is_harmless)
-        .withColumn("n_stock", F.sum(F.expr("if(is_stock, n_places, 0)")).over(of_item))
-        .where("NOT is_stock")
+        .withColumn("n_stock", F.count_if(F.expr("is_first AND is_stock")).over(of_item))
+        .withColumn("is_covered", F.bool_or("is_stock").over(of_word))
+        .where("NOT is_covered")
+        .groupBy("item", "n_words", "n_stock", "seed")
+        .agg(F.collect_list("word").alias("words"))
     )
     return (
         hits.select(*_DOCUMENT, "seed")
         .join(telling, "seed")
         .groupBy(*_DOCUMENT, "item", "n_words", "n_stock")
-        .agg(F.sum("n_places").alias("n_shared"))
-        .where(F.expr("n_shared + n_stock") * min_words / F.col("n_words") >= min_coverage)
+        .agg(F.expr("size(array_distinct(flatten(collect_set(words)))) AS n_shared"))
+        .where(F.expr("(n_shared + n_stock) / n_words") >= min_coverage)
         .select(*_DOCUMENT, "item")
     )
 
@@ -182,34 +193,40 @@ def _per_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
 def _read_items(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         words = split_words(portion["text"])
-        firsts, seeds = words.seeds(min_words)
+        seed_words = np.minimum(np.bincount(words.rows), min_words)[words.rows]
+        seeds, is_first = np.zeros_like(words.tokens), np.zeros(len(seed_words), bool)
+        for length in np.unique(seed_words):
+            firsts, hashes = words.seeds(length)
+            is_own = seed_words[firsts] == length
+            seeds[firsts[is_own]], is_first[firsts[is_own]] = hashes[is_own], True
         yield pa.record_batch(
             {
                 "item_id": portion["item_id"],
                 "tokens": _per_row(words.tokens, words.rows, len(portion)),
-                "seeds": _per_row(seeds, words.rows[firsts], len(portion)),
+                "seeds": _per_row(seeds[is_first], words.rows[is_first], len(portion)),
             }
         )
 
 
 def _find_hits(
-    batches: Iterator[pa.RecordBatch], cells: Broadcast, min_words: int
+    batches: Iterator[pa.RecordBatch], cells: Broadcast, lengths: list[int]
 ) -> Iterator[pa.RecordBatch]:
     """Each seed that passes the filter, with the number of its first ``word`` and its span."""
     for portion in portions(batches, "text", 1 << 18):
         words = split_words(portion["text"])
-        firsts, seeds = words.seeds(min_words)
-        passing = _passing(seeds, cells.value)
-        firsts = firsts[passing]
-        rows = words.rows[firsts]
-        yield (
-            portion.select(_DOCUMENT)
-            .take(rows)
-            .append_column("seed", pa.array(seeds[passing]))
-            .append_column("word", pa.array(firsts - np.searchsorted(words.rows, rows)))
-            .append_column("start", pa.array(words.starts[firsts]))
-            .append_column("stop", pa.array(words.stops[firsts + min_words - 1]))
-        )
+        for length in lengths:
+            firsts, seeds = words.seeds(length)
+            passing = _passing(seeds, cells.value)
+            firsts = firsts[passing]
+            rows = words.rows[firsts]
+            yield (
+                portion.select(_DOCUMENT)
+                .take(rows)
+                .append_column("seed", pa.array(seeds[passing]))
+                .append_column("word", pa.array(firsts - np.searchsorted(words.rows, rows)))
+                .append_column("start", pa.array(words.starts[firsts]))
+                .append_column("stop", pa.array(words.stops[firsts + length - 1]))
+            )
 
 
 def _tile_pairs(
@@ -218,7 +235,7 @@ def _tile_pairs(
     for batch in batches:
         for low in range(0, len(batch), _PAIRS_AT_ONCE):
             pairs = batch.slice(low, _PAIRS_AT_ONCE).to_pylist()
-            matches = (_tile_pair(pair, min_words) for pair in pairs)
+            matches = (_tile_pair(pair, min(min_words, len(pair["tokens"]))) for pair in pairs)
             yield pa.RecordBatch.from_pylist(
                 [match for match in matches if match["coverage"] >= min_coverage], _MATCHES
             )

@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from moodmix.llm import decontamination
 from moodmix.llm.decontamination import benchmark_matches, drop_contaminated, find_contamination
 from moodmix.llm.jobs import benchmark_leaks
 from moodmix.llm.tiling import greedy_tiles
@@ -81,6 +82,28 @@ def test_a_stock_phrase_in_every_item_loses_no_match(spark):
     assert tuples(found, "doc_id", "item_id", "coverage") == expected and len(expected) > 40
 
 
+def test_a_shared_prompt_pairs_no_document_with_any_item(spark, monkeypatch):
+    def counting(*arguments, find=decontamination._candidates):
+        n_candidates.append(find(*arguments).count())
+        return find(*arguments)
+
+    n_candidates, prompt = [], prose(9, "prompt")
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    items = [(n, f"{prompt} {prose(21, n)}") for n in range(500)]
+    documents = [(n, f"{prose(30, n, 'bb')} {prompt} {prose(30, n, 'cc')}") for n in range(400)]
+    documents.append((-1, items[7][1]))
+    found = benchmark_matches(texts(spark, documents), table(spark, items, ITEMS))
+    assert tuples(found, "doc_id", "item_id") == [(-1, 7)] and n_candidates == [1]
+
+
+def test_a_short_item_matches_wherever_it_occurs_whole(spark):
+    items = [(1, "Who wrote this play?"), (2, "ka"), (3, "to be"), (4, "to be or not to be")]
+    documents = ["who wrote this play", "Say: WHO wrote this play, ka?", "who wrote this", "ka"]
+    documents += ["be to", "or not to be or not to", "wrote this play who", None]
+    found = benchmark_matches(texts(spark, enumerate(documents)), table(spark, items, ITEMS))
+    assert tuples(found, "doc_id", "item_id") == [(0, 1), (1, 1), (1, 2), (3, 2), (5, 3), (5, 4)]
+
+
 def test_a_page_with_the_whole_benchmark_is_not_gone_through_once_per_item(spark):
     items = [(n, prose(30, n)) for n in range(4000)]
     page = texts(spark, [(1, "\n".join(text for _, text in items))])
@@ -91,7 +114,7 @@ def test_a_page_with_the_whole_benchmark_is_not_gone_through_once_per_item(spark
 def test_reordered_passages_and_odd_rows(spark):
     first, second = prose(8, 1), prose(6, 2)
     item = f"{first}. {second}?"
-    items = table(spark, [(8, item), (7, item), (7, item), (9, None), (10, "ka"), (11, "")], ITEMS)
+    items = table(spark, [(8, item), (7, item), (7, item), (9, None), (10, "?!"), (11, "")], ITEMS)
     reordered = f"😀 {second.upper()}, {prose(50_000, 3)}: {first}"
     rows = [(1, None), (2, ""), (3, reordered), (3, reordered), (4, second), (None, item)]
     documents = texts(spark, rows)
