@@ -22,10 +22,12 @@ from moodmix.operators.joins import lookup, reusable
 
 UNDETERMINED = "und"
 MAX_CENTROIDS = 1024
+HAS_LETTER = r"\p{L}"
 
-_HAS_LETTER = r"\p{L}"
 _MAX_LENGTH_CLASS = N_FEATURES.bit_length()
-_MIN_TEXTS_PER_RADIUS = 10
+# A language as a whole counts for this many texts of each length, and nearer lengths count more.
+_PRIOR_TEXTS = 10
+_PRIOR_DECAY = 32
 
 
 class LanguageModel(NamedTuple):
@@ -40,29 +42,35 @@ def identify_languages(
     documents: DataFrame,
     learn_from: Column | None = None,
     *,
+    examples: DataFrame | None = None,
     deviations: float = 4.0,
     leeway: float = 0.35,
     **fitting: int,
 ) -> DataFrame:
     """Learn from the rows that have a ``lang`` and meet ``learn_from``, then label every ``text``.
 
-    Returns one row per input row, repeated or not: ``doc_id``, the nearest language ``lang_pred``,
-    its cosine ``score`` from 0 to 1, and whether the text is ``rejected``. That is so if its score
-    is more than ``deviations`` standard deviations, and more than the share ``leeway``, below the
-    mean of all training texts of that language and about its length. Where those are too few, the
-    bar of shorter texts applies, if any.
+    ``examples`` may hold more rows of ``text`` and ``lang`` to learn from, as for a corpus without
+    labels. Returns one row per document, repeated or not: ``doc_id``, the nearest language
+    ``lang_pred``, its cosine ``score`` from 0 to 1, and whether the text is ``rejected``. That is
+    so if its score is more than ``deviations`` standard deviations, and more than the share
+    ``leeway``, below the mean of the training texts of that language and about its length. Every
+    language has such a bar for every length, and a lower one the fewer its texts are.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected, and so is every text
-    if there is nothing to learn from. A tie goes to the first language by code point. Other
-    columns are ignored, and an empty table gives an empty result. ``fitting`` goes to
-    ``fit_languages``.
+    if there is nothing to learn from. A very long text counts in full. A tie goes to the first
+    language by code point. Other columns are ignored, and an empty table gives an empty result.
+    ``fitting`` goes to ``fit_languages``.
     """
     label = F.col("lang") if learn_from is None else F.when(learn_from, F.col("lang"))
-    texts = documents.select("doc_id", "text", label.cast("string").alias("lang"))
+    texts = documents.select(
+        "doc_id", "text", label.cast("string").alias("lang"), F.lit(True).alias("is_document")
+    )
+    if examples is not None:
+        texts = texts.unionByName(examples.select("text", "lang"), allowMissingColumns=True)
     scored = stage(nearest_centroids(texts, fit_languages(texts, **fitting)))
     # At most one row per centroid and length class.
     bars = F.broadcast(_lowest_scores(scored, deviations, leeway))
-    return scored.join(bars, ["lang_pred", "length_class"], "left").selectExpr(
+    return scored.where("is_document").join(bars, ["lang_pred", "length_class"], "left").selectExpr(
         "doc_id", "lang_pred", "score", "score <= greatest(lowest_score, 0) AS rejected"
     )
 
@@ -77,7 +85,7 @@ def fit_languages(
     ``MAX_CENTROIDS`` in all, which bounds it to 256 MB.
     """
     texts = labelled.select("doc_id", "lang", "text").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)
+        F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER)
     )
     sizes = reusable(texts.groupBy("lang").agg(F.count("*").alias("n_texts")))
     n_languages, n_texts = sizes.selectExpr("count(*)", "coalesce(sum(n_texts), 0)").first()
@@ -101,12 +109,13 @@ def fit_languages(
 
 
 def nearest_centroids(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace ``text`` by ``lang_pred``, ``score`` and ``length_class``; other columns stay.
+    """Replace ``text`` by ``lang_pred``, ``score`` and ``length_class``.
 
-    The length class is the number of binary digits in the count of the text's different n-grams.
+    Columns of those names are replaced too, and all others stay. The length class is the number of
+    binary digits in the count of the text's different n-grams.
     """
     rows = texts.drop("lang_pred", "score", "length_class").withColumn(
-        "text", F.when(F.col("text").rlike(_HAS_LETTER), F.col("text"))
+        "text", F.when(F.col("text").rlike(HAS_LETTER), F.col("text"))
     )
     added = ["'' AS lang_pred", "0D AS score", "0 AS length_class"]
     shared = texts.sparkSession.sparkContext.broadcast(tuple(model))
@@ -131,19 +140,36 @@ def _draw(texts: DataFrame, sample_size: int, seed: int) -> DataFrame:
 
 
 def _lowest_scores(scored: DataFrame, deviations: float, leeway: float) -> DataFrame:
-    """The radius around each language's centroids, as a ``lowest_score`` per length class."""
-    mean = F.avg("score")
-    lowest = mean - F.greatest(deviations * F.stddev_pop("score"), leeway * mean)
-    by_length = Window.partitionBy("lang_pred").orderBy("length_class")
-    until = F.lead("length_class", 1, _MAX_LENGTH_CLASS + 1).over(by_length) - 1
-    return (
+    """The radius around each language's centroids, as a ``lowest_score`` for every length class.
+
+    The moments of a class are blended with what all classes suggest for it. A text with half the
+    n-grams is expected to score lower by the root of two, and a longer one no lower.
+    """
+    seen = (
         scored.where("lang = lang_pred AND score > 0")
-        .groupBy("lang_pred", "length_class")
-        .agg(F.round(lowest, 6).alias("lowest_score"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= _MIN_TEXTS_PER_RADIUS)
-        .withColumn("classes", F.sequence("length_class", until))
-        .select("lang_pred", F.explode("classes").alias("length_class"), "lowest_score")
+        .groupBy("lang_pred", F.col("length_class").alias("seen_class"))
+        .agg(F.expr("count(*) n"), F.expr("avg(score) mean"), F.expr("avg(score * score) square"))
+        .withColumn("length_class", F.expr(f"explode(sequence(0, {_MAX_LENGTH_CLASS}))"))
+    )
+    gap, n_texts = F.expr("length_class - seen_class"), F.col("n")
+    nearness = n_texts / F.pow(F.lit(_PRIOR_DECAY), F.abs(gap))
+    prior = nearness / F.sum(nearness).over(Window.partitionBy("lang_pred", "length_class"))
+    blended = seen.withColumns(
+        {
+            "weight": _PRIOR_TEXTS * prior + F.when(gap == 0, n_texts).otherwise(0),
+            "scale": F.pow(F.lit(2), F.least(gap, F.lit(0)) / 2),
+        }
+    )
+    mean, square = (
+        F.expr(f"sum(weight * {moment}) / sum(weight)")
+        for moment in ("scale * mean", "scale * scale * square")
     )
+    spread = F.sqrt(F.greatest(square - mean * mean, F.lit(0)))
+    # Centroids fit few texts far better than they fit new ones.
+    trust = F.sum(n_texts) / (F.sum(n_texts) + 2)
+    lowest = trust * (mean - F.greatest(deviations * spread, leeway * mean))
+    by_length = blended.groupBy("lang_pred", "length_class")
+    return by_length.agg(F.round(lowest, 6).alias("lowest_score"))
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 """Languages are named right on held-out texts, and strangers are rejected."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,61 @@ def test_strangers_and_odd_rows(spark):
         assert lang != "und" or score == 0
 
 
+@pytest.mark.parametrize("n_texts", [1, 9, 10])
+def test_a_stranger_is_rejected_however_few_the_examples_are(spark, n_texts):
+    examples = table(spark, LABELLED[::2][:n_texts], ROWS)
+    rows = [(1, prose(60, -1), None), (2, prose(8, -2), None), (3, prose(60, -3, "cc"), None)]
+    found = identify_languages(table(spark, rows, ROWS), examples=examples)
+    assert tuples(found, "doc_id", "rejected") == [(1, False), (2, False), (3, True)]
+
+
+def test_scores_and_rejections_equal_those_of_plain_dictionaries(spark):
+    def ngrams(text):
+        cuts = ((at, at + size) for size in (1, 2, 3) for at in range(len(text) + 3 - size))
+        return Counter(f" {text} "[start:stop] for start, stop in cuts) - Counter({" ": 10**9})
+
+    def unit(weights):
+        length = math.hypot(*weights.values())
+        return Counter({ngram: weight / length for ngram, weight in weights.items()})
+
+    def vector(text):
+        idf = {ngram: 1 + math.log(61 / (1 + seen_in[ngram])) for ngram in ngrams(text)}
+        return unit({ngram: (1 + math.log(n)) * idf[ngram] for ngram, n in ngrams(text).items()})
+
+    def nearest(text):
+        own = vector(text).items()
+        cosines = [(sum(x * centroids[lang][gram] for gram, x in own), lang) for lang in centroids]
+        return *max(cosines), len(own).bit_length()
+
+    def bar(lang, size):
+        peers = [(score, size - other) for score, found, other in trained if found == lang]
+        scores, gaps = np.array(peers).T
+        weights = 10 * 32 ** -abs(gaps) / (32 ** -abs(gaps)).sum() + (gaps == 0)
+        expected = scores * 2 ** (gaps.clip(max=0) / 2)
+        mean = np.average(expected, weights=weights)
+        spread = np.average((expected - mean) ** 2, weights=weights) ** 0.5
+        return (mean - max(4 * spread, 0.35 * mean)) * len(peers) / (len(peers) + 2)
+
+    labelled = [(n, prose(4 + 2 * n, n, lang), lang) for n, lang in enumerate(["aa", "bb"] * 30)]
+    seen_in = Counter(ngram for _, text, _ in labelled for ngram in ngrams(text))
+    centroids = {
+        lang: unit(sum((vector(text) for _, text, own in labelled if own == lang), Counter()))
+        for lang in ("aa", "bb")
+    }
+    trained = [nearest(text) for _, text, _ in labelled]
+    mixed = [
+        (100 * own + other, f"{prose(own, own)} {prose(other, other, 'cc')}", None)
+        for own in (2, 10, 40, 300)
+        for other in (1, 5, 20, 90)
+    ]
+    found = tuples(identify_languages(table(spark, labelled + mixed, ROWS), centroids=1))
+    for (_, text, _), row in zip(labelled + mixed, found, strict=True):
+        score, lang, size = nearest(text)
+        # The operator hashes its n-grams, and a few of them collide.
+        assert row[1:] == (lang, pytest.approx(score, abs=0.02), score <= bar(lang, size))
+    assert 4 < sum(row[3] for row in found) < 14
+
+
 def test_without_labels_everything_is_undetermined(spark):
     found = identify_languages(table(spark, [(1, "some text", None), (2, None, "aa")], ROWS))
     assert tuples(found) == [(1, "und", 0.0, True), (2, "und", 0.0, True)]
@@ -57,7 +114,8 @@ def test_a_language_in_two_spellings_has_a_centroid_for_each_and_ties_go_by_name
     labelled = table(spark, rows, ROWS)
     unseen = texts(spark, [(1, prose(200, -1, "aa")), (2, prose(200, -1, "bb")), (3, "qué")])
     models = (fit_languages(labelled, centroids=count, sample_size=30) for count in (1, 4))
-    one, several = (tuples(nearest_centroids(unseen.select("doc_id", "text"), m)) for m in models)
+    columns = ("doc_id", "lang_pred", "score")
+    one, several = (tuples(nearest_centroids(unseen, m), *columns) for m in models)
     assert [row[1] for row in several] == ["both", "both", "x"]
     assert all(near[2] > far[2] + 0.1 for near, far in zip(several[:2], one))
 
