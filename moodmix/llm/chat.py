@@ -13,7 +13,7 @@ identical, so a turn without a conflict stays verbatim. Everything runs as Spark
 
 import re
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
@@ -88,13 +88,16 @@ class Template:
         return F.aggregate(turns, F.expr(_NO_SPANS), advance)["spans"]
 
     def texts_under(self, rendered: Column, spans: Column) -> Column:
-        """The unescaped text under each of ``spans``."""
-        return F.transform(
-            spans,
-            lambda span: self.unescape(
-                F.substring(rendered, span["start"] + 1, span["stop"] - span["start"])
-            ),
-        )
+        """The unescaped text under each of ``spans``, none of which starts at 0."""
+
+        def under(wide: Column, span: Column) -> Column:
+            # With the character before it, a text's first cannot pass for a byte order mark.
+            piece = F.substring(wide, 4 * span["start"] - 3, 4 * (span["stop"] - span["start"] + 1))
+            return self.unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+
+        # In UTF-8, each span would have to be sought from the start of the text.
+        once = F.array(F.encode(rendered, "UTF-32"))
+        return F.transform(once, lambda wide: F.transform(spans, partial(under, wide)))[0]
 
     @property
     def _foot(self) -> str:
@@ -130,13 +133,15 @@ def format_chats(
     *,
     trained_role: str = "assistant",
     part_turns: int = 2000,
+    part_bytes: int = 1 << 22,
 ) -> DataFrame:
     """Render each conversation from its rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, ``n_parts``, the rendered ``text``, the ``loss_spans`` of the
     trained role's texts in it, and whether the whole text passed the ``round_trip``. So that no
     task holds an unbounded group, a part has ``part_turns`` rows at most, however they are
-    numbered; the texts of a conversation's parts, in order, make up the whole.
+    numbered, and one row more than ``part_bytes``. A very long text is never cut. The texts of a
+    conversation's parts, in order, make up the whole.
 
     A null role or text is empty, null turns come last, and rows without an id form a conversation
     of their own. Rows of one turn, repeated ones too, all count, ordered by role and then text.
@@ -149,7 +154,7 @@ def format_chats(
     )
     ordered = F.sort_array(F.collect_list("entry"))
     return (
-        _with_parts(rows, part_turns)
+        _with_parts(rows, part_turns, part_bytes)
         .groupBy("conv_id", "part", "n_parts")
         .agg(F.transform(ordered, lambda row: _turn(row["role"], row["text"])).alias("turns"))
         .withColumn("escaped", F.transform("turns", template.make_safe))
@@ -165,7 +170,8 @@ def read_back(chats: DataFrame, template: Template = CHATML) -> DataFrame:
 
     One row per conversation: ``n_turns``, ``turns_sha256`` over each role and text on lines of
     their own, ``loss_chars`` and ``loss_sha256`` of all text under the spans, and
-    ``formatted_chars``. SHA-256 cannot be taken in pieces, so this joins a conversation's parts.
+    ``formatted_chars``. SHA-256 cannot be taken in pieces, so this joins a conversation's parts,
+    which must fit one string of under 2 GB.
     """
     lines = F.transform(
         "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
@@ -199,16 +205,19 @@ def read_back(chats: DataFrame, template: Template = CHATML) -> DataFrame:
     )
 
 
-def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+def _with_parts(rows: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
     """Add ``part`` and ``n_parts``. Only the rows of long conversations are sorted for that."""
+    # A row takes its share of a part's rows or of its bytes, whichever is more.
+    room = part_turns * part_bytes
+    n_bytes = F.expr("bigint(octet_length(entry.role)) + octet_length(entry.text)")
+    share = F.least(F.greatest(n_bytes * part_turns, F.lit(part_bytes)), F.lit(room))
     # As a struct, a null id is a key like any other.
     rows = rows.withColumn("chat", F.struct("conv_id"))
-    n_parts = F.ceil(F.col("count") / part_turns).alias("n_parts")
-    sizes = rows.groupBy("conv_id").count().select(F.struct("conv_id").alias("chat"), n_parts)
-    long_ones = reusable(sizes.where("n_parts > 1"))
+    sizes = rows.groupBy("conv_id").agg(F.ceil(F.sum(share) / room).alias("n_parts"))
+    long_ones = reusable(sizes.where("n_parts > 1").selectExpr("struct(conv_id) chat", "n_parts"))
     whole = rows.join(long_ones, "chat", "left_anti").selectExpr("*", "1L AS n_parts", "1L AS part")
-    numbered = scan(rows.join(long_ones, "chat"), ["chat"], ["entry"], number=total(F.lit(1)))
-    cut = numbered.withColumn("part", F.ceil(F.col("number") / part_turns)).drop("number")
+    placed = scan(rows.join(long_ones, "chat"), ["chat"], ["entry"], so_far=total(share))
+    cut = placed.withColumn("part", F.ceil(F.col("so_far") / room)).drop("so_far")
     return whole.unionByName(cut)
 
 

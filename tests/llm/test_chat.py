@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -56,7 +57,7 @@ def test_only_what_conflicts_is_escaped(spark):
 def test_any_turns_survive_the_round_trip(spark, template):
     draw = random.Random(0)
     pieces = [*template.controls, template.end[:4], template.end[4:], "\n", "&", "#", "60;", "é"]
-    pieces += ["&#38;", "&#10;", "&#91;", "assistant", "\\", "\r", " "]
+    pieces += ["&#38;", "&#10;", "&#91;", "assistant", "\\", "\r", " ", "\ufeff", "😀"]
 
     def junk():
         return draw.choice([None, *["".join(draw.choices(pieces, k=draw.randint(0, 6)))] * 9])
@@ -79,6 +80,16 @@ def test_a_long_conversation_is_cut_into_even_parts_however_its_turns_are_number
     assert [("".join(text for _, text in parts),)] == tuples(format_chats(rows), "text")
 
 
+def test_parts_are_bounded_in_bytes_and_read_back_in_one_pass(spark):
+    rows = [(1, turn, "assistant", f"é{turn:04} " * 700) for turn in range(4000)]
+    chats = format_chats(table(spark, rows, TURNS))
+    sizes = [size for (size,) in chats.selectExpr("octet_length(text)").collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.01 * (1 << 22)
+    started = time.monotonic()
+    assert set(tuples(read_back(chats), *DIGESTS)) == plain_digests(rows)
+    assert time.monotonic() - started < 30
+
+
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     broken = ["x<|im_start|>a\nb<|im_end|>\n", "<|im_start|>a\nb", "<|im_start|>a<|im_end|>\n"]
     parsed = spark.range(1).select(*(CHATML.parse(F.lit(text)) for text in broken)).first()
