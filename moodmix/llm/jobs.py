@@ -73,10 +73,17 @@ def nearest_embeddings(
     return exact_top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def leaked_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell for every document where it holds credentials."""
+def leaked_secrets(
+    spark: SparkSession, input_dir: str, *, findings: str | None = None
+) -> DataFrame:
+    """Tell for every document where it holds credentials.
+
+    ``findings`` names a table of labelled ones to learn from, with the columns ``path``,
+    ``before``, ``value``, ``after`` and ``is_secret``.
+    """
     documents = read_table(spark, input_dir, "documents")
-    return scan_secrets(documents, fit_scanner(documents))
+    labelled = read_table(spark, input_dir, findings) if findings else None
+    return scan_secrets(documents, fit_scanner(documents, labelled))
 
 
 def benchmark_leaks(
@@ -107,9 +114,13 @@ def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
 
 
-def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Allow or block every page by ``URL_RULES``, and block the aliases of blocked URLs too."""
-    return filter_urls(read_table(spark, input_dir, "pages"), url_rules(spark))
+def url_verdicts(spark: SparkSession, input_dir: str, *, redirects: str | None = None) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, and block the aliases of blocked URLs too.
+
+    ``redirects`` names a crawler's table of url and target, to follow besides the pages' own links.
+    """
+    crawled = read_table(spark, input_dir, redirects) if redirects else None
+    return filter_urls(read_table(spark, input_dir, "pages"), url_rules(spark), crawled)
 
 
 def source_mix(spark: SparkSession, input_dir: str, *, seed: int = 0) -> DataFrame:

@@ -11,14 +11,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Group 1 is the candidate: a private key, a password in a URL, a value assigned to a telling name,
-# or any long token. These aim at recall, and are valid both in RE2 and in Python.
+_NAME = "(?i:passw(?:or)?d|pass(?:phrase|code)?|pwd|secret|token|key|credential)[sS]?"
+# Group 1 is the candidate: a private key, a password in a URL, a value after a telling name (in an
+# assignment, a sentence, an option or a tag), or any long token. These aim at recall, and are valid
+# both in RE2 and in Python.
 _PATTERNS = (
     r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,9}-----"
     r"(?:\s{0,8}(?:[\w+/=\\]{16,}|[\w-]+: \S+))*(?:[\s\w+/=\\]{0,24}-----END [A-Z ]{1,40}-----)?)",
     r"://[^\s:/@]*:([^\s/@]{3,})@",
-    r"""(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|key|credential)s?["']?[ \t]{0,40}"""
-    r"""[:=][=>]?[ \t]{0,40}["']?([^\s"',;]{6,})""",
+    _NAME + r"""["']?[ \t]{0,40}[:=][=>]?[ \t]{0,40}["']?([^\s"',;]{6,})""",
+    rf"(?:--?[\w-]{{0,20}}{_NAME}|{_NAME} (?i:is|was|to):?)"
+    r""" ["']?([^\s"',;]{5,}[^\s"',;.])""",
+    _NAME + r">([^\s<]{6,})</",
     r"([\w+/-]{16,}(?:\.[\w-]{10,})*={0,2})",
 )
 _CONTEXT_CHARS = 48
@@ -30,10 +34,10 @@ _ISSUER = re.compile(
     r"|(?i:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_)"
 )
 # Words that speak for a credential, for a harmless identifier, and for a stand-in value.
-SECRET_CUES = (
-    "password passwd passphrase pwd secret token key apikey credential credentials bearer auth"
-).split()
-HARMLESS_CUES = "commit sha md hash checksum digest integrity id uuid revision etag build".split()
+SECRET_CUES = """password passwd pass passphrase passcode pwd secret token key apikey credential
+    credentials bearer basic auth authorization""".split()
+HARMLESS_CUES = """commit sha md hash checksum digest integrity id uuid revision etag build public
+    fingerprint""".split()
 _PLACEHOLDER = re.compile(
     r"(?i)example|change.?me|your|xxxx|dummy|redacted|placeholder|\*{4}|^[$<{%]"
 )
@@ -45,7 +49,21 @@ _PATH_KINDS = (
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ASSIGNED = re.compile(r"""[:=>][ \t]*["']?$""")
-_IN_URL = re.compile(r"://[^\s:/@]*:$")
+# What a value can follow: the user in a URL, any other part of one, an option, the head of inline
+# data, the type of a public key, and the head or a line of an encoded block.
+_SETTINGS = tuple(
+    re.compile(rf"(?:{pattern})\Z", re.IGNORECASE)
+    for pattern in (
+        r"://[^\s:/@]*:",
+        r"(?:https?:|www\.|/)\S*",
+        r"(?<!\S)--?[\w-]+ ",
+        r"base64,",
+        r"(?:ssh|ecdsa)-[\w-]+ ",
+        r"(?:-----|[\w+/]{40})\s+",
+    )
+)
+_END_OF_STATEMENT = re.compile(r"[;&\n]")
+_FILLERS = ("is", "was", "to")
 
 
 class Candidate(NamedTuple):
@@ -129,7 +147,8 @@ class Describer:
 
 
 def _neighbours(before: str, after: str) -> list[float]:
-    leading = [word.lower() for word in _WORD.findall(before)[-3:]]
+    own_words = map(str.lower, _WORD.findall(_END_OF_STATEMENT.split(before.rstrip())[-1]))
+    leading = [word for word in own_words if word not in _FILLERS][-3:]
     trailing = [word.lower() for word in _WORD.findall(after)[:2]]
     return [
         *(
@@ -138,5 +157,5 @@ def _neighbours(before: str, after: str) -> list[float]:
             for words in (leading[-1:], leading, trailing)
         ),
         bool(_ASSIGNED.search(before)),
-        bool(_IN_URL.search(before)),
+        *(bool(setting.search(before)) for setting in _SETTINGS),
     ]

@@ -4,7 +4,7 @@ The forest and its dictionary are of bounded size, so scanning and redacting nee
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from string import punctuation
 from typing import NamedTuple
@@ -58,20 +58,31 @@ class Scanner(NamedTuple):
                 found[row].append((start, stop, score))
         return pa.array([found[row] for row in range(len(texts))], _FINDINGS)
 
+    def redact(self, texts: pa.Array, paths: pa.Array) -> pa.Array:
+        """Each text that has secrets with ``REDACTED`` in their place, and null for any other."""
+        redacted = [None] * len(texts)
+        for row, secrets in enumerate(self.find(texts, paths).to_pylist()):
+            if secrets:
+                text = texts[row].as_py()
+                cuts = [0, *(secret[end] for secret in secrets for end in ("start", "stop")), None]
+                redacted[row] = REDACTED.join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
+        return pa.array(redacted, pa.string())
+
 
 def fit_scanner(
     documents: DataFrame,
     findings: DataFrame | None = None,
     *,
-    dictionary_size: int = 50_000,
+    dictionary_size: int | None = 50_000,
     max_findings: int = 100_000,
     seed: int = 0,
 ) -> Scanner:
     """Train on reviewed ``findings``, as in ``LABELLED_FINDINGS``, or else on made-up starter ones.
 
-    The dictionary is the ``dictionary_size`` commonest words of all ``documents``. The forest sees
-    a seeded sample of at most ``max_findings`` rows. Findings without a label or a value are
-    skipped, and if none is left the starter ones are used; other nulls are empty.
+    The dictionary is the ``dictionary_size`` commonest words of all ``documents``. With ``None`` it
+    has every word, and so must fit each task's memory. The forest sees a seeded sample of at most
+    ``max_findings`` rows. Findings without a label or a value are skipped, and if none is left the
+    starter ones are used; other nulls are empty.
     """
     words = common_words(documents, dictionary_size)
     if findings is not None:
@@ -95,36 +106,37 @@ def scan_secrets(documents: DataFrame, scanner: Scanner, path: str = "source") -
 
     A secret is its ``start`` and ``stop`` in code points and its ``score``, never its value. The
     column ``path`` says where a text came from; null is empty. A null or empty text has no secret,
-    repeated rows are each reported, other columns are ignored, and an empty table stays empty.
+    and a very long one is scanned whole. Repeated rows are each reported, other columns are
+    ignored, and an empty table stays empty.
     """
-    found = documents.select("doc_id", _secrets(scanner, path).alias("secrets"))
+    found = documents.select("doc_id", _per_text(scanner.find, _FINDINGS, path).alias("secrets"))
     return found.selectExpr(
         "doc_id", "size(secrets) > 0 AS has_secret", "size(secrets) AS n_secrets", "secrets"
     )
 
 
-def redact_secrets(documents: DataFrame, scanner: Scanner, path: str = "source") -> DataFrame:
-    """All rows and columns, with ``REDACTED`` in ``text`` for each secret. Null stays null."""
-
-    def without(secrets: Column) -> Column:
-        between = F.zip_with(
-            F.array_prepend(secrets["stop"], 0),
-            F.array_append(secrets["start"], F.length("text")),
-            lambda low, high: F.substring("text", low + 1, high - low),
-        )
-        return F.when(F.size(secrets) > 0, F.array_join(between, REDACTED)).otherwise(F.col("text"))
+def redact_secrets(
+    documents: DataFrame, scanner: Scanner, path: str = "source", length: str | None = None
+) -> DataFrame:
+    """All rows and columns, with ``REDACTED`` in ``text`` for each secret.
 
-    # Binding the findings to a lambda scans each text once, and needs no column name of its own.
-    redacted = F.transform(F.array(_secrets(scanner, path)), without)[0]
-    return documents.withColumn("text", redacted)
+    Where that changes a text, its characters are counted anew in the column ``length``, if one is
+    named. Any other row stays as it is, nulls included. Repeated rows all stay, a very long text
+    is cut in the one pass that scans it, and an empty table stays empty.
+    """
+    redacted = _per_text(scanner.redact, pa.string(), path)
+    changed = {"text": redacted} | ({length: F.length(redacted)} if length else {})
+    return documents.withColumns({name: F.coalesce(new, name) for name, new in changed.items()})
 
 
-def common_words(documents: DataFrame, count: int) -> list[str]:
+def common_words(documents: DataFrame, count: int | None) -> list[str]:
     """The commonest plain ASCII words of all texts, in lower case; ties go by the alphabet."""
     counted = documents.selectExpr("string(text) AS text").mapInArrow(
         _count_words, "word string, n bigint"
     )
     totals = stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    if count is None:
+        return totals.orderBy(F.desc("n"), "word").toArrow()["word"].to_pylist()
     # Counts have 63 magnitudes at most. Only the words of the highest ones need be ranked.
     magnitude, lowest, n_words = F.floor(F.log2("n")), 0, 0
     for lowest, n_more in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
@@ -134,13 +146,13 @@ def common_words(documents: DataFrame, count: int) -> list[str]:
     return frequent.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_pylist()
 
 
-def _secrets(scanner: Scanner, path: str) -> Column:
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def find(texts: pa.Array, paths: pa.Array) -> pa.Array:
+def _per_text(scan: Callable[..., pa.Array], result: pa.DataType, path: str) -> Column:
+    @F.arrow_udf(from_arrow_type(result))
+    def apply(texts: pa.Array, paths: pa.Array) -> pa.Array:
         rows = portions([pa.record_batch({"text": texts, "path": paths})], "text", 1 << 21)
-        return pa.concat_arrays([scanner.find(*portion.columns) for portion in rows])
+        return pa.concat_arrays([scan(*portion.columns) for portion in rows])
 
-    return find(F.make_valid_utf8(F.col("text").cast("string")), F.col(path).cast("string"))
+    return apply(F.make_valid_utf8(F.col("text").cast("string")), F.col(path).cast("string"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

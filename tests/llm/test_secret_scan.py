@@ -2,14 +2,17 @@
 
 import random
 import re
+import time
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 
 from moodmix.llm.forest import fit_forest
-from moodmix.llm.jobs import read_table
+from moodmix.llm.jobs import leaked_secrets, read_table
 from moodmix.llm.secret_examples import starter_findings
 from moodmix.llm.secret_scan import (
     LABELLED_FINDINGS,
@@ -23,6 +26,45 @@ from tests.support import plan_of, tuples
 
 ROWS = "doc_id bigint, text string, source string"
 HEX = digits + "abcdef"
+ALNUM = ascii_letters + digits
+BASE64 = ALNUM + "+/"
+
+# Written by hand, apart from the starter findings: a frame, and its value's alphabet and length.
+LEAKS = [
+    ("Hi Sam, the password is {}. Please change it soon.", ALNUM, 12),
+    ("mysqldump --user root --password {} shop > shop.sql", ALNUM, 12),
+    ("<server><username>ci</username><password>{}</password></server>", ALNUM, 12),
+    ("DB_PASSWORD={}\nDB_PORT=5432", ALNUM, 12),
+    ("aws_secret_access_key = {}", BASE64, 40),
+    ("curl -H 'Authorization: Bearer {}' localhost", ALNUM, 32),
+    ("see https://maps.example.net/geocode/json?key={} for that", ALNUM, 39),
+    ("redis://default:{}@cache.example.net:6379", ALNUM, 16),
+    ("Server=db;User Id=sa;Password={};Encrypt=true", ALNUM + "!#", 15),
+    ("Authorization: Basic {}==", ALNUM, 26),
+    # The training has nothing like these.
+    ("$config = ['smtp_pass' => '{}'];", ALNUM, 14),
+    ("//registry.example.net/:_authToken={}", HEX, 36),
+    ("gpg --batch --passphrase {} -d backup.gpg", ALNUM, 18),
+    ("X-Api-Key: {}\r\nAccept: */*", HEX, 32),
+    ('client = Client(region="eu", client_secret="{}")', ALNUM + "-_", 34),
+]
+HARMLESS = [
+    ("The minutes are at https://docs.example.com/document/d/{}/edit now.", ALNUM + "-_", 44),
+    ("Listen: https://open.example.com/track/{} and enjoy.", ALNUM, 22),
+    ('<img src="data:image/png;base64,iVBORw0KGgo{}==">', BASE64, 300),
+    ("ssh-rsa AAAAB3NzaC1yc2EAAAADAQABAAABAQ{} sam@laptop", BASE64, 340),
+    ("Sorry, the password is incorrect. Your ticket is {}.", digits, 9),
+    ("usage: backup [--password PASSWORD] [--job {}]", digits, 4),
+    ("-----BEGIN PUBLIC KEY-----\n{0}\n{0}\n-----END PUBLIC KEY-----", BASE64, 64),
+    # The training has nothing like these.
+    ('"integrity": "sha512-{}=="', BASE64, 86),
+    ("Your parcel 1Z{} is on its way.", ascii_uppercase + digits, 16),
+    ("Content-Type: multipart/form-data; boundary=----FormBoundary{}", ALNUM, 16),
+    ("Donations go to 1{}, thank you!", ALNUM, 33),
+    ("-----BEGIN CERTIFICATE-----\n{0}\n{0}\n-----END CERTIFICATE-----", BASE64, 64),
+    ("The key to happiness is a gene like {}.", "ACGT", 60),
+    ("Message-ID: <{}@mail.example.net>", ALNUM, 40),
+]
 
 
 def made_up(alphabet, length, seed=0):
@@ -99,6 +141,23 @@ def test_findings_held_out_from_the_training_are_judged_right(scanner):
     assert np.mean(guesses == [row[4] for row in held_out]) > 0.97
 
 
+def test_precision_and_recall_on_hand_written_cases(scanner):
+    def share_flagged(frame, alphabet, length):
+        values = (made_up(alphabet, length, seed) for seed in range(100))
+        return np.mean([bool(found_in(scanner, frame.format(value))) for value in values])
+
+    caught, false = ({case[0]: share_flagged(*case) for case in side} for side in (LEAKS, HARMLESS))
+    assert {frame: share for frame, share in caught.items() if share < 0.9} == {}
+    assert {frame: share for frame, share in false.items() if share > 0.1} == {}
+
+
+def test_a_dump_of_credentials_is_redacted_in_one_pass(spark, scanner):
+    dump = "".join(f"é password={made_up(HEX, 32, line)}\n" for line in range(30_000))
+    started = time.monotonic()
+    redacted = tuples(redact_secrets(table(spark, [(1, dump, None)], ROWS), scanner), "text")
+    assert redacted == [("é password=[REDACTED]\n" * 30_000,)] and time.monotonic() - started < 40
+
+
 def test_odd_rows_are_scanned_and_redacted(spark, scanner):
     leak, long = f"é😀 secret={made_up(HEX, 32)} and", prose(100_000, 1)
     clean = "é😀 secret=[REDACTED] and"
@@ -113,7 +172,7 @@ def test_odd_rows_are_scanned_and_redacted(spark, scanner):
     assert tuples(redacted, "doc_id", "text") == expected
 
 
-def test_a_teams_own_reviews_decide(spark):
+def test_a_teams_own_reviews_decide(spark, tmp_path):
     reviews = [
         (path, "token=", made_up(HEX, 32, seed), None, path == "prod/.env")
         for seed in range(50)
@@ -125,10 +184,27 @@ def test_a_teams_own_reviews_decide(spark):
     text = f"token={made_up(HEX, 32, 99)}"
     assert found_in(scanner, text, "app/.env") and not found_in(scanner, text, "tests/more")
 
+    findings.write.parquet(str(tmp_path / "reviews.parquet"))
+    documents = table(spark, [(1, text, "app/.env"), (2, text, "tests/more")], ROWS)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = leaked_secrets(spark, str(tmp_path), findings="reviews")
+    assert tuples(found, "doc_id", "has_secret") == [(1, True), (2, False)]
+
 
 def test_the_dictionary_counts_all_texts(spark):
     rows = [(1, "Pear, plum; PEAR fig plüm"), (2, None), (3, "kiwi plum (pear) lime")]
     assert common_words(texts(spark, rows), 3) == ["pear", "plum", "kiwi"]
+    assert common_words(texts(spark, rows), None) == ["pear", "plum", "kiwi", "lime"]
+
+
+def test_the_exported_forest_gives_the_probabilities_of_spark(spark):
+    points = np.random.default_rng(0).random((300, 4))
+    rows = [(point.tolist(), float(point[0] + point[1] ** 2 > point[2] + 0.3)) for point in points]
+    examples = spark.createDataFrame(rows, "features array<double>, label double").coalesce(1)
+    vectors = examples.withColumn("features", array_to_vector("features"))
+    model = RandomForestClassifier(numTrees=7, maxDepth=4, seed=3).fit(vectors)
+    expected = [row.probability[1] for row in model.transform(vectors).collect()]
+    assert fit_forest(examples, 7, 4, seed=3).probabilities(points) == pytest.approx(expected)
 
 
 def test_the_exported_forest_has_learned_what_no_single_split_can(spark):

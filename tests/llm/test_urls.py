@@ -1,11 +1,14 @@
 """Rules fit as stated, and blocks reach aliases. The sites here are made up for the test."""
 
+import random
 import re
+from itertools import pairwise
 
 from moodmix.llm.jobs import URL_RULES, url_verdicts
 from moodmix.llm.urls import RULES, filter_urls
+from moodmix.operators import graph
 from tests.llm.support import read_rows, table
-from tests.support import tuples
+from tests.support import SCATTERED, tuples, with_settings
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -36,6 +39,36 @@ def test_the_job_matches_brute_force(spark, sample_dir, tmp_path):
     assert found == [(page_id, *plain_verdict(url)) for page_id, url, _ in rows]
 
 
+def test_blocks_spread_as_by_brute_force_over_cycles_and_many_tasks(spark, tmp_path, monkeypatch):
+    draw = random.Random(2)
+    places = ["a.net/x"] * 30 + ["example.org/es/", "b.com/de/", "b.com/fr/", "c.org/y", "c.org/z"]
+    urls = [f"http://{draw.choice(places)}{number}" for number in range(400)]
+    links = [tuple(draw.choices(urls, k=2)) for _ in range(150)]
+    links += [*pairwise(urls[:40] + urls[:1]), *pairwise(urls[50:55] + urls[50:51])]
+    draw.shuffle(links)
+    aliases = {url: {url} for url in urls}
+    for one, other in links:
+        joined = aliases[one] | aliases[other]
+        aliases |= dict.fromkeys(joined, joined)
+
+    def verdict(url):
+        *_, rule, action = plain_verdict(url)
+        blocks = [judged[2] for judged in map(plain_verdict, aliases[url]) if judged[3] == "block"]
+        return (action, None) if rule or not blocks else ("block", min(blocks))
+
+    pages = [(url, canonical(target)) for url, target in links[::2]]
+    pages += [(url, "") for url in urls[::2]]
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    table(spark, links[1::2], "url string, target string").write.parquet(f"{tmp_path}/hops.parquet")
+    monkeypatch.setattr(graph, "_LINKS_PER_TASK", 10)
+    with with_settings(spark, SCATTERED):
+        found = url_verdicts(spark, str(tmp_path), redirects="hops")
+        found = tuples(found, "page_id", "verdict", "alias_rule")
+    assert found == [(number, *verdict(url)) for number, url, _ in rows]
+    assert len({row[1:] for row in found}) == 4
+
+
 def test_blocks_follow_links_to_every_alias_that_is_not_explicitly_allowed(spark):
     refresh = "<META content='0; URL=../hop?a=1&amp;b=2#x' http-equiv=Refresh>"
     hidden = f"<!-- {canonical('//bad.test/')} --><script>'{canonical('//bad.test/')}'</script>"
