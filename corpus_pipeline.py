@@ -6,26 +6,35 @@ than one stage. All but the last return the columns that they were given, whatev
 Texts count in full however long they are, and no documents give no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmix.llm.decontamination import drop_contaminated
 from moodmix.llm.jobs import SIMHASH, SOURCE_WEIGHTS, read_table
-from moodmix.llm.language import identify_languages
+from moodmix.llm.language import HAS_LETTER, identify_languages
 from moodmix.llm.mixing import plan_mix
-from moodmix.llm.secret_scan import REDACTED, fit_scanner, redact_secrets
+from moodmix.llm.secret_scan import fit_scanner, redact_secrets
 from moodmix.llm.selection import without_documents
 from moodmix.llm.simhash import drop_near_duplicates
 from moodmix.llm.staging import stage
 
+_log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are far from every language labelled in ``lang``.
 
     Null texts, texts without a letter and rows without an id go too. A null ``lang`` only keeps a
-    row out of the training. Rows that share an id stay or go together.
+    row out of the training. If that leaves nothing to learn from, no text can be judged foreign, so
+    those with a letter all stay, with a warning. Rows that share an id stay or go together.
     """
     docs = docs.where("doc_id IS NOT NULL")
+    has_letter = F.col("text").rlike(HAS_LETTER).eqNullSafe(True)
+    if docs.where(has_letter & F.col("lang").isNotNull()).isEmpty():
+        _log.warning("No text is labelled in lang, so none is dropped for its language")
+        return without_documents(docs, docs.where(~has_letter))
     return without_documents(docs, identify_languages(docs).where("rejected"))
 
 
@@ -50,9 +59,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A row with nothing blanked out stays as it is, nulls included.
     """
-    recounted = F.when(F.col("text").contains(REDACTED), F.length("text"))
-    redacted = redact_secrets(docs, fit_scanner(docs))
-    return redacted.withColumn("n_chars", recounted.otherwise(F.col("n_chars")))
+    return redact_secrets(docs, fit_scanner(docs), length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
