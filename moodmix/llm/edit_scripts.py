@@ -100,7 +100,7 @@ class Prices(NamedTuple):
         return Step("I", None, _DUE_ROLE[state], self.insert, _AFTER_DUE[state])
 
     def _with_inserts(self, costs: list[float]) -> Vector:
-        """A second insert after a user's turn would only lead back there, so one sweep is enough."""
+        """Two inserts after a user's turn would only lead back there, so one sweep is enough."""
         for state in (AFTER_USER, AFTER_ASSISTANT, AFTER_SYSTEM, START):
             costs[state] = min(costs[state], self.insert + costs[_AFTER_DUE[state]])
         return costs

@@ -50,8 +50,8 @@ def remove_repeats(
     Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte
     offsets ``start`` and ``stop``, the ``kept`` bytes, and those as ``text``, where the remains of
     a character that was cut in two become U+FFFD. A null text is empty and a row without an id is
-    left out. Rows equal in id and text are one document, not copies of each other. Other columns
-    are ignored, and an empty table gives an empty result.
+    left out. A very long text is searched whole. Rows equal in id and text are one document, not
+    copies of each other. Other columns are ignored, and an empty table gives an empty result.
     """
     if min_bytes < 1 or bucket_runs < 2:
         raise ValueError("min_bytes must be at least 1 and bucket_runs at least 2")

@@ -69,7 +69,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Words are parted by ASCII white space, with A-Z in lower case. A bit is set if it is set in the
     XXH64 of over half the shingles, repeats included. A text of fewer words than a shingle is one
-    shingle; a null or blank text has fingerprint 0. Other columns are ignored.
+    shingle, a null or blank text has fingerprint 0, and all shingles of a very long one vote.
+    Other columns are ignored.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS data")
     texts = texts.where("doc_id IS NOT NULL").withColumn("variant", variant_of(F.col("data")))

@@ -112,7 +112,7 @@ def _sort_by_doubling(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _agreement(symbols: np.ndarray, one: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
-    """How many symbols agree from each pair of different places on, in the direction of ``step``."""
+    """How many symbols agree from each pair of different places on, going by ``step``."""
     lengths, width = np.zeros(len(one), np.int64), 2
     going = np.flatnonzero(symbols[one] == symbols[other])
     while len(going):

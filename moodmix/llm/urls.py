@@ -35,8 +35,8 @@ def filter_urls(
     ``alias_rule`` that blocks the page through an alias; if several do, the first by code point.
 
     Whatever is not blocked is allowed. A url that is null or lacks ``://`` has an empty host and
-    path, and no alias. Null html has no links. Other columns are ignored, no pages give an empty
-    result, and no rules allow everything.
+    path, and no alias. Null html has no links, and very long html is searched whole. Other columns
+    are ignored, no pages give an empty result, and no rules allow everything.
     """
     targets = declared_targets(F.col("url").cast("string"), F.col("html").cast("string"))
     pages = stage(pages.select("page_id", "url", targets.alias("targets")))

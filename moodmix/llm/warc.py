@@ -72,7 +72,8 @@ def write_warc(
 
     Null html is empty, a null or empty url is ``about:blank``, and whatever a header cannot hold of
     a url is percent-encoded. Rows without an id are left out, and a repeated row is written again
-    under the same record id. Other columns are ignored, and an empty table gives an empty index.
+    under the same record id. A very long page stays one record, in a frame as large as it needs.
+    Other columns are ignored, and an empty table gives an empty index.
     """
     spark = pages.sparkSession
     root = Folder(spark, folder)
@@ -116,6 +117,7 @@ def read_warc(index: DataFrame, folder: str) -> DataFrame:
 
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_digest``, and either
     the ``payload`` of a response, checked against its digest, or a revisit's ``refers_to_record``.
+    A repeated row gives its record again, and an empty index gives no rows.
     """
     read = partial(_read_records, folder=Folder(index.sparkSession, folder) / "bundles")
     return (

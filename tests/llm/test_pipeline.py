@@ -54,6 +54,18 @@ def test_the_stages_in_turn(spark, tmp_path):
     assert sum(len(text.split()) for _, text in slices) == pytest.approx(n_words, rel=0.01)
 
 
+def test_an_unlabelled_corpus_keeps_its_texts_with_a_warning(spark, caplog):
+    rows = [(n, text, None, "s", 0) for n, text in enumerate([prose(9, 1), None, "42", "Ж"])]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows, DOCUMENTS), "")
+    assert tuples(kept, "doc_id") == [(0,), (3,)] and "No text is labelled" in caplog.text
+
+
+def test_a_text_that_was_redacted_before_keeps_its_count(spark):
+    rows = [(1, "token = [REDACTED]", None, None, 99), (2, None, None, None, None)] * 2
+    kept = corpus_pipeline.redact_credentials(spark, table(spark, rows, DOCUMENTS), "")
+    assert tuples(kept, "doc_id", "text", "lang", "source", "n_chars") == sorted(rows)
+
+
 def test_the_pipeline_and_every_job_cope_with_empty_tables(spark, sample_dir, tmp_path):
     for name in TABLES:
         read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

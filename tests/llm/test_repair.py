@@ -147,7 +147,7 @@ def test_odd_conversations_equal_the_definition_wherever_they_are_cut(spark, par
 
 def test_a_huge_conversation_is_edited_in_a_root_of_parts(spark):
     rows = spark.range(40_001).selectExpr(
-        "7 AS conv_id", "id AS turn", "if(id % 2 = 1, 'user', 'assistant') AS role", "id || '.' text"
+        "7 conv_id", "id turn", "if(id % 2 = 1, 'user', 'assistant') role", "id || '.' text"
     )
     repairs = repair_conversations(rows, part_bytes=1000).cache()
     sizes = [size for (size,) in repairs.selectExpr("size(steps)").collect()]

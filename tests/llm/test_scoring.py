@@ -85,7 +85,8 @@ def test_scores_equal_the_plain_model_however_much_is_broadcast(
     rows += [(None, "ka lo"), rows[3]]
     sizes = {"broadcast_bytes": broadcast_bytes, "shard_ngrams": 40_000, "chunk_bytes": 2000}
     with with_settings(spark, SCATTERED):
-        model = fit_ngram_model(texts(spark, enumerate(training)), order=order, n_hashes=30, **sizes)
+        corpus = texts(spark, enumerate(training))
+        model = fit_ngram_model(corpus, order=order, n_hashes=30, **sizes)
         scores = tuples(score_texts(texts(spark, rows), model, chunk_bytes=300))
     frequent, score = LogBloomFilter(*model.frequent.value), scorer(training, order)
     assert len(frequent.floors) > 1 and set(frequent.floors.tolist()) <= floors
