@@ -14,6 +14,8 @@ import numpy as np
 from moodmix.llm.hashing import GOLDEN, scramble
 
 _HALF = np.uint64(32)
+# Few enough for the arrays of a probe to stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 16
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -37,43 +39,44 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 class LogBloomFilter(NamedTuple):
-    """The filters of one or more shards, side by side in ``bits`` between their byte ``offsets``.
+    """The equally large filters of one or more shards, side by side in ``bits``.
 
     A shard holds only the keys that reach its ``floor`` level, and only their levels from there on.
     """
 
     bits: np.ndarray
-    offsets: np.ndarray
     floors: np.ndarray
     n_hashes: int
 
     @classmethod
     def of(cls, shards: list[bytes], floors: list[int], n_hashes: int) -> "LogBloomFilter":
         """Put together what ``fill`` gave for each shard."""
-        offsets = np.cumsum([0, *map(len, shards)], dtype=np.uint64)
-        bits = np.frombuffer(b"".join(shards), np.uint8)
-        return cls(bits, offsets, np.array(floors, np.uint8), n_hashes)
+        return cls(np.frombuffer(b"".join(shards), np.uint8), np.array(floors, np.uint64), n_hashes)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, or 0 if it does not reach the floor."""
-        shards = shard_of(keys, len(self.floors))
-        found, climbing, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), self.floors
-        while len(climbing):
-            climbing = climbing[self._holding(keys[climbing], shards[climbing], level)]
-            found[climbing] = level[shards[climbing]]
-            level = level + 1
+        found = np.zeros(len(keys), np.uint8)
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            climbing, level = np.arange(first, min(first + _KEYS_AT_ONCE, len(keys))), self.floors
+            while len(climbing):
+                shards = shard_of(keys[climbing], len(level))
+                held = self._holding(_entries(keys[climbing], level[shards]), shards)
+                climbing = climbing[held]
+                found[climbing] = level[shards[held]]
+                level = level + 1
         return found
 
-    def _holding(self, keys: np.ndarray, shards: np.ndarray, level: np.ndarray) -> np.ndarray:
-        """The indices of the keys for which all bits of their shard's ``level`` are set."""
-        passing, hashes = np.arange(len(keys)), _entries(keys, level[shards])
-        sizes = 8 * np.diff(self.offsets)
-        for _ in range(self.n_hashes):
-            hashes = scramble(hashes)
-            bit = _bit_of(hashes, sizes[shards])
-            byte = self.bits[(self.offsets[shards] + (bit >> np.uint64(3))).astype(np.intp)]
-            held = np.flatnonzero(byte >> (bit.astype(np.uint8) & 7) & 1)
-            passing, hashes, shards = passing[held], hashes[held], shards[held]
+    def _holding(self, hashes: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """The indices of the entries that have all their bits set. Two rule out most others."""
+        n_bytes = len(self.bits) // len(self.floors)
+        passing, starts, is_held = np.arange(len(hashes)), shards * n_bytes, np.uint8(1)
+        for number in range(1, self.n_hashes + 1):
+            bit = _next_bit(hashes, n_bytes)
+            is_held = is_held & self.bits.take(starts + (bit >> 3)) >> (bit.astype(np.uint8) & 7)
+            if number in (2, self.n_hashes):
+                held = np.flatnonzero(is_held.view(bool))
+                passing, starts, hashes = passing[held], starts[held], hashes[held]
+                is_held = np.uint8(1)
         return passing
 
 
@@ -82,16 +85,17 @@ def fill(keys: np.ndarray, levels: np.ndarray, floor: int, n_bytes: int, n_hashe
     is_set = np.zeros(8 * n_bytes, bool)
     for level in range(floor, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        hashes = _entries(keys, np.full(1, level))
+        hashes = _entries(keys, np.full(1, level, np.uint64))
         for _ in range(n_hashes):
-            hashes = scramble(hashes)
-            is_set[_bit_of(hashes, np.uint64(len(is_set))).astype(np.intp)] = True
+            is_set[_next_bit(hashes, n_bytes)] = True
     return np.packbits(is_set, bitorder="little").tobytes()
 
 
 def _entries(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return keys + levels.astype(np.uint64) * GOLDEN
+    return scramble(keys + levels * GOLDEN)
 
 
-def _bit_of(hashes: np.ndarray, n_bits: np.ndarray) -> np.ndarray:
-    return (hashes >> _HALF) * n_bits >> _HALF
+def _next_bit(hashes: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Advance the ``hashes`` in place, and give the bit of a shard that each now points to."""
+    hashes *= GOLDEN
+    return ((hashes >> _HALF) * np.uint64(8 * n_bytes) >> _HALF).view(np.int64)

@@ -42,7 +42,7 @@ _FOLLOWER_GROWTH = 0.75
 _COUNTS = "shard bigint, keys binary, counts binary"
 _SHARDS = """shard bigint, floor bigint, frequent binary, rare binary, words binary, counts binary,
     n_tokens bigint, n_types bigint, n_ngrams bigint"""
-_CHUNKS = "doc_ids array<bigint>, words binary, codes binary, sizes binary"
+_CHUNKS = "doc_ids array<bigint>, words binary, codes binary, sizes binary, levels binary"
 _QUESTIONS = "shard bigint, chunk bigint, words binary, ngrams binary"
 _ANSWERS = "shard bigint, chunk bigint, counts binary, levels binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -121,15 +121,16 @@ def score_texts(
     if smoothing <= 0:
         raise ValueError("Without smoothing, an unseen n-gram would be impossible")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    chunks = texts.mapInArrow(partial(_pack_chunks, chunk_bytes=chunk_bytes), _CHUNKS)
+    local = model._replace(shards=None)
+    chunks = texts.mapInArrow(partial(_probe_chunks, model=local, chunk_bytes=chunk_bytes), _CHUNKS)
     # Once written, a chunk keeps its number, so a repeated task asks the very same questions.
     chunks = stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-    local = model._replace(shards=None)
     questions = chunks.mapInArrow(partial(_ask, model=local), _QUESTIONS)
     stored = model.shards.select("shard", "rare", "words", "counts")
-    _, _, floors, n_hashes = model.frequent.value
+    _, floors, n_hashes = model.frequent.value
     # A shard's own row has no chunk, so it comes before all questions to it.
-    queued = _by_shard(stored.unionByName(questions, allowMissingColumns=True), len(floors), "chunk")
+    mixed = stored.unionByName(questions, allowMissingColumns=True)
+    queued = _by_shard(mixed, len(floors), "chunk")
     answers = stage(queued.mapInArrow(partial(_answer, n_hashes=n_hashes), _ANSWERS))
     paired = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return paired.applyInArrow(lambda chunk, told: _score(chunk, told, local, smoothing), _SCORES)
@@ -168,9 +169,14 @@ class _Chunk(NamedTuple):
             places = np.flatnonzero(numbers >= length - 2)
             yield places, keys[places]
 
+    def distinct_keys(self, order: int) -> np.ndarray:
+        keys = np.sort(np.concatenate([self.words, *(keys for _, keys in self.ngrams(order))]))
+        return keys[np.append(keys[1:] != keys[:-1], True)]
+
 
 def _by_shard(rows: DataFrame, n_shards: int, *order: str) -> DataFrame:
-    return rows.repartition(n_shards, "shard").sortWithinPartitions("shard", *order)
+    dealt = rows.repartitionById(n_shards, F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("shard", *order)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -242,26 +248,31 @@ def _build_shards(
         yield pa.RecordBatch.from_pylist([built])
 
 
-def _pack_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _probe_chunks(
+    batches: Iterator[pa.RecordBatch], model: NgramModel, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Each chunk packed into one row, with the ``levels`` of its keys in the broadcast filter."""
+    frequent = LogBloomFilter(*model.frequent.value)
     for portion in portions(batches, "text", chunk_bytes):
-        ids = pa.ListArray.from_arrays([0, len(portion)], portion["doc_id"])
-        chunk = pa.RecordBatch.from_pylist([_Chunk.of(portion["text"]).packed()])
-        yield chunk.add_column(0, "doc_ids", ids)
+        chunk = _Chunk.of(portion["text"])
+        levels = pack(frequent.levels(chunk.distinct_keys(model.order)), np.uint8)
+        row = pa.RecordBatch.from_pylist([chunk.packed() | {"levels": levels}])
+        yield row.add_column(0, "doc_ids", pa.ListArray.from_arrays([0, len(portion)], portion[0]))
 
 
-def _probe(keys: np.ndarray, frequent: LogBloomFilter) -> tuple[np.ndarray, np.ndarray]:
-    """The levels of ``keys`` in the broadcast filter, and which of them a shard may know better."""
-    levels = frequent.levels(keys)
-    return levels, (levels == 0) & (frequent.floors[shard_of(keys, len(frequent.floors))] > 1)
+def _is_open(keys: np.ndarray, levels: np.ndarray, model: NgramModel) -> np.ndarray:
+    """Whether a key is not in the broadcast filter, and its shard has any that are not."""
+    _, floors, _ = model.frequent.value
+    return (levels == 0) & (floors > 1)[shard_of(keys, len(floors))]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
-    frequent = LogBloomFilter(*model.frequent.value)
+    _, floors, _ = model.frequent.value
     for row in _rows(batches):
         chunk = _Chunk.unpacked(row)
-        keys, _ = _index(chunk, [keys for _, keys in chunk.ngrams(model.order)])
-        asked = {"words": chunk.words, "ngrams": keys[_probe(keys, frequent)[1]]}
-        dealt = {name: _dealt(keys, len(frequent.floors)) for name, keys in asked.items()}
+        keys, levels = chunk.distinct_keys(model.order), unpack(row["levels"], np.uint8)
+        asked = {"words": chunk.words, "ngrams": keys[_is_open(keys, levels, model)]}
+        dealt = {name: _dealt(keys, len(floors)) for name, keys in asked.items()}
         shards = sorted({*dealt["words"], *dealt["ngrams"]})
         packed = {
             name: [pack(keys[dealt[name].get(shard, slice(0))], np.uint64) for shard in shards]
@@ -270,13 +281,6 @@ def _ask(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.Re
         yield pa.record_batch({"shard": shards, "chunk": [row["chunk"]] * len(shards), **packed})
 
 
-def _index(chunk: _Chunk, longer: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sorted keys of a chunk, and for each length where its n-grams are among them."""
-    keys, places = np.unique(np.concatenate([chunk.words, *longer]), return_inverse=True)
-    singles, *others = np.split(places, np.cumsum([len(chunk.words), *map(len, longer)])[:-1])
-    return keys, [singles[chunk.codes], *others]
-
-
 def _answer(batches: Iterator[pa.RecordBatch], n_hashes: int) -> Iterator[pa.RecordBatch]:
     for shard, rows in groupby(_rows(batches), itemgetter("shard")):
         # No word has the key 0, so it can stand before all others with a count of none.
@@ -311,24 +315,27 @@ def _score(packed: pa.Table, answers: pa.Table, model: NgramModel, smoothing: fl
     (row,) = packed.to_pylist()
     chunk = _Chunk.unpacked(row)
     ngrams = list(chunk.ngrams(model.order))
-    keys, (singles, *longer) = _index(chunk, [keys for _, keys in ngrams])
-    levels, was_asked = _probe(keys, LogBloomFilter(*model.frequent.value))
-    levels[was_asked] = told("levels", np.uint8)
-    estimates, exact = count_at(levels), told("counts", np.int64)[chunk.codes]
-
-    counts = np.minimum(estimates[singles], model.n_tokens)
+    by_length = [chunk.words, *(keys for _, keys in ngrams)]
+    keys, indices = np.unique(np.concatenate(by_length), return_inverse=True)
+    levels = unpack(row["levels"], np.uint8).copy()
+    levels[_is_open(keys, levels, model)] = told("levels", np.uint8)
+    estimates = count_at(np.arange(levels.max() + 1))[levels[indices]]
+    singles, *longer = np.split(estimates, np.cumsum(list(map(len, by_length)))[:-1])
+    exact = told("counts", np.int64)
+
+    counts = np.minimum(singles, model.n_tokens)[chunk.codes]
     chances = alone(counts)
-    for (places, _), indices in zip(ngrams, longer):
+    for (places, _), seen in zip(ngrams, longer):
         context = counts[places - 1]
-        counts[places] = np.minimum(estimates[indices], np.minimum(counts[places], context))
+        counts[places] = np.minimum(seen, np.minimum(counts[places], context))
         unseen = smoothing * np.maximum(context, 1) ** _FOLLOWER_GROWTH
         chances[places] = (counts[places] + unseen * chances[places]) / (context + unseen)
     return pa.table(
         {
             "doc_id": pa.array(row["doc_ids"], pa.int64()),
             "n_tokens": chunk.sizes,
-            "n_known": per_text(np.sign(exact)),
-            "base_score": per_text(np.log10(alone(exact))),
+            "n_known": per_text(np.sign(exact)[chunk.codes]),
+            "base_score": per_text(np.log10(alone(exact))[chunk.codes]),
             "score": per_text(np.log10(chances)),
         }
     )
