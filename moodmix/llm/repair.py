@@ -71,11 +71,13 @@ def repair_conversations(
     ).withColumn("weight", F.octet_length("role") + F.octet_length("text") + ROW_BYTES)
     sizes = rows.groupBy("chat").agg(F.sum("weight").alias("n_bytes"))
     long_ones = reusable(sizes.where(F.col("n_bytes") > part_bytes))
-    short = rows.join(long_ones, "chat", "left_anti")
-    parts = _pack(short.selectExpr("*", "0L AS part", "0L AS first_part"))
-    parts = parts.selectExpr("*", "1L AS n_parts", f"{START} AS state", "NULL::array<double> after")
+    short = rows.join(long_ones, "chat", "left_anti").withColumn("came_before", F.lit(False))
+    parts = _pack(short, ["chat"]).selectExpr(
+        "*", "0L AS part", "1L AS n_parts", f"{START} AS state", "NULL::array<double> AS after"
+    )
     if not long_ones.isEmpty():
-        cut = materialize(_pack(_cut(lookup(rows, long_ones, ["chat"], "inner"), part_bytes)))
+        long = lookup(rows, long_ones, ["chat"], "inner")
+        cut = materialize(_pack(_cut(long, part_bytes), _PART))
         parts = parts.unionByName(cut.join(_checkpoints(cut, prices).hint("merge"), _PART))
 
     script = _per_part(partial(_script, prices), _STEP, "symbols", "state", "after")
@@ -133,31 +135,32 @@ def report_repairs(repairs: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Give rows their ``part``, and the ``first_part`` in which their role and text occur."""
+    """Give rows their ``part``, and tell whether their role and text ``came_before`` it."""
     placed = scan(rows, ["chat"], ["turn", "role", "text"], so_far=total(F.col("weight")))
     width = f"greatest({int(part_bytes)}, ceil(sqrt(n_bytes * {_BYTES_PER_CUT})))"
     parted = placed.selectExpr("*", f"so_far div {width} AS part", "sha2(text, 256) AS digest")
     said = ["chat", "role", "digest"]
     firsts = parted.groupBy(*said).agg(F.min("part").alias("first_part"))
-    return lookup(parted, firsts, said, "inner")
+    came_before = F.col("first_part") < F.col("part")
+    return lookup(parted, firsts, said, "inner").withColumn("came_before", came_before)
 
 
-def _pack(rows: DataFrame) -> DataFrame:
+def _pack(rows: DataFrame, part: list[str]) -> DataFrame:
     """One row per part, with its ordered ``entries`` and their ``symbols`` for ``edit_scripts``."""
-    same_words = Window.partitionBy(*_PART, "role", "text")
+    same_words = Window.partitionBy(*part, "role", "text")
     last = F.right(F.rtrim("text", F.lit(_SPACE)), F.lit(1))
     fault = (
         F.when(last == "", "blank")
-        .when(F.expr("copy > 1 OR first_part < part"), "duplicate")
+        .when(F.expr("copy > 1 OR came_before"), "duplicate")
         .when(~last.isin(*".!?"), "truncated")
     )
     initial = "if(left(e.role, 1) IN ('s', 'u', 'a'), left(e.role, 1), 'o')"
     symbol = f"decode(e.fault, NULL, {initial}, 'truncated', upper({initial}), 'x')"
     return (
-        rows.repartition(*_PART)
+        rows.repartition(*part)
         .withColumn("copy", F.row_number().over(same_words.orderBy("turn")))
         .withColumn("fault", fault)
-        .groupBy(*_PART)
+        .groupBy(*part)
         .agg(F.expr("sort_array(collect_list(struct(turn, role, text, copy, fault))) AS entries"))
         .withColumn("symbols", F.expr(f"array_join(transform(entries, e -> {symbol}), '')"))
     )
