@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmix.llm.aliases import alias_groups
 from moodmix.llm.links import declared_targets
 from moodmix.llm.staging import stage
-from moodmix.operators.graph import connected_components
 from moodmix.operators.joins import lookup, reusable
-from moodmix.scratch import materialize, save_and_reload
+from moodmix.scratch import materialize
 
 RULES = "action string, host string, path string"
 
@@ -94,11 +94,7 @@ class RuleBook(NamedTuple):
 def _blocked_aliases(links: DataFrame, book: RuleBook) -> DataFrame:
     """Each ``address`` of a component that holds a blocked one, and the blocking ``alias_rule``."""
     edges = links.select(_address("url").alias("one"), _address("target").alias("other"))
-    members = save_and_reload(
-        connected_components(edges, "one", "other")
-        .selectExpr("component", "explode(array(node, component)) AS address")
-        .distinct()
-    )
+    members = alias_groups(edges).withColumnRenamed("node", "address")
     blocked = (
         book.match(members.select("component", *_split(F.concat(F.lit("://"), "address"))))
         .where("action = 'block'")

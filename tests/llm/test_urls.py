@@ -4,9 +4,9 @@ import random
 import re
 from itertools import pairwise
 
+from moodmix.llm import aliases
 from moodmix.llm.jobs import URL_RULES, url_verdicts
 from moodmix.llm.urls import RULES, filter_urls
-from moodmix.operators import graph
 from tests.llm.support import read_rows, table
 from tests.support import SCATTERED, tuples, with_settings
 
@@ -39,7 +39,7 @@ def test_the_job_matches_brute_force(spark, sample_dir, tmp_path):
     assert found == [(page_id, *plain_verdict(url)) for page_id, url, _ in rows]
 
 
-def test_blocks_spread_as_by_brute_force_over_cycles_and_many_tasks(spark, tmp_path, monkeypatch):
+def test_blocks_spread_as_by_brute_force_over_cycles_and_many_tasks(spark, tmp_path):
     draw = random.Random(2)
     places = ["a.net/x"] * 30 + ["example.org/es/", "b.com/de/", "b.com/fr/", "c.org/y", "c.org/z"]
     urls = [f"http://{draw.choice(places)}{number}" for number in range(400)]
@@ -61,7 +61,6 @@ def test_blocks_spread_as_by_brute_force_over_cycles_and_many_tasks(spark, tmp_p
     rows = [(number, *page) for number, page in enumerate(pages)]
     table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     table(spark, links[1::2], "url string, target string").write.parquet(f"{tmp_path}/hops.parquet")
-    monkeypatch.setattr(graph, "_LINKS_PER_TASK", 10)
     with with_settings(spark, SCATTERED):
         found = url_verdicts(spark, str(tmp_path), redirects="hops")
         found = tuples(found, "page_id", "verdict", "alias_rule")
@@ -69,6 +68,18 @@ def test_blocks_spread_as_by_brute_force_over_cycles_and_many_tasks(spark, tmp_p
     assert len({row[1:] for row in found}) == 4
 
 
+def test_a_long_chain_and_a_hub_are_contracted_in_few_passes(spark, monkeypatch):
+    def counting(links, seed, hosts=aliases._hosts):
+        seeds.append(seed)
+        return hosts(links, seed)
+
+    seeds = []
+    monkeypatch.setattr(aliases, "_hosts", counting)
+    links = spark.range(-3000, 3000).selectExpr("id AS one", "if(id < 0, -1, id + 1) AS other")
+    groups = aliases.alias_groups(links).groupBy("component").agg({"node": "min", "*": "count"})
+    assert tuples(groups, "min(node)", "count(1)") == [(-3000, 3000), (0, 3001)] and len(seeds) < 16
+
+
 def test_blocks_follow_links_to_every_alias_that_is_not_explicitly_allowed(spark):
     refresh = "<META content='0; URL=../hop?a=1&amp;b=2#x' http-equiv=Refresh>"
     hidden = f"<!-- {canonical('//bad.test/')} --><script>'{canonical('//bad.test/')}'</script>"
