@@ -17,7 +17,7 @@ and only each shard's best go on to be merged.
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,7 @@ _EXACT = 2.0**53
 # Distances are stored in single precision; bounds are loosened by far more than that can lose.
 _SLACK = 1e-6
 _FIRST_STEP = 32
+_BLOCK_SIZES = (1 << 12, 1 << 16)
 
 # ``overflow`` is the sign of a score that does not fit 64 bits, and otherwise 0.
 _HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "overflow", "score"], pa.int64()))
@@ -63,7 +64,7 @@ def exact_top_k(
     *,
     n_pivots: int = 49,
     pivot_sample: int = 1000,
-    block_size: int = 4096,
+    block_size: int | None = None,
 ) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query, or all if fewer.
 
@@ -74,7 +75,8 @@ def exact_top_k(
     the result and does not fit 64 bits is an error.
 
     Pivots are placed by ``pivot_sample`` candidates, and a task holds about ``block_size`` rows
-    of each side. None of the three settings changes the result.
+    of each side. Each side is shuffled once per block of the other, so by default blocks are as
+    large as still gives every core work, up to 65,536 rows. None of the three changes the result.
     """
     queries, candidates = (
         save_and_reload(side.select("vec_id", "vector").distinct())
@@ -84,6 +86,10 @@ def exact_top_k(
     drawn = candidates.where(_one_of(max(1, n_candidates // pivot_sample)) == 0)
     sample = drawn.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
     pivots = _on_main_axes(_dense(sample["vector"].combine_chunks()), n_pivots)
+    if block_size is None:
+        n_tasks = 2 * queries.sparkSession.sparkContext.defaultParallelism
+        side = max(isqrt(n_queries * n_candidates // n_tasks), n_candidates // n_tasks + 1)
+        block_size = np.clip(side, *_BLOCK_SIZES)
     n_blocks, n_shards = (max(1, ceil(count / block_size)) for count in (n_queries, n_candidates))
     blocks = _pivot_table(queries, pivots).withColumn("block", _one_of(n_blocks))
     shards = _pivot_table(candidates, pivots).withColumn("shard", _one_of(n_shards))
