@@ -33,7 +33,7 @@ def find_periodic_runs(
 
     Returns one row per input row, repeated or without a ``doc_id``, also with ``n_words`` and
     ``n_dropped``. A null or blank text has no runs and collapses to the empty text. A very long
-    one is searched whole, for any period, in about 200 bytes per word. Other columns are ignored,
+    one is searched whole, for any period, in about 300 bytes per word. Other columns are ignored,
     and an empty table gives an empty result.
     """
     if min_repeats < 2:
