@@ -1,10 +1,14 @@
 """Cutting a scan down to what the other side of a join asks for.
 
 Spark prunes at run time only by partition columns that are join keys. Here one small aggregate of
-the asking side becomes constant ranges, which the scan of any layout can use.
+the asking side becomes constant ranges. They drop rows before any shuffle, skip Parquet row groups
+by location, and skip whole folders of a table by date. That takes folders, because Spark's Parquet
+reader does not use the statistics of a timestamp without a zone.
 """
 
+from datetime import timedelta
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,6 +47,11 @@ class Reach(NamedTuple):
         spans = [range(firsts[a], lasts[b - 1] + 1) for a, b in pairwise([0, *cuts, len(asked)])]
         return cls(n_rows, spans, (min(lowest), max(highest)))
 
+    def looking_back(self, age: timedelta) -> "Reach":
+        """The reach of the same rows if they also ask for what is up to ``age`` older."""
+        n_hours = max(ceil(age / HOUR), 0)
+        return self._replace(spans=[range(span.start - n_hours, span.stop) for span in self.spans])
+
     def prune(self, weather: DataFrame) -> DataFrame:
         """The rows of ``weather`` in reach. If it has a ``local_date``, that is bounded too."""
         if not self.spans:

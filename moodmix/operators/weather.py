@@ -163,7 +163,7 @@ def last_known_weather(
     first finds the local time to use, and then steps into the fetches for that time, in order, to
     pick up the last one before it. Without a reading it gets the offline record.
     """
-    usable = readings.where(IS_MEASURED)
+    usable = Reach.of(requests).looking_back(max_age).prune(readings).where(IS_MEASURED)
     asking = materialize(_with_freshest_moment(requests, usable, max_age))
     moment = ["location_id", "moment"]
     questions = asking.where("moment IS NOT NULL").selectExpr(

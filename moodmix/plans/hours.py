@@ -1,10 +1,9 @@
 """Jobs that keep the newest reading and forecast of every hour, ranked once and ready for joins.
 
 If these tables are kept in the subfolder ``hourly_weather`` of an input folder, other jobs take the
-hours from there instead of ranking the raw readings, for as long as no file of those has changed.
+hours from there, and read of the raw readings only the files that have landed since.
 """
 
-import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -48,32 +47,31 @@ class NewestHours:
 
     def update(self, store: Store, input_dir: str, n_buckets: int) -> None:
         """Take in new files, rewriting only their dates. Any other change rebuilds the table."""
-        files, layout = self.source.files(store.spark, input_dir), self.table.layout(store)
-        keep = layout is not None and layout["n_buckets"] == n_buckets
-        taken = {DataFile(*row) for row in store.read(self._taken).collect()} if keep else set()
-        if keep and taken == files:
+        files = self.source.files(store.spark, input_dir)
+        added = self.added_files(store, files)
+        keep = added is not None and self.table.layout(store)["n_buckets"] == n_buckets
+        if keep and not added:
             return
-        keep = keep and taken < files
-        rows = self.source.read_files(store.spark, files - taken if keep else files)
-        hours = self._dated(self.versions(rows))
+        hours = self.newest_in(store.spark, added if keep else files)
         if keep:
             hours = materialize(hours)
             dates = [day for (day,) in hours.select("local_date").distinct().collect()]
             stored = self.table.read(store).where(F.col("local_date").isin(dates))
             hours = self._dated(stored.unionByName(hours))
-        marks = self.table.write(store, hours, n_buckets, keep) | {self._taken.name: _digest(files)}
+        marks = self.table.write(store, hours, n_buckets, keep)
         listing = pa.Table.from_pylist([file._asdict() for file in files], _FILES)
         store.commit(self._taken.replace(store.spark.createDataFrame(listing)), marks=marks)
 
-    def read_if_fresh(self, spark: SparkSession, input_dir: str) -> DataFrame | None:
-        """The table kept inside the input folder, if it was made of just the present files."""
-        store = Store(spark, f"{input_dir}/{STORED_HOURS}")
-        if (made_of := store.mark(self._taken.name)) is None:
+    def added_files(self, store: Store, files: frozenset[DataFile]) -> frozenset[DataFile] | None:
+        """Those of ``files`` that the table lacks; ``None`` if it is missing or holds any other."""
+        if not store.has(self._taken):
             return None
-        if made_of != _digest(self.source.files(spark, input_dir)):
-            _log.warning("%s is out of date and not used", store.folder / self.table.name)
-            return None
-        return self.table.read(store)
+        taken = {DataFile(*row) for row in store.read(self._taken).collect()}
+        return files - taken if taken <= files else None
+
+    def newest_in(self, spark: SparkSession, files: frozenset[DataFile]) -> DataFrame:
+        """The rows that a table of just these files would have."""
+        return self._dated(self.versions(self.source.read_files(spark, files)))
 
     @property
     def _taken(self) -> Table:
@@ -140,6 +138,19 @@ def best_known_conditions(
     )
 
 
+def readings_at_hand(spark: SparkSession, input_dir: str) -> tuple[DataFrame, bool]:
+    """Rows that include the newest reading of every hour, and whether they include no other."""
+    store = Store(spark, f"{input_dir}/{STORED_HOURS}")
+    if MEASURED.table.layout(store):
+        added = MEASURED.added_files(store, READINGS.files(spark, input_dir))
+        if added:
+            return MEASURED.table.read(store).unionByName(MEASURED.newest_in(spark, added)), False
+        if added is not None:
+            return MEASURED.table.read(store), True
+        _log.warning("Not using %s, as readings were replaced or removed", store.folder.path)
+    return READINGS.read_dated(spark, input_dir), False
+
+
 def _updated(
     spark: SparkSession, input_dir: str, output_dir: str | None, n_buckets: int | None
 ) -> Store:
@@ -151,8 +162,4 @@ def _updated(
     return store
 
 
-def _digest(files: frozenset[DataFile]) -> str:
-    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
-
-
 JOBS = (store_hourly_weather, best_known_conditions)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmix.operators import climate, weather
 from moodmix.operators.borrowing import fill_gaps
 from moodmix.operators.pruning import Reach
-from moodmix.plans.hours import MEASURED
+from moodmix.plans.hours import readings_at_hand
 from moodmix.sources import responses
 from moodmix.sources.inputs import LOCATIONS, READINGS, REQUESTS, WEATHER_PAYLOADS
 from moodmix.sources.store import Store, Table
@@ -83,7 +83,7 @@ def last_known_weather(
     One row per request: the usable reading for the latest local time within ``max_age``, among
     those fetched by then. Without one, ``reading_id`` is null and the offline values stand in.
     """
-    requests, readings = REQUESTS.read(spark, input_dir), READINGS.read(spark, input_dir)
+    requests, readings = REQUESTS.read(spark, input_dir), READINGS.read_dated(spark, input_dir)
     return weather.last_known_weather(requests, readings, max_age).select(
         "request_id", "reading_id", "temperature", "wind_speed", "mood"
     )
@@ -184,19 +184,23 @@ def approx_weather_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def hourly_weather(
     spark: SparkSession, input_dir: str, measures: Sequence[str] = weather.MOOD_MEASURES
 ) -> DataFrame:
-    """The newest ``measures`` of each location and hour, from their stored table if it is fresh."""
-    if (stored := MEASURED.read_if_fresh(spark, input_dir)) is not None:
-        return stored.select(*weather.HOUR_KEY, "reading_id", "fetched_ts", *measures)
-    return weather.latest_readings(READINGS.read(spark, input_dir), measures)
-
-
-def request_conditions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each distinct request with its weather, labels and mood profile."""
-    requests = REQUESTS.read(spark, input_dir)
-    if (stored := MEASURED.read_if_fresh(spark, input_dir)) is not None:
-        hourly = Reach.of(requests).prune(stored).select(*weather.HOUR_KEY, *weather.MOOD_MEASURES)
-        return weather.conditions_from_hours(requests, hourly)
-    return weather.current_conditions(requests, READINGS.read_dated(spark, input_dir))
+    """The newest ``measures`` of each location and hour."""
+    readings, is_ranked = readings_at_hand(spark, input_dir)
+    if is_ranked:
+        return readings.select(*weather.HOUR_KEY, "reading_id", "fetched_ts", *measures)
+    return weather.latest_readings(readings, measures)
+
+
+def request_conditions(
+    spark: SparkSession, input_dir: str, requests: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct request, of those given or else of all, with its weather and mood profile."""
+    requests = REQUESTS.read(spark, input_dir) if requests is None else requests
+    readings, is_ranked = readings_at_hand(spark, input_dir)
+    if is_ranked:
+        hours = Reach.of(requests).prune(readings).select(*weather.HOUR_KEY, *weather.MOOD_MEASURES)
+        return weather.conditions_from_hours(requests, hours)
+    return weather.current_conditions(requests, readings)
 
 
 def _reading_profiles(spark: SparkSession, input_dir: str) -> DataFrame:

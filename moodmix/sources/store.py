@@ -145,19 +145,19 @@ class Store:
     ) -> DataFrame:
         """Those of ``rows`` whose ``keys`` are not stored yet.
 
-        Only their partitions are opened, and there only the files that reach into their range of
-        ids. Unless a key ``is_unique`` in the table, its rows are combined before the join.
+        Only their partitions are opened, and the range of their ids or times bounds that scan.
+        Unless a key ``is_unique`` in the table, its rows are combined before the join.
         """
         if not self.folders(table):
             return rows
-        ids = [name for name, kind in rows.dtypes if name in keys and kind == "bigint"]
-        partitions, *ranges = rows.select(
+        ranged = [(name, kind) for name, kind in rows.dtypes if name in keys and kind != "string"]
+        partitions, *ranges = rows.agg(
             F.collect_set(table.partition_by) if table.partition_by else F.lit(None),
-            *(F.array(F.min(name), F.max(name)) for name in ids),
+            *(F.array(F.min(name), F.max(name)).cast("array<string>") for name, _ in ranged),
         ).first()
         stored = self.read(table, partitions).select(*keys)
-        for name, bounds in zip(ids, ranges):
-            stored = stored.where(F.col(name).between(*bounds))
+        for (name, kind), bounds in zip(ranged, ranges):
+            stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in bounds)))
         stored = stored if is_unique else stored.distinct()
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from moodmix import rules
 from moodmix.functions.clock import date_of, interval
-from moodmix.operators import facts, playlists, weather
+from moodmix.operators import facts, playlists
 from moodmix.operators.joins import lookup
 from moodmix.operators.ranking import last_per_key
 from moodmix.plans import playlist_tables
+from moodmix.plans.weather import request_conditions
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, REQUESTS, SEARCH_PAYLOADS, USER_PAYLOADS, check_inputs
 from moodmix.sources.store import Change, Store, Table
@@ -57,7 +58,7 @@ def stream_fresh_answers(
         requests, arrived = apart(batch, "request", "fact")
         dated = requests.withColumn("request_date", date_of("requested_ts")).distinct()
         new = materialize(store.without_stored(ANSWERS.versions, dated, "request_id"))
-        conditions = weather.current_conditions(new, READINGS.read_dated(spark, input_dir))
+        conditions = request_conditions(spark, input_dir, new)
         timed = conditions.withColumn("deadline", F.col("requested_ts") + interval(patience))
         asking = playlists.name_playlists(timed, name_template).select(*_ASKED)
         answers = _changed_answers(store, asking, arrived, patience, seed)

@@ -39,6 +39,7 @@ class LatestTable:
     """The row with the greatest ``order`` for each ``key``, in buckets by a hash of the key.
 
     An upsert, the merges that follow it, and a search each touch only the buckets of their keys.
+    Buckets do not bound the number of tasks: a large one is written and read by many.
     """
 
     name: str

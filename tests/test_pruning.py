@@ -84,6 +84,7 @@ def test_spans_are_parted_at_the_longest_pauses(spark):
     reach = Reach.of(rows, max_spans=3)
     assert (reach.n_rows, [len(span) for span in reach.spans]) == (6, [1, 73, 1])
     assert reach.prune(rows).count() == 5
+    assert [len(span) for span in reach.looking_back(timedelta(minutes=61)).spans] == [3, 75, 3]
     assert Reach.of(rows.where("local_ts IS NULL")).prune(rows).isEmpty()
 
 
@@ -151,20 +152,23 @@ def test_joins_to_the_stored_hours_do_not_shuffle_them(spark, tmp_path, shuffle_
     assert_same_rows(conditions, run_sql(CURRENT_CONDITIONS, input_dir))
 
 
-def test_jobs_take_the_stored_hours_only_while_those_are_fresh(spark, tmp_path):
-    def check(is_ranking):
-        for job in (weather.latest_readings, weather.daily_summary):
-            assert ("Window" in plan_of(job(spark, input_dir))) == is_ranking
-            assert_same_rows(job(spark, input_dir), run_sql(sql_for(job), input_dir))
+def test_jobs_read_only_the_raw_files_that_the_stored_hours_lack(spark, tmp_path):
+    def raw_files_read():
+        for job in (weather.current_conditions, weather.daily_summary, weather.latest_readings):
+            assert_same_rows(rows := job(spark, input_dir), run_sql(sql_for(job), input_dir))
+        return sorted(Path(file).stem for file in rows.inputFiles() if READINGS.file_name in file)
 
     tables = awkward_tables()
     for start in range(2):
-        for table in (READINGS, WEATHER_PAYLOADS):
+        for table in (READINGS, WEATHER_PAYLOADS, REQUESTS):
             input_dir = deliver(tmp_path, table, tables[table][start::2])
-        check(is_ranking=True)
+        assert raw_files_read() == [f"part-{start}"]
         known = hours.store_hourly_weather(spark, input_dir, f"{input_dir}/{hours.STORED_HOURS}")
         assert_same_rows(known, run_sql(sql_for(hours.store_hourly_weather), input_dir))
-        check(is_ranking=False)
+        assert raw_files_read() == []
+    first_file = tmp_path / READINGS.file_name / "part-0.parquet"
+    pq.write_table(as_arrow(READINGS, [reading(-5)]), first_file)
+    assert raw_files_read() == ["part-0", "part-1"]
 
 
 def test_a_new_file_rewrites_only_its_dates_and_a_changed_one_all(spark, tmp_path, output_dir):
