@@ -2,6 +2,7 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmix.functions.lists import is_usable
@@ -30,12 +31,12 @@ class LiveCatalog:
         self._refresh(TRACKS.files(spark, input_dir))
 
     def pools(self) -> DataFrame:
-        """The present pools. While the catalog is missing or malformed, the last good ones stay."""
+        """The present pools. While the catalog cannot be read, the last good ones stay."""
         try:
             files = TRACKS.files(self._spark, self._input_dir)
             if files and files != self._files:
                 self._refresh(files)
-        except InputError as error:
+        except (InputError, Py4JJavaError) as error:
             _log.warning("Keeping the last good catalog: %s", error)
         return self._pools
 

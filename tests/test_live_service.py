@@ -182,6 +182,10 @@ def test_a_replaced_catalog_is_noticed_and_a_malformed_one_passed_over(spark, tm
     assert uris() == ["music:2", "music:3"]
     pq.write_table(pa.table({"track_id": [4]}), file)
     assert uris() == ["music:2", "music:3"]
+    file.write_bytes(b"PAR1 and the rest is still being written")
+    assert uris() == ["music:2", "music:3"]
+    pq.write_table(as_arrow(inputs.TRACKS, [track(5)]), file)
+    assert uris() == ["music:5"]
 
 
 def test_each_question_gets_the_version_of_its_time_although_one_key_is_hot(spark):
