@@ -5,6 +5,6 @@ Run it again on the same output folder to take up new files or to resume after a
 ``every`` to keep it running.
 
 Late and repeated rows never change a result, however late they come. Spark's state store holds one
-row per user or location at most. All history is in tables by date, and a batch reads only the
-dates that its own rows concern.
+row per user or location at most, in RocksDB. All history is in tables by date, and a batch reads
+only the dates that its own rows concern.
 """
