@@ -64,13 +64,14 @@ def main(
     arguments: Sequence[str] | None = None,
     jobs: Mapping[str, Callable] = JOBS,
     program: str = "moodmix",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Run the job named on the command line and show its first rows."""
     options = vars(build_parser(jobs, program).parse_args(arguments))
     name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodmix").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"{program} {name}")
+    spark = SparkSession.getActiveSession() or build_session(f"{program} {name}", settings)
     run_job(spark, jobs[name], input_dir, output_dir, **options).show(truncate=40)
 
 
