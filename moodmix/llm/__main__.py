@@ -2,6 +2,7 @@
 
 from moodmix.cli import main
 from moodmix.llm.jobs import JOBS
+from moodmix.llm.staging import FRUGAL_SETTINGS
 
 if __name__ == "__main__":
-    main(jobs={job.__name__: job for job in JOBS}, program="moodmix.llm")
+    main(jobs={job.__name__: job for job in JOBS}, program="moodmix.llm", settings=FRUGAL_SETTINGS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmix.scratch import save_and_reload
 
 # Neither changes a result.
-_SETTINGS = {
+FRUGAL_SETTINGS = {
     # Otherwise the shuffle files of all steps pile up until the next full garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A task holds a batch of texts several times over, outside the heap.
@@ -24,12 +24,15 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
-    """Save disk and memory in the actions inside, then put the session's settings back."""
-    current = {name: spark.conf.get(name) for name in _SETTINGS}
-    replaced = {name: value for name, value in current.items() if value != _SETTINGS[name]}
+    """Save disk and memory in the actions inside, then put the session's settings back.
+
+    A session that was built with ``FRUGAL_SETTINGS`` is never changed, so jobs can share it.
+    """
+    current = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
+    replaced = {name: value for name, value in current.items() if value != FRUGAL_SETTINGS[name]}
     try:
         for name in replaced:
-            spark.conf.set(name, _SETTINGS[name])
+            spark.conf.set(name, FRUGAL_SETTINGS[name])
         yield
     finally:
         for name, value in replaced.items():
