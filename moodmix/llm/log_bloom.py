@@ -30,7 +30,7 @@ def count_at(levels: np.ndarray) -> np.ndarray:
 
 def bytes_for(n_entries: int, n_hashes: int) -> int:
     """The size at which a filter is half full, and so errs once in two to the ``n_hashes``."""
-    return max(8, ceil(n_entries * n_hashes / log(2) / 8))
+    return max(1, ceil(n_entries * n_hashes / log(2) / 8))
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -51,7 +51,7 @@ class LogBloomFilter(NamedTuple):
     @classmethod
     def of(cls, shards: list[bytes], floors: list[int], n_hashes: int) -> "LogBloomFilter":
         """Put together what ``fill`` gave for each shard."""
-        return cls(np.frombuffer(b"".join(shards), np.uint8), np.array(floors, np.uint64), n_hashes)
+        return cls(np.frombuffer(b"".join(shards), np.uint8), np.array(floors, np.uint8), n_hashes)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, or 0 if it does not reach the floor."""
@@ -85,14 +85,14 @@ def fill(keys: np.ndarray, levels: np.ndarray, floor: int, n_bytes: int, n_hashe
     is_set = np.zeros(8 * n_bytes, bool)
     for level in range(floor, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        hashes = _entries(keys, np.full(1, level, np.uint64))
+        hashes = _entries(keys, np.full(1, level))
         for _ in range(n_hashes):
             is_set[_next_bit(hashes, n_bytes)] = True
     return np.packbits(is_set, bitorder="little").tobytes()
 
 
 def _entries(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return scramble(keys + levels * GOLDEN)
+    return scramble(keys + levels.astype(np.uint64) * GOLDEN)
 
 
 def _next_bit(hashes: np.ndarray, n_bytes: int) -> np.ndarray:

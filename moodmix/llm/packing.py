@@ -1,8 +1,11 @@
 """Arrays of integers as compact binary values, so that a shuffle moves few rows and few bytes."""
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
+from moodmix.llm.batches import end_to_end
+
 
 def pack(values: np.ndarray, dtype: type) -> bytes:
     """The values as ``dtype``, byte plane by byte plane; small or sorted ones then shrink well."""
@@ -14,3 +17,15 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
     """The values that ``pack`` was given."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(dtype().itemsize, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
+
+
+def to_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch between ``bounds``, with no work per row."""
+    buffers = map(pa.py_buffer, [(bounds * values.itemsize).astype(np.int32), values])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
+def from_rows(rows: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of any rows of ``to_rows``."""
+    data, offsets = end_to_end(rows)
+    return data.copy().view(dtype), offsets // dtype().itemsize

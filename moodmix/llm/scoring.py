@@ -11,9 +11,8 @@ Texts are handled in chunks, and a chunk names each n-gram once, so no frequent
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise, repeat
+from itertools import chain, groupby, pairwise
 from math import ceil
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from moodmix.llm.batches import portions, unroll
 from moodmix.llm.hashing import GOLDEN, scramble
 from moodmix.llm.log_bloom import LogBloomFilter, bytes_for, count_at, fill, level_of, shard_of
-from moodmix.llm.packing import pack, unpack
+from moodmix.llm.packing import from_rows, pack, to_rows, unpack
 from moodmix.llm.staging import stage
 from moodmix.llm.tokens import split_tokens
 
@@ -38,6 +37,8 @@ _IS_WORD = np.uint64(1)
 _ADDED_COUNT = 0.5
 # Heaps' law: a context that was seen n times has had about n to this power different followers.
 _FOLLOWER_GROWTH = 0.75
+# Beyond this, a task works through several shards in turn.
+_MAX_TASKS = 100_000
 
 _COUNTS = "shard bigint, keys binary, counts binary"
 _SHARDS = """shard bigint, floor bigint, frequent binary, rare binary, words binary, counts binary,
@@ -70,7 +71,7 @@ def fit_ngram_model(
     n_hashes: int = 8,
     broadcast_bytes: int = 16 << 20,
     shard_ngrams: int = 1 << 23,
-    chunk_bytes: int = 1 << 22,
+    chunk_bytes: int = 1 << 21,
 ) -> NgramModel:
     """Count all n-grams of up to ``order`` tokens in every ``text``, and enter them in filters.
 
@@ -80,7 +81,7 @@ def fit_ngram_model(
     gives a model that knows no token.
 
     A probe errs once in two to the ``n_hashes``. The broadcast filter has ``broadcast_bytes``, plus
-    17 per shard. There are enough shards for ``shard_ngrams`` each, even if all words were single
+    two per shard. There are enough shards for ``shard_ngrams`` each, even if all words were single
     letters and no n-gram came twice.
     """
     if min(order, n_hashes) < 1:
@@ -88,22 +89,23 @@ def fit_ngram_model(
     texts = documents.selectExpr("string(text) AS text")
     (most_tokens,) = texts.selectExpr("nvl(sum(nvl(octet_length(text), 0) div 2 + 2), 1)").first()
     n_shards = ceil(most_tokens * order / shard_ngrams)
-    share = broadcast_bytes // n_shards + 8
+    share = broadcast_bytes // n_shards + 1
     count = partial(_count, order=order, n_shards=n_shards, chunk_bytes=chunk_bytes)
     build = partial(_build_shards, share=share, n_hashes=n_hashes)
     shards = stage(_by_shard(texts.mapInArrow(count, _COUNTS), n_shards).mapInArrow(build, _SHARDS))
 
-    pieces, floors, totals = [bytes(share)] * n_shards, [1] * n_shards, np.zeros(3, np.int64)
-    for row in shards.drop("rare", "words", "counts").collect():
-        pieces[row.shard], floors[row.shard] = row.frequent, row.floor
-        totals += row.n_tokens, row.n_types, row.n_ngrams
+    pieces, floors = [bytes(share)] * n_shards, [1] * n_shards
+    held = shards.select("shard", "frequent", "floor").toArrow().to_pydict()
+    for shard, bits, floor in zip(*held.values()):
+        pieces[shard], floors[shard] = bits, floor
+    totals = shards.select(*(F.zeroifnull(F.sum(name)) for name in NgramModel._fields[-3:])).first()
     frequent = tuple(LogBloomFilter.of(pieces, floors, n_hashes))
     context = documents.sparkSession.sparkContext
-    return NgramModel(context.broadcast(frequent), shards, order, *totals.tolist())
+    return NgramModel(context.broadcast(frequent), shards, order, *totals)
 
 
 def score_texts(
-    documents: DataFrame, model: NgramModel, *, smoothing: float = 8.0, chunk_bytes: int = 1 << 22
+    documents: DataFrame, model: NgramModel, *, smoothing: float = 8.0, chunk_bytes: int = 1 << 21
 ) -> DataFrame:
     """Give every ``text`` its ``score``: the model's log10 probability of all its tokens.
 
@@ -175,18 +177,24 @@ class _Chunk(NamedTuple):
 
 
 def _by_shard(rows: DataFrame, n_shards: int, *order: str) -> DataFrame:
-    dealt = rows.repartitionById(n_shards, F.col("shard").cast("int"))
+    dealt = rows.repartitionById(min(n_shards, _MAX_TASKS), F.col("shard").cast("int"))
     return dealt.sortWithinPartitions("shard", *order)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
+    """Every shard of sorted batches with its rows, which pass by batch after batch."""
 
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cuts = np.flatnonzero(np.diff(batch["shard"])) + 1
+            yield from (batch[low:high] for low, high in pairwise([0, *cuts, len(batch)]))
 
-def _dealt(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
-    """The stretch of sorted ``keys`` that belongs to each shard that has any."""
-    shards, firsts = np.unique(shard_of(keys, n_shards), return_index=True)
-    return dict(zip(shards.tolist(), (slice(*ends) for ends in pairwise([*firsts, len(keys)]))))
+    return groupby(pieces(), lambda piece: piece["shard"][0].as_py())
+
+
+def _bounds(shard_per_key: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    """Where sorted keys must be cut to give each of ``shards`` its own."""
+    return np.append(np.searchsorted(shard_per_key, shards), len(shard_per_key))
 
 
 def _count(
@@ -196,17 +204,13 @@ def _count(
         chunk = _Chunk.of(portion["text"])
         seen = [chunk.words[chunk.codes], *(keys for _, keys in chunk.ngrams(order))]
         keys, counts = np.unique(np.concatenate(seen), return_counts=True)
-        dealt = _dealt(keys, n_shards)
-        yield pa.record_batch(
-            {
-                "shard": list(dealt),
-                "keys": [pack(keys[stretch], np.uint64) for stretch in dealt.values()],
-                "counts": [pack(counts[stretch], np.int32) for stretch in dealt.values()],
-            }
-        )
+        owners = shard_of(keys, n_shards)
+        bounds = _bounds(owners, shards := np.unique(owners))
+        counted = to_rows(keys, bounds), to_rows(counts.astype(np.int32), bounds)
+        yield pa.record_batch([shards, *counted], ["shard", "keys", "counts"])
 
 
-def _add_up(partial_counts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(partial_counts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys and their totals. What has come is merged whenever it has doubled."""
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -215,10 +219,9 @@ def _add_up(partial_counts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
         return keys, np.bincount(places, counts).astype(np.int64)
 
     held, n_waiting = [], 0
-    for row in partial_counts:
-        held.append((unpack(row["keys"], np.uint64), unpack(row["counts"], np.int32)))
-        # A pair of arrays takes the room of about twenty keys even if it is nearly empty.
-        if (n_waiting := n_waiting + len(held[-1][0]) + 20) > max(len(held[0][0]), 1 << 20):
+    for rows in partial_counts:
+        held.append((from_rows(rows["keys"], np.uint64)[0], from_rows(rows["counts"], np.int32)[0]))
+        if (n_waiting := n_waiting + len(held[-1][0])) > max(len(held[0][0]), 1 << 20):
             held, n_waiting = [merged()], 0
     return merged()
 
@@ -227,7 +230,7 @@ def _build_shards(
     batches: Iterator[pa.RecordBatch], share: int, n_hashes: int
 ) -> Iterator[pa.RecordBatch]:
     """Split each shard's n-grams at the lowest ``floor`` from which on they fit its ``share``."""
-    for shard, partial_counts in groupby(_rows(batches), itemgetter("shard")):
+    for shard, partial_counts in _each_shard(batches):
         keys, counts = _add_up(partial_counts)
         levels, floor = level_of(counts), 1
         while bytes_for(int((levels[levels >= floor] - (floor - 1)).sum()), n_hashes) > share:
@@ -268,43 +271,39 @@ def _is_open(keys: np.ndarray, levels: np.ndarray, model: NgramModel) -> np.ndar
 
 def _ask(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
     _, floors, _ = model.frequent.value
-    for row in _rows(batches):
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
         chunk = _Chunk.unpacked(row)
         keys, levels = chunk.distinct_keys(model.order), unpack(row["levels"], np.uint8)
-        asked = {"words": chunk.words, "ngrams": keys[_is_open(keys, levels, model)]}
-        dealt = {name: _dealt(keys, len(floors)) for name, keys in asked.items()}
-        shards = sorted({*dealt["words"], *dealt["ngrams"]})
-        packed = {
-            name: [pack(keys[dealt[name].get(shard, slice(0))], np.uint64) for shard in shards]
-            for name, keys in asked.items()
-        }
-        yield pa.record_batch({"shard": shards, "chunk": [row["chunk"]] * len(shards), **packed})
+        asked = chunk.words, keys[_is_open(keys, levels, model)]
+        owners = [shard_of(keys, len(floors)) for keys in asked]
+        shards = np.union1d(*owners)
+        words, ngrams = (to_rows(keys, _bounds(own, shards)) for keys, own in zip(asked, owners))
+        number = np.full_like(shards, row["chunk"])
+        yield pa.record_batch({"shard": shards, "chunk": number, "words": words, "ngrams": ngrams})
 
 
 def _answer(batches: Iterator[pa.RecordBatch], n_hashes: int) -> Iterator[pa.RecordBatch]:
-    for shard, rows in groupby(_rows(batches), itemgetter("shard")):
+    for _, pieces in _each_shard(batches):
         # No word has the key 0, so it can stand before all others with a count of none.
         words, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-        rare = LogBloomFilter.of([bytes(8)], [1], n_hashes)
-        for row in rows:
-            if row["chunk"] is None:
-                words = np.append(words, unpack(row["words"], np.uint64))
-                counts = np.append(counts, unpack(row["counts"], np.int64))
-                rare = LogBloomFilter.of([row["rare"]], [1], n_hashes)
-                continue
-            asked = unpack(row["words"], np.uint64)
+        rare = LogBloomFilter.of([bytes(1)], [1], n_hashes)
+        for rows in pieces:
+            if rows["chunk"].null_count:
+                (stored,), rows = rows[:1].to_pylist(), rows[1:]
+                words = np.append(words, unpack(stored["words"], np.uint64))
+                counts = np.append(counts, unpack(stored["counts"], np.int64))
+                rare = LogBloomFilter.of([stored["rare"]], [1], n_hashes)
+            asked, bounds = from_rows(rows["words"], np.uint64)
             nearest = np.searchsorted(words, asked, "right") - 1
-            told = {
-                "counts": pack(counts[nearest] * (words[nearest] == asked), np.int64),
-                "levels": pack(rare.levels(unpack(row["ngrams"], np.uint64)), np.uint8),
-            }
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "chunk": row["chunk"], **told}])
+            exact = to_rows(counts[nearest] * (words[nearest] == asked), bounds)
+            asked, bounds = from_rows(rows["ngrams"], np.uint64)
+            answered = rows.select(["shard", "chunk"]).append_column("counts", exact)
+            yield answered.append_column("levels", to_rows(rare.levels(asked), bounds))
 
 
 def _score(packed: pa.Table, answers: pa.Table, model: NgramModel, smoothing: float) -> pa.Table:
     def told(name: str, dtype: type) -> np.ndarray:
-        in_order = answers.sort_by("shard")[name].to_pylist()
-        return np.concatenate(list(map(unpack, in_order, repeat(dtype))))
+        return from_rows(answers.sort_by("shard")[name].combine_chunks(), dtype)[0]
 
     def alone(counts: np.ndarray) -> np.ndarray:
         return (counts + _ADDED_COUNT) / (model.n_tokens + _ADDED_COUNT * (model.n_types + 1))

@@ -10,7 +10,7 @@ import pytest
 
 from moodmix.llm.jobs import document_scores
 from moodmix.llm.log_bloom import LogBloomFilter, bytes_for, count_at, fill, level_of
-from moodmix.llm.packing import pack, unpack
+from moodmix.llm.packing import from_rows, pack, to_rows, unpack
 from moodmix.llm.scoring import fit_ngram_model, score_texts
 from tests.llm.support import prose, read_rows, texts
 from tests.support import SCATTERED, tuples, with_settings
@@ -71,6 +71,8 @@ def test_levels_are_never_too_low_and_rarely_too_high():
 def test_packing_is_a_round_trip(dtype, size):
     values = np.random.default_rng(2).integers(0, np.iinfo(dtype).max, size, dtype)
     assert unpack(pack(values, dtype), dtype).tolist() == values.tolist()
+    rest, bounds = from_rows(to_rows(values, np.array([0, size // 2, size, size]))[1:], dtype)
+    assert rest.tolist() == values[size // 2 :].tolist() and list(bounds) == [0, *[len(rest)] * 2]
 
 
 @pytest.mark.parametrize(
@@ -90,7 +92,7 @@ def test_scores_equal_the_plain_model_however_much_is_broadcast(
         scores = tuples(score_texts(texts(spark, rows), model, chunk_bytes=300))
     frequent, score = LogBloomFilter(*model.frequent.value), scorer(training, order)
     assert len(frequent.floors) > 1 and set(frequent.floors.tolist()) <= floors
-    assert len(frequent.bits) <= broadcast_bytes + 8 * len(frequent.floors)
+    assert len(frequent.bits) <= broadcast_bytes + len(frequent.floors)
     expected = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     assert scores == [pytest.approx((doc_id, *score(text))) for doc_id, text in expected]
 
