@@ -109,10 +109,10 @@ def store_hourly_weather(
 ) -> DataFrame:
     """Keep the newest reading and the newest forecast of every location and hour, for joins.
 
-    Both tables are split by date and have the same ``buckets``, at first one per core. A rerun
-    reads only the files that are new. The result, which takes no shuffle, is the best that is known
-    of each hour: its reading if that has temperature and wind, or else such a forecast, as its
-    ``origin`` says.
+    Both tables are split by date and have the same ``buckets``. A join gets one task for each, so
+    at first they are as many as the session's shuffle partitions. A rerun reads only the files that
+    are new. The result, which takes no shuffle, is the best that is known of each hour: its reading
+    if that has temperature and wind, or else such a forecast, as its ``origin`` says.
     """
     store = _updated(spark, input_dir, output_dir, buckets)
     return weather.best_known_hours(MEASURED.table.read(store), FORECAST.table.read(store))
@@ -156,8 +156,9 @@ def _updated(
 ) -> Store:
     check_inputs(spark, input_dir, [READINGS, WEATHER_PAYLOADS])
     store = Store(spark, output_dir)
-    layout = MEASURED.table.layout(store) or {"n_buckets": spark.sparkContext.defaultParallelism}
-    arguments = (store, input_dir, n_buckets or layout["n_buckets"])
+    layout = MEASURED.table.layout(store)
+    usual = layout["n_buckets"] if layout else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    arguments = (store, input_dir, n_buckets or usual)
     side_by_side(spark, (partial(hours.update, *arguments) for hours in (MEASURED, FORECAST)))
     return store
 
