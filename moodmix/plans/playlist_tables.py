@@ -10,7 +10,8 @@ from moodmix.operators.playlists import (
     Answers,
     profile_summary,
 )
-from moodmix.sources.store import Change, Table
+from moodmix.plans.reruns import ALL_DATES, Period, republish
+from moodmix.sources.store import Change, Store, Table
 
 OUTCOMES = Table("playlist_outcomes", "request_date", gathered_early=True)
 HEADERS = Table("playlist_headers", "request_date", gathered_early=True)
@@ -40,10 +41,14 @@ def playlist_rows(answers: Answers) -> dict[Table, DataFrame]:
     return contents if answers.previews is None else contents | {PREVIEWS: answers.previews}
 
 
-def write_playlists(answers: Answers, replace: bool) -> list[Change]:
-    """The changes that store ``answers``, in place of the tables' rows or in addition to them.
+def write_playlists(store: Store, answers: Answers, period: Period = ALL_DATES) -> None:
+    """Store ``answers`` in place of those for the same period, in all tables at once.
 
-    Commit the changes together, and no reader sees one without the others.
+    Each table is rewritten only for the dates on which its rows differ.
     """
-    write = Table.replace if replace else Table.append
-    return [write(table, rows) for table, rows in playlist_rows(answers).items()]
+    republish(store, playlist_rows(answers), period)
+
+
+def append_playlists(answers: Answers) -> list[Change]:
+    """The changes that add ``answers``. Committed together, no reader sees one without the rest."""
+    return [table.append(rows) for table, rows in playlist_rows(answers).items()]

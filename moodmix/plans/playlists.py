@@ -1,5 +1,6 @@
 """Jobs that answer playlist requests."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmix import rules
 from moodmix.concurrency import side_by_side
+from moodmix.functions.clock import date_of
 from moodmix.functions.mood import named_mood_genres
 from moodmix.operators import playlists, weather
 from moodmix.operators.nearest import rank_by_audio_features
@@ -15,6 +17,7 @@ from moodmix.operators.ranking import last_per_key
 from moodmix.operators.search import candidate_pools, top_up_uris
 from moodmix.plans.loading import known_users
 from moodmix.plans.playlist_tables import write_playlists
+from moodmix.plans.reruns import ALL_DATES, Period
 from moodmix.plans.weather import request_conditions
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import REQUESTS, SEARCH_PAYLOADS, TRACKS, WEATHER_PAYLOADS
@@ -29,6 +32,8 @@ def generate_playlists(
     *,
     seed: int = rules.DEFAULT_SEED,
     name_template: str = rules.NAME_TEMPLATE,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Answer every request with a stored playlist for the weather and hour where it was made.
 
@@ -37,10 +42,15 @@ def generate_playlists(
     track, or one at position 0 for a failed request.
 
     Outcomes, headers with their profile summaries, items and previews are published together and
-    replace those of an earlier run. One seed always gives the same playlists.
+    replace those of an earlier run, on the dates where they differ. One seed always gives the same
+    playlists.
+
+    ``first_date`` and ``last_date`` make it a run for the requests of just those days, in UTC. It
+    looks only at their weather, and the stored playlists of all other days stay as they are.
     """
-    answers = catalog_answers(spark, input_dir, F.col("seed_genres"), seed, name_template)
-    return _publish(Store(spark, output_dir), answers)
+    period = Period(first_date, last_date)
+    answers = catalog_answers(spark, input_dir, F.col("seed_genres"), seed, name_template, period)
+    return _publish(Store(spark, output_dir), answers, period)
 
 
 def generate_playlists_as_coded(
@@ -50,14 +60,17 @@ def generate_playlists_as_coded(
     *,
     seed: int = rules.DEFAULT_SEED,
     name_template: str = rules.NAME_TEMPLATE,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Like ``generate_playlists``, but with genres from the table of named moods.
 
     No weather mood is a named one, so every request draws from the fallback genres, and the weather
     shows only in a playlist's name and description. That makes it a control group.
     """
-    answers = catalog_answers(spark, input_dir, named_mood_genres("mood"), seed, name_template)
-    return _publish(Store(spark, output_dir), answers)
+    genres, period = named_mood_genres("mood"), Period(first_date, last_date)
+    answers = catalog_answers(spark, input_dir, genres, seed, name_template, period)
+    return _publish(Store(spark, output_dir), answers, period)
 
 
 def generate_playlists_by_sound(
@@ -66,16 +79,20 @@ def generate_playlists_by_sound(
     output_dir: str | None = None,
     *,
     name_template: str = rules.NAME_TEMPLATE,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Generate playlists from the candidates nearest to the audio targets, instead of by lot.
 
     This way wind and temperature choose tracks too. Tracks without audio features are passed over.
     """
-    conditions = materialize(request_conditions(spark, input_dir))
+    period = Period(first_date, last_date)
+    conditions = materialize(_conditions_in(period, spark, input_dir))
     tracks = TRACKS.read(spark, input_dir)
     headers = playlists.playlist_headers(conditions, known_users(spark, input_dir), name_template)
     items = rank_by_audio_features(conditions, candidate_pools(tracks), tracks)
-    return _publish(Store(spark, output_dir), playlists.answer_with_tracks(headers, items, tracks))
+    answers = playlists.answer_with_tracks(headers, items, tracks)
+    return _publish(Store(spark, output_dir), answers, period)
 
 
 def playlists_from_responses(
@@ -142,12 +159,17 @@ def request_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def catalog_answers(
-    spark: SparkSession, input_dir: str, genres: Column, seed: int, name_template: str
+    spark: SparkSession,
+    input_dir: str,
+    genres: Column,
+    seed: int,
+    name_template: str,
+    period: Period = ALL_DATES,
 ) -> Answers:
-    """The answers to all requests, drawn from the catalog's pool of ``genres``."""
+    """The answers to the requests of a period, drawn from the catalog's pool of ``genres``."""
 
     def settle_headers() -> DataFrame:
-        conditions, users = request_conditions(spark, input_dir), known_users(spark, input_dir)
+        conditions, users = _conditions_in(period, spark, input_dir), known_users(spark, input_dir)
         return playlists.settled_headers(conditions, users, name_template)
 
     build_pools = partial(playlists.catalog_pools, TRACKS.read(spark, input_dir))
@@ -160,8 +182,15 @@ def _headers(spark: SparkSession, input_dir: str, name_template: str) -> DataFra
     return playlists.playlist_headers(conditions, users, name_template)
 
 
-def _publish(store: Store, answers: Answers) -> DataFrame:
-    store.commit(*write_playlists(answers, replace=True))
+def _conditions_in(period: Period, spark: SparkSession, input_dir: str) -> DataFrame:
+    if period == ALL_DATES:
+        return request_conditions(spark, input_dir)
+    requests = REQUESTS.read(spark, input_dir).where(period.holds(date_of("requested_ts")))
+    return request_conditions(spark, input_dir, materialize(requests))
+
+
+def _publish(store: Store, answers: Answers, period: Period = ALL_DATES) -> DataFrame:
+    write_playlists(store, answers, period)
     return playlists.answer_rows(answers)
 
 

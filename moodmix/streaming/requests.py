@@ -13,7 +13,7 @@ from moodmix.functions.lists import market_or_default
 from moodmix.operators import playlists, weather
 from moodmix.operators.joins import lookup
 from moodmix.operators.ranking import first_per_key
-from moodmix.plans.playlist_tables import ITEMS, OUTCOMES, write_playlists
+from moodmix.plans.playlist_tables import ITEMS, OUTCOMES, append_playlists
 from moodmix.scratch import materialize
 from moodmix.sources.inputs import READINGS, REQUESTS, USER_PAYLOADS, WEATHER_PAYLOADS
 from moodmix.sources.responses import CURRENT, read_current_weather, read_user_profiles
@@ -89,7 +89,7 @@ def stream_playlists(
         settle = partial(settle_headers, store, new, hours, sign_ins)
         headers, pools = side_by_side(spark, [settle, catalog.pools])
         answers = playlists.answer_from_pools(headers, pools, F.col("seed_genres"), seed)
-        return changes + write_playlists(answers, replace=False)
+        return changes + append_playlists(answers)
 
     requests = job.open(input_dir, REQUESTS)
     readings = job.open(input_dir, READINGS, paced=False).select(
