@@ -11,7 +11,6 @@ or repeated attempt is never read.
 
 import uuid
 from collections.abc import Iterator
-from datetime import datetime
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -19,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -48,6 +47,7 @@ _RECORDS = pa.schema(
         "record_type": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
+        "captured_at": pa.timestamp("us", "UTC"),
         "payload_digest": pa.string(),
         "refers_to_record": pa.string(),
         "payload": pa.binary(),
@@ -60,15 +60,18 @@ def write_warc(
     folder: str,
     *,
     min_revisit_bytes: int = 0,
-    captured_at: datetime = datetime(1970, 1, 1),
+    captured_at: str | None = None,
     frame_bytes: int = 256 << 10,
     bundle_bytes: int = 512 << 20,
 ) -> DataFrame:
     """Archive each row of ``page_id``, ``url`` and ``html`` in a new folder, and return the index.
 
     The payload is the html in UTF-8. Of pages with the same payload of ``min_revisit_bytes`` or
-    more, the largest id is the response and the others revisit it. ``captured_at`` is in UTC, and
-    both sizes count bytes before compression.
+    more, the largest id is the response and the others revisit it. Both sizes count bytes before
+    compression.
+
+    ``captured_at`` names the column that dates each record, to the second; a time without a zone
+    counts as UTC. Without it, or where it is null, a record is dated when the archive is written.
 
     Null html is empty, a null or empty url is ``about:blank``, and whatever a header cannot hold of
     a url is percent-encoded. Rows without an id are left out, and a repeated row is written again
@@ -79,10 +82,11 @@ def write_warc(
     root = Folder(spark, folder)
     records = (
         pages.where("page_id IS NOT NULL")
-        .selectExpr(
-            "bigint(page_id) AS page_id",
-            "make_valid_utf8(url) AS url",
-            "binary(coalesce(html, '')) AS payload",
+        .select(
+            F.expr("bigint(page_id) AS page_id"),
+            F.expr("make_valid_utf8(url) AS url"),
+            F.expr("binary(coalesce(html, '')) AS payload"),
+            _record_date(pages, captured_at).alias("date"),
         )
         .withColumn("content", F.unhex(F.sha2("payload", 256)))
     )
@@ -93,14 +97,10 @@ def write_warc(
         .where("n_pages > 1")
     )
     linked = records.join(reusable(shared.drop("n_pages")), "content", "left").selectExpr(
-        "page_id", "url", "payload", "nullif(response_id, page_id) AS refers_to"
+        "page_id", "url", "payload", "date", "nullif(response_id, page_id) AS refers_to"
     )
     write = partial(
-        _write_bundles,
-        folder=root / "bundles",
-        date=captured_at.strftime("%Y-%m-%dT%H:%M:%SZ"),
-        frame_bytes=frame_bytes,
-        bundle_bytes=bundle_bytes,
+        _write_bundles, folder=root / "bundles", frame_bytes=frame_bytes, bundle_bytes=bundle_bytes
     )
     with frugally(spark):
         linked.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(root / "index")
@@ -115,9 +115,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc(index: DataFrame, folder: str) -> DataFrame:
     """The records that these rows of the index point to; only their frames are decompressed.
 
-    Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_digest``, and either
-    the ``payload`` of a response, checked against its digest, or a revisit's ``refers_to_record``.
-    A repeated row gives its record again, and an empty index gives no rows.
+    Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``,
+    ``payload_digest``, and either the ``payload`` of a response, checked against its digest, or a
+    revisit's ``refers_to_record``. A repeated row gives its record again, and an empty index gives
+    no rows.
     """
     read = partial(_read_records, folder=Folder(index.sparkSession, folder) / "bundles")
     return (
@@ -128,6 +129,21 @@ def read_warc(index: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _record_date(pages: DataFrame, column: str | None) -> Column:
+    """The time in UTC, spelled as in a header, whatever the session's zone."""
+
+    def in_utc(moment: Column) -> Column:
+        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+        return epoch + F.unix_seconds(moment) * F.expr("INTERVAL 1 SECOND")
+
+    times = [in_utc(F.current_timestamp())]
+    if column:
+        has_zone = pages.select(column).dtypes[0][1] == "timestamp"
+        times.insert(0, in_utc(pages[column]) if has_zone else pages[column].cast("timestamp_ntz"))
+    seconds = F.coalesce(*times).cast("string").substr(1, len("1970-01-01 00:00:00"))
+    return F.concat(F.translate(seconds, " ", "T"), F.lit("Z"))
+
+
 def _n_readers(index: DataFrame) -> int:
     """A fixed number, since Spark would size the tasks by the index rather than by the records."""
     return int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -140,7 +156,7 @@ def _locate(folder: str) -> tuple[FileSystem, str]:
 
 
 def _write_bundles(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, frame_bytes: int, bundle_bytes: int
+    batches: Iterator[pa.RecordBatch], folder: str, frame_bytes: int, bundle_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     system, path = _locate(folder)
     system.create_dir(path)
@@ -149,9 +165,9 @@ def _write_bundles(
         name = f"{uuid.uuid4().hex}.warc.zst"
         with system.open_output_stream(f"{path}/_{name}.open", compression=None) as file:
             bundle, entries, size = BundleWriter(file, frame_bytes), [], 0
-            bundle.add(info_record(name, date))
+            bundle.add(info_record(name, first["date"]))
             for page in chain([first], pages):
-                record_id, record = page_record(**page, date=date)
+                record_id, record = page_record(**page)
                 frame, offset = bundle.add(record)
                 if entries and not offset:
                     yield pa.record_batch(list(zip(*entries)), _INDEX)

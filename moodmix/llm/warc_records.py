@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import uuid
+from datetime import datetime
 from string import punctuation
 from urllib.parse import quote
 
@@ -62,6 +63,7 @@ def parse_page_record(record: bytes) -> dict:
         "record_type": fields["WARC-Type"],
         "page_id": int(fields["Page-ID"]),
         "url": fields["WARC-Target-URI"],
+        "captured_at": datetime.fromisoformat(fields["WARC-Date"].replace("Z", "+00:00")),
         "payload_digest": digest,
         "refers_to_record": fields.get("WARC-Refers-To"),
         "payload": payload if is_response else None,

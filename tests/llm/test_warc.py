@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import struct
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from moodmix.llm.warc_records import page_record, parse_page_record
 from tests.llm.support import prose, read_rows, table
 from tests.support import tuples
 
+UTC = timezone.utc
 PAGES = "page_id bigint, url string, html string"
 ODD_PAGES = [
     (1, "http://a.example/ä b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\n😀"),
@@ -58,6 +60,18 @@ def test_urls_cannot_forge_headers_and_small_payloads_are_not_revisited(spark, t
     ]
 
 
+@pytest.mark.parametrize("kind, zone", [("timestamp", UTC), ("timestamp_ntz", None)])
+def test_records_are_dated_by_their_capture_or_else_by_the_writing(spark, output_dir, kind, zone):
+    # The session's zone skips this hour on its clocks.
+    captured = datetime(2024, 3, 10, 2, 30, 5, 999_999, zone)
+    rows = [(1, "a", "same", captured), (2, "b", "same", None)]
+    pages, start = table(spark, rows, f"{PAGES}, date {kind}"), datetime.now(UTC)
+    index = write_warc(pages, output_dir, captured_at="date")
+    (_, revisit), (_, response) = tuples(read_warc(index, output_dir), "page_id", "captured_at")
+    assert revisit == captured.replace(microsecond=0, tzinfo=UTC)
+    assert start.replace(microsecond=0) <= response <= datetime.now(UTC)
+
+
 def test_bundles_are_plain_zstandard_and_one_record_needs_only_its_frame(spark, output_dir):
     rows = [(n, f"http://a.example/{n}", prose(100, n)) for n in range(100)]
     index = write_warc(table(spark, rows, PAGES), output_dir, frame_bytes=4000, bundle_bytes=30_000)
