@@ -1,8 +1,9 @@
 """The command line of the corpus jobs: ``python -m moodmix.llm <job> --input <folder>``."""
 
 from moodmix.cli import main
-from moodmix.llm.jobs import JOBS
+from moodmix.llm.jobs import JOBS, MODEL_JOBS
 from moodmix.llm.staging import FRUGAL_SETTINGS
 
 if __name__ == "__main__":
-    main(jobs={job.__name__: job for job in JOBS}, program="moodmix.llm", settings=FRUGAL_SETTINGS)
+    jobs = {job.__name__: job for job in (*JOBS, *MODEL_JOBS)}
+    main(jobs=jobs, program="moodmix.llm", settings=FRUGAL_SETTINGS)

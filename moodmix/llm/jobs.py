@@ -7,10 +7,10 @@ from moodmix.llm.chat import format_chats, read_back
 from moodmix.llm.decontamination import find_contamination
 from moodmix.llm.language import identify_languages
 from moodmix.llm.mixing import plan_mix
-from moodmix.llm.periodic import digest_runs, find_periodic_runs
-from moodmix.llm.repair import repair_conversations, report_repairs
+from moodmix.llm.periodic import collapse_runs, digest_runs, find_periodic_runs
+from moodmix.llm.repair import repair_conversations, repaired_turns, report_repairs
 from moodmix.llm.repeats import remove_repeats
-from moodmix.llm.scoring import fit_ngram_model, score_texts
+from moodmix.llm.scoring import fit_ngram_model, load_ngram_model, save_ngram_model, score_texts
 from moodmix.llm.search import exact_top_k, quantize
 from moodmix.llm.secret_scan import fit_scanner, scan_secrets
 from moodmix.llm.simhash import simhash_groups
@@ -94,13 +94,20 @@ def benchmark_leaks(
     return find_contamination(documents, items, min_coverage=min_coverage)
 
 
-def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_pages(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    captured_at: str | None = None,
+) -> DataFrame:
     """Write all pages to a WARC archive, each payload once, and list what reading it back gives.
 
-    A revisit shows the size and digest of the payload that it ``refers_to``.
+    A revisit shows the size and digest of the payload that it ``refers_to``. ``captured_at`` names
+    a column of times to date the records by, in place of the present.
     """
     folder = output_dir or new_folder(spark)
-    index = write_warc(read_table(spark, input_dir, "pages"), folder)
+    index = write_warc(read_table(spark, input_dir, "pages"), folder, captured_at=captured_at)
     records = read_warc(index, folder).selectExpr("*", "bigint(length(payload)) AS payload_bytes")
     records = save_and_reload(records.drop("payload", "url"))
     responses = records.where("record_type = 'response'")
@@ -141,6 +148,11 @@ def conversation_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return report_repairs(repair_conversations(read_table(spark, input_dir, "conversations")))
 
 
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the table of conversations with the cheapest edits made, and the turns numbered anew."""
+    return repaired_turns(repair_conversations(read_table(spark, input_dir, "conversations")))
+
+
 def document_scores(spark: SparkSession, input_dir: str, *, order: int = 2) -> DataFrame:
     """Score every document by an n-gram model of the corpus, with a fifth ``held_out`` from it."""
     held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 1")
@@ -157,6 +169,27 @@ def document_scores(spark: SparkSession, input_dir: str, *, order: int = 2) -> D
     )
 
 
+def train_ngram_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, order: int = 2
+) -> DataFrame:
+    """Fit an n-gram model to all documents, keep it in a new folder, and tell its size."""
+    folder = output_dir or new_folder(spark)
+    model = fit_ngram_model(read_table(spark, input_dir, "documents"), order=order)
+    save_ngram_model(model, folder)
+    columns = "model string, n_tokens bigint, n_types bigint, n_ngrams bigint"
+    return spark.createDataFrame([(folder, model.n_tokens, model.n_types, model.n_ngrams)], columns)
+
+
+def score_by_model(spark: SparkSession, input_dir: str, *, model: str | None = None) -> DataFrame:
+    """Score every document by a stored n-gram model, also as ``perplexity`` per token.
+
+    ``model`` is the output folder of ``train_ngram_model``; by default the input's ``model``.
+    """
+    stored = load_ngram_model(spark, model or f"{input_dir}/model")
+    scores = score_texts(read_table(spark, input_dir, "documents"), stored)
+    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+
 def looping_passages(
     spark: SparkSession, input_dir: str, *, min_words: int = 6, min_repeats: float = 4
 ) -> DataFrame:
@@ -165,6 +198,15 @@ def looping_passages(
     return digest_runs(find_periodic_runs(documents, min_words=min_words, min_repeats=min_repeats))
 
 
+def collapsed_documents(
+    spark: SparkSession, input_dir: str, *, min_words: int = 6, min_repeats: float = 4
+) -> DataFrame:
+    """Give the table of documents with each loop cut to one period, and ``n_chars`` recounted."""
+    documents = read_table(spark, input_dir, "documents")
+    collapsed = collapse_runs(documents, min_words=min_words, min_repeats=min_repeats)
+    return collapsed.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 JOBS = (
     near_duplicate_groups,
     repeated_passages,
@@ -177,6 +219,10 @@ JOBS = (
     source_mix,
     document_languages,
     conversation_repairs,
+    repaired_conversations,
     document_scores,
     looping_passages,
+    collapsed_documents,
 )
+# The second works on what the first has stored.
+MODEL_JOBS = (train_ngram_model, score_by_model)

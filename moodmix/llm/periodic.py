@@ -4,8 +4,10 @@ Such loops come from stuck generators, menus and padding. They never cross docum
 needs no shuffle, and groups of copies or a hot source cost no more than any other rows.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from moodmix.llm.tokens import Tokens, split_tokens
 
 _RESULT = """doc_id bigint, n_words bigint, n_dropped bigint,
     runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"""
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 
 
 def find_periodic_runs(
@@ -36,10 +40,27 @@ def find_periodic_runs(
     one is searched whole, for any period, in about 300 bytes per word. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    if min_repeats < 2:
-        raise ValueError("A run repeats its period at least twice")
+    search = _searcher(min_words, min_repeats)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return texts.mapInArrow(partial(_search, min_words=min_words, min_repeats=min_repeats), _RESULT)
+    return texts.mapInArrow(search, _RESULT)
+
+
+def collapse_runs(documents: DataFrame, *, min_words: int = 6, min_repeats: float = 4) -> DataFrame:
+    """Cut the words that ``find_periodic_runs`` drops out of each ``text``, and keep its layout.
+
+    A word goes together with the white space before it, so a text without runs stays the same to
+    the byte, as does a null or blank one. A very long one is searched whole. All rows and all other
+    columns stay, repeated rows too, and an empty table gives an empty result.
+    """
+    search = _searcher(min_words, min_repeats)
+
+    @F.arrow_udf("string")
+    def collapse(texts: pa.Array) -> pa.Array:
+        reports = search([pa.record_batch({"doc_id": pa.nulls(len(texts)), "text": texts})])
+        found = chain.from_iterable(report["runs"].to_pylist() for report in reports)
+        return pa.array(map(_without_repeats, texts.to_pylist(), found), texts.type)
+
+    return documents.withColumn("text", collapse(F.col("text").cast("string")))
 
 
 def digest_runs(found: DataFrame) -> DataFrame:
@@ -63,6 +84,22 @@ def digest_runs(found: DataFrame) -> DataFrame:
     )
 
 
+def _searcher(min_words: int, min_repeats: float) -> Callable:
+    if min_repeats < 2:
+        raise ValueError("A run repeats its period at least twice")
+    return partial(_search, min_words=min_words, min_repeats=min_repeats)
+
+
+def _without_repeats(text: str | None, runs: list[dict]) -> str | None:
+    if not runs:
+        return text
+    words = _SPACED_WORD.findall(text)
+    is_kept = np.ones(len(words), bool)
+    for run in runs:
+        is_kept[run["start"] + run["period"] : run["start"] + run["length"]] = False
+    return "".join(compress(words, is_kept))
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], min_words: int, min_repeats: float
 ) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ and are sent the probes that the broadcast one could not answer.
 Texts are handled in chunks, and a chunk names each n-gram once, so no frequent word is a hot key.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby, pairwise
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmix.llm.batches import portions, unroll
@@ -29,6 +30,7 @@ from moodmix.llm.log_bloom import LogBloomFilter, bytes_for, count_at, fill, lev
 from moodmix.llm.packing import from_rows, pack, to_rows, unpack
 from moodmix.llm.staging import stage
 from moodmix.llm.tokens import split_tokens
+from moodmix.sources.files import Folder
 
 # The token after each text, which is also the context of the first word. No word has white space.
 _END = b"\n"
@@ -39,6 +41,7 @@ _ADDED_COUNT = 0.5
 _FOLLOWER_GROWTH = 0.75
 # Beyond this, a task works through several shards in turn.
 _MAX_TASKS = 100_000
+_LAYOUT_FILE = "settings/layout.json"
 
 _COUNTS = "shard bigint, keys binary, counts binary"
 _SHARDS = """shard bigint, floor bigint, frequent binary, rare binary, words binary, counts binary,
@@ -93,15 +96,27 @@ def fit_ngram_model(
     count = partial(_count, order=order, n_shards=n_shards, chunk_bytes=chunk_bytes)
     build = partial(_build_shards, share=share, n_hashes=n_hashes)
     shards = stage(_by_shard(texts.mapInArrow(count, _COUNTS), n_shards).mapInArrow(build, _SHARDS))
+    return _assemble(shards, order, n_hashes, n_shards, share)
+
+
+def save_ngram_model(model: NgramModel, folder: str) -> None:
+    """Keep a model in a new folder, so that later applications can score without training again.
+
+    Its layout is written last, so a model whose saving was stopped cannot be loaded.
+    """
+    root, (bits, floors, n_hashes) = Folder(model.shards.sparkSession, folder), model.frequent.value
+    model.shards.write.parquet(root / "shards")
+    sizes = {"n_shards": len(floors), "share": len(bits) // len(floors)}
+    root.create_text(_LAYOUT_FILE, json.dumps({"order": model.order, "n_hashes": n_hashes} | sizes))
 
-    pieces, floors = [bytes(share)] * n_shards, [1] * n_shards
-    held = shards.select("shard", "frequent", "floor").toArrow().to_pydict()
-    for shard, bits, floor in zip(*held.values()):
-        pieces[shard], floors[shard] = bits, floor
-    totals = shards.select(*(F.zeroifnull(F.sum(name)) for name in NgramModel._fields[-3:])).first()
-    frequent = tuple(LogBloomFilter.of(pieces, floors, n_hashes))
-    context = documents.sparkSession.sparkContext
-    return NgramModel(context.broadcast(frequent), shards, order, *totals)
+
+def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that ``save_ngram_model`` left in a folder. It gives the very same scores."""
+    root = Folder(spark, folder)
+    if not root.exists(_LAYOUT_FILE):
+        raise FileNotFoundError(f"{root.path} holds no complete model")
+    shards = spark.read.schema(_SHARDS).parquet(root / "shards")
+    return _assemble(shards, **json.loads(root.read_text(_LAYOUT_FILE)))
 
 
 def score_texts(
@@ -176,6 +191,19 @@ class _Chunk(NamedTuple):
         return keys[np.append(keys[1:] != keys[:-1], True)]
 
 
+def _assemble(
+    shards: DataFrame, order: int, n_hashes: int, n_shards: int, share: int
+) -> NgramModel:
+    """Broadcast the ``share`` bytes that each shard has in the filter of frequent n-grams."""
+    pieces, floors = [bytes(share)] * n_shards, [1] * n_shards
+    held = shards.select("shard", "frequent", "floor").toArrow().to_pydict()
+    for shard, bits, floor in zip(*held.values()):
+        pieces[shard], floors[shard] = bits, floor
+    totals = shards.select(*(F.zeroifnull(F.sum(name)) for name in NgramModel._fields[-3:])).first()
+    frequent = tuple(LogBloomFilter.of(pieces, floors, n_hashes))
+    return NgramModel(shards.sparkSession.sparkContext.broadcast(frequent), shards, order, *totals)
+
+
 def _by_shard(rows: DataFrame, n_shards: int, *order: str) -> DataFrame:
     dealt = rows.repartitionById(min(n_shards, _MAX_TASKS), F.col("shard").cast("int"))
     return dealt.sortWithinPartitions("shard", *order)

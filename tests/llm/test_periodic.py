@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodmix.llm import tandems
-from moodmix.llm.jobs import looping_passages
-from moodmix.llm.periodic import digest_runs, find_periodic_runs
+from moodmix.llm.jobs import collapsed_documents, looping_passages
+from moodmix.llm.periodic import collapse_runs, digest_runs, find_periodic_runs
 from moodmix.llm.tandems import EnhancedSuffixArray, maximal_runs
 from tests.llm.support import prose, read_rows, texts
 from tests.support import plan_of, tuples
@@ -114,6 +114,19 @@ def test_odd_and_nested_texts_equal_the_definition(spark):
     rows = [*enumerate(odd + nested + long + mixed), (None, "z " * 9), (9, nested[1])]
     reports = digest_runs(find_periodic_runs(texts(spark, rows))).collect()
     assert list(map(tuple, reports)) == [report_by_definition(*row) for row in rows]
+    for report, row in zip(reports, collapse_runs(texts(spark, rows)).collect(), strict=True):
+        kept = b" ".join((row.text or "").encode().split())
+        assert hashlib.sha256(kept).hexdigest() == report.collapsed_sha256
+
+
+def test_collapsing_keeps_the_layout_and_all_other_columns(spark):
+    clean = [(1, None), (2, ""), (3, " \t\n"), (None, "no  no\r\nno "), (4, prose(50_000, 1))]
+    looped = [(5, " Menu\n\n" + "é  b\n" * 4 + "\nThe\tend.\n")] * 2
+    documents = texts(spark, clean + looped)
+    collapsed = collapse_runs(documents)
+    expected = texts(spark, clean + [(5, " Menu\n\né  b\n\nThe\tend.\n")] * 2)
+    assert collapsed.dtypes == documents.dtypes and tuples(collapsed) == tuples(expected)
+    assert collapse_runs(texts(spark, [])).isEmpty() and "Exchange" not in plan_of(collapsed)
 
 
 def test_the_thresholds_can_be_changed(spark):
@@ -132,3 +145,13 @@ def test_the_job_equals_the_definition_on_a_corpus(spark, sample_dir):
     rows = read_rows(sample_dir, "documents")
     expected = sorted(report_by_definition(row["doc_id"], row["text"]) for row in rows)
     assert tuples(looping_passages(spark, sample_dir)) == expected
+
+
+def test_the_mended_corpus_differs_only_where_there_were_loops(spark, sample_dir):
+    before = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
+    mended = collapsed_documents(spark, sample_dir)
+    after = tuples(mended, "doc_id", "text", "n_chars")
+    changed = [(doc_id,) for doc_id, text, _ in after if text != before[doc_id]]
+    assert changed == tuples(looping_passages(spark, sample_dir).where("n_runs > 0"), "doc_id")
+    assert changed and len(after) == len(before) and all(len(text) == n for _, text, n in after)
+    assert plan_of(mended).count("collapse(") == 1

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodmix.llm.edit_scripts import Prices
-from moodmix.llm.jobs import conversation_repairs
+from moodmix.llm.jobs import conversation_repairs, repaired_conversations
 from moodmix.llm.repair import FAULTS, repair_conversations, repaired_turns, report_repairs
 from tests.llm.support import read_rows, table
 from tests.support import SCATTERED, tuples, with_settings
@@ -164,3 +164,15 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_equals_the_definition_on_a_corpus(spark, sample_dir):
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
     assert by_id(conversation_repairs(spark, sample_dir)) == reports_by_definition(rows)
+
+
+def test_the_mended_table_has_alternating_turns_without_gaps(spark, tmp_path):
+    # Made up: a blank turn, a repeated one, and an answer under the wrong role.
+    said = [("user", "Hi."), ("assistant", " "), ("user", "Hi."), ("user", "Hello!")]
+    rows = [(7, 3 * turn, role, text) for turn, (role, text) in enumerate(said)]
+    chats = table(spark, rows, "conv_id bigint, turn int, role string, text string")
+    chats.write.parquet(str(tmp_path / "conversations.parquet"))
+    assert tuples(repaired_conversations(spark, str(tmp_path))) == [
+        (7, 0, "user", "Hi."),
+        (7, 1, "assistant", "Hello!"),
+    ]

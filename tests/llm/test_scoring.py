@@ -7,13 +7,14 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
-from moodmix.llm.jobs import document_scores
+from moodmix.llm.jobs import document_scores, score_by_model, train_ngram_model
 from moodmix.llm.log_bloom import LogBloomFilter, bytes_for, count_at, fill, level_of
 from moodmix.llm.packing import from_rows, pack, to_rows, unpack
-from moodmix.llm.scoring import fit_ngram_model, score_texts
+from moodmix.llm.scoring import fit_ngram_model, load_ngram_model, save_ngram_model, score_texts
 from tests.llm.support import prose, read_rows, texts
-from tests.support import SCATTERED, tuples, with_settings
+from tests.support import SCATTERED, stopping_after, tuples, with_settings
 
 ODD = [None, "", " \t\v\f\r\n", "KA Ka ka É é", "a b </s> \x1c", "ka " * 3000, prose(30_000, 0)]
 
@@ -131,6 +132,41 @@ def test_a_shard_without_any_ngram_knows_nothing(spark):
     assert row == pytest.approx((2, *scorer(["x" * 20])(prose(200, 1))))
 
 
+@pytest.mark.parametrize("training", [[], ODD])
+def test_a_saved_model_gives_the_same_scores(spark, output_dir, training):
+    sizes = {"broadcast_bytes": 5000, "shard_ngrams": 100_000}
+    model = fit_ngram_model(texts(spark, enumerate(training)), order=3, n_hashes=5, **sizes)
+    save_ngram_model(model, output_dir)
+    loaded, scored = load_ngram_model(spark, output_dir), texts(spark, enumerate(ODD))
+    assert all(file.startswith(f"file://{output_dir}/") for file in loaded.shards.inputFiles())
+    assert loaded[2:] == model[2:]
+    assert tuples(score_texts(scored, loaded)) == tuples(score_texts(scored, model))
+
+
+def test_a_half_saved_model_is_neither_loaded_nor_overwritten(spark, output_dir):
+    model = fit_ngram_model(texts(spark, [(1, "ka lo")]))
+    with stopping_after(0):
+        save_ngram_model(model, output_dir)
+    with pytest.raises(FileNotFoundError, match="no complete model"):
+        load_ngram_model(spark, output_dir)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_ngram_model(model, output_dir)
+
+
+def test_one_job_trains_a_model_and_another_scores_other_texts_by_it(spark, tmp_path, output_dir):
+    corpora = {"trusted": [prose(80, seed) for seed in range(9)], "crawled": [prose(80, 1), None]}
+    for name, corpus in corpora.items():
+        texts(spark, enumerate(corpus)).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    sizes = train_ngram_model(spark, f"{tmp_path}/trusted", output_dir)
+    assert tuples(sizes, "model", "n_tokens") == [(output_dir, 9 * 81)]
+    scores = score_by_model(spark, f"{tmp_path}/crawled", model=output_dir)
+    expected = map(scorer(corpora["trusted"]), corpora["crawled"])
+    assert tuples(scores, "doc_id", "score", "perplexity") == [
+        pytest.approx((doc_id, score, 10 ** (-score / n_tokens)))
+        for doc_id, (n_tokens, _, _, score) in enumerate(expected)
+    ]
+
+
 def test_the_job_is_exact_in_its_base_and_beats_it_on_held_out_texts(spark, sample_dir):
     corpus = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     held_out = {doc_id for doc_id in corpus if zlib.crc32(str(doc_id).encode()) % 5 == 1}
