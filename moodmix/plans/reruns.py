@@ -1,8 +1,8 @@
 """Running a job again for some dates, and rewriting only those whose rows come out differently.
 
-A late correction touches a day or two of a table that holds years. Computing rows is cheap next to
-writing them and to what readers must reload afterwards, so new rows are first compared with the
-stored ones. Only one checksum per task and date is shuffled for that.
+A late correction touches a day or two of a table that holds years. Rewriting it all would double its
+files and make every reader reload it, so new rows are first compared with the stored ones. That
+reads both, but shuffles only one checksum per task and date. A period spares the reading too.
 """
 
 from collections.abc import Mapping
