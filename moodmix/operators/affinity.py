@@ -1,23 +1,46 @@
 """How strongly each track belongs to each weather condition: a random walk with restarts.
 
-The six walks run side by side, as one column per condition.
+The six walks run side by side. Joining scores to the links between playlists and tracks would
+shuffle two rows per link and step. Instead the playlists are dealt into *blocks* of bounded size,
+whose links are packed once, and the tracks into as many *shards*. In a step, a block sends each
+shard one row with its sums for that shard's tracks, and gets one row with their totals back. So a
+track travels once per block, however many playlists hold it.
 """
 
-from collections.abc import Mapping
+import math
+import sys
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmix.functions.expressions import translate
 from moodmix.functions.labels import described_mood
 from moodmix.functions.lists import usable_uris
 from moodmix.operators.joins import lookup
 from moodmix.rules import CONDITIONS
 from moodmix.scratch import materialize
 
-# A track's scores take about 100 bytes, so this many of them broadcast as 100 MB.
+# Ship this module's task code with the job, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A track's uri and number take about 100 bytes, so this many of them broadcast as 100 MB.
 MAX_BROADCAST_TRACKS = 1_000_000
 
-_STEPS_PER_CHECKPOINT = 3
+# How many links one block holds; about 80 bytes of memory each. Larger blocks shuffle less.
+BLOCK_LINKS = 8_000_000
+MIN_BLOCKS = 8
+
+_STEPS_PER_CHECKPOINT = 10
+_WALKS = {name: number for number, name in enumerate(CONDITIONS)}
+_PACKED = ("lengths", "walks", "slots", "tracks", "n_playlists")
+_BLOCK = "block int, " + ", ".join(f"{name} binary" for name in _PACKED)
+_SUMS = "block int, shard int, tracks binary, scores binary"
+_TOTALS = "block int, shard int, scores binary"
+_SCORES = "track bigint, " + ", ".join(f"{name} double" for name in _WALKS)
 
 
 def condition_affinity(
@@ -25,6 +48,7 @@ def condition_affinity(
     steps: int = 10,
     damping: float = 0.85,
     max_broadcast_tracks: int = MAX_BROADCAST_TRACKS,
+    block_links: int = BLOCK_LINKS,
 ) -> DataFrame:
     """The ``score`` of each uri for each condition; the scores of a condition add up to 1.
 
@@ -33,59 +57,109 @@ def condition_affinity(
     ``1 - damping`` returns to the start.
     """
     condition = F.substring_index(described_mood("description"), " ", 1)
-    lists = materialize(
-        playlists.select("playlist_id", condition.alias("condition"), usable_uris().alias("uris"))
-    ).where("size(uris) > 0")
-    n_starting = dict(lists.groupBy("condition").count().collect())
-    starts = {
-        name: f"if(condition = '{name}', 1D / {n_starting.get(name, 1)}, 0D)" for name in CONDITIONS
-    }
-    items = lists.selectExpr("* EXCEPT (uris)", "size(uris) AS length", "explode(uris) AS uri")
-    tracks = materialize(
-        items.groupBy("uri")
-        .agg(
-            F.count("*").alias("n_playlists"),
-            *(F.expr(f"sum({start} / length) AS {name}") for name, start in starts.items()),
-        )
-        .withColumn("track", F.monotonically_increasing_id())
-    )
-    is_small = tracks.count() <= max_broadcast_tracks
-
-    # Kept by playlist, the links need no further shuffle while the scores can be broadcast.
-    numbered = lookup(items, tracks.select("uri", "track", "n_playlists"), ["uri"], "inner")
-    links = materialize(numbered.drop("uri")).repartition("playlist_id").persist()
-    scores = tracks.select("track", *CONDITIONS)
-    try:
-        for steps_left in reversed(range(steps - 1)):
-            scores = _step(links, F.broadcast(scores) if is_small else scores, starts, damping)
-            if steps_left % _STEPS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
-    finally:
-        links.unpersist()
+    walk = translate("condition", _WALKS, -1).cast("tinyint").alias("walk")
+    described = playlists.withColumn("condition", condition)
+    lists = materialize(described.select("playlist_id", walk, usable_uris().alias("uris")))
+    lists = lists.where("size(uris) > 0")
+    n_starting = dict(lists.groupBy("walk").count().collect())
+    starts = [1 / n_starting.get(number, 1) for number in _WALKS.values()]
+
+    items = lists.selectExpr("playlist_id", "walk", "explode(uris) AS uri")
+    counted = items.groupBy("uri").agg(F.count("*").alias("n_playlists"))
+    tracks = materialize(counted.withColumn("track", F.monotonically_increasing_id()))
+    n_tracks, n_links = tracks.select(F.count("*"), F.sum("n_playlists")).first()
+    tracks = F.broadcast(tracks) if n_tracks <= max_broadcast_tracks else tracks
+    n_blocks = max(math.ceil((n_links or 0) / block_links), MIN_BLOCKS)
+    block = F.pmod(F.xxhash64("playlist_id"), F.lit(n_blocks)).cast("int").alias("block")
+    links = lookup(items, tracks, ["uri"], "inner").drop("uri").select("*", block)
+    blocks = materialize(links.groupBy("block").applyInArrow(_pack_block, _BLOCK))
+
+    spread = partial(_spread, starts=starts, damping=damping, n_shards=n_blocks)
+    sums = blocks.groupBy("block").applyInArrow(lambda packed: spread(packed, None), _SUMS)
+    for step in range(1, steps):
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            sums = materialize(sums)
+        totals = sums.groupBy("shard").applyInArrow(_return_totals, _TOTALS)
+        informed = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+        sums = informed.applyInArrow(lambda packed, told: spread(packed, told), _SUMS)
     return (
-        scores.join(tracks.select("track", "uri"), "track")
+        materialize(sums.groupBy("shard").applyInArrow(_list_scores, _SCORES))
+        .join(tracks.select("track", "uri"), "track")
         .unpivot("uri", list(CONDITIONS), "condition", "score")
         .where("score > 0")
         .select("condition", "uri", "score")
     )
 
 
-def _step(
-    links: DataFrame, scores: DataFrame, starts: Mapping[str, str], damping: float
-) -> DataFrame:
-    """Send the tracks' scores to their playlists, and the playlists' weights back."""
-    shares = (
-        f"({damping}D * sum({name} / n_playlists) + {1 - damping}D * {start}) / length AS {name}"
-        for name, start in starts.items()
-    )
-    per_playlist = (
-        lookup(links, scores, ["track"], "inner")
-        .groupBy("playlist_id", "condition", "length")
-        .agg(*map(F.expr, shares))
-    )
-    return (
-        links.select("playlist_id", "track")
-        .join(per_playlist.hint("shuffle_hash"), "playlist_id")
-        .groupBy("track")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in starts))
+def _pack_block(links: pa.Table) -> pa.Table:
+    """One row in which ``slots`` lists, playlist by playlist, places in the block's ``tracks``."""
+    links = links.sort_by("playlist_id")
+    ids = links["playlist_id"].to_numpy()
+    _, heads, lengths = np.unique(ids, return_index=True, return_counts=True)
+    numbers = links["track"].to_numpy()
+    tracks, firsts, slots = np.unique(numbers, return_index=True, return_inverse=True)
+    walks, n_playlists = links["walk"].to_numpy()[heads], links["n_playlists"].to_numpy()[firsts]
+    arrays = zip(_PACKED, (lengths, walks, slots, tracks, n_playlists))
+    packed = {name: [_pack(values.astype(np.int64))] for name, values in arrays}
+    return pa.table({"block": links["block"][:1], **packed})
+
+
+def _spread(
+    block: pa.Table, totals: pa.Table | None, starts: list[float], damping: float, n_shards: int
+) -> pa.Table:
+    """What a block's playlists give their tracks, after receiving the ``totals`` of a step."""
+    lengths, walks, slots, tracks, n_playlists = (_unpack(block[name][0]) for name in _PACKED)
+    shards, sizes = np.unique(tracks % n_shards, return_counts=True)
+    by_shard = np.argsort(tracks % n_shards, kind="stable")
+    scores = np.empty((len(starts), len(tracks)))
+    if totals is not None:
+        scores[:, by_shard] = _scores_in(totals.sort_by("shard"))
+    for walk, start in enumerate(starts):
+        weights = start * (walks == walk)
+        if totals is not None:
+            shares = (scores[walk] / n_playlists)[slots]
+            received = np.add.reduceat(shares, lengths.cumsum() - lengths)
+            weights = damping * received + (1 - damping) * weights
+        scores[walk] = np.bincount(slots, np.repeat(weights / lengths, lengths))
+    parts = np.split(by_shard, sizes.cumsum()[:-1])
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], len(parts)),
+            "shard": shards.astype(np.int32),
+            "tracks": [_pack(tracks[part]) for part in parts],
+            "scores": [_pack(scores[:, part]) for part in parts],
+        }
     )
+
+
+def _return_totals(sums: pa.Table) -> pa.Table:
+    """Answer each block with the totals of the tracks that it has sent to a shard."""
+    tracks, totals = _add_up(sums)
+    answers = [_pack(totals[:, tracks.searchsorted(_unpack(sent))]) for sent in sums["tracks"]]
+    return pa.table({"block": sums["block"], "shard": sums["shard"], "scores": answers})
+
+
+def _list_scores(sums: pa.Table) -> pa.Table:
+    tracks, totals = _add_up(sums)
+    return pa.table({"track": tracks, **dict(zip(_WALKS, totals))})
+
+
+def _add_up(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's tracks in order, and for each walk their scores over all blocks."""
+    sent = np.concatenate([_unpack(packed) for packed in sums["tracks"]])
+    tracks, slots = np.unique(sent, return_inverse=True)
+    return tracks, np.stack([np.bincount(slots, scores) for scores in _scores_in(sums)])
+
+
+def _scores_in(rows: pa.Table) -> np.ndarray:
+    parts = (_unpack(packed, np.float64) for packed in rows["scores"])
+    return np.hstack([part.reshape(len(_WALKS), -1) for part in parts])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second and so on, so that the high ones compress."""
+    return values.ravel().view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T.ravel().view(kind)

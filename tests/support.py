@@ -6,8 +6,8 @@ import itertools
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -178,6 +178,29 @@ def rows_written(output_dir: str) -> int:
     return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` writes if Spark broadcasts nothing unasked."""
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    folders, sizes = list(disks.diskBlockManager().localDirsString()), {}
+
+    def look() -> None:
+        for file in (file for top in folders for file in Path(top).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    look()
+    earlier = set(sizes)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with ThreadPoolExecutor() as pool:
+            job = pool.submit(action)
+            # Spark clears finished shuffles away while the job still runs.
+            while wait([job], timeout=0.2).not_done:
+                look()
+            job.result()
+    look()
+    return sum(size for file, size in sizes.items() if file not in earlier)
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
