@@ -12,7 +12,7 @@ from moodmix import rules
 from moodmix.functions.draws import draw_places
 from moodmix.functions.expressions import translate
 from moodmix.functions.lists import market_or_default, usable_uris
-from moodmix.operators.joins import lookup
+from moodmix.operators.joins import lookup, reusable
 from moodmix.operators.playlists import IS_CREATED, playlist_status
 from moodmix.operators.temporal import as_of
 from moodmix.sources.bodies import parse_bodies
@@ -20,6 +20,9 @@ from moodmix.sources.responses import SEARCH_BODY, read_search_pages, read_user_
 
 FACT_ORDER = ("fetched_ts", "payload_id")
 
+# A pool that more requests draw from is built several times, so that they go to several tasks.
+REQUESTS_PER_POOL = 1000
+
 
 def _searches(genres: str) -> dict[str, bool]:
     """The search texts for a genre list, and whether each is only run to top up the others."""
@@ -28,6 +31,7 @@ def _searches(genres: str) -> dict[str, bool]:
 
 
 _SEARCHES = {sound.genres: _searches(sound.genres) for sound in rules.WEATHER_MOODS.values()}
+_MOST_SEARCHES = max(map(len, _SEARCHES.values()))
 
 
 def read_facts(user_payloads: DataFrame, search_payloads: DataFrame) -> DataFrame:
@@ -63,8 +67,13 @@ def bases(requests: DataFrame, facts: DataFrame, wanted: int = rules.PLAYLIST_SI
     """Each request's ``basis``: its ``account_id``, and the ``page_ids`` that make its pool.
 
     The combined search counts only if the others have fewer than ``wanted`` hits, repeats included.
+    A request asks only twice: for its account, and for all the searches of its genres at once.
     """
-    known = as_of(questions(requests), facts.drop("uris"), "topic", "deadline", FACT_ORDER)
+    asking = requests.withColumn("market", market_or_default())
+    subjects = F.array(_topic("user_id"), _topic("market", "seed_genres"))
+    asked = asking.select(F.explode(subjects).alias("subject"), "request_id", "deadline")
+    told = _by_subject(facts.drop("uris"), asking)
+    known = as_of(asked, told, "subject", "deadline", FACT_ORDER, _MOST_SEARCHES)
     page_ids = f"""sort_array(if(sum(n_hits) FILTER (WHERE NOT is_top_up) >= {int(wanted)},
         collect_list(payload_id) FILTER (WHERE n_hits > 0 AND NOT is_top_up),
         collect_list(payload_id) FILTER (WHERE n_hits > 0)))"""
@@ -75,19 +84,48 @@ def bases(requests: DataFrame, facts: DataFrame, wanted: int = rules.PLAYLIST_SI
 def answer_from_bases(requests: DataFrame, facts: DataFrame, seed: int) -> DataFrame:
     """Add the outcome, ``n_candidates`` and drawn ``uris`` to requests that have their ``basis``.
 
-    A pool is built once for all requests with the same pages. It is sorted, so a draw depends on
-    nothing but its members, the request and the seed.
+    Requests with the same pages share a pool, which is built in the task that draws from it and so
+    is never shuffled. It is sorted, so a draw depends on nothing but its members, the request and
+    the seed. Copies among the ``facts`` do no harm.
     """
-    based = requests.select("*", "basis.*")
-    used = based.select("page_ids").distinct().withColumn("payload_id", F.explode("page_ids"))
+    based, pool_key = _with_pool_copy(requests.select("*", "basis.*")), ["page_ids", "copy"]
+    used = based.select(*pool_key).distinct().withColumn("payload_id", F.explode("page_ids"))
     pages = facts.where("n_hits > 0").select("payload_id", "uris")
-    members = F.expr("sort_array(array_distinct(flatten(collect_list(uris)))) AS pool")
-    pools = lookup(used, pages, ["payload_id"], "inner").groupBy("page_ids").agg(members)
-    sized = lookup(based, pools, ["page_ids"]).selectExpr("*", "nvl(array_size(pool), 0) pool_size")
+    members = F.expr("sort_array(array_distinct(flatten(collect_set(uris)))) AS pool")
+    gathered = lookup(used, pages, ["payload_id"], "inner").repartition(*pool_key)
+    pools = gathered.groupBy(*pool_key).agg(members)
+    pooled = based.join(pools.hint("merge"), pool_key, "left").drop(*pool_key)
+    sized = pooled.selectExpr("*", "nvl(array_size(pool), 0) AS pool_size")
     places = draw_places("pool_size", rules.PLAYLIST_SIZE, seed, "request_id")
     uris = F.when(F.expr(IS_CREATED), F.transform(places, lambda place: F.get("pool", place)))
     drawn = {"uris": uris, "n_candidates": F.col("pool_size").cast("bigint")}
-    return playlist_status(sized).withColumns(drawn).drop("pool", "pool_size", "page_ids")
+    return playlist_status(sized).withColumns(drawn).drop("pool", "pool_size")
+
+
+def _by_subject(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each account under its topic, and each page in its ``lane`` of all genre lists that ask."""
+    searches = F.posexplode(translate("seed_genres", _SEARCHES))
+    lanes = (
+        requests.select("market", "seed_genres")
+        .distinct()
+        .select("*", searches.alias("lane", "search_text", "is_top_up"))
+        .withColumn("subject", _topic("market", "seed_genres"))
+        .select(_topic("market", "search_text"), "subject", "lane", "is_top_up")
+    )
+    pages = lookup(facts.where("n_hits IS NOT NULL"), lanes, ["topic"], "inner")
+    accounts = facts.where("n_hits IS NULL").selectExpr(
+        "*", "topic AS subject", "0 AS lane", "false AS is_top_up"
+    )
+    return pages.unionByName(accounts).drop("topic")
+
+
+def _with_pool_copy(requests: DataFrame) -> DataFrame:
+    """Add the ``copy`` of its pool that a request draws from. Only a few pools can be busy."""
+    n_copies = F.ceil(F.count("*") / REQUESTS_PER_POOL).alias("n_copies")
+    busy = requests.groupBy("page_ids").agg(n_copies).where("n_copies > 1")
+    counted = requests.join(reusable(busy), "page_ids", "left")
+    copy = F.expr("pmod(xxhash64(request_id), nvl(n_copies, 1))")
+    return counted.withColumn("copy", copy).drop("n_copies")
 
 
 def _topic(*columns: str) -> Column:

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from moodmix.operators.ordered import latest, scan
 
+# Random bits do not compress, so a question gets no more of them than this takes.
+_MAX_SLICES_PER_MOMENT = 4096
+
 
 def as_of(
-    questions: DataFrame, versions: DataFrame, key: str, time: str, order: Sequence[str]
+    questions: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    order: Sequence[str],
+    n_lanes: int = 0,
 ) -> DataFrame:
     """Add to each question the newest version of its ``key`` at or before its ``time``, or nulls.
 
@@ -17,6 +25,9 @@ def as_of(
     times must not be null. A join would pair all questions of a busy key with all its versions.
     Instead both are sorted into one line, cut into equal slices, and each question takes the last
     version before it.
+
+    With ``n_lanes``, a key has several histories, which the versions tell apart by their ``lane``
+    from 0. A question is then shuffled once for all of them, and comes back once for each.
     """
     since, tiebreak = order
     asked = questions.select(
@@ -24,7 +35,7 @@ def as_of(
         F.col(time).alias("at"),
         F.lit(True).alias("is_question"),
         # Questions of one moment need no order, but must be able to go to different slices.
-        F.xxhash64(*questions.columns).alias("tiebreak"),
+        F.pmod(F.xxhash64(*questions.columns), F.lit(_MAX_SLICES_PER_MOMENT)).alias("tiebreak"),
         F.struct(*questions.drop(key).columns).alias("question"),
     )
     told = versions.select(
@@ -35,5 +46,8 @@ def as_of(
         F.struct(*versions.drop(key).columns).alias("version"),
     )
     line = asked.unionByName(told, allowMissingColumns=True)
-    answered = scan(line, [key], ["at", "is_question", "tiebreak"], known=latest(F.col("version")))
-    return answered.where("is_question").select(key, "question.*", "known.*")
+    version = F.col("version")
+    lanes = [F.when(version["lane"] == lane, version) for lane in range(n_lanes)] or [version]
+    known = {f"known_{lane}": latest(in_lane) for lane, in_lane in enumerate(lanes)}
+    answered = scan(line, [key], ["at", "is_question", "tiebreak"], **known)
+    return answered.where("is_question").select(key, "question.*", F.inline(F.array(*known)))

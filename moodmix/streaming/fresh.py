@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from moodmix import rules
 from moodmix.functions.clock import date_of, interval
 from moodmix.operators import facts, playlists
-from moodmix.operators.joins import lookup
-from moodmix.operators.ranking import last_per_key
+from moodmix.operators.joins import lookup, reusable
+from moodmix.operators.ranking import top_per_key
 from moodmix.plans import playlist_tables
 from moodmix.plans.weather import request_conditions
 from moodmix.scratch import materialize
@@ -18,12 +18,16 @@ from moodmix.sources.store import Change, Store, Table
 from moodmix.streaming.runner import StreamJob, apart, together
 from moodmix.streaming.upserts import KeyedTable, LatestTable, Ledger, Timeline
 
+
+def _last_revision(answers: DataFrame) -> DataFrame:
+    """Ranked, not aggregated, so that only the columns that a reader wants are shuffled."""
+    return top_per_key(answers, ["request_id"], [F.desc("revision")], 1, "place").drop("place")
+
+
 FACTS = Timeline(LatestTable("facts", "topic", facts.FACT_ORDER))
-ANSWERS = KeyedTable(
-    Table("answers", "request_date"), lambda rows: last_per_key(rows, ["request_id"], ["revision"])
-)
-HEADERS = Ledger(Table("header_entries", "request_date"))
-ITEMS = Ledger(Table("item_entries", "request_date"))
+ANSWERS = KeyedTable(Table("answers", "request_date"), _last_revision)
+HEADERS = Ledger(Table("header_entries", "request_date"), owner="request_id")
+ITEMS = Ledger(Table("item_entries", "request_date"), owner="request_id")
 
 # What is settled about a request when it arrives. All else can be revised.
 _ASKED = """request_id request_date deadline user_id market mood seed_genres target_valence
@@ -39,26 +43,28 @@ def stream_fresh_answers(
     seed: int = rules.DEFAULT_SEED,
     name_template: str = rules.NAME_TEMPLATE,
     every: timedelta | None = None,
+    readings_dir: str | None = None,
 ) -> DataFrame:
     """Answer incoming requests with the account and the search pages of their own moment.
 
     A request knows what was fetched up to ``patience`` after it: its user's newest sign-in, and in
     its market the newest good page for each genre of its mood, whoever searched. If those are thin,
     the combined search is added. The result has one row per track, or one at position 0 for a
-    failed request.
+    failed request. The readings are no stream, and may lie in a ``readings_dir`` of their own.
 
     Requests are answered at once. A response that lands later but was fetched in time revises just
     the answers that it changes, which can create, redraw or withdraw a playlist. ``ANSWERS`` counts
     each request's ``revision``, and ``HEADERS`` and ``ITEMS`` always change together with it.
     """
     job = StreamJob(spark, "stream_fresh_answers", output_dir, every)
-    check_inputs(spark, input_dir, [READINGS])
+    readings_dir = readings_dir or input_dir
+    check_inputs(spark, readings_dir, [READINGS])
 
     def answer(store: Store, batch: DataFrame) -> list[Change]:
         requests, arrived = apart(batch, "request", "fact")
         dated = requests.withColumn("request_date", date_of("requested_ts")).distinct()
         new = materialize(store.without_stored(ANSWERS.versions, dated, "request_id"))
-        conditions = request_conditions(spark, input_dir, new)
+        conditions = request_conditions(spark, readings_dir, new)
         timed = conditions.withColumn("deadline", F.col("requested_ts") + interval(patience))
         asking = playlists.name_playlists(timed, name_template).select(*_ASKED)
         answers = _changed_answers(store, asking, arrived, patience, seed)
@@ -77,18 +83,21 @@ def _changed_answers(
     store: Store, new: DataFrame, arrived: DataFrame, patience: timedelta, seed: int
 ) -> DataFrame:
     """The answers to the ``new`` requests, and to the stored ones whose basis has changed."""
-    asking = new.selectExpr("*", "0 AS revision", "NULL AS old_basis")
+    asking = new.selectExpr("*", "0 AS revision", "NULL AS old_basis", "false AS had_playlist")
     if store.has(ANSWERS.versions):
         reopened = _answers_in_doubt(store, arrived, patience)
+        before = ("basis AS old_basis", f"{playlists.IS_CREATED} AS had_playlist")
         asking = asking.unionByName(
-            reopened.selectExpr(*_ASKED, "revision + 1 AS revision", "basis AS old_basis")
+            reopened.selectExpr(*_ASKED, "revision + 1 AS revision", *before)
         )
     asking = materialize(asking)
-    (first_day,) = asking.select(F.min(date_of("deadline"))).first()
-    known = materialize(FACTS.since(store, first_day or date.max, facts.questions(asking), arrived))
-    based = asking.join(facts.bases(asking, known), "request_id")
+    first_day = asking.select(F.min(date_of("deadline"))).first()[0] or date.max
+    # The uris are most of a fact, so they stay behind until the pages are chosen.
+    known = FACTS.since(store, first_day, facts.questions(asking), arrived).drop("uris")
+    based = asking.join(facts.bases(asking, materialize(known)), "request_id")
     changed = materialize(based.where("NOT basis <=> old_basis").drop("old_basis"))
-    return materialize(facts.answer_from_bases(changed, known, seed))
+    pages = FACTS.at_hand(store, first_day, arrived)
+    return materialize(facts.answer_from_bases(changed, pages, seed))
 
 
 def _answers_in_doubt(store: Store, arrived: DataFrame, patience: timedelta) -> DataFrame:
@@ -96,7 +105,7 @@ def _answers_in_doubt(store: Store, arrived: DataFrame, patience: timedelta) ->
     (first_day,) = arrived.select((F.min("fetched_ts") - interval(patience)).cast("date")).first()
     table = ANSWERS.versions
     versions = store.read(table, store.partitions_from(table, first_day or date.max))
-    news = arrived.groupBy("topic").agg(F.min("fetched_ts").alias("earliest"))
+    news = reusable(arrived.groupBy("topic").agg(F.min("fetched_ts").alias("earliest")))
     concerned = lookup(facts.questions(versions), news, ["topic"], "inner")
     doubted = concerned.where("earliest <= deadline").select("request_id")
     return ANSWERS.resolve(versions.join(doubted, "request_id", "left_semi"))
@@ -104,14 +113,13 @@ def _answers_in_doubt(store: Store, arrived: DataFrame, patience: timedelta) ->
 
 def _revise_playlists(store: Store, answers: DataFrame) -> list[Change]:
     """Enter the headers and items of ``answers``, and withdraw those of their earlier revisions."""
-    revised = answers.where("revision > 0")
-    dates = ANSWERS.versions.partitions_of(revised)
-    rows = playlist_tables.playlist_rows(playlists.Answers(answers))
-    changes = [ANSWERS.upsert(answers.drop("uris"))]
+    revised, others = answers.where("had_playlist"), answers.where("NOT had_playlist")
+    dates, ids = ANSWERS.versions.partitions_of(revised), revised.select("request_id")
+    ids = reusable(ids) if dates else ids
+    new, added = map(playlist_tables.playlist_rows, map(playlists.Answers, (revised, others)))
+    changes = [ANSWERS.upsert(answers.drop("uris", "had_playlist"))]
     for ledger, table in ((HEADERS, playlist_tables.HEADERS), (ITEMS, playlist_tables.ITEMS)):
-        new = rows[table]
-        old = ledger.find(store, revised.select("request_id"), dates) if dates else new.limit(0)
-        changes.append(ledger.revise(old, new))
+        changes.append(ledger.restate(store, ids, dates, new[table], added[table]))
     return changes
 
 

@@ -102,11 +102,21 @@ class Timeline:
         versions = versions.unionByName(self.current.find(store, keys, arrived.limit(0)))
         return versions.dropDuplicates([key, *self.current.order])
 
+    def at_hand(self, store: Store, day: date, arrived: DataFrame) -> DataFrame:
+        """All that ``since`` chooses from, with any copies. Reading it takes no shuffle."""
+        shelves = store.partitions_from(self.replaced, day)
+        for table, partitions in ((self.current.versions, None), (self.replaced, shelves)):
+            if store.folders(table, partitions):
+                stored = store.read(table, partitions).drop(table.partition_by)
+                arrived = arrived.unionByName(stored)
+        return arrived
+
     def absorb(self, store: Store, arrived: DataFrame) -> list[Change]:
         """The changes that take in versions of any age, in any order and any number of times."""
         key, order = self.current.key, self.current.order
-        rivals = arrived.unionByName(self.current.find(store, arrived, arrived.limit(0)))
-        rivals = materialize(rivals.dropDuplicates([key, *order]))
+        held = materialize(self.current.find(store, arrived, arrived.limit(0)))
+        # Copies are shelved too. Readers and merges drop them, which spares a shuffle here.
+        rivals = arrived.unionByName(held)
         newest = rivals.groupBy(key).agg(F.max(F.struct(*order)).alias("newest"))
         losers = lookup(rivals, newest, [key]).where(F.struct(*order) < F.col("newest"))
         shelved = losers.withColumn("replaced_on", date_of(f"newest.{order[0]}")).drop("newest")
@@ -118,25 +128,48 @@ class Timeline:
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table whose rows can be withdrawn: ``sign`` 1 enters a row and -1 cancels it."""
+    """A table whose rows can be withdrawn: ``sign`` 1 enters a row and -1 cancels it.
+
+    If a few rows belong to each value of an ``owner`` column, entries are balanced in a shuffle by
+    that alone. It keeps similar rows together, so they compress, and it also serves a later join.
+    """
 
     entries: Table
+    owner: str | None = None
 
     def read(self, store: Store, partitions: Collection | None = None) -> DataFrame:
         """The rows that stand in the given partitions, or in the whole table."""
-        return _balance(store.read(self.entries, partitions)).drop("sign")
+        return self._balance(store.read(self.entries, partitions)).drop("sign")
 
     def find(self, store: Store, keys: DataFrame, partitions: Collection) -> DataFrame:
         """Those that agree with a row of ``keys``. The others are never shuffled."""
         entries = store.read(self.entries, partitions).join(keys, keys.columns, "left_semi")
-        return _balance(entries).drop("sign")
+        return self._balance(entries).drop("sign")
 
     def revise(self, old: DataFrame, new: DataFrame) -> Change:
         """The change that withdraws ``old`` and enters ``new``. A row in both is not written."""
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        return self.entries.append(_balance(signed), fold=_balance)
-
-
-def _balance(entries: DataFrame) -> DataFrame:
-    rows = entries.groupBy(*entries.drop("sign").columns)
-    return rows.agg(F.sum("sign").alias("sign")).where("sign != 0")
+        return self.entries.append(self._balance(signed), fold=self._balance)
+
+    def restate(
+        self,
+        store: Store,
+        keys: DataFrame,
+        partitions: Collection,
+        new: DataFrame,
+        added: DataFrame,
+    ) -> Change:
+        """The change that puts ``new`` in place of what ``find`` would give, and enters ``added``.
+
+        Nothing stands yet for the keys of ``added``, so those rows are written without balancing.
+        """
+        new, added = (rows.selectExpr("*", "1L AS sign") for rows in (new, added))
+        if store.folders(self.entries, partitions):
+            old = store.read(self.entries, partitions).join(keys, keys.columns, "left_semi")
+            new = self._balance(new.unionByName(old.withColumn("sign", -F.col("sign"))))
+        return self.entries.append(added.unionByName(new), fold=self._balance)
+
+    def _balance(self, entries: DataFrame) -> DataFrame:
+        entries = entries.repartition(self.owner) if self.owner else entries
+        rows = entries.groupBy(*entries.drop("sign").columns)
+        return rows.agg(F.sum("sign").alias("sign")).where("sign != 0")
